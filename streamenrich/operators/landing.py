@@ -55,24 +55,29 @@ def land_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return landed, quarantine
 
 
-def land_risk(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Validated, typed risk records and the quarantined ones with the reason they failed.
+def check_risk(events: DataFrame) -> DataFrame:
+    """Risk records with typed customer, score and risk_date, and a reason when invalid.
 
     Valid: the value is a UTF-8 JSON object with a non-null customer, a finite numeric score
     (JSON number or numeric string) and a riskDate yyyy-MM-ddTHH:mm:ss[.SSS]Z.
     """
-    records = events.dropDuplicates(_RECORD_KEY).withColumn("_text", strict_utf8("value"))
+    records = events.withColumn("_text", strict_utf8("value"))
     parsed = parse_json_columns(records, "_text", RISK_EVENT,
-                                keep=["partition", "offset", "timestamp", "key", "value",
-                                      "_text"])
-    checked = parsed.select(
-        "partition", "offset", "timestamp", "key", "value", "customer",
+                                keep=["topic", "partition", "offset", "timestamp", "key",
+                                      "value", "_text"])
+    return parsed.select(
+        "topic", "partition", "offset", "timestamp", "key", "value", "customer",
         strict_double("score").alias("score"),
         iso_utc_timestamp("riskDate").alias("risk_date"),
         F.when(~is_json_object(F.col("_text")), "unparsable_value")
         .when(F.col("customer").isNull(), "missing_customer")
         .when(strict_double("score").isNull(), "bad_score")
         .when(iso_utc_timestamp("riskDate").isNull(), "bad_risk_date").alias("reason"))
+
+
+def land_risk(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Validated, typed, deduplicated risk records and the quarantined ones with a reason."""
+    checked = check_risk(events.dropDuplicates(_RECORD_KEY))
     landed = checked.where(F.col("reason").isNull()).select(
         "partition", "offset", "timestamp", "customer", "score", "risk_date")
     quarantine = checked.where(F.col("reason").isNotNull()).select(
