@@ -71,15 +71,16 @@ def score_histogram(landed: DataFrame) -> DataFrame:
                     (F.col("records") / F.col("_total")).alias("share")))
 
 
-def approx_daily_customers(landed: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_customers(landed: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Per UTC day: exact rows and an estimate of distinct customers.
 
-    HyperLogLog++ at 1% relative standard deviation; its sparse representation is exact for
-    small days, so a day with fewer than 100 customers gets the exact count.
+    A DataSketches HLL sketch per day, merged map-side: small days stay in its list and set
+    modes, which count exactly, and large ones get about 0.8% relative error at lgK 14.
     """
+    sketch = F.hll_sketch_agg("customer", lg_config_k)
     return (landed.groupBy(utc_date("risk_date").alias("risk_day")).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("customer", rsd).alias("approx_customers")))
+        F.hll_sketch_estimate(sketch).alias("approx_customers")))
 
 
 def late_records(landed: DataFrame, late_after_s: int = 600) -> DataFrame:
