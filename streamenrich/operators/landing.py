@@ -113,3 +113,16 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, key: Sequence[st
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def republished_dedup(changes: DataFrame) -> DataFrame:
+    """One row per distinct write: records equal in key and value bytes (null keys equal)
+    are one write re-published by the connector; the earliest (partition, offset) is kept.
+
+    The min_by aggregation combines map-side, so a write published many times never
+    reaches one reducer whole.
+    """
+    columns = [c for c in changes.columns]
+    first = F.min_by(F.struct(*columns), F.struct("partition", "offset"))
+    return (changes.where(F.col("value").isNotNull())
+            .groupBy("key", "value").agg(first.alias("_r")).select("_r.*"))
