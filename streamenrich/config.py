@@ -40,3 +40,35 @@ def table_path(data_dir: str, name: str) -> str:
 
 def session_time_zone(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.session.timeZone")
+
+
+def input_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total size of the files under the given paths (a driver-side metadata call)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        if fs.exists(p):
+            total += fs.getContentSummary(p).getLength()
+    return total
+
+
+def partitions_for(spark: SparkSession, paths: list[str],
+                   bytes_per_partition: int = 128 * 1024 * 1024) -> int:
+    """Shuffle (and state) partitions for inputs of this size: one per
+    ``bytes_per_partition`` of compressed input, at least the default parallelism."""
+    size = input_bytes(spark, paths)
+    return max(spark.sparkContext.defaultParallelism, -(-size // bytes_per_partition))
+
+
+def materialize(df, name: str = "stage"):
+    """Write a DataFrame once as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint (the rows survive the loss of any
+    executor), but stores them columnar and compressed; later readers prune columns.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

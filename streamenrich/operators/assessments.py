@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamenrich.config import materialize
 from streamenrich.functions.codecs import utc_date
 from streamenrich.operators.sequence import hour_chunk, ordered_sequence
 
@@ -18,8 +19,9 @@ STEPS_TO_COMPLETE = 30
 
 
 def distinct_taps(taps: DataFrame) -> DataFrame:
-    """One row per tap_id; copies of a tap are identical, so any one serves."""
-    return taps.dropDuplicates(["tap_id"])
+    """One row per tap_id. Copies of a tap are identical rows, so a distinct over the tap's
+    columns removes them with a hash aggregation that combines map-side."""
+    return taps.select("tap_id", "test_id", "customer", "step_time", "received_at").distinct()
 
 
 def _seconds_between(later, earlier):
@@ -31,23 +33,28 @@ def test_summaries(taps: DataFrame, n: int = STEPS_TO_COMPLETE) -> DataFrame:
     finished_at, duration_ms and the gaps between its first n taps.
 
     customer is that of the test's first tap (by step_time, tap_id) with a non-null customer.
+    Taps are shuffled once, by test_id, and sorted by (step_time, tap_id): copies of a tap
+    are then adjacent, dense_rank numbers the distinct taps, and a copy is skipped when
+    taking gaps, so no separate deduplication pass is needed.
     """
     order = Window.partitionBy("test_id").orderBy("step_time", "tap_id")
-    stepped = (distinct_taps(taps)
-               .withColumn("_step", F.row_number().over(order))
+    stepped = (taps.select("test_id", "tap_id", "customer", "step_time")
+               .withColumn("_step", F.dense_rank().over(order))
+               .withColumn("_copy", F.coalesce(F.lag("tap_id").over(order) == F.col("tap_id"),
+                                               F.lit(False)))
                .withColumn("_gap", _seconds_between(F.col("step_time"),
                                                     F.lag("step_time").over(order))))
-    in_first_n = (F.col("_step") >= 2) & (F.col("_step") <= n)
+    gap = F.when((F.col("_step") >= 2) & (F.col("_step") <= n) & ~F.col("_copy"), F.col("_gap"))
     tests = stepped.groupBy("test_id").agg(
         F.min_by("customer", F.when(F.col("customer").isNotNull(),
                                     F.struct("step_time", "tap_id"))).alias("customer"),
-        F.count(F.lit(1)).cast("int").alias("steps"),
+        F.max("_step").cast("int").alias("steps"),
         F.min("step_time").alias("started_at"),
         F.max("step_time").alias("last_step_at"),
         F.max(F.when(F.col("_step") == n, F.col("step_time"))).alias("finished_at"),
-        F.avg(F.when(in_first_n, F.col("_gap"))).alias("mean_gap_s"),
-        F.stddev_samp(F.when(in_first_n, F.col("_gap"))).alias("sd_gap_s"),
-        F.max(F.when(in_first_n, F.col("_gap"))).alias("max_gap_s"),
+        F.avg(gap).alias("mean_gap_s"),
+        F.stddev_samp(gap).alias("sd_gap_s"),
+        F.max(gap).alias("max_gap_s"),
     )
     duration = F.when(F.col("finished_at").isNotNull(),
                       F.floor((F.unix_micros("finished_at") - F.unix_micros("started_at")) / 1000))
@@ -78,7 +85,7 @@ def scorable(assessments: DataFrame, min_completed: int = 4) -> DataFrame:
     numbered = ordered_sequence(
         assessments.where(F.col("customer").isNotNull()),
         group=["customer"], order=["finished_at", "test_id"],
-        chunk=hour_chunk("finished_at"), seq="assessment_no")
+        chunk=hour_chunk("finished_at"), seq="assessment_no", materialize=True)
     return numbered.where(F.col("assessment_no") >= min_completed).select(
         "test_id", "customer", "started_at", "finished_at", "duration_ms", "assessment_no")
 
@@ -100,7 +107,8 @@ def lower_median(values: DataFrame, group: str, value: str, name: str) -> DataFr
 def customer_summary(taps: DataFrame, n: int = STEPS_TO_COMPLETE) -> DataFrame:
     """Per customer: tests started, completed and abandoned, first and last tap, and the
     lower median duration of completed tests."""
-    tests = test_summaries(taps, n).where(F.col("customer").isNotNull())
+    # Written once: three aggregations below read the per-test rows.
+    tests = materialize(test_summaries(taps, n).where(F.col("customer").isNotNull()), "tests")
     counts = tests.groupBy("customer").agg(
         F.count(F.lit(1)).alias("tests"),
         F.count(F.col("finished_at")).alias("completed"),
@@ -120,12 +128,14 @@ def tap_sessions(taps: DataFrame, gap_minutes: int = 30) -> DataFrame:
     taps = distinct_taps(taps).where(F.col("customer").isNotNull())
     order = ["step_time", "tap_id"]
     with_prev = ordered_sequence(taps, ["customer"], order, hour_chunk("step_time"),
-                                 lag=["step_time"])
+                                 lag=["step_time"], materialize=True)
     gap = F.unix_micros("step_time") - F.unix_micros("prev_step_time")
     starts = with_prev.withColumn(
         "_start", F.when(F.col("prev_step_time").isNull()
                          | (gap > gap_minutes * 60_000_000), F.col("step_time")))
-    starts = starts.withColumnRenamed("_start", "start_time").drop("seq", "prev_step_time")
+    # Written once: the second pass reads the first one's rows twice.
+    starts = materialize(starts.withColumnRenamed("_start", "start_time")
+                         .drop("seq", "prev_step_time"), "session_starts")
     sessions = ordered_sequence(starts, ["customer"], order, hour_chunk("step_time"),
                                 running_max=["start_time"])
     return sessions.groupBy("customer", F.col("max_start_time").alias("session_start")).agg(
@@ -176,7 +186,7 @@ def attach_to_assessment(scores: DataFrame, tests: DataFrame) -> DataFrame:
         "partition", "offset", "score", "risk_date")
     merged = ordered_sequence(test_rows.unionByName(score_rows), ["customer"],
                               ["as_of_time", "row_kind", "tie_id", "partition", "offset"],
-                              hour_chunk("as_of_time"), running_max=["test"])
+                              hour_chunk("as_of_time"), running_max=["test"], materialize=True)
     return merged.where(F.col("row_kind") == 1).select(
         "partition", "offset", "customer", "score", "risk_date",
         F.col("max_test.test_id").alias("test_id"),

@@ -24,6 +24,7 @@ from streamenrich.functions.codecs import (
 from streamenrich.schemas import RISK_EVENT, TYPED_ENVELOPE
 
 _RECORD_KEY = ["topic", "partition", "offset"]
+TOPIC_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
 
 
 def is_json_object(text) -> F.Column:
@@ -31,9 +32,15 @@ def is_json_object(text) -> F.Column:
     return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
 
 
+def _distinct_records(records: DataFrame) -> DataFrame:
+    """Landing copies removed. Records equal in (topic, partition, offset) are identical
+    rows, so a distinct over all columns removes them with a map-side hash aggregation."""
+    return records.select(*TOPIC_COLUMNS).distinct()
+
+
 def land_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed change records and the quarantined ones (value null, empty or not an object)."""
-    records = changes.dropDuplicates(_RECORD_KEY).withColumn("_text", utf8_text("value"))
+    records = _distinct_records(changes).withColumn("_text", utf8_text("value"))
     good = records.where(is_json_object(F.col("_text")))
     typed = parse_json_columns(good, "_text", TYPED_ENVELOPE,
                                keep=["partition", "offset", "timestamp"])
@@ -77,7 +84,7 @@ def check_risk(events: DataFrame) -> DataFrame:
 
 def land_risk(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Validated, typed, deduplicated risk records and the quarantined ones with a reason."""
-    checked = check_risk(events.dropDuplicates(_RECORD_KEY))
+    checked = check_risk(_distinct_records(events))
     landed = checked.where(F.col("reason").isNull()).select(
         "partition", "offset", "timestamp", "customer", "score", "risk_date")
     quarantine = checked.where(F.col("reason").isNotNull()).select(
@@ -87,8 +94,8 @@ def land_risk(events: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def land_taps(taps: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct taps with their UTC tap_date, and the taps without a customer."""
-    distinct = taps.dropDuplicates(["tap_id"])
     columns = ["tap_id", "test_id", "customer", "step_time", "received_at"]
+    distinct = taps.select(*columns).distinct()
     landed = distinct.where(F.col("customer").isNotNull()).select(
         *columns, utc_date("step_time").alias("tap_date"))
     quarantine = distinct.where(F.col("customer").isNull()).select(*columns)

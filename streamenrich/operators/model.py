@@ -30,7 +30,7 @@ def recent_test_features(tests: DataFrame) -> DataFrame:
     """
     numbered = ordered_sequence(tests.where(F.col("customer").isNotNull()), ["customer"],
                                 ["finished_at", "test_id"], hour_chunk("finished_at"),
-                                seq="assessment_no")
+                                seq="assessment_no", materialize=True)
     shifted = numbered.select(
         "customer", "duration_ms", "sd_gap_s", "max_gap_s", "assessment_no",
         F.explode(F.sequence(F.lit(0), F.lit(RECENT_TESTS - 1))).alias("k"))

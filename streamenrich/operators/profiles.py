@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamenrich.config import materialize
 from streamenrich.functions.codecs import birth_year
 from streamenrich.operators.sequence import hour_chunk, ordered_sequence
 
@@ -44,11 +45,12 @@ def history(profiles: DataFrame) -> DataFrame:
         "fields", F.struct(*_FIELDS))
     order = ["timestamp", "partition", "offset"]
     with_prev = ordered_sequence(writes, ["email"], order, hour_chunk("timestamp"),
-                                 lag=["fields"])
+                                 lag=["fields"], materialize=True)
     flagged = with_prev.withColumn(
         "opens", F.when(F.col("prev_fields").isNull()
                         | ~F.col("fields").eqNullSafe(F.col("prev_fields")), 1).otherwise(0)
     ).drop("seq", "prev_fields")
+    flagged = materialize(flagged, "profile_versions")
     numbered = ordered_sequence(flagged, ["email"], order, hour_chunk("timestamp"),
                                 running_sum=["opens"])
     versions = (numbered.where(F.col("opens") == 1)
@@ -86,15 +88,17 @@ def identity_clusters(spark: SparkSession, profiles: DataFrame, max_rounds: int
 
     Emails and link keys form a bipartite graph; labels (least email seen) alternate between
     the two sides until no label changes. Every round aggregates map-side and is cut from
-    its lineage with a reliable checkpoint.
+    its lineage by writing its labels to the checkpoint folder.
     """
     emails = profiles.where(F.col("email").isNotNull())
     norm = F.lower(F.regexp_replace("email", r"^\s+|\s+$", ""))
     links = (emails.where(F.col("phone").isNotNull() & (F.col("phone") != ""))
              .select("email", F.concat(F.lit("phone:"), "phone").alias("link"))
              .unionByName(emails.select("email", F.concat(F.lit("email:"), norm).alias("link")))
-             .distinct().checkpoint())
-    labels = links.select("email").distinct().withColumn("label", F.col("email")).checkpoint()
+             .distinct())
+    links = materialize(links, "identity_links")
+    labels = materialize(links.select("email").distinct().withColumn("label", F.col("email")),
+                         "identity_labels")
     for _ in range(max_rounds):
         link_labels = (links.join(labels, "email").groupBy("link")
                        .agg(F.min("label").alias("link_label")))
@@ -102,10 +106,10 @@ def identity_clusters(spark: SparkSession, profiles: DataFrame, max_rounds: int
                     .agg(F.min("link_label").alias("proposed")))
         updated = (labels.join(proposed, "email")
                    .select("email", F.least("label", "proposed").alias("label"),
-                           (F.col("proposed") < F.col("label")).alias("_moved"))
-                   .checkpoint())
+                           (F.col("proposed") < F.col("label")).alias("moved")))
+        updated = materialize(updated, "identity_labels")
         labels = updated.select("email", "label")
-        if updated.where("_moved").limit(1).count() == 0:
+        if updated.where("moved").limit(1).count() == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(

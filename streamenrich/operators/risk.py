@@ -40,7 +40,8 @@ def score_trend(deduped: DataFrame) -> DataFrame:
     ).where(F.col("risk_date").isNotNull() & F.col("score").isNotNull())
     trend = ordered_sequence(events, ["customer"],
                              ["risk_date", "first_partition", "first_offset"],
-                             hour_chunk("risk_date"), lag=["score"], running_sum=["score"])
+                             hour_chunk("risk_date"), lag=["score"], running_sum=["score"],
+                             materialize=True)
     return trend.select(
         "customer", "risk_date", "score", "seq", "prev_score",
         (F.col("score") - F.col("prev_score")).alias("delta"),

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamenrich.config import materialize as write_stage
+
 _MICROS_PER_HOUR = 3_600_000_000
 
 
@@ -28,24 +30,33 @@ def hour_chunk(ts: Column | str) -> Column:
 def ordered_sequence(
     df: DataFrame,
     group: Sequence[str],
-    order: Sequence[Column | str],
+    order: Sequence[str],
     chunk: Column,
     seq: str = "seq",
     lag: Sequence[str] = (),
     running_sum: Sequence[str] = (),
     running_max: Sequence[str] = (),
+    materialize: bool = False,
 ) -> DataFrame:
-    """Add, per row, its 1-based position within ``group`` by ``order``.
+    """Add, per row, its 1-based position within ``group`` by the ascending ``order``.
 
     ``chunk`` must not decrease along ``order`` within a group. For each column c in ``lag``
     adds ``prev_c`` (c of the previous row, null for the first); for ``running_sum`` adds
     ``cum_c`` (sum of c up to and including this row); for ``running_max`` adds ``max_c``.
     ``order`` must make the order total, or positions of ties are arbitrary.
+
+    The per-chunk table is an aggregation of the input itself (combined map-side), not of
+    the windowed rows, so the full rows are shuffled and sorted once. The input is read
+    twice; with ``materialize`` it is first written once by a reliable checkpoint, for
+    inputs that are expensive to recompute.
     """
-    group = list(group)
+    group, order = list(group), list(order)
+    base = df.withColumn("_chunk", chunk)
+    if materialize:
+        base = write_stage(base, "sequence_input")
     w_local = Window.partitionBy(*group, "_chunk").orderBy(*order)
     w_cum = w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = df.withColumn("_chunk", chunk).withColumn("_local", F.row_number().over(w_local))
+    local = base.withColumn("_local", F.row_number().over(w_local))
     for c in lag:
         local = local.withColumn(f"_lag_{c}", F.lag(c).over(w_local))
     for c in running_sum:
@@ -53,12 +64,12 @@ def ordered_sequence(
     for c in running_max:
         local = local.withColumn(f"_max_{c}", F.max(c).over(w_cum))
 
-    # One row per (group, chunk): already partitioned that way, so this adds no shuffle.
+    position = F.struct(*order)
     aggs = [F.count(F.lit(1)).alias("_n")]
-    aggs += [F.max_by(c, "_local").alias(f"_last_{c}") for c in lag]
+    aggs += [F.max_by(c, position).alias(f"_last_{c}") for c in lag]
     aggs += [F.sum(c).alias(f"_sum_{c}") for c in running_sum]
     aggs += [F.max(c).alias(f"_chmax_{c}") for c in running_max]
-    chunks = local.groupBy(*group, "_chunk").agg(*aggs)
+    chunks = base.groupBy(*group, "_chunk").agg(*aggs)
 
     w_before = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(
         Window.unboundedPreceding, -1)

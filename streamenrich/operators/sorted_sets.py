@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from streamenrich.config import materialize
 from streamenrich.functions.codecs import utc_date
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its lower 33 bits
@@ -34,7 +35,7 @@ def rank_within(spark: SparkSession, df: DataFrame, group: str, order: list[str]
 
     Rows are range-partitioned on (group, order), so one huge group is split over many
     tasks, and numbered inside each partition after a local sort. The numbering is pinned by
-    a reliable checkpoint (in the session's checkpoint folder); a small table of per-partition
+    writing the numbered rows once to the checkpoint folder; a small table of per-partition
     counts, prefix-summed per group, turns local numbers into ranks.
     """
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
@@ -42,8 +43,8 @@ def rank_within(spark: SparkSession, df: DataFrame, group: str, order: list[str]
                 .sortWithinPartitions(group, *order)
                 .withColumn("_rid", F.monotonically_increasing_id())
                 .withColumn("_part", F.shiftright("_rid", _ROW_BITS))
-                .withColumn("_local", F.col("_rid").bitwiseAND((1 << _ROW_BITS) - 1))
-                .checkpoint(eager=True))
+                .withColumn("_local", F.col("_rid").bitwiseAND((1 << _ROW_BITS) - 1)))
+    numbered = materialize(numbered, "ranked")
     counts = numbered.groupBy(group, "_part").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first"))
     before = Window.partitionBy(group).orderBy("_part").rowsBetween(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamenrich.config import scratch_dir
+from streamenrich.config import materialize, scratch_dir
 from streamenrich.operators import assessments, model
 from streamenrich.plans.assessments import score_to_assessment
 from streamenrich.sources import read_table
@@ -29,7 +29,7 @@ def risk_score_model(spark: SparkSession, data_dir: str, hold_out_from: str = HO
                      model_path: str | None = None) -> DataFrame:
     """Fit on scores dated before ``hold_out_from``, save the model, reload it and predict
     every later score: partition, offset, customer, score and predicted."""
-    labelled = _labelled(spark, data_dir)
+    labelled = materialize(_labelled(spark, data_dir), "labelled_scores")
     cut = F.lit(hold_out_from).cast("timestamp")
     fitted = model.fit(labelled.where(F.col("risk_date") < cut))
     path = model_path or f"{scratch_dir(spark, 'risk_score_model')}/model"
@@ -43,7 +43,7 @@ def compute_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A risk score for every scorable test (the customer's fourth completed and later),
     predicted by the model fitted on all published scores, in the published format:
     multiples of 0.5 within [-19, 43]."""
-    labelled = _labelled(spark, data_dir)
+    labelled = materialize(_labelled(spark, data_dir), "labelled_scores")
     fitted = model.fit(labelled)
     tests = _tests(spark, data_dir)
     scorable = assessments.scorable(tests.select(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamenrich.config import scratch_dir, table_path
+from streamenrich.config import partitions_for, scratch_dir, table_path
 from streamenrich.operators import assessments, risk
 from streamenrich.operators.landing import land_risk
 from streamenrich.sources import read_table
@@ -40,9 +40,9 @@ def customer_risk_scores_stream(spark: SparkSession, data_dir: str) -> DataFrame
 def enriched_risk_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship streaming job, caught up over both whole topics into a folder."""
     run = scratch_dir(spark, "risk_feed")
-    q = jobs.risk_feed_stream(spark, table_path(data_dir, "change_feed"),
-                              table_path(data_dir, "risk_events"), f"{run}/out",
-                              f"{run}/checkpoint", CATCH_UP)
+    inputs = [table_path(data_dir, "change_feed"), table_path(data_dir, "risk_events")]
+    q = jobs.risk_feed_stream(spark, *inputs, f"{run}/out", f"{run}/checkpoint", CATCH_UP,
+                              state_partitions=partitions_for(spark, inputs))
     jobs.await_done(q, TIMEOUT_S)
     return spark.read.parquet(f"{run}/out")
 
@@ -68,8 +68,9 @@ def console_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sorted_set_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = scratch_dir(spark, "sorted_sets_stream")
-    q = jobs.sorted_sets_stream(spark, table_path(data_dir, "change_feed"), f"{run}/table",
-                                f"{run}/checkpoint", CATCH_UP)
+    path = table_path(data_dir, "change_feed")
+    q = jobs.sorted_sets_stream(spark, path, f"{run}/table", f"{run}/checkpoint", CATCH_UP,
+                                state_partitions=partitions_for(spark, [path]))
     jobs.await_done(q, TIMEOUT_S)
     return read_latest(spark, f"{run}/table").select("set_key", "member", "score")
 
@@ -83,7 +84,8 @@ def completed_assessments_stream(spark: SparkSession, data_dir: str) -> DataFram
     run = scratch_dir(spark, "completed_tests_stream")
     path = table_path(data_dir, "step_taps")
     q = jobs.completed_tests_stream(spark, path, f"{run}/out", f"{run}/checkpoint",
-                                    trigger=CATCH_UP)
+                                    trigger=CATCH_UP,
+                                    state_partitions=partitions_for(spark, [path]))
     jobs.await_done(q, TIMEOUT_S)
     taps = read_table(spark, data_dir, "step_taps")
     counted = taps.where(F.col("received_at") <= F.col("step_time") + F.expr("INTERVAL 24 HOURS"))
@@ -93,8 +95,9 @@ def completed_assessments_stream(spark: SparkSession, data_dir: str) -> DataFram
 def risk_scores_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly risk-score windows from the watermarked stream, with the end-of-replay drain."""
     run = scratch_dir(spark, "hourly_scores_stream")
-    q = jobs.hourly_scores_stream(spark, table_path(data_dir, "risk_events"), f"{run}/out",
-                                  f"{run}/checkpoint", trigger=CATCH_UP)
+    path = table_path(data_dir, "risk_events")
+    q = jobs.hourly_scores_stream(spark, path, f"{run}/out", f"{run}/checkpoint",
+                                  trigger=CATCH_UP, state_partitions=partitions_for(spark, [path]))
     jobs.await_done(q, TIMEOUT_S)
     landed = land_risk(read_table(spark, data_dir, "risk_events"))[0]
     return drain_pending(spark, risk.hourly_scores(landed), run, "window_start")

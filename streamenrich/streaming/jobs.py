@@ -8,6 +8,8 @@ the default is continuous micro-batching.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,15 +21,57 @@ from streamenrich.sources.topics import _file_source, read_topic, write_console
 from streamenrich.streaming.tables import merge_latest
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def query_settings(spark: SparkSession, state_partitions: int | None = None,
+                   rocksdb: bool = False):
+    """Session settings for starting one streaming query, restored afterwards.
+
+    A started query keeps a copy of the session's settings, so these apply to it alone.
+    ``state_partitions`` sets the shuffle and state-store partitions, which a checkpoint
+    fixes at its first batch; ``rocksdb`` keeps state in RocksDB on local disk instead of
+    the executor heap, for state that outgrows memory (also fixed by the checkpoint).
+    """
+    wanted = {}
+    if state_partitions:
+        wanted["spark.sql.shuffle.partitions"] = str(state_partitions)
+    if rocksdb:
+        wanted["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB
+    saved = {k: spark.conf.get(k, None) for k in wanted}
+    for k, v in wanted.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 def _to_folder(df: DataFrame, out: str, checkpoint: str, trigger: dict | None,
-               name: str | None = None) -> StreamingQuery:
+               name: str | None = None, state_partitions: int | None = None,
+               rocksdb: bool = False) -> StreamingQuery:
     writer = (df.writeStream.outputMode("append").format("parquet")
               .option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start(out)
+    with query_settings(df.sparkSession, state_partitions, rocksdb):
+        return writer.start(out)
+
+
+def _foreach_batch(df: DataFrame, merge, checkpoint: str, trigger: dict | None,
+                   state_partitions: int | None = None) -> StreamingQuery:
+    writer = df.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    with query_settings(df.sparkSession, state_partitions):
+        return writer.start()
 
 
 def await_done(query: StreamingQuery, timeout_s: float) -> None:
@@ -70,7 +114,8 @@ def risk_scores_stream(spark: SparkSession, events: str, out: str | None, checkp
 def risk_feed_stream(spark: SparkSession, changes: str, events: str, output: str,
                      checkpoint: str, trigger: dict | None = None, transport: str = "file",
                      bootstrap_servers: str | None = None, output_topic: str = "fall-risks",
-                     changes_topic: str = "redis-server", events_topic: str = "risk-scores"
+                     changes_topic: str = "redis-server", events_topic: str = "risk-scores",
+                     state_partitions: int | None = None, rocksdb: bool = False
                      ) -> StreamingQuery:
     """The flagship job: join every score to every complete profile of the same email and
     publish keyed JSON records.
@@ -89,14 +134,17 @@ def risk_feed_stream(spark: SparkSession, changes: str, events: str, output: str
     if transport == "kafka":
         from streamenrich.sources.topics import write_topic
 
-        return write_topic(records, output_topic, checkpoint, "kafka",
-                           bootstrap_servers=bootstrap_servers, trigger=trigger)
-    return _to_folder(records, output, checkpoint, trigger, "risk_feed")
+        with query_settings(spark, state_partitions, rocksdb):
+            return write_topic(records, output_topic, checkpoint, "kafka",
+                               bootstrap_servers=bootstrap_servers, trigger=trigger)
+    return _to_folder(records, output, checkpoint, trigger, "risk_feed", state_partitions,
+                      rocksdb)
 
 
 def bounded_feed_stream(spark: SparkSession, changes: str, events: str, output: str,
                         checkpoint: str, days_before: int = 30, days_after: int = 1,
-                        trigger: dict | None = None) -> StreamingQuery:
+                        trigger: dict | None = None, state_partitions: int | None = None,
+                        rocksdb: bool = False) -> StreamingQuery:
     """Enrich scores only with profile writes published from ``days_before`` days before to
     ``days_after`` days after the score. Watermarks on both publication times let Spark
     drop join state older than those bounds."""
@@ -110,11 +158,12 @@ def bounded_feed_stream(spark: SparkSession, changes: str, events: str, output:
         f"customer = email AND profile_ts >= score_ts - INTERVAL {days_before} DAYS "
         f"AND profile_ts <= score_ts + INTERVAL {days_after} DAYS"), "inner")
     return _to_folder(joined.select("customer", "score", "email", "birthYear"), output,
-                      checkpoint, trigger, "bounded_feed")
+                      checkpoint, trigger, "bounded_feed", state_partitions, rocksdb)
 
 
 def sorted_sets_stream(spark: SparkSession, changes: str, table: str, checkpoint: str,
-                       trigger: dict | None = None, buckets: int = 64) -> StreamingQuery:
+                       trigger: dict | None = None, buckets: int = 64,
+                       state_partitions: int | None = None) -> StreamingQuery:
     """Keep the rebuilt sorted sets current: each micro-batch's entries are merged into a
     persistent (set_key, member) table, the last write by (timestamp, partition, offset,
     pos) winning whatever order the batches arrive in."""
@@ -128,14 +177,12 @@ def sorted_sets_stream(spark: SparkSession, changes: str, table: str, checkpoint
         merge_latest(batch.sparkSession, batch, table, ["set_key", "member"], "written",
                      buckets)
 
-    writer = entries.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
+    return _foreach_batch(entries, merge, checkpoint, trigger, state_partitions)
 
 
 def profiles_upsert_stream(spark: SparkSession, changes: str, table: str, checkpoint: str,
-                           trigger: dict | None = None, buckets: int = 64) -> StreamingQuery:
+                           trigger: dict | None = None, buckets: int = 64,
+                           state_partitions: int | None = None) -> StreamingQuery:
     """Merge each micro-batch's complete profiles into the latest-profile table by email."""
     from streamenrich.functions.codecs import birth_year
 
@@ -151,15 +198,13 @@ def profiles_upsert_stream(spark: SparkSession, changes: str, table: str, checkp
     def merge(batch: DataFrame, _epoch: int) -> None:
         merge_latest(batch.sparkSession, batch, table, ["email"], "written", buckets)
 
-    writer = rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
+    return _foreach_batch(rows, merge, checkpoint, trigger, state_partitions)
 
 
 def completed_tests_stream(spark: SparkSession, taps: str, output: str, checkpoint: str,
                            lateness_hours: int = 24, n: int = 30,
-                           trigger: dict | None = None) -> StreamingQuery:
+                           trigger: dict | None = None, state_partitions: int | None = None,
+                           rocksdb: bool = False) -> StreamingQuery:
     """Emit each completed test once, when no tap that could still count can change it.
 
     Taps received more than ``lateness_hours`` after they were tapped are ignored. The
@@ -185,11 +230,13 @@ def completed_tests_stream(spark: SparkSession, taps: str, output: str, checkpoi
         F.get(ordered, n - 1)["step_time"].alias("finished_at"))
     done = done.withColumn("duration_ms", F.floor(
         (F.unix_micros("finished_at") - F.unix_micros("started_at")) / 1000).cast("bigint"))
-    return _to_folder(done, output, checkpoint, trigger, "completed_tests")
+    return _to_folder(done, output, checkpoint, trigger, "completed_tests", state_partitions,
+                      rocksdb)
 
 
 def hourly_scores_stream(spark: SparkSession, events: str, output: str, checkpoint: str,
-                         lateness_hours: int = 24, trigger: dict | None = None
+                         lateness_hours: int = 24, trigger: dict | None = None,
+                         state_partitions: int | None = None, rocksdb: bool = False
                          ) -> StreamingQuery:
     """Scores per clock hour of risk date, each hour written once after the lateness bound
     passes. Rows published more than ``lateness_hours`` after their risk date are ignored;
@@ -213,6 +260,7 @@ def hourly_scores_stream(spark: SparkSession, events: str, output: str, checkpoi
         F.min("lo").alias("min_score"), F.max("hi").alias("max_score"))
     out = hourly.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                         "scores", "customers", "mean_score", "min_score", "max_score")
-    return _to_folder(out, output, checkpoint, trigger, "hourly_scores")
+    return _to_folder(out, output, checkpoint, trigger, "hourly_scores", state_partitions,
+                      rocksdb)
 
 

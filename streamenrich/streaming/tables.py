@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamenrich.config import materialize
+
 BUCKET = "bucket"
 
 
@@ -42,7 +44,7 @@ def merge_latest(spark: SparkSession, updates: DataFrame, path: str, key: Sequen
         incoming = (both.groupBy(BUCKET, *key).agg(newest.alias("_v"))
                     .select(*key, "_v.*", BUCKET))
     # Cut the lineage to the table's own files before overwriting them.
-    merged = incoming.checkpoint(eager=True)
+    merged = materialize(incoming, "merge")
     (merged.repartition(BUCKET).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
 
