@@ -87,10 +87,11 @@ def await_done(query: StreamingQuery, timeout_s: float) -> None:
 def birth_years_stream(spark: SparkSession, changes: str, out: str | None, checkpoint: str,
                        trigger: dict | None = None, transport: str = "file",
                        bootstrap_servers: str | None = None,
-                       starting_offsets: str = "earliest") -> StreamingQuery:
+                       starting_offsets: str = "earliest",
+                       topic: str = "redis-server") -> StreamingQuery:
     """Decode every change record into (email, birthYear) as it arrives. ``out`` None
     prints each micro-batch to the console instead of writing a folder."""
-    src = read_topic(spark, "redis-server", transport, path=changes,
+    src = read_topic(spark, topic, transport, path=changes,
                      bootstrap_servers=bootstrap_servers, starting_offsets=starting_offsets)
     years = decode.birth_years(src)
     if out is None:
@@ -101,9 +102,10 @@ def birth_years_stream(spark: SparkSession, changes: str, out: str | None, check
 def risk_scores_stream(spark: SparkSession, events: str, out: str | None, checkpoint: str,
                        trigger: dict | None = None, transport: str = "file",
                        bootstrap_servers: str | None = None,
-                       starting_offsets: str = "earliest") -> StreamingQuery:
+                       starting_offsets: str = "earliest",
+                       topic: str = "risk-scores") -> StreamingQuery:
     """Decode every risk record into (customer, score) text as it arrives."""
-    src = read_topic(spark, "risk-scores", transport, path=events,
+    src = read_topic(spark, topic, transport, path=events,
                      bootstrap_servers=bootstrap_servers, starting_offsets=starting_offsets)
     scores = decode.risk_scores(src)
     if out is None:
