@@ -56,11 +56,14 @@ def input_bytes(spark: SparkSession, paths: list[str]) -> int:
 
 
 def partitions_for(spark: SparkSession, paths: list[str],
-                   bytes_per_partition: int = 128 * 1024 * 1024) -> int:
+                   bytes_per_partition: int = 128 * 1024 * 1024,
+                   max_partitions: int = 20_000) -> int:
     """Shuffle (and state) partitions for inputs of this size: one per
-    ``bytes_per_partition`` of compressed input, at least the default parallelism."""
+    ``bytes_per_partition`` of compressed input, at least the default parallelism and at
+    most ``max_partitions`` (each state partition is a store with its own commit)."""
     size = input_bytes(spark, paths)
-    return max(spark.sparkContext.defaultParallelism, -(-size // bytes_per_partition))
+    wanted = max(spark.sparkContext.defaultParallelism, -(-size // bytes_per_partition))
+    return min(wanted, max_partitions)
 
 
 def materialize(df, name: str = "stage"):

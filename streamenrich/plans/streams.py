@@ -115,3 +115,26 @@ def drain_pending(spark: SparkSession, final: DataFrame, run: str, key: str) ->
     final.join(streamed.select(key), key, "left_anti").write.parquet(f"{run}/drained")
     drained = spark.read.parquet(f"{run}/drained")
     return streamed.unionByName(drained.select(*streamed.columns))
+
+
+def customer_profile_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest-profile table maintained by merging each micro-batch of the change feed
+    into a persistent, email-bucketed table; older writes never replace newer ones."""
+    run = scratch_dir(spark, "profile_upsert_stream")
+    path = table_path(data_dir, "change_feed")
+    q = jobs.profiles_upsert_stream(spark, path, f"{run}/table", f"{run}/checkpoint", CATCH_UP,
+                                    state_partitions=partitions_for(spark, [path]))
+    jobs.await_done(q, TIMEOUT_S)
+    return read_latest(spark, f"{run}/table").select(
+        "email", "customer_name", "phone", "birth_day", "birth_year", "updated_at")
+
+
+def bounded_state_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores enriched only with profile writes published within 30 days before to 1 day
+    after them, as a watermarked stream-stream join that drops older state."""
+    run = scratch_dir(spark, "bounded_feed")
+    inputs = [table_path(data_dir, "change_feed"), table_path(data_dir, "risk_events")]
+    q = jobs.bounded_feed_stream(spark, *inputs, f"{run}/out", f"{run}/checkpoint",
+                                 trigger=CATCH_UP, state_partitions=partitions_for(spark, inputs))
+    jobs.await_done(q, TIMEOUT_S)
+    return spark.read.parquet(f"{run}/out")

@@ -168,3 +168,17 @@ def completed(taps: list[dict], n: int = 30) -> dict[int, tuple]:
             ms = (finish - start) // __import__("datetime").timedelta(milliseconds=1)
             out[test] = (test_customer(ts), start, finish, ms)
     return out
+
+
+def envelope_fields(value: bytes | None) -> tuple:
+    env = json_object(lenient_text(value)) or {}
+    names = ("key", "value", "expiredType", "expiredValue", "existType", "ch")
+    texts = tuple(field_text(env.get(n)) for n in names)
+    incr = env.get("incr") if isinstance(env.get("incr"), bool) else None
+    es = env.get("zSetEntries")
+    if not isinstance(es, list):
+        entries_out = None
+    else:
+        entries_out = tuple((field_text(e.get("element")), field_text(e.get("score")))
+                            if isinstance(e, dict) else None for e in es)
+    return (*texts, incr, entries_out)

@@ -116,3 +116,22 @@ def test_one_json_parse_per_layer(spark, odd_dir):
     pushed = decoding.customer_birth_years(spark, odd_dir)._jdf.queryExecution() \
         .executedPlan().toString()
     assert "ReadSchema: struct<value:binary>" in pushed
+
+
+def test_envelopes_and_text_match_row_oracle(spark, odd_dir):
+    changes = brute.rows(f"{odd_dir}/change_feed.parquet")
+    want = Counter((r["partition"], r["offset"], *brute.envelope_fields(r["value"]))
+                   for r in changes)
+    got = Counter()
+    for r in decoding.parse_change_envelopes(spark, odd_dir).collect():
+        entries = None if r.zSetEntries is None else tuple(
+            None if e is None else (e.element, e.score) for e in r.zSetEntries)
+        got[(r.partition, r.offset, r.key, r.value, r.expiredType, r.expiredValue, r.existType,
+             r.ch, r.incr, entries)] += 1
+    assert got == want
+    texts = Counter(tuple(r) for r in decoding.feed_records_as_text(spark, odd_dir).collect())
+    events = brute.rows(f"{odd_dir}/risk_events.parquet")
+    want_text = Counter((src, brute.lenient_text(r["key"]), brute.lenient_text(r["value"]))
+                        for src, rows in (("change_feed", changes), ("risk_events", events))
+                        for r in rows)
+    assert texts == want_text
