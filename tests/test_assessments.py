@@ -104,3 +104,14 @@ def test_built_edge_cases(spark):
     sessions = A.tap_sessions(taps).collect()
     assert sorted((r.customer, r.taps) for r in sessions) == [("a@x", 31), ("b@x", 30),
                                                               ("c@x", 10)]
+
+
+def test_score_coverage_counts(spark, odd_dir):
+    from collections import Counter as C
+
+    attached = C(r.test_id for r in P.score_to_assessment(spark, odd_dir).collect()
+                 if r.test_id is not None)
+    scorable = {r.test_id for r in P.scorable_assessments(spark, odd_dir).collect()}
+    want = {t: attached.get(t, 0) for t in scorable if attached.get(t, 0) != 1}
+    got = {r.test_id: r.scores for r in P.score_coverage(spark, odd_dir).collect()}
+    assert got == want
