@@ -18,10 +18,12 @@ from streamenrich.operators.sequence import hour_chunk, ordered_sequence
 STEPS_TO_COMPLETE = 30
 
 
-def distinct_taps(taps: DataFrame) -> DataFrame:
-    """One row per tap_id. Copies of a tap are identical rows, so a distinct over the tap's
-    columns removes them with a hash aggregation that combines map-side."""
-    return taps.select("tap_id", "test_id", "customer", "step_time", "received_at").distinct()
+def distinct_taps(taps: DataFrame, *columns: str) -> DataFrame:
+    """One row per tap_id with the given columns (all tap columns by default). Copies of a
+    tap are identical rows, so a distinct over tap_id and the needed columns removes them
+    with a hash aggregation that combines map-side, and the scan reads only those columns."""
+    columns = columns or ("test_id", "customer", "step_time", "received_at")
+    return taps.select("tap_id", *columns).distinct()
 
 
 def _seconds_between(later, earlier):
@@ -125,7 +127,8 @@ def customer_summary(taps: DataFrame, n: int = STEPS_TO_COMPLETE) -> DataFrame:
 def tap_sessions(taps: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Each customer's taps split into sessions wherever consecutive taps are more than
     ``gap_minutes`` apart."""
-    taps = distinct_taps(taps).where(F.col("customer").isNotNull())
+    taps = distinct_taps(taps, "test_id", "customer", "step_time").where(
+        F.col("customer").isNotNull())
     order = ["step_time", "tap_id"]
     with_prev = ordered_sequence(taps, ["customer"], order, hour_chunk("step_time"),
                                  lag=["step_time"], materialize=True)
@@ -149,7 +152,7 @@ def late_taps(taps: DataFrame, late_after_s: int = 600) -> DataFrame:
     """Per UTC day of step_time: distinct taps, those received more than ``late_after_s``
     seconds after the tap, and the largest delay."""
     delay = _seconds_between(F.col("received_at"), F.col("step_time"))
-    return (distinct_taps(taps).withColumn("_delay", delay)
+    return (distinct_taps(taps, "step_time", "received_at").withColumn("_delay", delay)
             .groupBy(utc_date("step_time").alias("tap_date")).agg(
                 F.count(F.lit(1)).alias("taps"),
                 F.count(F.when(F.col("_delay") > late_after_s, True)).alias("late_taps"),

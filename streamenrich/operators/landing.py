@@ -23,7 +23,6 @@ from streamenrich.functions.codecs import (
 )
 from streamenrich.schemas import RISK_EVENT, TYPED_ENVELOPE
 
-_RECORD_KEY = ["topic", "partition", "offset"]
 TOPIC_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
 
 

@@ -2,7 +2,6 @@
 
 from collections import Counter, defaultdict
 
-from pyspark.sql import functions as F
 
 from streamenrich.operators import sorted_sets
 from streamenrich.plans import sorted_sets as P

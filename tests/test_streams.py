@@ -1,6 +1,5 @@
 """Streams equal batch for any split and order of portions, and survive restarts."""
 
-import datetime as dt
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -25,7 +24,6 @@ def test_birth_years_stream_in_portions(spark, odd_dir, run_dir):
         publish(part, topic)
     q = jobs.birth_years_stream(spark, topic, f"{run_dir}/out", f"{run_dir}/ck",
                                 {"availableNow": True})
-    spark.conf.set("spark.sql.streaming.fileSource.log.compactInterval", "10")
     jobs.await_done(q, 600)
     got = Counter(tuple(r) for r in spark.read.parquet(f"{run_dir}/out").collect())
     want = Counter(tuple(r) for r in decode.birth_years(changes).collect())
@@ -85,7 +83,7 @@ def test_profile_upsert_stream_keeps_newest(spark, run_dir):
 
 
 def test_bounded_stream_equals_batch_rule(spark, run_dir):
-    t = dt.timedelta
+    # Scores 2 days before, 1 day minus a minute before, 30 and 31 days after the profile.
     changes = [record(envelope([profile("A", "a@x.com")]), 0, minutes=0)]
     scores = [record(risk("a@x.com", float(i)), i, minutes=m, topic="risk-scores")
               for i, m in enumerate([-60 * 24 * 2, -60 * 24 + 1, 60 * 24 * 30, 60 * 24 * 31])]
@@ -95,4 +93,4 @@ def test_bounded_stream_equals_batch_rule(spark, run_dir):
     q = jobs.bounded_feed_stream(spark, ch, ev, f"{run_dir}/out", f"{run_dir}/ck", trigger=NOW)
     jobs.await_done(q, 600)
     got = sorted(r.score for r in spark.read.parquet(f"{run_dir}/out").collect())
-    assert got == ["1.0", "2.0"] and t(days=1)
+    assert got == ["1.0", "2.0"]
