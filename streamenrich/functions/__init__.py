@@ -4,6 +4,7 @@ from streamenrich.functions.codecs import (
     birth_year,
     decode_base64_text,
     encode_base64_text,
+    first_element,
     iso_utc_timestamp,
     json_number_text,
     parse_json_columns,
@@ -18,6 +19,7 @@ __all__ = [
     "birth_year",
     "decode_base64_text",
     "encode_base64_text",
+    "first_element",
     "iso_utc_timestamp",
     "json_number_text",
     "parse_json_columns",

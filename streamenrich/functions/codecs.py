@@ -53,6 +53,11 @@ def encode_base64_text(c: Column | str) -> Column:
     return F.regexp_replace(F.base64(F.encode(_col(c), "UTF-8")), r"[\r\n]", "")
 
 
+def first_element(entries: Column | str) -> Column:
+    """The element of an entry array's first entry; null for a missing or empty array."""
+    return F.get(_col(entries), 0)["element"]
+
+
 def json_number_text(c: Column | str) -> Column:
     """Text of a JSON number parsed into a string field, with its written digits.
 

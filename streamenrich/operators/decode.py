@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from streamenrich.functions.codecs import (
     birth_year,
     decode_base64_text,
+    first_element,
     json_number_text,
     parse_json_columns,
     strict_double,
@@ -71,7 +72,7 @@ def first_entry_payloads(changes: DataFrame, keep: Sequence[str] = _RECORD_ID) -
     element is not valid base64 or UTF-8. Later entries are ignored.
     """
     parsed = parse_json_columns(changes, utf8_text("value"), _FIRST_ENTRY_ENVELOPE, keep)
-    first = F.get(F.col("zSetEntries"), 0)["element"]
+    first = first_element("zSetEntries")
     return parsed.select(*keep, "key", decode_base64_text(first).alias("payload"))
 
 

@@ -16,7 +16,7 @@ def b64(text: str) -> str:
 
 
 def profile(name: str, email: str | None, phone: str = "8015551212",
-            birth_day: str | None = "1950-01-02", **extra) -> str:
+            birth_day: str | None = "1950-01-02", score_text: str | None = None, **extra) -> str:
     fields = {"customerName": name}
     if email is not None:
         fields["email"] = email
@@ -24,6 +24,8 @@ def profile(name: str, email: str | None, phone: str = "8015551212",
     if birth_day is not None:
         fields["birthDay"] = birth_day
     fields.update(extra)
+    if score_text is not None:
+        fields["score"] = score_text
     return json.dumps(fields, separators=(",", ":"))
 
 
