@@ -85,6 +85,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--events-topic", default="risk-scores")
     p.add_argument("--output-topic", default="fall-risks")
     p.add_argument("--output", help="output folder for the file transport")
+    p.add_argument("--salt-buckets", type=int, default=1,
+                   help="spread each email's scores over this many state partitions")
 
     p = sub.add_parser("batch", help="run a batch job over landed tables and write Parquet")
     p.add_argument("name", choices=sorted(BATCH_JOBS))
@@ -111,7 +113,8 @@ def main(argv: list[str] | None = None) -> None:
                                       args.checkpoint, _trigger(args),
                                       output_topic=args.output_topic,
                                       changes_topic=args.changes_topic,
-                                      events_topic=args.events_topic, **common)
+                                      events_topic=args.events_topic,
+                                      salt_buckets=args.salt_buckets, **common)
     q.awaitTermination()
 
 

@@ -19,6 +19,8 @@ from streamenrich.streaming.tables import read_latest
 
 CATCH_UP = {"availableNow": True}
 TIMEOUT_S = 3600
+# The demo account holds a large share of all scores; its join state is split this many ways.
+FEED_SALT_BUCKETS = 4
 
 
 def customer_birth_years_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +44,8 @@ def enriched_risk_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = scratch_dir(spark, "risk_feed")
     inputs = [table_path(data_dir, "change_feed"), table_path(data_dir, "risk_events")]
     q = jobs.risk_feed_stream(spark, *inputs, f"{run}/out", f"{run}/checkpoint", CATCH_UP,
-                              state_partitions=partitions_for(spark, inputs))
+                              state_partitions=partitions_for(spark, inputs),
+                              salt_buckets=FEED_SALT_BUCKETS)
     jobs.await_done(q, TIMEOUT_S)
     return spark.read.parquet(f"{run}/out")
 

@@ -117,8 +117,8 @@ def risk_feed_stream(spark: SparkSession, changes: str, events: str, output: str
                      checkpoint: str, trigger: dict | None = None, transport: str = "file",
                      bootstrap_servers: str | None = None, output_topic: str = "fall-risks",
                      changes_topic: str = "redis-server", events_topic: str = "risk-scores",
-                     state_partitions: int | None = None, rocksdb: bool = False
-                     ) -> StreamingQuery:
+                     state_partitions: int | None = None, rocksdb: bool = False,
+                     salt_buckets: int = 1) -> StreamingQuery:
     """The flagship job: join every score to every complete profile of the same email and
     publish keyed JSON records.
 
@@ -126,13 +126,17 @@ def risk_feed_stream(spark: SparkSession, changes: str, events: str, output: str
     store, checkpointed with the offsets), so a score waits for a profile published any time
     later. Restarting from the same checkpoint resumes offsets and join state; the file
     sink then writes nothing twice, while Kafka delivery is at least once.
+
+    ``salt_buckets`` > 1 spreads each email's scores over that many state partitions, for
+    emails that hold a large share of all scores; it is fixed by the checkpoint.
     """
     changes_df = read_topic(spark, changes_topic, transport, path=changes,
                             bootstrap_servers=bootstrap_servers)
     events_df = read_topic(spark, events_topic, transport, path=events,
                            bootstrap_servers=bootstrap_servers)
-    records = enrich.risk_feed(decode.risk_scores(events_df), decode.birth_years(changes_df),
-                               collapse_profiles=False)
+    keep = ("partition", "offset") if salt_buckets > 1 else ()
+    records = enrich.risk_feed(decode.risk_scores(events_df, keep), decode.birth_years(changes_df),
+                               collapse_profiles=False, salt_buckets=salt_buckets)
     if transport == "kafka":
         from streamenrich.sources.topics import write_topic
 

@@ -94,3 +94,14 @@ def test_bounded_stream_equals_batch_rule(spark, run_dir):
     jobs.await_done(q, 600)
     got = sorted(r.score for r in spark.read.parquet(f"{run_dir}/out").collect())
     assert got == ["1.0", "2.0"]
+
+
+def test_salted_stream_join_gives_the_same_records(spark, odd_dir, run_dir):
+    ch, ev = f"{odd_dir}/change_feed.parquet", f"{odd_dir}/risk_events.parquet"
+    q = jobs.risk_feed_stream(spark, ch, ev, f"{run_dir}/out", f"{run_dir}/ck", NOW,
+                              salt_buckets=4)
+    jobs.await_done(q, 600)
+    got = Counter(tuple(r) for r in spark.read.parquet(f"{run_dir}/out").collect())
+    batch = enrich.risk_feed(decode.risk_scores(read_table(spark, odd_dir, "risk_events")),
+                             decode.birth_years(read_table(spark, odd_dir, "change_feed")))
+    assert got == Counter(tuple(r) for r in batch.collect())
