@@ -105,3 +105,32 @@ def test_salted_stream_join_gives_the_same_records(spark, odd_dir, run_dir):
     batch = enrich.risk_feed(decode.risk_scores(read_table(spark, odd_dir, "risk_events")),
                              decode.birth_years(read_table(spark, odd_dir, "change_feed")))
     assert got == Counter(tuple(r) for r in batch.collect())
+
+
+def test_watermarked_streams_equal_batch(spark, odd_dir):
+    from streamenrich.operators import assessments, risk as risk_ops
+    from streamenrich.operators.landing import land_risk
+    from streamenrich.plans import streams
+
+    taps = read_table(spark, odd_dir, "step_taps")
+    counted = taps.where(F.col("received_at") <= F.col("step_time") + F.expr("INTERVAL 24 HOURS"))
+    got = Counter(tuple(r) for r in streams.completed_assessments_stream(spark, odd_dir).collect())
+    assert got == Counter(tuple(r) for r in assessments.completed_assessments(counted).collect())
+
+    def norm(rows):
+        return Counter(tuple(0.0 if v == 0 else v for v in r) for r in rows)
+
+    hourly = streams.risk_scores_hourly(spark, odd_dir).collect()
+    landed = land_risk(read_table(spark, odd_dir, "risk_events"))[0]
+    assert norm(hourly) == norm(risk_ops.hourly_scores(landed).collect())
+
+
+def test_upsert_and_bounded_streams_equal_batch(spark, odd_dir):
+    from streamenrich.plans import enrichment, profiles, streams
+
+    up = streams.customer_profile_upsert_stream(spark, odd_dir)
+    assert Counter(map(tuple, up.collect())) == Counter(
+        map(tuple, profiles.customer_profile_upsert(spark, odd_dir).select(*up.columns).collect()))
+    bounded = streams.bounded_state_enrichment_stream(spark, odd_dir)
+    assert Counter(map(tuple, bounded.collect())) == Counter(
+        map(tuple, enrichment.bounded_state_enrichment(spark, odd_dir).collect()))
