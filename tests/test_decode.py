@@ -135,3 +135,15 @@ def test_envelopes_and_text_match_row_oracle(spark, odd_dir):
                         for src, rows in (("change_feed", changes), ("risk_events", events))
                         for r in rows)
     assert texts == want_text
+
+
+def test_sql_over_views_resolves_case_insensitively(spark, odd_dir):
+    from streamenrich.plans import enrichment
+
+    got = Counter(tuple(r) for r in enrichment.profile_sql_views(spark, odd_dir).collect())
+    want = Counter((r.email, r.birthDay)
+                   for r in decoding.complete_profiles(spark, odd_dir).collect())
+    assert got == want
+    upper = spark.sql("select EMAIL, BIRTHDAY from customerrecords where Email is not null "
+                      "and BirthDay is not null")
+    assert Counter(tuple(r) for r in upper.collect()) == want
