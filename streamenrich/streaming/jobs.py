@@ -216,17 +216,19 @@ def completed_tests_stream(spark: SparkSession, taps: str, output: str, checkpoi
     Taps received more than ``lateness_hours`` after they were tapped are ignored. The
     watermark on step_time trails by the same bound, so no tap that counts is ever dropped
     as late; a test's taps form one session (gaps under the bound) that is finalised and
-    written once the watermark passes it. Copies of a tap are dropped within the watermark.
+    written once the watermark passes it.
     """
     folder, options = _file_source(spark, taps)
     src = spark.readStream.schema(STEP_TAP).options(**options).parquet(folder)
     bound = f"{lateness_hours} hours"
     counted = (src.where(F.col("received_at") <= F.col("step_time")
                          + F.expr(f"INTERVAL {lateness_hours} HOURS"))
-               .withWatermark("step_time", bound)
-               .dropDuplicatesWithinWatermark(["tap_id"]))
+               .withWatermark("step_time", bound))
+    # Copies of a tap are identical rows: array_distinct drops them inside the aggregate,
+    # so no separate deduplication state is kept.
     sessions = counted.groupBy("test_id", F.session_window("step_time", bound)).agg(
-        F.collect_list(F.struct("step_time", "tap_id", "customer")).alias("taps"))
+        F.array_distinct(F.collect_list(F.struct("step_time", "tap_id", "customer")))
+        .alias("taps"))
     ordered = F.array_sort("taps")
     first_customer = F.filter(ordered, lambda t: t["customer"].isNotNull())
     done = sessions.where(F.size("taps") >= n).select(
