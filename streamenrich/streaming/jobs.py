@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from streamenrich.operators import decode, enrich
 from streamenrich.operators.landing import check_risk
 from streamenrich.schemas import STEP_TAP
-from streamenrich.sources.topics import _file_source, read_topic, write_console
+from streamenrich.sources.topics import _file_source, read_topic, write_console, write_topic
 from streamenrich.streaming.tables import merge_latest
 
 
@@ -137,14 +137,10 @@ def risk_feed_stream(spark: SparkSession, changes: str, events: str, output: str
     keep = ("partition", "offset") if salt_buckets > 1 else ()
     records = enrich.risk_feed(decode.risk_scores(events_df, keep), decode.birth_years(changes_df),
                                collapse_profiles=False, salt_buckets=salt_buckets)
-    if transport == "kafka":
-        from streamenrich.sources.topics import write_topic
-
-        with query_settings(spark, state_partitions, rocksdb):
-            return write_topic(records, output_topic, checkpoint, "kafka",
-                               bootstrap_servers=bootstrap_servers, trigger=trigger)
-    return _to_folder(records, output, checkpoint, trigger, "risk_feed", state_partitions,
-                      rocksdb)
+    with query_settings(spark, state_partitions, rocksdb):
+        return write_topic(records, output_topic, checkpoint, transport, path=output,
+                           bootstrap_servers=bootstrap_servers, trigger=trigger,
+                           query_name="risk_feed")
 
 
 def bounded_feed_stream(spark: SparkSession, changes: str, events: str, output: str,
