@@ -47,8 +47,8 @@ def ordered_sequence(
 
     The per-chunk table is an aggregation of the input itself (combined map-side), not of
     the windowed rows, so the full rows are shuffled and sorted once. The input is read
-    twice; with ``materialize`` it is first written once by a reliable checkpoint, for
-    inputs that are expensive to recompute.
+    twice; with ``materialize`` it is first written once as Parquet under the checkpoint
+    folder, for inputs that are expensive to recompute.
     """
     group, order = list(group), list(order)
     base = df.withColumn("_chunk", chunk)

@@ -175,9 +175,9 @@ def sorted_sets_stream(spark: SparkSession, changes: str, table: str, checkpoint
     ).select("set_key", "member", "score",
              F.struct("timestamp", "partition", "offset", "pos").alias("written"))
 
-    def merge(batch: DataFrame, _epoch: int) -> None:
+    def merge(batch: DataFrame, epoch: int) -> None:
         merge_latest(batch.sparkSession, batch, table, ["set_key", "member"], "written",
-                     buckets)
+                     buckets, f"{checkpoint.rstrip('/')}-merges/epoch={epoch}")
 
     return _foreach_batch(entries, merge, checkpoint, trigger, state_partitions)
 
@@ -197,8 +197,9 @@ def profiles_upsert_stream(spark: SparkSession, changes: str, table: str, checkp
         F.col("timestamp").alias("updated_at"),
         F.struct("timestamp", "partition", "offset").alias("written"))
 
-    def merge(batch: DataFrame, _epoch: int) -> None:
-        merge_latest(batch.sparkSession, batch, table, ["email"], "written", buckets)
+    def merge(batch: DataFrame, epoch: int) -> None:
+        merge_latest(batch.sparkSession, batch, table, ["email"], "written", buckets,
+                     f"{checkpoint.rstrip('/')}-merges/epoch={epoch}")
 
     return _foreach_batch(rows, merge, checkpoint, trigger, state_partitions)
 

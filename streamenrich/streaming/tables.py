@@ -5,6 +5,11 @@ batch touches (partition pruning), keeps per key the row with the greatest order
 overwrites just those buckets (dynamic partition overwrite). The merge is idempotent, so a
 micro-batch replayed after a failure leaves the table as one clean run would, and rows
 arriving out of order never replace newer ones.
+
+With a stage folder (one per micro-batch of one query, e.g. under its checkpoint), the
+merged buckets are first written there. A replay of the same micro-batch reuses a complete
+stage, so an overwrite interrupted half-way is redone from the stage rather than from the
+partly replaced table.
 """
 
 from __future__ import annotations
@@ -30,8 +35,11 @@ def bucket_of(key: Sequence[str], buckets: int):
 
 
 def merge_latest(spark: SparkSession, updates: DataFrame, path: str, key: Sequence[str],
-                 order: str, buckets: int = 64) -> None:
+                 order: str, buckets: int = 64, stage: str | None = None) -> None:
     """Merge ``updates`` into the table at ``path``: one row per key, greatest ``order``."""
+    if stage is not None and _exists(spark, f"{stage}/_SUCCESS"):
+        _overwrite_buckets(spark.read.parquet(stage), path)
+        return
     key = list(key)
     values = [c for c in updates.columns if c not in key]
     newest = F.max_by(F.struct(*values), order)
@@ -44,7 +52,15 @@ def merge_latest(spark: SparkSession, updates: DataFrame, path: str, key: Sequen
         incoming = (both.groupBy(BUCKET, *key).agg(newest.alias("_v"))
                     .select(*key, "_v.*", BUCKET))
     # Cut the lineage to the table's own files before overwriting them.
-    merged = materialize(incoming, "merge")
+    if stage is None:
+        merged = materialize(incoming, "merge")
+    else:
+        incoming.write.mode("overwrite").parquet(stage)
+        merged = spark.read.parquet(stage)
+    _overwrite_buckets(merged, path)
+
+
+def _overwrite_buckets(merged: DataFrame, path: str) -> None:
     (merged.repartition(BUCKET).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
 

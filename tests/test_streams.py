@@ -134,3 +134,16 @@ def test_upsert_and_bounded_streams_equal_batch(spark, odd_dir):
     bounded = streams.bounded_state_enrichment_stream(spark, odd_dir)
     assert Counter(map(tuple, bounded.collect())) == Counter(
         map(tuple, enrichment.bounded_state_enrichment(spark, odd_dir).collect()))
+
+
+def test_merge_replay_of_an_epoch_is_redone_from_its_stage(spark, run_dir):
+    from streamenrich.streaming.tables import merge_latest
+
+    table = f"{run_dir}/table"
+    first = spark.createDataFrame([("a", 1, 1), ("b", 2, 1)], "k string, v int, t int")
+    merge_latest(spark, first, table, ["k"], "t", buckets=4, stage=f"{run_dir}/m/0")
+    newer = spark.createDataFrame([("a", 9, 2)], "k string, v int, t int")
+    merge_latest(spark, newer, table, ["k"], "t", buckets=4, stage=f"{run_dir}/m/1")
+    merge_latest(spark, newer, table, ["k"], "t", buckets=4, stage=f"{run_dir}/m/1")  # replay
+    got = sorted((r.k, r.v) for r in read_latest(spark, table).collect())
+    assert got == [("a", 9), ("b", 2)]
