@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from streamenrich.config import materialize
 from streamenrich.functions.codecs import utc_date
-from streamenrich.operators.sequence import hour_chunk, ordered_sequence
+from streamenrich.operators.sequence import hour_chunk, minute_chunk, ordered_sequence
 
 STEPS_TO_COMPLETE = 30
 
@@ -130,7 +130,7 @@ def tap_sessions(taps: DataFrame, gap_minutes: int = 30) -> DataFrame:
     taps = distinct_taps(taps, "test_id", "customer", "step_time").where(
         F.col("customer").isNotNull())
     order = ["step_time", "tap_id"]
-    with_prev = ordered_sequence(taps, ["customer"], order, hour_chunk("step_time"),
+    with_prev = ordered_sequence(taps, ["customer"], order, minute_chunk("step_time"),
                                  lag=["step_time"], materialize=True)
     gap = F.unix_micros("step_time") - F.unix_micros("prev_step_time")
     starts = with_prev.withColumn(
@@ -139,7 +139,7 @@ def tap_sessions(taps: DataFrame, gap_minutes: int = 30) -> DataFrame:
     # Written once: the second pass reads the first one's rows twice.
     starts = materialize(starts.withColumnRenamed("_start", "start_time")
                          .drop("seq", "prev_step_time"), "session_starts")
-    sessions = ordered_sequence(starts, ["customer"], order, hour_chunk("step_time"),
+    sessions = ordered_sequence(starts, ["customer"], order, minute_chunk("step_time"),
                                 running_max=["start_time"])
     return sessions.groupBy("customer", F.col("max_start_time").alias("session_start")).agg(
         F.max("step_time").alias("session_end"),

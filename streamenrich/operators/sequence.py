@@ -18,13 +18,22 @@ from pyspark.sql import functions as F
 
 from streamenrich.config import materialize as write_stage
 
-_MICROS_PER_HOUR = 3_600_000_000
+def time_chunk(ts: Column | str, seconds: int) -> Column:
+    """Chunk key for sequences ordered by a timestamp: its ``seconds``-wide slot since the
+    epoch. Narrow slots bound the rows of one hot group per task; each slot with rows adds
+    one row to the per-chunk table."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.floor(F.unix_micros(ts) / (seconds * 1_000_000))
 
 
 def hour_chunk(ts: Column | str) -> Column:
-    """Chunk key for sequences ordered by a timestamp: its hour since the epoch."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.unix_micros(ts) / _MICROS_PER_HOUR)
+    """Hour slots, for sparse per-customer sequences (tests, scores, profile writes)."""
+    return time_chunk(ts, 3600)
+
+
+def minute_chunk(ts: Column | str) -> Column:
+    """Minute slots, for dense per-customer sequences such as step taps."""
+    return time_chunk(ts, 60)
 
 
 def ordered_sequence(
