@@ -11,6 +11,8 @@ SAME_RESULT = {
     "customer_birth_years_stream": "customer_birth_years",
     "customer_risk_scores_stream": "customer_risk_scores",
     "sorted_set_snapshot_stream": "sorted_set_snapshot",
+    "enriched_risk_feed_restart": "enriched_risk_feed",
+    "risk_feed_topic_delivery": "enriched_risk_feed",
 }
 
 
