@@ -81,14 +81,15 @@ def field_changes(versions: DataFrame) -> DataFrame:
             .select("email", "version", "c.field", "c.old_value", "c.new_value", "changed_at"))
 
 
-def identity_clusters(spark: SparkSession, profiles: DataFrame, max_rounds: int = 50
-                      ) -> DataFrame:
+def identity_clusters(spark: SparkSession, profiles: DataFrame) -> DataFrame:
     """Connected components of emails linked by a shared non-empty phone or by equal
     normalised (trimmed, lower-cased) email; each labelled with its least email.
 
-    Emails and link keys form a bipartite graph; labels (least email seen) alternate between
-    the two sides until no label changes. Every round aggregates map-side and is cut from
-    its lineage by writing its labels to the checkpoint folder.
+    Emails and link keys form a bipartite graph. Each round moves every email to the least
+    label among the emails it shares a link with, then lets it jump to its label's label, so
+    long chains close in a logarithmic number of rounds. Labels only decrease, so the loop
+    ends; it runs until no label changes, without a round limit. Every round aggregates
+    map-side and is cut from its lineage by writing its labels to the checkpoint folder.
     """
     emails = profiles.where(F.col("email").isNotNull())
     norm = F.lower(F.regexp_replace("email", r"^\s+|\s+$", ""))
@@ -99,15 +100,22 @@ def identity_clusters(spark: SparkSession, profiles: DataFrame, max_rounds: int
     links = materialize(links, "identity_links")
     labels = materialize(links.select("email").distinct().withColumn("label", F.col("email")),
                          "identity_labels")
-    for _ in range(max_rounds):
+    while True:
         link_labels = (links.join(labels, "email").groupBy("link")
                        .agg(F.min("label").alias("link_label")))
         proposed = (links.join(link_labels, "link").groupBy("email")
                     .agg(F.min("link_label").alias("proposed")))
-        updated = (labels.join(proposed, "email")
-                   .select("email", F.least("label", "proposed").alias("label"),
-                           (F.col("proposed") < F.col("label")).alias("moved")))
-        updated = materialize(updated, "identity_labels")
+        moved = (labels.withColumnRenamed("label", "label_before").join(proposed, "email")
+                 .select("email", "label_before",
+                         F.least("label_before", "proposed").alias("label")))
+        jumped = (moved.alias("m")
+                  .join(moved.select(F.col("email").alias("j_email"),
+                                     F.col("label").alias("j_label")),
+                        F.col("m.label") == F.col("j_email"), "left")
+                  .select("email", "label_before",
+                          F.least("label", F.coalesce("j_label", "label")).alias("label")))
+        updated = materialize(jumped.withColumn("moved", F.col("label") < F.col("label_before")),
+                              "identity_labels")
         labels = updated.select("email", "label")
         if updated.where("moved").limit(1).count() == 0:
             break

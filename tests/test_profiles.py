@@ -77,3 +77,14 @@ def test_identity_clusters_match_union_find(spark, odd_dir):
     got = {r.email: (r.cluster_id, r.cluster_size)
            for r in P.profile_identity_clusters(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_long_chain_converges_to_its_least_email(spark):
+    # Made-up emails: e000 - e001 share a phone, e001 - e002 share the next one, and so on.
+    n = 40
+    rows = [(f"e{i:03d}@x", f"p{i}") for i in range(n)] + \
+           [(f"e{i + 1:03d}@x", f"p{i}") for i in range(n - 1)]
+    df = spark.createDataFrame(rows, "email string, phone string")
+    got = {r.email: (r.cluster_id, r.cluster_size)
+           for r in profiles.identity_clusters(spark, df).collect()}
+    assert got == {f"e{i:03d}@x": ("e000@x", n) for i in range(n)}
