@@ -3,7 +3,8 @@
 Examples::
 
     spark-submit --packages org.apache.spark:spark-sql-kafka-0-10_2.13:4.1.2 \\
-        -m streamenrich.cli risk-feed --transport kafka --bootstrap-servers broker:9092 \\
+        --py-files streamenrich.zip streamenrich/cli.py risk-feed \\
+        --transport kafka --bootstrap-servers broker:9092 \\
         --changes-topic redis-server --events-topic risk-scores --output-topic fall-risks \\
         --checkpoint hdfs:///checkpoints/risk-feed
 
