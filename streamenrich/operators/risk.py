@@ -51,11 +51,16 @@ def score_trend(deduped: DataFrame) -> DataFrame:
 def history_arrays(trend: DataFrame) -> DataFrame:
     """One row per customer with the risk history as ordered lists, for export.
 
-    The lists are a per-customer result by definition; they are built by a sort-free
-    aggregation and ordered afterwards by seq.
+    The lists are one row per customer by definition. They are sorted in pieces: per
+    (customer, hour) chunk first, spread over tasks, and the customer's row only
+    concatenates its chunk lists in chunk order.
     """
-    hist = trend.groupBy("customer").agg(
-        F.array_sort(F.collect_list(F.struct("seq", "risk_date", "score"))).alias("_h"))
+    pieces = (trend.groupBy("customer", hour_chunk("risk_date").alias("chunk"))
+              .agg(F.array_sort(F.collect_list(F.struct("seq", "risk_date", "score")))
+                   .alias("piece")))
+    hist = (pieces.groupBy("customer")
+            .agg(F.array_sort(F.collect_list(F.struct("chunk", "piece"))).alias("_pieces"))
+            .select("customer", F.flatten(F.col("_pieces.piece")).alias("_h")))
     return hist.select("customer", F.size("_h").alias("n"),
                        F.col("_h.risk_date").alias("risk_dates"),
                        F.col("_h.score").alias("scores"))
