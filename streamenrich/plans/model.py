@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from streamenrich.config import materialize, scratch_dir
 from streamenrich.operators import assessments, model
-from streamenrich.plans.assessments import score_to_assessment
+from streamenrich.plans.risk import landed_risk
 from streamenrich.sources import read_table
 
 HOLD_OUT_FROM = "2026-08-01"
@@ -15,13 +15,21 @@ SCORE_MIN, SCORE_MAX = -19.0, 43.0
 
 
 def _tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (assessments.test_summaries(read_table(spark, data_dir, "step_taps"))
-            .where(F.col("finished_at").isNotNull()))
+    """Completed tests with their step rhythm, written once: scoring and features read them."""
+    tests = (assessments.test_summaries(read_table(spark, data_dir, "step_taps"))
+             .where(F.col("finished_at").isNotNull()))
+    return materialize(tests, "completed_tests")
 
 
-def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    scores = score_to_assessment(spark, data_dir).where(F.col("test_id").isNotNull())
-    features = model.recent_test_features(_tests(spark, data_dir))
+def _scorable(tests: DataFrame) -> DataFrame:
+    return assessments.scorable(tests.select(
+        "test_id", "customer", "started_at", "finished_at", "duration_ms"))
+
+
+def _labelled(spark: SparkSession, data_dir: str, tests: DataFrame) -> DataFrame:
+    scores = (assessments.attach_to_assessment(landed_risk(spark, data_dir), _scorable(tests))
+              .where(F.col("test_id").isNotNull()))
+    features = model.recent_test_features(tests)
     return scores.join(features, ["customer", "assessment_no"])
 
 
@@ -29,7 +37,8 @@ def risk_score_model(spark: SparkSession, data_dir: str, hold_out_from: str = HO
                      model_path: str | None = None) -> DataFrame:
     """Fit on scores dated before ``hold_out_from``, save the model, reload it and predict
     every later score: partition, offset, customer, score and predicted."""
-    labelled = materialize(_labelled(spark, data_dir), "labelled_scores")
+    labelled = materialize(_labelled(spark, data_dir, _tests(spark, data_dir)),
+                           "labelled_scores")
     cut = F.lit(hold_out_from).cast("timestamp")
     fitted = model.fit(labelled.where(F.col("risk_date") < cut))
     path = model_path or f"{scratch_dir(spark, 'risk_score_model')}/model"
@@ -43,11 +52,10 @@ def compute_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A risk score for every scorable test (the customer's fourth completed and later),
     predicted by the model fitted on all published scores, in the published format:
     multiples of 0.5 within [-19, 43]."""
-    labelled = materialize(_labelled(spark, data_dir), "labelled_scores")
-    fitted = model.fit(labelled)
     tests = _tests(spark, data_dir)
-    scorable = assessments.scorable(tests.select(
-        "test_id", "customer", "started_at", "finished_at", "duration_ms"))
+    labelled = materialize(_labelled(spark, data_dir, tests), "labelled_scores")
+    fitted = model.fit(labelled)
+    scorable = _scorable(tests)
     features = model.recent_test_features(tests)
     rows = scorable.join(features, ["customer", "assessment_no"])
     raw = model.predict(fitted, rows)
