@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamenrich.config import materialize
 from streamenrich.operators import assessments as A
 from streamenrich.plans.risk import landed_risk
 from streamenrich.sources import read_table
@@ -56,8 +57,9 @@ def score_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit of the app's scoring rule: every scorable test (a customer's fourth completed
     test and later) should receive exactly one risk score. Lists the scorable tests whose
     attached score count differs from one, with that count."""
-    tests = scorable_assessments(spark, data_dir)
-    attached = (score_to_assessment(spark, data_dir).where(F.col("test_id").isNotNull())
+    tests = materialize(scorable_assessments(spark, data_dir), "scorable")
+    attached = (A.attach_to_assessment(landed_risk(spark, data_dir), tests)
+                .where(F.col("test_id").isNotNull())
                 .groupBy("test_id").agg(F.count(F.lit(1)).alias("scores")))
     return (tests.join(attached, "test_id", "left")
             .select("test_id", "customer", "finished_at", "assessment_no",
