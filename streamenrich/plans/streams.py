@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamenrich.config import partitions_for, scratch_dir, table_path
-from streamenrich.operators import assessments, risk
+from streamenrich.operators import assessments, decode, risk
 from streamenrich.operators.landing import land_risk
 from streamenrich.sources import read_table
 from streamenrich.streaming import jobs
@@ -64,8 +64,6 @@ def console_preview(spark: SparkSession, data_dir: str) -> DataFrame:
                         (jobs.risk_scores_stream, "risk_events")):
         q = start(spark, table_path(data_dir, path), None, f"{run}/{path}", CATCH_UP)
         jobs.await_done(q, TIMEOUT_S)
-    from streamenrich.operators import decode
-
     return decode.birth_years(read_table(spark, data_dir, "change_feed"))
 
 
