@@ -53,8 +53,8 @@ def records_as_text(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def parse_envelopes(changes: DataFrame, keep: Sequence[str] = _RECORD_ID) -> DataFrame:
     """The eight declared envelope fields of each change record, names case-sensitive.
 
-    Entry scores keep the digits of the JSON number as text. The lower-case copy of the entry
-    array is not read.
+    A JSON number in a text field (entry scores, ch, expiredValue) keeps its written digits.
+    The lower-case copy of the entry array is not read.
     """
     parsed = parse_json_columns(changes, utf8_text("value"), ENVELOPE, keep)
     entries = F.transform(
@@ -62,7 +62,9 @@ def parse_envelopes(changes: DataFrame, keep: Sequence[str] = _RECORD_ID) -> Dat
         lambda e: F.struct(e["element"].alias("element"),
                            json_number_text(e["score"]).alias("score")),
     )
-    return parsed.withColumn("zSetEntries", entries)
+    return (parsed.withColumn("zSetEntries", entries)
+            .withColumn("ch", json_number_text("ch"))
+            .withColumn("expiredValue", json_number_text("expiredValue")))
 
 
 def first_entry_payloads(changes: DataFrame, keep: Sequence[str] = _RECORD_ID) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from streamenrich.functions.codecs import (
     decode_base64_text,
     iso_utc_timestamp,
+    json_number_text,
     parse_json_columns,
     strict_double,
     strict_utf8,
@@ -49,7 +50,7 @@ def land_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("existType").alias("exist_type"),
         F.col("value").alias("value_text"),
         F.col("expiredType").alias("expired_type"),
-        F.col("expiredValue").alias("expired_value"),
+        json_number_text("expiredValue").alias("expired_value"),
         "ch", "incr",
         F.when(F.col("zSetEntries").isNotNull(), F.size("zSetEntries")).cast("int")
         .alias("n_entries"))
