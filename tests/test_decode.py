@@ -25,6 +25,7 @@ def test_golden_envelope_decodes(spark):
 
 
 def test_edge_cases_of_profile_decoding(spark):
+    # Made-up records for the test, several deliberately malformed or corrupted.
     two = envelope([profile("A", "a@x.com"), profile("B", "b@x.com")])
     rows = [
         record(envelope(["test2"]), 1),                                    # not a profile
@@ -56,6 +57,7 @@ def test_edge_cases_of_profile_decoding(spark):
 
 
 def test_risk_score_text_and_malformed(spark):
+    # Made-up risk records for the test; the last ones are deliberately truncated or corrupted.
     rows = [record(r, i, topic="risk-scores") for i, r in enumerate([
         '{"customer":"x@y","score":7,"riskDate":"2026-03-02T10:00:00Z"}',
         '{"customer":"x@y","score":7.0}', '{"customer":"x@y","score":3.50}',
@@ -103,6 +105,7 @@ def test_decoders_match_row_oracle(spark, odd_dir):
 
 
 def test_feed_records_as_text_replaces_invalid_utf8(spark):
+    # Deliberately invalid UTF-8, made up for the test.
     df = records_df(spark, [record(b"ok\xffok\xe2\x82", 0, key=None)])
     row = decode.records_as_text(df).first()
     assert row.key is None and row.value == "ok�ok�"

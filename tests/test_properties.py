@@ -20,6 +20,7 @@ def test_encoder_reproduces_golden_envelope(spark):
 
 
 def test_decoders_do_not_depend_on_ansi_mode(spark):
+    # Made-up records for the test, some deliberately corrupted.
     rows = [record(envelope([]), 0), record(envelope(["a"], raw_elements=True), 1),
             record(envelope([profile("A", "a@x.com")]), 2), record("nope", 3),
             record(b"\xff", 4), record(envelope([profile("B", "b@x.com", score_text="x")]), 5)]

@@ -11,6 +11,7 @@ from tests.builders import record, records_df
 
 
 def test_landing_validation(spark):
+    # Made-up risk records for the test, most deliberately invalid.
     values = ['{"customer":"a","score":7,"riskDate":"2026-03-01T10:00:00.123Z"}',
               '{"customer":"a","score":"28.5","riskDate":"2026-03-01T10:00:00Z"}',
               '{"customer":"a","score":"x","riskDate":"2026-03-01T10:00:00Z"}',
