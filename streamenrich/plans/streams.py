@@ -76,11 +76,19 @@ def sorted_set_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_latest(spark, f"{run}/table").select("set_key", "member", "score")
 
 
+def _final_watermark(query) -> str | None:
+    """The event-time watermark a finished query ended with, as ISO text, if it had one."""
+    progress = query.lastProgress or {}
+    watermark = (progress.get("eventTime") or {}).get("watermark")
+    return None if watermark in (None, "1970-01-01T00:00:00.000Z") else watermark
+
+
 def completed_assessments_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed tests streamed as taps arrive, tolerating a day of lateness.
 
     At the end of a bounded replay the tests still inside the lateness bound are written by
-    a final batch pass over the same counted taps (a drain), so each test is written once.
+    a final batch pass (a drain) over just the tests with a tap after the final watermark
+    minus the bound, so each test is written once and the drain reads only recent taps.
     """
     run = scratch_dir(spark, "completed_tests_stream")
     path = table_path(data_dir, "step_taps")
@@ -90,17 +98,28 @@ def completed_assessments_stream(spark: SparkSession, data_dir: str) -> DataFram
     jobs.await_done(q, TIMEOUT_S)
     taps = read_table(spark, data_dir, "step_taps")
     counted = taps.where(F.col("received_at") <= F.col("step_time") + F.expr("INTERVAL 24 HOURS"))
+    watermark = _final_watermark(q)
+    if watermark is not None:
+        cutoff = F.lit(watermark).cast("timestamp") - F.expr("INTERVAL 24 HOURS")
+        recent = counted.where(F.col("step_time") >= cutoff).select("test_id").distinct()
+        counted = counted.join(recent, "test_id", "left_semi")
     return drain_pending(spark, assessments.completed_assessments(counted), run, "test_id")
 
 
 def risk_scores_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly risk-score windows from the watermarked stream, with the end-of-replay drain."""
+    """Hourly risk-score windows from the watermarked stream, with the end-of-replay drain
+    over the hours from just before the final watermark on."""
     run = scratch_dir(spark, "hourly_scores_stream")
     path = table_path(data_dir, "risk_events")
     q = jobs.hourly_scores_stream(spark, path, f"{run}/out", f"{run}/checkpoint",
                                   trigger=CATCH_UP, state_partitions=partitions_for(spark, [path]))
     jobs.await_done(q, TIMEOUT_S)
     landed = land_risk(read_table(spark, data_dir, "risk_events"))[0]
+    watermark = _final_watermark(q)
+    if watermark is not None:
+        cutoff = F.date_trunc("hour", F.lit(watermark).cast("timestamp")) - F.expr(
+            "INTERVAL 1 HOUR")
+        landed = landed.where(F.col("risk_date") >= cutoff)
     return drain_pending(spark, risk.hourly_scores(landed), run, "window_start")
 
 
