@@ -116,6 +116,11 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, key: Sequence[st
             raise
         existing = None
     new_rows = rows if existing is None else rows.join(existing, list(key), "left_anti")
+    if partition_by:
+        # Range partitioning on (partition columns, key) gives each task a contiguous run of
+        # partition values, so files stay few, and still splits one large value over tasks.
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        new_rows = new_rows.repartitionByRange(parts, *partition_by, *key)
     writer = new_rows.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
