@@ -65,6 +65,8 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--rocksdb", action="store_true")
         p.add_argument("--once", action="store_true", help="catch up and stop")
         p.add_argument("--interval", help="micro-batch interval, e.g. '10 seconds'")
+        p.add_argument("--max-per-trigger", type=int,
+                       help="cap each micro-batch: Kafka offsets or files per topic")
 
     p = sub.add_parser("birth-years", help="decode profiles; console unless --output")
     stream_args(p)
@@ -104,18 +106,22 @@ def main(argv: list[str] | None = None) -> None:
         if args.job == "birth-years":
             q = jobs.birth_years_stream(spark, args.changes, args.output, args.checkpoint,
                                         _trigger(args), starting_offsets=args.starting_offsets,
-                                        topic=args.topic, **common)
+                                        topic=args.topic, max_per_trigger=args.max_per_trigger,
+                                        **common)
         elif args.job == "risk-scores":
             q = jobs.risk_scores_stream(spark, args.events, args.output, args.checkpoint,
                                         _trigger(args), starting_offsets=args.starting_offsets,
-                                        topic=args.topic, **common)
+                                        topic=args.topic, max_per_trigger=args.max_per_trigger,
+                                        **common)
         else:
             q = jobs.risk_feed_stream(spark, args.changes, args.events, args.output,
                                       args.checkpoint, _trigger(args),
                                       output_topic=args.output_topic,
                                       changes_topic=args.changes_topic,
                                       events_topic=args.events_topic,
-                                      salt_buckets=args.salt_buckets, **common)
+                                      salt_buckets=args.salt_buckets,
+                                      starting_offsets=args.starting_offsets,
+                                      max_per_trigger=args.max_per_trigger, **common)
     q.awaitTermination()
 
 

@@ -89,11 +89,15 @@ def birth_years_stream(spark: SparkSession, changes: str, out: str | None, check
                        trigger: dict | None = None, transport: str = "file",
                        bootstrap_servers: str | None = None,
                        starting_offsets: str = "earliest",
-                       topic: str = "redis-server") -> StreamingQuery:
+                       topic: str = "redis-server",
+                       max_per_trigger: int | None = None) -> StreamingQuery:
     """Decode every change record into (email, birthYear) as it arrives. ``out`` None
-    prints each micro-batch to the console instead of writing a folder."""
+    prints each micro-batch to the console instead of writing a folder.
+    ``max_per_trigger`` caps each micro-batch (offsets for Kafka, files for folders), so a
+    replay from the earliest record does not take the whole backlog in one batch."""
     src = read_topic(spark, topic, transport, path=changes,
-                     bootstrap_servers=bootstrap_servers, starting_offsets=starting_offsets)
+                     bootstrap_servers=bootstrap_servers, starting_offsets=starting_offsets,
+                     max_per_trigger=max_per_trigger)
     years = decode.birth_years(src)
     if out is None:
         return write_console(years, trigger, checkpoint=checkpoint)
@@ -104,10 +108,13 @@ def risk_scores_stream(spark: SparkSession, events: str, out: str | None, checkp
                        trigger: dict | None = None, transport: str = "file",
                        bootstrap_servers: str | None = None,
                        starting_offsets: str = "earliest",
-                       topic: str = "risk-scores") -> StreamingQuery:
-    """Decode every risk record into (customer, score) text as it arrives."""
+                       topic: str = "risk-scores",
+                       max_per_trigger: int | None = None) -> StreamingQuery:
+    """Decode every risk record into (customer, score) text as it arrives; see
+    ``birth_years_stream`` for ``max_per_trigger``."""
     src = read_topic(spark, topic, transport, path=events,
-                     bootstrap_servers=bootstrap_servers, starting_offsets=starting_offsets)
+                     bootstrap_servers=bootstrap_servers, starting_offsets=starting_offsets,
+                     max_per_trigger=max_per_trigger)
     scores = decode.risk_scores(src)
     if out is None:
         return write_console(scores, trigger, checkpoint=checkpoint)
@@ -119,7 +126,8 @@ def risk_feed_stream(spark: SparkSession, changes: str, events: str, output: str
                      bootstrap_servers: str | None = None, output_topic: str = "fall-risks",
                      changes_topic: str = "redis-server", events_topic: str = "risk-scores",
                      state_partitions: int | None = None, rocksdb: bool = False,
-                     salt_buckets: int = 1) -> StreamingQuery:
+                     salt_buckets: int = 1, starting_offsets: str = "earliest",
+                     max_per_trigger: int | None = None) -> StreamingQuery:
     """The flagship job: join every score to every complete profile of the same email and
     publish keyed JSON records.
 
@@ -132,9 +140,11 @@ def risk_feed_stream(spark: SparkSession, changes: str, events: str, output: str
     emails that hold a large share of all scores; it is fixed by the checkpoint.
     """
     changes_df = read_topic(spark, changes_topic, transport, path=changes,
-                            bootstrap_servers=bootstrap_servers)
+                            bootstrap_servers=bootstrap_servers,
+                            starting_offsets=starting_offsets, max_per_trigger=max_per_trigger)
     events_df = read_topic(spark, events_topic, transport, path=events,
-                           bootstrap_servers=bootstrap_servers)
+                           bootstrap_servers=bootstrap_servers,
+                           starting_offsets=starting_offsets, max_per_trigger=max_per_trigger)
     keep = ("partition", "offset") if salt_buckets > 1 else ()
     records = enrich.risk_feed(decode.risk_scores(events_df, keep), decode.birth_years(changes_df),
                                collapse_profiles=False, salt_buckets=salt_buckets)

@@ -147,3 +147,16 @@ def test_merge_replay_of_an_epoch_is_redone_from_its_stage(spark, run_dir):
     merge_latest(spark, newer, table, ["k"], "t", buckets=4, stage=f"{run_dir}/m/1")  # replay
     got = sorted((r.k, r.v) for r in read_latest(spark, table).collect())
     assert got == [("a", 9), ("b", 2)]
+
+
+def test_rate_limited_replay_gives_the_same_rows(spark, odd_dir, run_dir):
+    changes = read_table(spark, odd_dir, "change_feed")
+    topic = f"{run_dir}/topic"
+    for part in _portions(changes, 4):
+        publish(part, topic)
+    q = jobs.birth_years_stream(spark, topic, f"{run_dir}/out", f"{run_dir}/ck", NOW,
+                                max_per_trigger=1)
+    jobs.await_done(q, 600)
+    assert len([p for p in q.recentProgress if p["numInputRows"] > 0]) >= 4
+    got = Counter(tuple(r) for r in spark.read.parquet(f"{run_dir}/out").collect())
+    assert got == Counter(tuple(r) for r in decode.birth_years(changes).collect())
