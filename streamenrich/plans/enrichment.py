@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamenrich.functions.codecs import birth_year, iso_utc_timestamp, strict_double
+from streamenrich.functions.codecs import birth_year, iso_utc_timestamp, strict_double, utc_date
 from streamenrich.operators import decode, enrich, rejects
 from streamenrich.plans.decoding import enrich_scores
 from streamenrich.plans.profiles import customer_profile_upsert
@@ -154,3 +154,13 @@ def profile_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
 COMPLETE_PROFILES_SQL = (
     "select email, birthDay from CustomerRecords where email is not null and birthday is not null"
 )
+
+
+def late_score_alerts(spark: SparkSession, data_dir: str, late_after_s: int = 86_400) -> DataFrame:
+    """Per UTC day of the score's publication: enriched records whose profile was published
+    more than ``late_after_s`` seconds (a day) after the score, and how many customers they
+    concern. These are the scores the app's chart showed late."""
+    late = late_profile_matches(spark, data_dir).where(F.col("lag_seconds") > late_after_s)
+    return (late.groupBy(utc_date("score_ts").alias("score_date"))
+            .agg(F.count(F.lit(1)).alias("records"),
+                 F.count_distinct("customer").alias("customers")))

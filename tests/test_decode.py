@@ -150,3 +150,21 @@ def test_sql_over_views_resolves_case_insensitively(spark, odd_dir):
     upper = spark.sql("select EMAIL, BIRTHDAY from customerrecords where Email is not null "
                       "and BirthDay is not null")
     assert Counter(tuple(r) for r in upper.collect()) == want
+
+
+def test_late_score_alerts_count_late_pairs(spark, odd_dir):
+    import datetime as dt
+
+    from streamenrich.plans import enrichment
+
+    late = [r for r in enrichment.late_profile_matches(spark, odd_dir).collect()
+            if r.lag_seconds > 86_400]
+    by_day = {}
+    for r in late:
+        day = r.score_ts.date()
+        records, customers = by_day.get(day, (0, set()))
+        by_day[day] = (records + 1, customers | {r.customer})
+    got = {r.score_date: (r.records, r.customers)
+           for r in enrichment.late_score_alerts(spark, odd_dir).collect()}
+    assert got == {d: (n, len(c)) for d, (n, c) in by_day.items()}
+    assert all(isinstance(d, dt.date) for d in got)
