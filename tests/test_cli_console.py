@@ -27,3 +27,16 @@ def test_console_job_prints_each_batch(spark, run_dir):
 def test_cli_batch_job_writes_parquet(spark, odd_dir, run_dir):
     cli.main(["batch", "late_taps", "--data-dir", odd_dir, "--output", f"{run_dir}/late"])
     assert spark.read.parquet(f"{run_dir}/late").count() > 0
+
+
+def test_cli_risk_feed_over_file_topics(spark, odd_dir, run_dir):
+    from collections import Counter
+
+    from streamenrich.plans import decoding
+
+    cli.main(["risk-feed", "--changes", f"{odd_dir}/change_feed.parquet",
+              "--events", f"{odd_dir}/risk_events.parquet", "--output", f"{run_dir}/out",
+              "--checkpoint", f"{run_dir}/ck", "--once", "--salt-buckets", "2",
+              "--max-per-trigger", "1"])
+    got = Counter(tuple(r) for r in spark.read.parquet(f"{run_dir}/out").collect())
+    assert got == Counter(tuple(r) for r in decoding.enriched_risk_feed(spark, odd_dir).collect())
