@@ -10,8 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import table_path
-from . import decontaminate, language, packing, token_counts
+from ..config import materialize, table_path
+from . import (decontaminate, fingerprint, language, language_model, packing, quality,
+               token_counts, toxicity)
 from .text import remainder
 
 
@@ -52,3 +53,41 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 2048 tokens, one row per piece."""
     return packing.pack_documents(documents(spark, data_dir), tokenizer_file("byte_bpe_50k.json"))
+
+
+def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of each document and of its text with the last half replaced by the start of
+    the next document, with their likeness."""
+    found = fingerprint.fingerprints(documents(spark, data_dir))
+    return found.select(
+        "doc_id", "n_chars", F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"),
+        "fingerprint", "edited_fingerprint", "near_edited", "near_next", "common_start")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log10 chance of each document under a suffix tree and under unigram counts, both learned
+    from six sevenths of the documents."""
+    docs = documents(spark, data_dir)
+    held_out = remainder(7) == 2
+    scored = language_model.score(docs, language_model.learn(docs.where(~held_out)), ~held_out)
+    return scored.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that each document is of good quality, learned from two thirds of the labels."""
+    held_out = remainder(3) == 1
+    labels = spark.read.parquet(table_path(data_dir, "labels")).where(~held_out)
+    measured = materialize(quality.measure(documents(spark, data_dir), held_out.alias("held_out")),
+                           "measures")
+    scored = quality.score(measured, quality.fit_on_labels(measured, labels, "quality"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that each document is toxic, learned from four fifths of the labels."""
+    docs = documents(spark, data_dir)
+    held_out = remainder(5) == 0
+    labels = spark.read.parquet(table_path(data_dir, "labels")).where(~held_out)
+    scored = toxicity.detect(docs, toxicity.learn(docs, labels), held_out.alias("held_out"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
