@@ -1 +1,75 @@
-"""Cleaning of a document table for language-model training, stage by stage."""
+"""Cleaning of a document table for language-model training, stage by stage.
+
+Each stage takes (spark, docs, data_dir) and works on all documents that the stages before it kept.
+All stages but the last return the columns of ``documents``; the last returns packed token pieces.
+``run`` writes every stage's result under the shared checkpoint folder and reads it again.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from streamenrich.config import materialize, table_path
+from streamenrich.llm import decontaminate, language, near_duplicates, packing, repeats
+from streamenrich.llm.queries import tokenizer_file
+
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents without a letter, or in which no language makes up half; set lang to the
+    one found. The languages are learned from the documents' own labels; without any label every
+    document with a letter stays."""
+    model = language.learn(docs)
+    found = language.detect(docs, model, F.col("source"), F.col("n_chars"),
+                            F.col("text").alias("body"))
+    least = 0.5 if model[0] else 0.0
+    return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= least)).select(
+        "doc_id", F.col("body").alias("text"), F.col("lang_pred").alias("lang"), "source", "n_chars")
+
+
+def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep the document with the smallest doc_id of each group of near duplicates."""
+    groups = near_duplicates.near_duplicates(docs)
+    gone = groups.where("doc_id <> component_id").select("doc_id")
+    return docs.join(gone, "doc_id", "left_anti").select(*COLUMNS)
+
+
+def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Cut passages of 50 bytes and more that an earlier document has, and drop documents of which
+    nothing but white space is left. Parts of a character at a cut go with the passage."""
+    left = repeats.remove_repeats(docs, F.col("lang"), F.col("source"), whole_characters=True)
+    text = F.col("kept").cast("string")
+    return left.where((F.col("n_removed") == 0) | text.rlike(r"\S")).select(
+        "doc_id", text.alias("text"), "lang", "source",
+        F.length(text).cast("long").alias("n_chars"))
+
+
+def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents with any 10-word window of a benchmark item."""
+    items = spark.read.parquet(table_path(data_dir, "benchmark"))
+    hit = decontaminate.contamination(docs, items).where("n_hit > 0").select("doc_id").distinct()
+    return docs.join(hit, "doc_id", "left_anti").select(*COLUMNS)
+
+
+def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Pack the tokens of all documents into sequences of 2048."""
+    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+
+
+STAGES = [
+    ("language", keep_known_languages),
+    ("near_duplicates", keep_one_of_near_duplicates),
+    ("repeated_passages", drop_repeated_passages),
+    ("contamination", drop_contaminated),
+    ("packing", pack),
+]
+
+
+def run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all stages to the table ``documents`` of a folder."""
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    for name, stage in STAGES:
+        docs = materialize(stage(spark, docs, data_dir), name)
+    return docs

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import materialize, table_path
-from . import (decontaminate, fingerprint, language, language_model, packing, quality,
+from . import (decontaminate, fingerprint, language, language_model, near_duplicates, packing,
+               quality, repeats,
                token_counts, toxicity)
 from .text import remainder
 
@@ -91,3 +92,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = spark.read.parquet(table_path(data_dir, "labels")).where(~held_out)
     scored = toxicity.detect(docs, toxicity.learn(docs, labels), held_out.alias("held_out"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents connected by a similarity of 0.8 or more of their 5-word shingles."""
+    return near_duplicates.near_duplicates(documents(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages that an earlier one has."""
+    found = repeats.remove_repeats(documents(spark, data_dir))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans",
+                        F.sha2("kept", 256).alias("kept_sha256"))
