@@ -90,6 +90,14 @@ class SuffixTree:
         return value, left
 
 
+def gram_counts(size: int, context: np.ndarray, token: np.ndarray, below: np.ndarray,
+                gram: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.full(len(n), size), pa.int32()),
+         *(pa.array(x.view(np.int64)) for x in (context, token, below, gram)),
+         pa.array(n, pa.int64())], ["size", "context", "token", "below", "gram", "n"])
+
+
 def count_grams(docs: DataFrame, share: float) -> tuple[dict[str, np.ndarray], int]:
     """Runs of up to DEPTH + 1 tokens that make up at least ``share`` of all, with their counts.
 
@@ -103,6 +111,7 @@ def count_grams(docs: DataFrame, share: float) -> tuple[dict[str, np.ndarray], i
             texts = [hashes.of(tokens(t)) for t in part["text"].to_pylist()]
             token, sizes = np.concatenate(texts), np.array(list(map(len, texts)))
             levels = suffix_keys(token, sizes)
+            yield gram_counts(-1, *np.zeros((4, 1), np.uint64), np.array([len(token)]))
             for size, (at, context) in enumerate(levels):
                 gram, first, n = np.unique(chain(context, token[at]), return_index=True,
                                            return_counts=True)
@@ -113,18 +122,14 @@ def count_grams(docs: DataFrame, share: float) -> tuple[dict[str, np.ndarray], i
                     shorter[levels[size - 1][0]] = levels[size - 1][1]
                 own = np.zeros(len(token), np.uint64)
                 own[at] = context
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(n), size), pa.int32()),
-                     *(pa.array(x.view(np.int64)) for x in (
-                         own[first], token[first], chain(shorter[first], token[first]), gram)),
-                     pa.array(n, pa.int64())], ["size", "context", "token", "below", "gram", "n"])
+                yield gram_counts(size, own[first], token[first],
+                                  chain(shorter[first], token[first]), gram, n)
 
     counted = materialize(rows_with_text(docs).select("text").mapInArrow(
         count, "size int, context long, token long, below long, gram long, n long")
         .groupBy("size", "context", "token", "below", "gram").agg(F.sum("n").alias("n")), "grams")
-    total = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).agg(
-        F.sum(F.regexp_count("text", F.lit(r"[^ \t-\r]+")) + 1)).first()[0] or 0
-    table = counted.where(F.col("n") >= max(3.0, share * total)).toArrow()
+    total = (counted.where("size = -1").first() or {"n": 0})["n"]
+    table = counted.where((F.col("size") >= 0) & (F.col("n") >= max(3.0, share * total))).toArrow()
     return {c: table[c].to_numpy() if c in ("size", "n") else table[c].to_numpy().view(np.uint64)
             for c in table.column_names}, total
 
@@ -182,7 +187,7 @@ DEALT = ("bucket long, keys binary, times binary, alone binary, rows binary, fla
 def deal_words(part: pa.RecordBatch, tree: SuffixTree, hashes: WordHashes, buckets: int,
                ) -> Iterator[pa.RecordBatch]:
     """The distinct tokens of each document of a slice with their counts, in one record for each
-    bucket, and one record with what the tree tells of each document."""
+    bucket, and one record with what the tree tells of each document, which goes to any bucket."""
     texts = [hashes.of(tokens(t)) for t in part["text"].to_pylist()]
     token, sizes = np.concatenate(texts), np.array(list(map(len, texts)))
     value, left = tree.walk(token, sizes)
@@ -214,7 +219,7 @@ def deal_words(part: pa.RecordBatch, tree: SuffixTree, hashes: WordHashes, bucke
                  *(pa.array([c.astype(k).tobytes()]) for c, k in zip(columns, KINDS)), *none],
                 [*WORDS, *DOCS])
     yield pa.RecordBatch.from_arrays(
-        [pa.array([-1], pa.int64()), *[pa.array([b""])] * len(KINDS),
+        [pa.array([int(row[0]) % buckets], pa.int64()), *[pa.array([b""])] * len(KINDS),
          pa.array([row], pa.list_(pa.int64())),
          pa.array([part["doc_id"].to_pylist()], pa.list_(pa.int64())),
          pa.array([flag], pa.list_(pa.bool_())), pa.array([sizes], pa.list_(pa.int64())),
@@ -222,12 +227,15 @@ def deal_words(part: pa.RecordBatch, tree: SuffixTree, hashes: WordHashes, bucke
          pa.array([told], pa.list_(pa.float64()))], [*WORDS, *DOCS])
 
 
-SUMS = "row long, n_known long, logs double, alone_unseen long, alone_logs double"
+SUMS = ("row long, n_known long, logs double, alone_unseen long, alone_logs double, doc_id long, "
+        "trained boolean, n_tokens long, n_alone long, told double")
 
 
 def bucket_sums(table: pa.Table) -> pa.Table:
     """Over the bucket's tokens, each document's number of seen tokens and sums of logarithms; row -1
-    has the distinct tokens and all tokens of the trained documents."""
+    has the distinct tokens and all tokens of the trained documents. Records of documents pass."""
+    docs = pa.table({c: pa.array([x for part in table[c].to_pylist() for x in part],
+                                 table.schema.field(c).type.value_type) for c in DOCS})
     key, times, alone, row, flag, size = (
         np.concatenate([np.frombuffer(x, kind) for x in table[c].to_pylist()])
         for c, kind in zip(WORDS[1:], KINDS))
@@ -240,8 +248,10 @@ def bucket_sums(table: pa.Table) -> pa.Table:
                "alone_unseen": (seen == 0) * alone.astype(np.int64), "alone_logs": own * alone}
     last = {"row": -1, "n_known": (count > 0).sum(), "logs": count.sum(), "alone_unseen": 0,
             "alone_logs": 0.0}
-    return pa.table({c: np.append(x if c == "row" else np.add.reduceat(x, first), last[c])
-                     for c, x in columns.items()})
+    sums = pa.table({c: np.append(x if c == "row" or not len(first) else np.add.reduceat(x, first),
+                                  last[c]) for c, x in columns.items()})
+    both = pa.concat_tables([sums, docs], promote_options="default")
+    return both.select([f.split()[0] for f in SUMS.split(", ")])
 
 
 def score(docs: DataFrame, tree: SuffixTree, trained: Column) -> DataFrame:
@@ -261,16 +271,15 @@ def score(docs: DataFrame, tree: SuffixTree, trained: Column) -> DataFrame:
         for part in slices(batches, SLICE):
             yield from deal_words(part, shared.value, hashes, buckets)
 
-    dealt = materialize(rows.mapInArrow(deal, DEALT), "document-words")
     sums = materialize(
-        dealt.where("bucket >= 0").select(*WORDS).groupBy("bucket").applyInArrow(bucket_sums, SUMS)
-        .groupBy("row").agg(*(F.sum(c).alias(c) for c in (
-            "n_known", "logs", "alone_unseen", "alone_logs"))), "document-sums")
+        rows.mapInArrow(deal, DEALT).groupBy("bucket").applyInArrow(bucket_sums, SUMS)
+        .groupBy("row").agg(
+            *(F.sum(c).alias(c) for c in ("n_known", "logs", "alone_unseen", "alone_logs")),
+            *(F.max(c).alias(c) for c in DOCS[1:])), "document-sums")
     totals = sums.where("row = -1").first()
     distinct, count = (totals.n_known, int(totals.logs)) if totals else (0, 0)
     unseen = math.log10(max(DISCOUNT * distinct, 1))
-    own = dealt.where("bucket = -1").select(F.inline(F.arrays_zip(*DOCS)))
-    return own.join(sums, "row").select(
+    return sums.where("row <> -1").select(
         "doc_id", "trained", "n_tokens", "n_known", F.lit(count).cast("long").alias("train_tokens"),
         (F.col("logs") - F.col("n_tokens") * math.log10(count + distinct + 1)).alias("base_score"),
         (F.col("told") + F.col("alone_logs") + F.col("alone_unseen") * unseen

@@ -4,8 +4,8 @@ Texts with the same shingles are one set. Shingles that a single set has cannot
 with too many of them are done. The rest is joined with a token-group matrix: similar sets are
 partitioned into groups of bounded size, each group has the union of its members' shingles, and a
 set is compared with the members of a group only if it has enough shingles in common with that
-union. Links inside groups are found first; afterwards a set only queries groups of other
-components with which it shares one of its rarest shingles, which every similar pair does.
+union. Links inside groups are found first. Afterwards a set queries other groups only where one of
+its rarest shingles stands in a set that it isn't connected with; every similar pair shares one.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from .text import (
 WIDTH = 5
 PERCENT = 80
 GROUP = 200
+QUERIES = 1000
 SEEDS = tuple(np.uint64(s) for s in (0, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F))
 
 
@@ -51,18 +52,33 @@ def needed(n: np.ndarray) -> np.ndarray:
     return -(-n * PERCENT // 100)
 
 
-DEALT = ("bucket long, keys binary, owners binary, sizes binary, totals binary, "
-         "doc_id array<long>, n array<long>, set array<long>")
+SLICE = 6 << 20
+DEALT = "bucket long, keys binary, owners binary, sizes binary, totals binary"
+
+
+def named_sets(part: pa.RecordBatch, hashes: WordHashes) -> tuple[list[np.ndarray], np.ndarray,
+                                                                 np.ndarray]:
+    """Shingles of each text, their number, and a hash of them all that names the set."""
+    found = [shingles(hashes.of(t.lower().split())) for t in part["text"].to_pylist()]
+    n = np.array(list(map(len, found)), np.int64)
+    return found, n, spread(np.array([spread(x).sum() for x in found], np.uint64)
+                            + n.astype(np.uint64))
+
+
+def name_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hashes = WordHashes()
+    for part in slices(batches, SLICE):
+        _, n, names = named_sets(part, hashes)
+        yield pa.RecordBatch.from_arrays(
+            [part["doc_id"], pa.array(n), pa.array(names.view(np.int64))],
+            ["doc_id", "n_shingles", "set"])
 
 
 def deal_sets(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Shingles by hash bucket with the sets they belong to, and a record of the documents' sets.
-    A set is named by a hash of its shingles; copies within a slice are dealt once."""
+    """Shingles by hash bucket with the sets they belong to; copies within a slice are dealt once."""
     hashes = WordHashes()
-    for part in slices(batches, 12 << 20):
-        found = [shingles(hashes.of(t.lower().split())) for t in part["text"].to_pylist()]
-        n = np.array(list(map(len, found)), np.int64)
-        names = spread(np.array([spread(x).sum() for x in found], np.uint64) + n.astype(np.uint64))
+    for part in slices(batches, SLICE):
+        found, n, names = named_sets(part, hashes)
         _, once = np.unique(names, return_index=True)
         once = once[n[once] > 0]
         if len(once):
@@ -78,11 +94,6 @@ def deal_sets(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.Re
                     first = np.flatnonzero(np.append(True, owner[a + 1:b] != owner[a:b - 1]))
                     yield record(bucket, key[a:b], owner[a:b][first],
                                  np.diff(np.append(first, b - a)), total[a:b][first])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([-1], pa.int64()), *[pa.array([b""])] * 4,
-             *(pa.array([x], pa.list_(pa.int64()))
-               for x in (part["doc_id"].to_pylist(), n, names.view(np.int64)))],
-            [f.split()[0] for f in DEALT.split(", ")])
 
 
 def record(bucket: int, key: np.ndarray, owner: np.ndarray, size: np.ndarray, total: np.ndarray,
@@ -90,8 +101,7 @@ def record(bucket: int, key: np.ndarray, owner: np.ndarray, size: np.ndarray, to
     return pa.RecordBatch.from_arrays(
         [pa.array([bucket], pa.int64()), pa.array([key.tobytes()]), pa.array([owner.tobytes()]),
          pa.array([size.astype(np.uint32).tobytes()]),
-         pa.array([total.astype(np.uint32).tobytes()]),
-         *[pa.array([[]], pa.list_(pa.int64()))] * 3], [f.split()[0] for f in DEALT.split(", ")])
+         pa.array([total.astype(np.uint32).tobytes()])], [f.split()[0] for f in DEALT.split(", ")])
 
 
 def joined(table: pa.Table, column: str, kind: type) -> np.ndarray:
@@ -137,7 +147,7 @@ def table_of(rows: list[tuple], schema: str) -> pa.Table:
                      for (name, kind), c in zip(fields, columns)})
 
 
-CANDIDATES = "set long, n long, keys binary, rare binary"
+CANDIDATES = "set long, n long, keys binary, rare binary, first_least long"
 
 
 def candidates(table: pa.Table) -> pa.Table:
@@ -154,7 +164,8 @@ def candidates(table: pa.Table) -> pa.Table:
         spare = b - a - int(needed(n[a]))
         if spare >= 0:
             rows.append((int(owner[a].view(np.int64)), int(n[a]), np.sort(key[a:b]).tobytes(),
-                         key[a:a + spare + 1].tobytes()))
+                         key[a:a + spare + 1].tobytes(),
+                         int(spread(key[a:b] ^ SEEDS[0]).min().view(np.int64))))
     return table_of(rows, CANDIDATES)
 
 
@@ -221,14 +232,13 @@ def open_group(table: pa.Table) -> pa.Table:
 
 
 def grouped(sets: DataFrame, key: str) -> DataFrame:
-    """Split sets with the same ``key`` into groups of about GROUP; the smallest set stands in each
-    of its key's groups and so joins them."""
-    sizes = sets.groupBy(key).agg(F.count("set").alias("members"), F.min("set").alias("pivot"))
+    """Split sets with the same ``key`` into groups (key, part) of about GROUP. The key's smallest
+    set is their pivot."""
+    sizes = sets.groupBy(key).agg(F.count("set").alias("members"), F.min("set").alias("least_set"))
     parts = F.ceil(F.col("members") / GROUP)
-    own = F.pmod(F.xxhash64("set"), parts)
-    return sets.join(sizes, key).withColumn("part", F.explode(F.when(
-        F.col("set") == F.col("pivot"), F.sequence(F.lit(0).cast("long"), parts - 1)).otherwise(
-        F.array(own)))).drop("members", "pivot")
+    return sets.join(sizes, key).select(
+        *sets.columns, parts.alias("parts"), F.pmod(F.xxhash64("set"), parts).alias("part"),
+        (F.col("set") == F.col("least_set")).alias("pivot"))
 
 
 def similar_links(sets: DataFrame, buckets: int) -> DataFrame:
@@ -245,52 +255,64 @@ def similar_links(sets: DataFrame, buckets: int) -> DataFrame:
 
     links = "a long, b long"
     alike = grouped(sets.mapInArrow(signatures, "least long, set long, n long, keys binary"), "least")
+    # The pivot joins all groups of its key, and so connects them.
+    alike = alike.withColumn("part", F.explode(F.when(F.col("pivot"), F.sequence(
+        F.lit(0).cast("long"), F.col("parts") - 1)).otherwise(F.array("part"))))
     inside = materialize(alike.withColumn("query", F.lit(False)).groupBy("least", "part")
                          .applyInArrow(open_group, links), "links")
     known = connected_components(inside.unionAll(sets.select(F.col("set").alias("a"),
                                                              F.col("set").alias("b"))))
-    placed = materialize(sets.join(known.withColumnRenamed("node", "set"), "set"), "placed")
+    homes = grouped(sets.withColumn("least", F.col("first_least")), "least").withColumn(
+        "home", F.xxhash64("least", "part")).select(*sets.columns, "home")
+    placed = materialize(homes.join(known.withColumnRenamed("node", "set"), "set"), "placed")
 
     def deal_rare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rare = [np.frombuffer(x, np.uint64) for x in batch["rare"].to_pylist()]
             size = list(map(len, rare))
             key = np.concatenate(rare) if rare else np.zeros(0, np.uint64)
-            own, component = (np.repeat(batch[c].to_numpy(), size) for c in ("set", "component"))
+            own, home, component = (np.repeat(batch[c].to_numpy(), size)
+                                    for c in ("set", "home", "component"))
             to = bucket_of(key, buckets)
             for bucket in np.unique(to):
                 at = to == bucket
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([int(bucket)]), *(pa.array([x[at].tobytes()])
-                                               for x in (key, own, component))],
-                    ["bucket", "keys", "sets", "components"])
+                                               for x in (key, own, home, component))],
+                    ["bucket", "keys", "sets", "homes", "components"])
 
     def queries(table: pa.Table) -> pa.Table:
-        """(set, component) with a common rare shingle, the component being below the set's own."""
-        key, own = joined(table, "keys", np.uint64), joined(table, "sets", np.int64)
-        component = joined(table, "components", np.int64)
-        order = np.lexsort((component, key))
-        key, own, component = key[order], own[order], component[order]
+        """(set, home) if both have a common rare shingle, the home comes before the set's own, and
+        it has a set of another component with that shingle."""
+        key = joined(table, "keys", np.uint64)
+        columns = [joined(table, c, np.int64) for c in ("sets", "homes", "components")]
+        order = np.lexsort((columns[1], key))
+        key, (own, home, component) = key[order], (x[order] for x in columns)
         first = np.flatnonzero(np.append(True, np.diff(key) != 0))
         found = set()
         for a, b in zip(first, np.append(first[1:], len(key))):
-            if component[a] != component[b - 1]:
-                present = np.unique(component[a:b])
-                for s, c in zip(own[a:b].tolist(), component[a:b].tolist()):
-                    found.update((s, int(x)) for x in present[:np.searchsorted(present, c)])
-        return table_of(sorted(found), "set long, component long")
-
-    asked = (placed.select("set", "component", "rare").mapInArrow(
-        deal_rare, "bucket long, keys binary, sets binary, components binary")
-        .groupBy("bucket").applyInArrow(queries, "set long, component long").distinct())
+            c, h = component[a:b], home[a:b]
+            if c.min() != c.max() and h[0] != h[-1]:
+                at = np.flatnonzero(np.append(True, np.diff(h) != 0))
+                low, high = np.minimum.reduceat(c, at), np.maximum.reduceat(c, at)
+                for target, x, y in zip(h[at].tolist(), low, high):
+                    asks = (h > target) & ((c != x) | (c != y))
+                    found.update((s, target) for s in own[a:b][asks].tolist())
+        return table_of(sorted(found), "set long, home long")
+
+    asked = (placed.select("set", "home", "component", "rare").mapInArrow(
+        deal_rare, "bucket long, keys binary, sets binary, homes binary, components binary")
+        .groupBy("bucket").applyInArrow(queries, "set long, home long").distinct())
     asked = materialize(asked, "queries")
-    members = grouped(placed.join(asked.select("component").distinct(), "component", "left_semi")
-                      .select("component", "set", "n", "keys"), "component")
-    members = members.withColumn("query", F.lit(False))
-    places = members.select("component", "part").distinct()
-    asking = (asked.join(placed.select("set", "n", "keys"), "set").join(places, "component")
-              .withColumn("query", F.lit(True)))
-    across = members.unionByName(asking).groupBy("component", "part").applyInArrow(open_group, links)
+    # A group with many queries is opened in several tasks, each with all its members.
+    turns = asked.groupBy("home").agg(F.ceil(F.count("set") / QUERIES).alias("turns"))
+    members = placed.join(turns, "home").select(
+        "home", F.explode(F.sequence(F.lit(0).cast("long"), F.col("turns") - 1)).alias("turn"),
+        "set", "n", "keys", F.lit(False).alias("query"))
+    asking = asked.join(turns, "home").join(placed.select("set", "n", "keys"), "set").select(
+        "home", F.pmod(F.xxhash64("set"), F.col("turns")).alias("turn"), "set", "n", "keys",
+        F.lit(True).alias("query"))
+    across = members.unionAll(asking).groupBy("home", "turn").applyInArrow(open_group, links)
     return inside.unionAll(across)
 
 
@@ -302,18 +324,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     null text, or one without words, links with nothing. Rows that share a doc_id keep their own
     component.
     """
-    buckets = buckets_for(int(1.5 * text_bytes(docs)))
-
-    dealt = materialize(rows_with_text(docs).mapInArrow(
-        lambda batches: deal_sets(batches, buckets), DEALT), "shingles")
+    rows = rows_with_text(docs)
+    buckets = buckets_for(int(1.5 * text_bytes(rows)), 12 << 20)
     sets = materialize(
-        dealt.where("bucket >= 0").select("bucket", "keys", "owners", "sizes", "totals")
+        rows.mapInArrow(lambda batches: deal_sets(batches, buckets), DEALT)
         .groupBy("bucket").applyInArrow(lambda t: shared_shingles(t, buckets), SHARED)
         .groupBy("bucket").applyInArrow(candidates, CANDIDATES), "candidates")
     known = connected_components(similar_links(sets, buckets))
-    rows = dealt.where("bucket = -1").select(F.inline(F.arrays_zip("doc_id", "n", "set")))
-    placed = rows.join(known.withColumnRenamed("node", "set"), "set", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "set").alias("component"))
+    named = rows.mapInArrow(name_sets, "doc_id long, n_shingles long, set long")
+    placed = named.join(known.withColumnRenamed("node", "set"), "set", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "set").alias("component"))
     placed = materialize(placed, "placed")
     least = placed.where("n_shingles > 0").groupBy("component").agg(
         F.min("doc_id").alias("component_id"))

@@ -14,10 +14,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..config import materialize
 from .near_duplicates import joined, table_of
 from .suffixes import suffix_array
 from .text import bucket_of, buckets_for, rows_with_text, slices, spread, text_bytes
@@ -25,7 +25,8 @@ from .text import bucket_of, buckets_for, rows_with_text, slices, spread, text_b
 LENGTH = 50
 GRAM = 16
 MOST_BITS = 1 << 29
-SLICE = 4 << 20
+SLICE = 8 << 20
+SHARD_BYTES = 1 << 19
 
 
 def eights(data: np.ndarray) -> np.ndarray:
@@ -37,8 +38,20 @@ def eights(data: np.ndarray) -> np.ndarray:
 
 
 def anchored(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of neighbouring windows with the same anchor: anchor, document, first and last window
-    start, as positions in the joined texts."""
+    """Runs of neighbouring windows with the same anchor: anchor, text, first and last window
+    start, as positions in the joined texts. Texts are taken about a megabyte at a time."""
+    ends = np.cumsum(list(map(len, texts)))
+    found, start = [], 0
+    while start < len(texts):
+        before = int(ends[start - 1]) if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + (1 << 20), "right")))
+        anchor, text, first, last = _anchored(texts[start:stop])
+        found.append((anchor, text + start, first + before, last + before))
+        start = stop
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _anchored(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     data = np.frombuffer(b"".join(texts), np.uint8)
     none = np.zeros(0, np.int64)
     if len(data) < LENGTH:
@@ -126,10 +139,12 @@ def segments(part: pa.RecordBatch, bits: np.ndarray, buckets: int) -> Iterator[p
     told = earliest < ids
     spans = np.stack([first - start, last + LENGTH - start], axis=1)
     rows: list[tuple] = []
+    # These spans are final; they travel with the segments and pass through the shards.
     at = np.flatnonzero(told)
     edges = np.flatnonzero(np.append(True, np.diff(doc[at]) != 0))[:len(at)]
     for a, b in zip(edges, np.append(edges[1:], len(at))):
-        rows.append((-1, *[b""] * 5, int(row[doc[at[a]]]), spans[at[a:b]].tobytes()))
+        own = int(row[doc[at[a]]])
+        rows.append((own % buckets, *[None] * 5, own, spans[at[a:b]].tobytes()))
     at = np.flatnonzero(~told)
     to = bucket_of(anchor[at], buckets)
     at = at[np.argsort(to, kind="stable")]
@@ -174,6 +189,10 @@ def earlier_windows(text: np.ndarray, valid: np.ndarray, owner: np.ndarray) -> n
 
 def shard_spans(table: pa.Table) -> pa.Table:
     """Spans of a shard's segments that a document with a smaller doc_id has, by row."""
+    final = table.filter(pc.is_valid(table["spans"])).select(["row", "spans"])
+    table = table.filter(pc.is_null(table["spans"]))
+    if not len(table):
+        return final
     data = np.frombuffer(b"".join(map(zlib.decompress, table["texts"].to_pylist())), np.uint8)
     length = joined(table, "lengths", np.uint32).astype(np.int64)
     doc, row = joined(table, "docs", np.int64), joined(table, "rows", np.int64)
@@ -186,7 +205,7 @@ def shard_spans(table: pa.Table) -> pa.Table:
     valid = within + LENGTH <= length[segment]
     at = np.flatnonzero(earlier_windows(text, valid, doc[segment]))
     if not len(at):
-        return table_of([], "row long, spans binary")
+        return final
     edge = np.flatnonzero(np.append(True, np.diff(at) != 1))
     first, last = at[edge], at[np.append(edge[1:], len(at)) - 1]
     shift = start[segment[first]]
@@ -195,9 +214,11 @@ def shard_spans(table: pa.Table) -> pa.Table:
     order = np.argsort(owner, kind="stable")
     owner, spans = owner[order], spans[order]
     edge = np.flatnonzero(np.append(True, np.diff(owner) != 0))
-    return table_of([(int(owner[a]), spans[a:b].tobytes())
-                     for a, b in zip(edge, np.append(edge[1:], len(owner)))],
-                    "row long, spans binary")
+    found = table_of([(int(owner[a]), spans[a:b].tobytes())
+                      for a, b in zip(edge, np.append(edge[1:], len(owner)))],
+                     "row long, spans binary")
+    return pa.table({c: pa.array(final[c].to_pylist() + found[c].to_pylist(), found[c].type)
+                     for c in found.column_names})
 
 
 def united(spans: np.ndarray) -> np.ndarray:
@@ -222,16 +243,14 @@ def remove_repeats(docs: DataFrame, *extra: Column, whole_characters: bool = Fal
     size = text_bytes(rows)
     sc = docs.sparkSession.sparkContext
     bits = sc.broadcast(repeated_anchors(rows, size))
-    buckets = buckets_for(size, 12 << 20)
+    buckets = buckets_for(size, SHARD_BYTES)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, SLICE):
             yield from segments(part, bits.value, buckets)
 
-    found = materialize(rows.select("key", "row", "text").mapInArrow(cut, SEGMENTS), "segments")
-    spans = (found.where("bucket >= 0").drop("row", "spans").groupBy("bucket")
-             .applyInArrow(shard_spans, "row long, spans binary")
-             .unionAll(found.where("bucket < 0").select("row", "spans")))
+    spans = (rows.select("key", "row", "text").mapInArrow(cut, SEGMENTS).groupBy("bucket")
+             .applyInArrow(shard_spans, "row long, spans binary"))
     kept = [f for f in plain.schema.fields if f.name != "text"]
     both = rows.drop("key").unionByName(spans, allowMissingColumns=True)
     parts = buckets_for(size, 16 << 20, 1)
