@@ -26,7 +26,7 @@ LENGTH = 50
 GRAM = 16
 MOST_BITS = 1 << 29
 SLICE = 8 << 20
-SHARD_BYTES = 1 << 19
+SHARD_BYTES = 2 << 20
 
 
 def eights(data: np.ndarray) -> np.ndarray:
@@ -71,7 +71,8 @@ def _anchored(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     last = np.append(first[1:], len(least)) - 1
     keep = inside[first]
     first, last = first[keep], last[keep]
-    return least[first], doc[first], first, last
+    # The smallest of many hashes is small; mixed again, anchors spread over all buckets.
+    return spread(least[first]), doc[first], first, last
 
 
 def repeated_anchors(docs: DataFrame, size: int) -> np.ndarray:
