@@ -38,10 +38,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def session_time_zone(spark: SparkSession) -> str:
-    return spark.conf.get("spark.sql.session.timeZone")
-
-
 def input_bytes(spark: SparkSession, paths: list[str]) -> int:
     """Total size of the files under the given paths (a driver-side metadata call)."""
     jvm = spark.sparkContext._jvm

@@ -13,17 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Standard base64 (RFC 4648 alphabet) with padding and without line breaks.
-_BASE64 = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+_BASE64 = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 
 # Java's shortest decimal text for doubles of magnitude >= 1e7 or < 1e-3, e.g. 1.777131940237E12.
 _SCIENTIFIC = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
 
 # A finite decimal number as text: optional sign, digits with an optional fraction, exponent.
-_DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+_DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 # Risk dates: yyyy-MM-ddTHH:mm:ss, an optional fraction and a trailing Z (UTC).
-_ISO_UTC_MILLIS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})?Z$"
-_ISO_UTC_ANY_FRACTION = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z$"
+_ISO_UTC_MILLIS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})?Z\z"
+_ISO_UTC_ANY_FRACTION = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z\z"
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -114,10 +114,12 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / _MICROS_PER_DAY).cast("int"))
 
 
-def utc_iso_millis(ts: Column | str, session_tz: str) -> Column:
+def utc_iso_millis(ts: Column | str) -> Column:
     """A timestamp as yyyy-MM-ddTHH:mm:ss.SSSZ in UTC, milliseconds truncated."""
-    utc_wall = F.to_utc_timestamp(_col(ts), session_tz)
-    return F.concat(F.date_format(utc_wall, "yyyy-MM-dd'T'HH:mm:ss.SSS"), F.lit("Z"))
+    ts = _col(ts)
+    written = F.to_json(F.struct(ts.alias("t")), {
+        "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"})
+    return F.when(ts.isNotNull(), F.get_json_object(written, "$.t"))
 
 
 def parse_json_columns(
@@ -129,4 +131,5 @@ def parse_json_columns(
     when later filters on several fields are pushed below the flattening. Text that is not a
     JSON object gives a row of nulls.
     """
-    return df.select(*keep, F.inline(F.array(F.from_json(_col(column), schema))))
+    return df.select(*keep, F.inline(F.array(F.from_json(
+        _col(column), schema, {"allowSingleQuotes": "false"}))))

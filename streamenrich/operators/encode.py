@@ -28,11 +28,11 @@ def encode_changes(writes: DataFrame) -> DataFrame:
     return writes.select(F.col("set_key").alias("key"), F.to_json(envelope).alias("value"))
 
 
-def encode_risk_events(scores: DataFrame, session_tz: str) -> DataFrame:
+def encode_risk_events(scores: DataFrame) -> DataFrame:
     """Risk scores (customer, score, risk_date) as risk-topic records keyed by customer.
 
     riskDate is written in UTC as yyyy-MM-ddTHH:mm:ss.SSSZ; score as a JSON number.
     """
     event = F.struct(F.col("customer"), F.col("score").cast("double").alias("score"),
-                     utc_iso_millis("risk_date", session_tz).alias("riskDate"))
+                     utc_iso_millis("risk_date").alias("riskDate"))
     return scores.select(F.col("customer").alias("key"), F.to_json(event).alias("value"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from streamenrich.config import materialize
 from streamenrich.functions.codecs import birth_year
+from streamenrich.operators.components import connected_components
 from streamenrich.operators.sequence import hour_chunk, ordered_sequence
 
 _FIELDS = ["customerName", "phone", "birthDay"]
@@ -85,11 +86,8 @@ def identity_clusters(spark: SparkSession, profiles: DataFrame) -> DataFrame:
     """Connected components of emails linked by a shared non-empty phone or by equal
     normalised (trimmed, lower-cased) email; each labelled with its least email.
 
-    Emails and link keys form a bipartite graph. Each round moves every email to the least
-    label among the emails it shares a link with, then lets it jump to its label's label, so
-    long chains close in a logarithmic number of rounds. Labels only decrease, so the loop
-    ends; it runs until no label changes, without a round limit. Every round aggregates
-    map-side and is cut from its lineage by writing its labels to the checkpoint folder.
+    Emails and link keys are the two kinds of nodes of a graph; the emails' prefix sorts first, so
+    a component is named by its least email.
     """
     emails = profiles.where(F.col("email").isNotNull())
     norm = F.lower(F.regexp_replace("email", r"^\s+|\s+$", ""))
@@ -97,28 +95,11 @@ def identity_clusters(spark: SparkSession, profiles: DataFrame) -> DataFrame:
              .select("email", F.concat(F.lit("phone:"), "phone").alias("link"))
              .unionByName(emails.select("email", F.concat(F.lit("email:"), norm).alias("link")))
              .distinct())
-    links = materialize(links, "identity_links")
-    labels = materialize(links.select("email").distinct().withColumn("label", F.col("email")),
-                         "identity_labels")
-    while True:
-        link_labels = (links.join(labels, "email").groupBy("link")
-                       .agg(F.min("label").alias("link_label")))
-        proposed = (links.join(link_labels, "link").groupBy("email")
-                    .agg(F.min("link_label").alias("proposed")))
-        moved = (labels.withColumnRenamed("label", "label_before").join(proposed, "email")
-                 .select("email", "label_before",
-                         F.least("label_before", "proposed").alias("label")))
-        jumped = (moved.alias("m")
-                  .join(moved.select(F.col("email").alias("j_email"),
-                                     F.col("label").alias("j_label")),
-                        F.col("m.label") == F.col("j_email"), "left")
-                  .select("email", "label_before",
-                          F.least("label", F.coalesce("j_label", "label")).alias("label")))
-        updated = materialize(jumped.withColumn("moved", F.col("label") < F.col("label_before")),
-                              "identity_labels")
-        labels = updated.select("email", "label")
-        if updated.where("moved").limit(1).count() == 0:
-            break
+    nodes = connected_components(links.select(F.concat(F.lit("email:"), "email").alias("a"),
+                                              F.concat(F.lit("link:"), "link").alias("b")))
+    labels = nodes.where(F.col("node").startswith("email:")).select(
+        F.substring("node", 7, 1 << 30).alias("email"),
+        F.substring("component", 7, 1 << 30).alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         "email", F.col("label").alias("cluster_id"), "cluster_size")

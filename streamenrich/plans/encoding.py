@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamenrich.config import session_time_zone
 from streamenrich.operators import decode, encode
 from streamenrich.plans.risk import landed_risk
 from streamenrich.sources import read_table
@@ -16,4 +15,4 @@ def encode_change_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_risk_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return encode.encode_risk_events(landed_risk(spark, data_dir), session_time_zone(spark))
+    return encode.encode_risk_events(landed_risk(spark, data_dir))

@@ -10,8 +10,7 @@ from streamenrich.operators import assessments, model
 from streamenrich.plans.risk import landed_risk
 from streamenrich.sources import read_table
 
-HOLD_OUT_FROM = "2026-08-01"
-SCORE_MIN, SCORE_MAX = -19.0, 43.0
+HOLD_OUT_FROM = "2026-08-01T00:00:00Z"
 
 
 def _tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +49,8 @@ def risk_score_model(spark: SparkSession, data_dir: str, hold_out_from: str = HO
 
 def compute_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A risk score for every scorable test (the customer's fourth completed and later),
-    predicted by the model fitted on all published scores, in the published format:
-    multiples of 0.5 within [-19, 43]."""
+    predicted by the model fitted on all published scores, rounded to
+    multiples of 0.5 as published scores are."""
     tests = _tests(spark, data_dir)
     labelled = materialize(_labelled(spark, data_dir, tests), "labelled_scores")
     fitted = model.fit(labelled)
@@ -61,5 +60,4 @@ def compute_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = model.predict(fitted, rows)
     half_points = F.round(F.col("predicted") * 2) / 2
     return raw.select("customer", "test_id", "assessment_no", "finished_at",
-                      F.least(F.greatest(half_points, F.lit(SCORE_MIN)), F.lit(SCORE_MAX))
-                      .alias("score"))
+                      half_points.alias("score"))

@@ -18,7 +18,6 @@ from streamenrich.streaming import jobs
 from streamenrich.streaming.tables import read_latest
 
 CATCH_UP = {"availableNow": True}
-TIMEOUT_S = 3600
 # The demo account holds a large share of all scores; its join state is split this many ways.
 FEED_SALT_BUCKETS = 4
 
@@ -27,7 +26,7 @@ def customer_birth_years_stream(spark: SparkSession, data_dir: str) -> DataFrame
     run = scratch_dir(spark, "birth_years_stream")
     q = jobs.birth_years_stream(spark, table_path(data_dir, "change_feed"), f"{run}/out",
                                 f"{run}/checkpoint", CATCH_UP)
-    jobs.await_done(q, TIMEOUT_S)
+    jobs.await_done(q)
     return spark.read.parquet(f"{run}/out")
 
 
@@ -35,7 +34,7 @@ def customer_risk_scores_stream(spark: SparkSession, data_dir: str) -> DataFrame
     run = scratch_dir(spark, "risk_scores_stream")
     q = jobs.risk_scores_stream(spark, table_path(data_dir, "risk_events"), f"{run}/out",
                                 f"{run}/checkpoint", CATCH_UP)
-    jobs.await_done(q, TIMEOUT_S)
+    jobs.await_done(q)
     return spark.read.parquet(f"{run}/out")
 
 
@@ -46,7 +45,7 @@ def enriched_risk_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     q = jobs.risk_feed_stream(spark, *inputs, f"{run}/out", f"{run}/checkpoint", CATCH_UP,
                               state_partitions=partitions_for(spark, inputs),
                               salt_buckets=FEED_SALT_BUCKETS)
-    jobs.await_done(q, TIMEOUT_S)
+    jobs.await_done(q)
     return spark.read.parquet(f"{run}/out")
 
 
@@ -63,7 +62,7 @@ def console_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     for start, path in ((jobs.birth_years_stream, "change_feed"),
                         (jobs.risk_scores_stream, "risk_events")):
         q = start(spark, table_path(data_dir, path), None, f"{run}/{path}", CATCH_UP)
-        jobs.await_done(q, TIMEOUT_S)
+        jobs.await_done(q)
     return decode.birth_years(read_table(spark, data_dir, "change_feed"))
 
 
@@ -72,7 +71,7 @@ def sorted_set_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_path(data_dir, "change_feed")
     q = jobs.sorted_sets_stream(spark, path, f"{run}/table", f"{run}/checkpoint", CATCH_UP,
                                 state_partitions=partitions_for(spark, [path]))
-    jobs.await_done(q, TIMEOUT_S)
+    jobs.await_done(q)
     return read_latest(spark, f"{run}/table").select("set_key", "member", "score")
 
 
@@ -95,7 +94,7 @@ def completed_assessments_stream(spark: SparkSession, data_dir: str) -> DataFram
     q = jobs.completed_tests_stream(spark, path, f"{run}/out", f"{run}/checkpoint",
                                     trigger=CATCH_UP,
                                     state_partitions=partitions_for(spark, [path]))
-    jobs.await_done(q, TIMEOUT_S)
+    jobs.await_done(q)
     taps = read_table(spark, data_dir, "step_taps")
     counted = taps.where(F.col("received_at") <= F.col("step_time") + F.expr("INTERVAL 24 HOURS"))
     watermark = _final_watermark(q)
@@ -113,7 +112,7 @@ def risk_scores_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_path(data_dir, "risk_events")
     q = jobs.hourly_scores_stream(spark, path, f"{run}/out", f"{run}/checkpoint",
                                   trigger=CATCH_UP, state_partitions=partitions_for(spark, [path]))
-    jobs.await_done(q, TIMEOUT_S)
+    jobs.await_done(q)
     landed = land_risk(read_table(spark, data_dir, "risk_events"))[0]
     watermark = _final_watermark(q)
     if watermark is not None:
@@ -144,7 +143,7 @@ def customer_profile_upsert_stream(spark: SparkSession, data_dir: str) -> DataFr
     path = table_path(data_dir, "change_feed")
     q = jobs.profiles_upsert_stream(spark, path, f"{run}/table", f"{run}/checkpoint", CATCH_UP,
                                     state_partitions=partitions_for(spark, [path]))
-    jobs.await_done(q, TIMEOUT_S)
+    jobs.await_done(q)
     return read_latest(spark, f"{run}/table").select(
         "email", "customer_name", "phone", "birth_day", "birth_year", "updated_at")
 
@@ -156,5 +155,5 @@ def bounded_state_enrichment_stream(spark: SparkSession, data_dir: str) -> DataF
     inputs = [table_path(data_dir, "change_feed"), table_path(data_dir, "risk_events")]
     q = jobs.bounded_feed_stream(spark, *inputs, f"{run}/out", f"{run}/checkpoint",
                                  trigger=CATCH_UP, state_partitions=partitions_for(spark, inputs))
-    jobs.await_done(q, TIMEOUT_S)
+    jobs.await_done(q)
     return spark.read.parquet(f"{run}/out")

@@ -75,10 +75,11 @@ def _foreach_batch(df: DataFrame, merge, checkpoint: str, trigger: dict | None,
         return writer.start()
 
 
-def await_done(query: StreamingQuery, timeout_s: float) -> None:
-    """Wait for a bounded (availableNow) query; fail if it errs or does not finish in time."""
+def await_done(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Wait for a bounded (availableNow) query; fail if it errs or, with a time limit,
+    does not finish in time."""
     finished = query.awaitTermination(timeout_s)
-    if not finished:
+    if timeout_s is not None and not finished:
         query.stop()
         raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout_s}s")
     if query.exception() is not None:

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from streamenrich.functions import codecs as C
 from streamenrich.operators.encode import encode_changes, encode_risk_events
@@ -35,7 +36,7 @@ def test_utc_handling_under_other_session_zone(spark):
     try:
         ts = C.iso_utc_timestamp(F.lit("2026-03-01T23:30:00.250Z"))
         assert _one(spark, C.utc_date(ts)) == dt.date(2026, 3, 1)
-        assert _one(spark, C.utc_iso_millis(ts, "America/New_York")) == "2026-03-01T23:30:00.250Z"
+        assert _one(spark, C.utc_iso_millis(ts)) == "2026-03-01T23:30:00.250Z"
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
 
@@ -52,7 +53,24 @@ def test_encoders_invert_decoders(spark):
     scores = spark.createDataFrame(
         [("a@x", 7.0, dt.datetime(2026, 3, 1, 10, 0, 0, 123456))],
         "customer string, score double, risk_date timestamp")
-    rec = encode_risk_events(scores, spark.conf.get("spark.sql.session.timeZone")).first()
+    rec = encode_risk_events(scores).first()
     assert rec.key == "a@x" and '"score":7.0' in rec.value and rec.value.endswith('.123Z"}')
     again = decode.risk_scores(records_df(spark, [record(rec.value, 0)])).first()
     assert tuple(again) == ("a@x", "7.0")
+
+
+def test_strict_patterns_and_objects(spark):
+    assert _one(spark, C.iso_utc_timestamp(F.lit("2026-03-08T02:30:00Z\n"))) is None
+    df = spark.createDataFrame([("{'a': 'x'}",), ('{"a": "x"}',)], "t string")
+    schema = T.StructType([T.StructField("a", T.StringType())])
+    assert [r.a for r in C.parse_json_columns(df, "t", schema).collect()] == [None, "x"]
+
+
+def test_utc_text_in_the_hour_that_a_session_skips(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        ts = F.timestamp_seconds(F.lit(1_772_937_000))
+        assert _one(spark, C.utc_iso_millis(ts)) == "2026-03-08T02:30:00.000Z"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
