@@ -155,7 +155,7 @@ def fit(x: np.ndarray, y: np.ndarray, bins: int = 48, rounds: int = 150, rate: f
         step = shallow_tree(gradient, weight)
         return float((gradient * step).sum())
 
-    boost(sorted(combinations(usable, 2), key=gain, reverse=True)[:pairs], rounds // 3)
+    boost(sorted(combinations(usable, 2), key=gain, reverse=True)[:pairs], rounds)
     return model
 
 

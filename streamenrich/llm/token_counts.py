@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
@@ -32,6 +32,12 @@ def units(text: str) -> list[str]:
     return UNIT.findall(" " + text.replace(SPACE_MARK, " ")) if text else []
 
 
+def unit_length(unit: str, encode: Callable[[str], list]) -> int:
+    """Tokens of a unit. The model adds a unit's first space itself, but not to an empty text, so a
+    single space at the end of a text is counted here."""
+    return len(encode(unit[1:])) if len(unit) > 1 else 1
+
+
 class UnitLengths(dict):
     """Tokens by unit: the frequent table plus up to ``limit`` more units of this worker."""
 
@@ -41,7 +47,7 @@ class UnitLengths(dict):
         self.encode = SentencePieceProcessor(model_proto=model).encode
 
     def __missing__(self, unit: str) -> int:
-        length = len(self.encode(unit[1:]))
+        length = unit_length(unit, self.encode)
         if len(unit) <= LONGEST_KEPT:
             if len(self) >= self.limit + len(self.frequent):
                 self.clear()
@@ -86,7 +92,7 @@ def count_tokens(docs: DataFrame, model_file: str, frequent: int = 65_536) -> Da
     docs = rows_with_text(docs)
     encode = SentencePieceProcessor(model_proto=model).encode
     table = docs.sparkSession.sparkContext.broadcast(
-        {unit: len(encode(unit[1:])) for unit in frequent_units(docs, frequent)})
+        {unit: unit_length(unit, encode) for unit in frequent_units(docs, frequent)})
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         length = UnitLengths(table.value, model).__getitem__
