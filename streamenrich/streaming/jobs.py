@@ -19,7 +19,7 @@ from streamenrich.operators import decode, enrich
 from streamenrich.operators.landing import check_risk
 from streamenrich.schemas import STEP_TAP
 from streamenrich.sources.topics import _file_source, read_topic, write_console, write_topic
-from streamenrich.streaming.tables import merge_latest
+from streamenrich.streaming.tables import merge_batches
 
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -187,10 +187,7 @@ def sorted_sets_stream(spark: SparkSession, changes: str, table: str, checkpoint
     ).select("set_key", "member", "score",
              F.struct("timestamp", "partition", "offset", "pos").alias("written"))
 
-    def merge(batch: DataFrame, epoch: int) -> None:
-        merge_latest(batch.sparkSession, batch, table, ["set_key", "member"], "written",
-                     buckets, f"{checkpoint.rstrip('/')}-merges/epoch={epoch}")
-
+    merge = merge_batches(table, ["set_key", "member"], "written", buckets, checkpoint)
     return _foreach_batch(entries, merge, checkpoint, trigger, state_partitions)
 
 
@@ -207,10 +204,7 @@ def profiles_upsert_stream(spark: SparkSession, changes: str, table: str, checkp
         F.col("timestamp").alias("updated_at"),
         F.struct("timestamp", "partition", "offset").alias("written"))
 
-    def merge(batch: DataFrame, epoch: int) -> None:
-        merge_latest(batch.sparkSession, batch, table, ["email"], "written", buckets,
-                     f"{checkpoint.rstrip('/')}-merges/epoch={epoch}")
-
+    merge = merge_batches(table, ["email"], "written", buckets, checkpoint)
     return _foreach_batch(rows, merge, checkpoint, trigger, state_partitions)
 
 

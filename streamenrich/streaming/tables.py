@@ -6,7 +6,7 @@ overwrites just those buckets (dynamic partition overwrite). The merge is idempo
 micro-batch replayed after a failure leaves the table as one clean run would, and rows
 arriving out of order never replace newer ones.
 
-With a stage folder (one per micro-batch of one query, e.g. under its checkpoint), the
+With a stage folder (one per micro-batch of one query, inside its checkpoint), the
 merged buckets are first written there. A replay of the same micro-batch reuses a complete
 stage, so an overwrite interrupted half-way is redone from the stage rather than from the
 partly replaced table.
@@ -14,7 +14,7 @@ partly replaced table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +24,16 @@ from streamenrich.config import materialize
 BUCKET = "bucket"
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def _filesystem(spark: SparkSession, path: str):
+    return _hadoop_path(spark, path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return _filesystem(spark, path).exists(_hadoop_path(spark, path))
 
 
 def bucket_of(key: Sequence[str], buckets: int):
@@ -35,11 +41,13 @@ def bucket_of(key: Sequence[str], buckets: int):
 
 
 def merge_latest(spark: SparkSession, updates: DataFrame, path: str, key: Sequence[str],
-                 order: str, buckets: int = 64, stage: str | None = None) -> None:
-    """Merge ``updates`` into the table at ``path``: one row per key, greatest ``order``."""
+                 order: str, buckets: int = 64, stage: str | None = None) -> bool:
+    """Merge ``updates`` into the table at ``path``: one row per key, greatest ``order``.
+
+    Returns whether a new stage was written."""
     if stage is not None and _exists(spark, f"{stage}/_SUCCESS"):
         _overwrite_buckets(spark.read.parquet(stage), path)
-        return
+        return False
     key = list(key)
     values = [c for c in updates.columns if c not in key]
     newest = F.max_by(F.struct(*values), order)
@@ -58,6 +66,27 @@ def merge_latest(spark: SparkSession, updates: DataFrame, path: str, key: Sequen
         incoming.write.mode("overwrite").parquet(stage)
         merged = spark.read.parquet(stage)
     _overwrite_buckets(merged, path)
+    return stage is not None
+
+
+def merge_batches(path: str, key: Sequence[str], order: str, buckets: int, checkpoint: str
+                  ) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch function that merges every micro-batch into the table at ``path``.
+
+    The stages lie inside the checkpoint, so a query that starts over without it finds none of
+    them. The next micro-batch removes a stage, as Spark repeats only the last one.
+    """
+    written: list[str] = []
+
+    def merge(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        while written:
+            _filesystem(spark, written[-1]).delete(_hadoop_path(spark, written.pop()), True)
+        stage = f"{checkpoint.rstrip('/')}/merges/epoch={epoch}"
+        if merge_latest(spark, batch, path, key, order, buckets, stage):
+            written.append(stage)
+
+    return merge
 
 
 def _overwrite_buckets(merged: DataFrame, path: str) -> None:

@@ -1,5 +1,6 @@
 """Streams equal batch for any split and order of portions, and survive restarts."""
 
+import os
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -82,6 +83,20 @@ def test_profile_upsert_stream_keeps_newest(spark, run_dir):
     assert [(r.email, r.phone) for r in rows] == [("a@x.com", "2")]
 
 
+def test_replay_without_the_checkpoint_keeps_newest(spark, run_dir):
+    topic, table, checkpoint = f"{run_dir}/topic", f"{run_dir}/table", f"{run_dir}/ck"
+    for phone, offset in (("1", 1), ("2", 5)):
+        publish(records_df(spark, [record(envelope([profile("A", "a@x.com", phone=phone)]),
+                                          offset, minutes=offset)]), topic)
+        jobs.await_done(jobs.profiles_upsert_stream(spark, topic, table, checkpoint, NOW,
+                                                    buckets=4), 600)
+    # The query starts over, with no checkpoint at its path.
+    os.rename(checkpoint, f"{run_dir}/put-aside")
+    jobs.await_done(jobs.profiles_upsert_stream(spark, topic, table, checkpoint, NOW, buckets=4),
+                    600)
+    assert [r.phone for r in read_latest(spark, table).collect()] == ["2"]
+
+
 def test_bounded_stream_equals_batch_rule(spark, run_dir):
     # Scores 2 days before, 1 day minus a minute before, 30 and 31 days after the profile.
     changes = [record(envelope([profile("A", "a@x.com")]), 0, minutes=0)]
