@@ -6,6 +6,7 @@ from streamenrich.functions.codecs import (
     encode_base64_text,
     first_element,
     iso_utc_timestamp,
+    json_field_text,
     json_number_text,
     parse_json_columns,
     strict_double,
@@ -21,6 +22,7 @@ __all__ = [
     "encode_base64_text",
     "first_element",
     "iso_utc_timestamp",
+    "json_field_text",
     "json_number_text",
     "parse_json_columns",
     "strict_double",

@@ -87,6 +87,15 @@ def json_number_text(c: Column | str) -> Column:
     return F.when(c.rlike(_SCIENTIFIC), positional).otherwise(c)
 
 
+def json_field_text(c: Column | str, source: Column | str, path: str) -> Column:
+    """Text of the field ``c`` that was parsed from the JSON text ``source`` at ``path``: a number
+    with its written digits, a string as it is."""
+    c = _col(c)
+    # Only text in scientific form is ambiguous, so few rows are parsed again.
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(_col(source)), path, "variant"))
+    return F.when(c.rlike(_SCIENTIFIC) & (kind == "STRING"), c).otherwise(json_number_text(c))
+
+
 def strict_double(c: Column | str) -> Column:
     """A decimal number text as DOUBLE; null when not a finite number."""
     c = _col(c)
@@ -129,7 +138,10 @@ def parse_json_columns(
 
     The struct is flattened with inline(array(...)) so the text is parsed once per row even
     when later filters on several fields are pushed below the flattening. Text that is not a
-    JSON object gives a row of nulls.
+    JSON object, or has more after it, gives a row of nulls.
     """
-    return df.select(*keep, F.inline(F.array(F.from_json(
-        _col(column), schema, {"allowSingleQuotes": "false"}))))
+    # As the only element of an array, an object cannot have other text after it.
+    parsed = F.from_json(F.concat(F.lit("["), _col(column), F.lit("]")), T.ArrayType(schema),
+                         {"allowSingleQuotes": "false"})
+    single = F.get(F.filter(F.array(parsed), lambda found: F.size(found) == 1), 0)
+    return df.select(*keep, F.inline(F.array(F.get(single, 0))))

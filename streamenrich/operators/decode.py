@@ -17,6 +17,7 @@ from streamenrich.functions.codecs import (
     birth_year,
     decode_base64_text,
     first_element,
+    json_field_text,
     json_number_text,
     parse_json_columns,
     strict_double,
@@ -101,8 +102,9 @@ def parse_risk_events(events: DataFrame, keep: Sequence[str] = _RECORD_ID) -> Da
     A JSON number score keeps its written digits as text; invalid UTF-8 or a value that is not
     a JSON object gives a row of nulls.
     """
-    parsed = parse_json_columns(events, strict_utf8("value"), RISK_EVENT, keep)
-    return parsed.withColumn("score", json_number_text("score"))
+    parsed = parse_json_columns(events.withColumn("_text", strict_utf8("value")), "_text",
+                                RISK_EVENT, [*keep, "_text"])
+    return parsed.withColumn("score", json_field_text("score", "_text", "$.score")).drop("_text")
 
 
 def risk_scores(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

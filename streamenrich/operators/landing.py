@@ -28,8 +28,9 @@ TOPIC_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "t
 
 
 def is_json_object(text) -> F.Column:
-    """True when the text is a JSON object (null, empty and other JSON give false)."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    """True when the text is one JSON object and nothing else (null and empty give false)."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone, F.lit(False))
 
 
 def _distinct_records(records: DataFrame) -> DataFrame:

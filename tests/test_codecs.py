@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from streamenrich.functions import codecs as C
 from streamenrich.operators.encode import encode_changes, encode_risk_events
 from streamenrich.operators import decode
+from streamenrich.operators.landing import is_json_object
 from tests.builders import record, records_df
 
 
@@ -74,3 +75,14 @@ def test_utc_text_in_the_hour_that_a_session_skips(spark):
         assert _one(spark, C.utc_iso_millis(ts)) == "2026-03-08T02:30:00.000Z"
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_text_after_an_object_and_numbers_in_strings(spark):
+    # Made-up records: an object followed by other text, a string that looks like a number.
+    rows = [('{"customer":"a","score":"1.5E7"}',), ('{"customer":"a","score":1.5E7}',),
+            ('{"customer":"a"} x',), ('{"customer":"a"},{"customer":"b"}',), (None,), ("",)]
+    events = spark.createDataFrame(rows, "t string").select(F.col("t").cast("binary").alias("value"))
+    got = [(r.customer, r.score) for r in decode.parse_risk_events(events, ()).collect()]
+    assert got == [("a", "1.5E7"), ("a", "15000000.0"), *[(None, None)] * 4]
+    good = spark.createDataFrame(rows, "t string").select(is_json_object(F.col("t"))).collect()
+    assert [r[0] for r in good] == [True, True, False, False, False, False]
