@@ -56,11 +56,11 @@ def score_to_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit of the app's scoring rule: every scorable test (a customer's fourth completed
     test and later) should receive exactly one risk score. Lists the scorable tests whose
-    attached score count differs from one, with that count."""
+    attached score count differs from one, with that count. A score sent again counts once."""
     tests = materialize(scorable_assessments(spark, data_dir), "scorable")
     attached = (A.attach_to_assessment(landed_risk(spark, data_dir), tests)
                 .where(F.col("test_id").isNotNull())
-                .groupBy("test_id").agg(F.count(F.lit(1)).alias("scores")))
+                .groupBy("test_id").agg(F.count_distinct("score", "risk_date").alias("scores")))
     return (tests.join(attached, "test_id", "left")
             .select("test_id", "customer", "finished_at", "assessment_no",
                     F.coalesce("scores", F.lit(0)).alias("scores"))

@@ -44,7 +44,7 @@ matched AS (SELECT l.partition, l."offset", l.customer, l.score, l.risk_date,
        arg_max(t.assessment_no, (t.finished_at, t.test_id)) AS assessment_no
 FROM landed l LEFT JOIN scorable t ON t.customer = l.customer AND t.finished_at <= l.risk_date
 GROUP BY l.partition, l."offset", l.customer, l.score, l.risk_date),
-attached AS (SELECT test_id, count(*) AS n FROM matched WHERE test_id IS NOT NULL GROUP BY test_id)
+attached AS (SELECT test_id, count(DISTINCT (score, risk_date)) AS n FROM matched WHERE test_id IS NOT NULL GROUP BY test_id)
 SELECT t.test_id, t.customer, t.finished_at, t.assessment_no, coalesce(a.n, 0) AS scores
 FROM scorable t LEFT JOIN attached a ON a.test_id = t.test_id
 WHERE coalesce(a.n, 0) <> 1
