@@ -78,25 +78,23 @@ def learn(docs: DataFrame, label: str = "lang") -> tuple[list[str], np.ndarray]:
     return names, np.log(counts / counts.sum(axis=0)).astype(np.float32)
 
 
-def shares(likelihood: np.ndarray, document: np.ndarray, documents: int, allowed: np.ndarray,
-           rounds: int = 12) -> tuple[np.ndarray, np.ndarray]:
-    """Shares of the ``allowed`` languages in each document, and the log likelihood, by EM.
+def shares(likelihood: np.ndarray, words: np.ndarray, rounds: int = 12,
+           ) -> tuple[np.ndarray, np.ndarray]:
+    """Shares of the languages in each document, and its log likelihood, by EM.
 
-    ``likelihood`` holds a row of log likelihoods for each word, ``document`` its document.
+    ``likelihood`` has a row of log likelihoods for each language and a column for each word;
+    ``words`` is the number of words of each document, at least one.
     """
-    top = likelihood.max(axis=1, keepdims=True)
+    top = likelihood.max(axis=0)
     scaled = np.exp(likelihood - top)
-    first = np.flatnonzero(np.diff(document, prepend=-1))
-    present = document[first]
-    words = np.bincount(document, minlength=documents)[present][:, None]
-    share = allowed / allowed.sum(axis=1, keepdims=True)
+    first = np.cumsum(words) - words
+    share = np.full((len(likelihood), len(words)), 1 / len(likelihood))
     for _ in range(rounds):
-        joint = scaled * share[document]
-        total = np.maximum(joint.sum(axis=1, keepdims=True), 1e-30)
-        share[present] = np.add.reduceat(joint / total, first) / words
-    total = np.maximum((scaled * share[document]).sum(axis=1), 1e-30)
-    score = np.bincount(document, np.log(total) + top[:, 0], minlength=documents)
-    return share, score
+        joint = scaled * np.repeat(share, words, axis=1)
+        joint /= np.maximum(joint.sum(axis=0), 1e-30)
+        share = np.add.reduceat(joint, first, axis=1) / words
+    total = np.maximum((scaled * np.repeat(share, words, axis=1)).sum(axis=0), 1e-30)
+    return share, np.add.reduceat(np.log(total) + top, first)
 
 
 def infer(texts: list[bytes], model: np.ndarray, most: int = 3, penalty: float = 6.0,
@@ -105,22 +103,25 @@ def infer(texts: list[bytes], model: np.ndarray, most: int = 3, penalty: float =
     it: a further language has to raise the log likelihood by ``penalty`` and by half the
     logarithm of the number of words."""
     gram, first, per_text = grams(texts)
-    n, languages = len(texts), model.shape[1]
-    if not len(first) or not languages:
-        return np.zeros((n, languages))
-    likelihood = np.add.reduceat(model[gram], first).astype(np.float64)
-    document = np.repeat(np.arange(n), per_text)
-    share, _ = shares(likelihood, document, n, np.ones((n, languages)))
-    rank = np.argsort(np.argsort(-share, axis=1, kind="stable"), axis=1)
-    best = np.full(n, -np.inf)
-    chosen = np.zeros((n, languages))
-    for size in range(1, min(most, languages) + 1):
-        share, score = shares(likelihood, document, n, (rank < size).astype(float),
-                              rounds=1 if size == 1 else 12)
-        score -= (size - 1) * (penalty + 0.5 * np.log(np.maximum(per_text, 1)))
-        better = score > best
-        best[better], chosen[better] = score[better], share[better]
-    chosen[per_text == 0] = 0
+    chosen = np.zeros((len(texts), model.shape[1]))
+    if not len(first) or not model.shape[1]:
+        return chosen
+    present = np.flatnonzero(per_text)
+    words = per_text[present]
+    likelihood = np.ascontiguousarray(np.add.reduceat(model[gram], first).T, np.float64)
+    share, _ = shares(likelihood, words)
+    # Only the languages with the largest shares are candidates.
+    most = min(most, len(share))
+    top = np.argsort(-share, axis=0, kind="stable")[:most]
+    likelihood = np.take_along_axis(likelihood, np.repeat(top, words, axis=1), axis=0)
+    best = np.full(len(words), -np.inf)
+    for size in range(1, most + 1):
+        share, score = shares(likelihood[:size], words, rounds=1 if size == 1 else 12)
+        score -= (size - 1) * (penalty + 0.5 * np.log(words))
+        better = np.flatnonzero(score > best)
+        best[better] = score[better]
+        chosen[present[better]] = 0
+        chosen[present[better], top[:size, better]] = share[:, better]
     return chosen
 
 
