@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -194,10 +195,21 @@ def shard_spans(table: pa.Table) -> pa.Table:
     table = table.filter(pc.is_null(table["spans"]))
     if not len(table):
         return final
-    data = np.frombuffer(b"".join(map(zlib.decompress, table["texts"].to_pylist())), np.uint8)
+    data = b"".join(map(zlib.decompress, table["texts"].to_pylist()))
     length = joined(table, "lengths", np.uint32).astype(np.int64)
     doc, row = joined(table, "docs", np.int64), joined(table, "rows", np.int64)
     start = joined(table, "starts", np.uint32).astype(np.int64)
+    # Of equal segments only those of the smallest doc_id are sorted; the others go as a whole.
+    end = np.cumsum(length)
+    pieces = [data[a:b] for a, b in zip((end - length).tolist(), end.tolist())]
+    least: dict[bytes, int] = {}
+    for piece, owner in zip(pieces, doc.tolist()):
+        least[piece] = min(owner, least.get(piece, owner))
+    copied = np.fromiter(map(least.__getitem__, pieces), np.int64, len(pieces)) < doc
+    whole = np.stack([start, start + length], axis=1)[copied]
+    copies = row[copied]
+    data = np.frombuffer(b"".join(compress(pieces, ~copied)), np.uint8)
+    length, doc, row, start = (x[~copied] for x in (length, doc, row, start))
     segment = np.repeat(np.arange(len(length)), length + 1)
     begin = np.cumsum(length + 1) - length - 1
     within = np.arange(len(segment)) - begin[segment]
@@ -205,13 +217,14 @@ def shard_spans(table: pa.Table) -> pa.Table:
     text[within < length[segment]] = data.astype(np.uint16) + 1
     valid = within + LENGTH <= length[segment]
     at = np.flatnonzero(earlier_windows(text, valid, doc[segment]))
-    if not len(at):
-        return final
-    edge = np.flatnonzero(np.append(True, np.diff(at) != 1))
-    first, last = at[edge], at[np.append(edge[1:], len(at)) - 1]
+    edge = np.flatnonzero(np.append(True, np.diff(at) != 1))[:len(at)]
+    first, last = at[edge], at[np.append(edge[1:], len(at))[:len(edge)] - 1]
     shift = start[segment[first]]
-    spans = np.stack([within[first] + shift, within[last] + LENGTH + shift], axis=1)
-    owner = row[segment[first]]
+    spans = np.concatenate([whole, np.stack([within[first] + shift,
+                                             within[last] + LENGTH + shift], axis=1)])
+    owner = np.append(copies, row[segment[first]])
+    if not len(owner):
+        return final
     order = np.argsort(owner, kind="stable")
     owner, spans = owner[order], spans[order]
     edge = np.flatnonzero(np.append(True, np.diff(owner) != 0))
@@ -235,8 +248,8 @@ def remove_repeats(docs: DataFrame, *extra: Column, whole_characters: bool = Fal
 
     A byte goes if a string of 50 bytes around it also starts in a document with a smaller doc_id.
     With ``whole_characters`` the rest of a character that a cut goes through is left out of kept,
-    so that it is valid UTF-8. A null text is empty; texts under 50 bytes stay whole; rows with the same doc_id remove nothing
-    from each other; a row without doc_id counts as the earliest.
+    so that it is valid UTF-8. A null text is empty; texts under 50 bytes stay whole; rows with the
+    same doc_id remove nothing from each other; a row without doc_id counts as the earliest.
     """
     plain = rows_with_text(docs, *extra)
     rows = plain.withColumn("key", F.coalesce("doc_id", F.lit(-(1 << 63)))).withColumn(
