@@ -103,7 +103,8 @@ def count_grams(docs: DataFrame, share: float) -> tuple[dict[str, np.ndarray], i
 
     Each slice of text leaves out runs under a quarter of that share of its own tokens, so a count
     is too low by a quarter of the bound at most, and at most 4 (DEPTH + 1) / ``share`` runs of a
-    slice are shuffled.
+    slice are shuffled. Small input partitions are read together, as slices of a few texts could
+    leave nothing out.
     """
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -125,7 +126,8 @@ def count_grams(docs: DataFrame, share: float) -> tuple[dict[str, np.ndarray], i
                 yield gram_counts(size, own[first], token[first],
                                   chain(shorter[first], token[first]), gram, n)
 
-    counted = materialize(rows_with_text(docs).select("text").mapInArrow(
+    parts = max(1, -(-text_bytes(docs) // SLICE))
+    counted = materialize(rows_with_text(docs).select("text").coalesce(parts).mapInArrow(
         count, "size int, context long, token long, below long, gram long, n long")
         .groupBy("size", "context", "token", "below", "gram").agg(F.sum("n").alias("n")), "grams")
     total = (counted.where("size = -1").first() or {"n": 0})["n"]
