@@ -157,10 +157,14 @@ COMPLETE_PROFILES_SQL = (
 
 
 def late_score_alerts(spark: SparkSession, data_dir: str, late_after_s: int = 86_400) -> DataFrame:
-    """Per UTC day of the score's publication: enriched records whose profile was published
-    more than ``late_after_s`` seconds (a day) after the score, and how many customers they
-    concern. These are the scores the app's chart showed late."""
-    late = late_profile_matches(spark, data_dir).where(F.col("lag_seconds") > late_after_s)
-    return (late.groupBy(utc_date("score_ts").alias("score_date"))
+    """Per UTC day of the score's publication: score records whose customer had no complete profile
+    until more than ``late_after_s`` seconds (a day) later, and how many customers they concern.
+    These are the scores the app's chart showed late."""
+    first = _years(spark, data_dir).groupBy("email").agg(F.min("timestamp").alias("first_ts"))
+    scores = _scores(spark, data_dir).select("customer", "timestamp")
+    waited = F.unix_micros("first_ts") - F.unix_micros("timestamp")
+    late = scores.join(first, F.col("customer") == F.col("email")).where(
+        waited > late_after_s * 1_000_000)
+    return (late.groupBy(utc_date("timestamp").alias("score_date"))
             .agg(F.count(F.lit(1)).alias("records"),
                  F.count_distinct("customer").alias("customers")))

@@ -47,10 +47,12 @@ def risk_score_model(spark: SparkSession, data_dir: str, hold_out_from: str = HO
         "partition", "offset", "customer", "score", "predicted")
 
 
-def compute_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def compute_risk_scores(spark: SparkSession, data_dir: str,
+                        bounds: tuple[float, float] | None = None) -> DataFrame:
     """A risk score for every scorable test (the customer's fourth completed and later),
     predicted by the model fitted on all published scores, rounded to
-    multiples of 0.5 as published scores are."""
+    multiples of 0.5 as published scores are. ``bounds`` sets the least and the greatest score;
+    by default there are none."""
     tests = _tests(spark, data_dir)
     labelled = materialize(_labelled(spark, data_dir, tests), "labelled_scores")
     fitted = model.fit(labelled)
@@ -59,5 +61,7 @@ def compute_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = scorable.join(features, ["customer", "assessment_no"])
     raw = model.predict(fitted, rows)
     half_points = F.round(F.col("predicted") * 2) / 2
+    if bounds:
+        half_points = F.greatest(F.least(half_points, F.lit(bounds[1])), F.lit(bounds[0]))
     return raw.select("customer", "test_id", "assessment_no", "finished_at",
                       half_points.alias("score"))

@@ -8,11 +8,14 @@ the default is continuous micro-batching.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from streamenrich.functions.codecs import birth_year
 from streamenrich.operators import decode, enrich
@@ -27,15 +30,18 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 @contextmanager
 def query_settings(spark: SparkSession, state_partitions: int | None = None,
-                   rocksdb: bool = False):
+                   rocksdb: bool = False, latest_watermark: bool = False):
     """Session settings for starting one streaming query, restored afterwards.
 
     A started query keeps a copy of the session's settings, so these apply to it alone.
     ``state_partitions`` sets the shuffle and state-store partitions, which a checkpoint
     fixes at its first batch; ``rocksdb`` keeps state in RocksDB on local disk instead of
     the executor heap, for state that outgrows memory (also fixed by the checkpoint).
+    ``latest_watermark`` lets the latest of several watermarks hold, not the earliest.
     """
     wanted = {}
+    if latest_watermark:
+        wanted["spark.sql.streaming.multipleWatermarkPolicy"] = "max"
     if state_partitions:
         wanted["spark.sql.shuffle.partitions"] = str(state_partitions)
     if rocksdb:
@@ -211,54 +217,82 @@ def profiles_upsert_stream(spark: SparkSession, changes: str, table: str, checkp
 def completed_tests_stream(spark: SparkSession, taps: str, output: str, checkpoint: str,
                            lateness_hours: int = 24, n: int = 30,
                            trigger: dict | None = None, state_partitions: int | None = None,
-                           rocksdb: bool = False) -> StreamingQuery:
+                           rocksdb: bool = False, disorder_minutes: int = 10) -> StreamingQuery:
     """Emit each completed test once, when no tap that could still count can change it.
 
-    Taps received more than ``lateness_hours`` after they were tapped are ignored. The
-    watermark on step_time trails by the same bound, so no tap that counts is ever dropped
-    as late; a test's taps form one session (gaps under the bound) that is finalised and
-    written once the watermark passes it.
+    Taps received more than ``lateness_hours`` after they were tapped are ignored. Taps are read
+    in the order they were received, give or take ``disorder_minutes``, so a test is final once
+    the watermark on received_at has passed its n-th tap by ``lateness_hours``. An unfinished
+    test waits for further taps however long its pauses are.
     """
     folder, options = _file_source(spark, taps)
     src = spark.readStream.schema(STEP_TAP).options(**options).parquet(folder)
-    bound = f"{lateness_hours} hours"
     counted = (src.where(F.col("received_at") <= F.col("step_time")
                          + F.expr(f"INTERVAL {lateness_hours} HOURS"))
-               .withWatermark("step_time", bound))
-    # Copies of a tap are identical rows: array_distinct drops them inside the aggregate,
-    # so no separate deduplication state is kept.
-    sessions = counted.groupBy("test_id", F.session_window("step_time", bound)).agg(
-        F.array_distinct(F.collect_list(F.struct("step_time", "tap_id", "customer")))
-        .alias("taps"))
-    ordered = F.array_sort("taps")
-    first_customer = F.filter(ordered, lambda t: t["customer"].isNotNull())
-    done = sessions.where(F.size("taps") >= n).select(
-        "test_id",
-        F.get(first_customer, 0)["customer"].alias("customer"),
-        F.get(ordered, 0)["step_time"].alias("started_at"),
-        F.get(ordered, n - 1)["step_time"].alias("finished_at"))
-    done = done.withColumn("duration_ms", F.floor(
-        (F.unix_micros("finished_at") - F.unix_micros("started_at")) / 1000).cast("bigint"))
+               .withWatermark("received_at", f"{disorder_minutes} minutes")
+               .select("test_id", "tap_id", "customer", F.unix_micros("step_time").alias("at"),
+                       "received_at"))
+    done = counted.groupBy("test_id").applyInPandasWithState(
+        final_tests(n, lateness_hours), "test_id long, customer string, started long, finished long",
+        "at array<long>, tap_id array<long>, customer array<string>, done boolean",
+        "append", GroupStateTimeout.EventTimeTimeout)
+    done = done.select(
+        "test_id", "customer", F.timestamp_micros("started").alias("started_at"),
+        F.timestamp_micros("finished").alias("finished_at"),
+        F.floor((F.col("finished") - F.col("started")) / 1000).cast("bigint").alias("duration_ms"))
     return _to_folder(done, output, checkpoint, trigger, "completed_tests", state_partitions,
                       rocksdb)
 
 
+def final_tests(n: int, lateness_hours: int):
+    """State function of one test. It keeps the first ``n`` distinct taps, and the first one with a
+    customer, until the test is final; then only the mark that it was written."""
+    def update(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState,
+               ) -> Iterator[pd.DataFrame]:
+        at, tap_id, customer, done = state.get if state.exists else ([], [], [], False)
+        if done:
+            return
+        taps = dict(zip(zip(at, tap_id), customer))
+        if not state.hasTimedOut:
+            for part in parts:
+                taps.update(zip(zip(part["at"].tolist(), part["tap_id"].tolist()),
+                                part["customer"].tolist()))
+        order = sorted(taps)
+        named = next((t for t in order if isinstance(taps[t], str)), None)
+        if len(order) >= n:
+            final_ms = order[n - 1][0] // 1000 + lateness_hours * 3_600_000 + 1
+            if state.hasTimedOut or state.getCurrentWatermarkMs() >= final_ms:
+                state.update(([], [], [], True))
+                yield pd.DataFrame({"test_id": [key[0]], "customer": [taps.get(named)],
+                                    "started": [order[0][0]], "finished": [order[n - 1][0]]})
+                return
+            state.setTimeoutTimestamp(final_ms)
+        kept = order[:n] + [t for t in order[n:] if t == named]
+        state.update(([t[0] for t in kept], [t[1] for t in kept],
+                      [taps[t] if isinstance(taps[t], str) else None for t in kept], False))
+    return update
+
+
 def hourly_scores_stream(spark: SparkSession, events: str, output: str, checkpoint: str,
                          lateness_hours: int = 24, trigger: dict | None = None,
                          state_partitions: int | None = None, rocksdb: bool = False
                          ) -> StreamingQuery:
     """Scores per clock hour of risk date, each hour written once after the lateness bound
     passes. Rows published more than ``lateness_hours`` after their risk date are ignored;
-    the watermark on risk_date trails by that bound, so every counted row is kept.
+    the watermark on risk_date trails by that bound, so every counted row is kept. Risk dates
+    that lie ahead of their publication are counted but do not move the watermark.
 
     Distinct customers per hour come from a first aggregation per (hour, customer), chained
     with a second per hour, both finalised by the same watermark.
     """
     src = read_topic(spark, "risk-scores", path=events)
     checked = check_risk(src).where(F.col("reason").isNull())
-    on_time = (checked.where(F.col("timestamp") <= F.col("risk_date")
-                             + F.expr(f"INTERVAL {lateness_hours} HOURS"))
-               .withWatermark("risk_date", f"{lateness_hours} hours")
+    on_time = checked.where(F.col("timestamp") <= F.col("risk_date")
+                            + F.expr(f"INTERVAL {lateness_hours} HOURS"))
+    ahead = F.col("risk_date") > F.col("timestamp")
+    # Rows ahead of their time get a watermark that trails too far to ever be the latest.
+    on_time = (on_time.where(~ahead).withWatermark("risk_date", f"{lateness_hours} hours")
+               .unionByName(on_time.where(ahead).withWatermark("risk_date", "1000000 days"))
                .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
     per_customer = on_time.groupBy(F.window("risk_date", "1 hour").alias("w"), "customer").agg(
         F.count(F.lit(1)).alias("n"), F.sum("score").alias("total"),
@@ -269,7 +303,8 @@ def hourly_scores_stream(spark: SparkSession, events: str, output: str, checkpoi
         F.min("lo").alias("min_score"), F.max("hi").alias("max_score"))
     out = hourly.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                         "scores", "customers", "mean_score", "min_score", "max_score")
-    return _to_folder(out, output, checkpoint, trigger, "hourly_scores", state_partitions,
-                      rocksdb)
+    with query_settings(spark, latest_watermark=True):
+        return _to_folder(out, output, checkpoint, trigger, "hourly_scores", state_partitions,
+                          rocksdb)
 
 

@@ -109,8 +109,10 @@ def test_built_edge_cases(spark):
 def test_score_coverage_counts(spark, odd_dir):
     from collections import Counter as C
 
-    attached = C(r.test_id for r in P.score_to_assessment(spark, odd_dir).collect()
-                 if r.test_id is not None)
+    # A producer that resends a score repeats its value and date.
+    sent = {(r.test_id, r.score, r.risk_date)
+            for r in P.score_to_assessment(spark, odd_dir).collect() if r.test_id is not None}
+    attached = C(test_id for test_id, _, _ in sent)
     scorable = {r.test_id for r in P.scorable_assessments(spark, odd_dir).collect()}
     want = {t: attached.get(t, 0) for t in scorable if attached.get(t, 0) != 1}
     got = {r.test_id: r.scores for r in P.score_coverage(spark, odd_dir).collect()}

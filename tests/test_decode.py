@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from streamenrich.operators import decode, enrich
 from streamenrich.plans import decoding
+from streamenrich.sources import read_table
 from tests import brute
 from tests.builders import b64, envelope, profile, record, records_df, risk
 
@@ -152,18 +153,20 @@ def test_sql_over_views_resolves_case_insensitively(spark, odd_dir):
     assert Counter(tuple(r) for r in upper.collect()) == want
 
 
-def test_late_score_alerts_count_late_pairs(spark, odd_dir):
+def test_late_score_alerts_count_scores_before_the_first_profile(spark, odd_dir):
     import datetime as dt
 
     from streamenrich.plans import enrichment
 
-    late = [r for r in enrichment.late_profile_matches(spark, odd_dir).collect()
-            if r.lag_seconds > 86_400]
+    first = {}
+    for r in decode.birth_years(read_table(spark, odd_dir, "change_feed"), ["timestamp"]).collect():
+        first[r.email] = min(r.timestamp, first.get(r.email, r.timestamp))
     by_day = {}
-    for r in late:
-        day = r.score_ts.date()
-        records, customers = by_day.get(day, (0, set()))
-        by_day[day] = (records + 1, customers | {r.customer})
+    for r in decode.risk_scores(read_table(spark, odd_dir, "risk_events"), ["timestamp"]).collect():
+        if r.customer in first and first[r.customer] - r.timestamp > dt.timedelta(days=1):
+            day = r.timestamp.date()
+            records, customers = by_day.get(day, (0, set()))
+            by_day[day] = (records + 1, customers | {r.customer})
     got = {r.score_date: (r.records, r.customers)
            for r in enrichment.late_score_alerts(spark, odd_dir).collect()}
     assert got == {d: (n, len(c)) for d, (n, c) in by_day.items()}

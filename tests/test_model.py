@@ -21,12 +21,22 @@ def test_held_out_error_is_at_most_half_the_mean_baseline(spark, odd_dir):
 
 
 def test_computed_scores_are_published_format(spark, odd_dir):
-    rows = model.compute_risk_scores(spark, odd_dir).collect()
+    rows = model.compute_risk_scores(spark, odd_dir, bounds=(-19.0, 43.0)).collect()
     assert rows and all(-19 <= r.score <= 43 and (r.score * 2).is_integer() for r in rows)
     assert all(r.assessment_no >= 4 for r in rows)
     assert len({r.test_id for r in rows}) == len(rows)
 
 
+def test_computed_scores_are_close_to_published_ones(spark, odd_dir):
+    computed = {r.test_id: r.score for r in model.compute_risk_scores(spark, odd_dir).collect()}
+    assert all((score * 2).is_integer() for score in computed.values())
+    published = [(r.test_id, r.score) for r in score_to_assessment(spark, odd_dir).collect()
+                 if r.test_id is not None]
+    mean = sum(score for _, score in published) / len(published)
+    error = sum(abs(score - computed[test]) for test, score in published)
+    assert error <= sum(abs(score - mean) for _, score in published) / 2
+
+
 def test_quantiles_lie_within_rank_bounds(spark, odd_dir):
     typed = enrichment.typed_enriched_scores(spark, odd_dir).where(
         F.col("score").isNotNull() & F.col("birth_year").isNotNull()).collect()

@@ -9,7 +9,7 @@ from streamenrich.operators import decode, enrich
 from streamenrich.sources import publish, read_table
 from streamenrich.streaming import jobs
 from streamenrich.streaming.tables import read_latest
-from tests.builders import envelope, profile, record, records_df, risk
+from tests.builders import envelope, profile, record, records_df, risk, taps_df
 
 NOW = {"availableNow": True}
 
@@ -140,6 +140,41 @@ def test_watermarked_streams_equal_batch(spark, odd_dir):
     assert norm(hourly) == norm(risk_ops.hourly_scores(landed).collect())
 
 
+def test_long_pause_within_a_test(spark, run_dir):
+    taps, out, ck = f"{run_dir}/taps", f"{run_dir}/out", f"{run_dir}/ck"
+    day = 24 * 60
+    before = [(i, 1, None if i == 0 else "a@x", i, 0) for i in range(15)]
+    after = [(i, 1, "a@x", i + 30 * 60, 0) for i in range(15, 31)]
+    late = [(100, 1, "a@x", 14.5, day - 20)]                # tapped before the pause, still counts
+    other = [(200 + i, 2, "b@x", 5 * day + i, 0) for i in range(30)]
+    seen = []
+    for rows in (before, late, after + after[:2], other, [(300, 1, "a@x", 9 * day, 0)]):
+        taps_df(spark, rows).coalesce(1).write.mode("append").parquet(taps)
+        jobs.await_done(jobs.completed_tests_stream(spark, taps, out, ck, trigger=NOW), 600)
+        seen.append(spark.read.parquet(out).count())
+    assert seen == [0, 0, 0, 1, 2]
+    got = {r.test_id: (r.customer, r.duration_ms) for r in spark.read.parquet(out).collect()}
+    assert got == {1: ("a@x", (28 + 30 * 60) * 60_000), 2: ("b@x", 29 * 60_000)}
+
+
+def test_hour_after_a_future_risk_date(spark, run_dir):
+    events, out, ck = f"{run_dir}/events", f"{run_dir}/out", f"{run_dir}/ck"
+    # Minutes after 2026-03-01 of publication, and the risk date.
+    portions = [[(0, "2026-03-04T00:00:00Z"), (1, "2026-03-01T00:01:00Z")],
+                [(90, "2026-03-01T01:30:00Z"), (95, "2026-03-01T00:30:00Z")],
+                [(9 * 1440, "2026-03-10T00:00:00Z")]]
+    offset = 0
+    for rows in portions:
+        publish(records_df(spark, [record(risk("a@x", 2.0, when), offset + i, minutes,
+                                          topic="risk-scores")
+                                   for i, (minutes, when) in enumerate(rows)]), events)
+        offset += len(rows)
+        jobs.await_done(jobs.hourly_scores_stream(spark, events, out, ck, trigger=NOW), 600)
+    got = sorted((r.window_start.isoformat(), r.scores) for r in spark.read.parquet(out).collect())
+    assert got == [("2026-03-01T00:00:00", 2), ("2026-03-01T01:00:00", 1),
+                   ("2026-03-04T00:00:00", 1)]
+
+
 def test_upsert_and_bounded_streams_equal_batch(spark, odd_dir):
     from streamenrich.plans import enrichment, profiles, streams
 
