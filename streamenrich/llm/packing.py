@@ -10,9 +10,12 @@ packed once more, in fewer shards.
 from __future__ import annotations
 
 import re
+import sys
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -41,7 +44,10 @@ class UnitIds(dict):
         self.encode, self.limit = Tokenizer.from_str(tokenizer).encode, limit
 
     def __missing__(self, unit: str) -> bytes:
-        ids = np.array(self.encode(unit, add_special_tokens=False).ids, "<u4").tobytes()
+        numbers = array("I", self.encode(unit, add_special_tokens=False).ids)
+        if sys.byteorder == "big":
+            numbers.byteswap()
+        ids = numbers.tobytes()
         if len(unit) <= LONGEST_KEPT:
             if len(self) >= self.limit:
                 self.clear()
@@ -49,6 +55,12 @@ class UnitIds(dict):
         return ids
 
 
+@lru_cache(maxsize=1)
+def unit_ids(tokenizer: str) -> UnitIds:
+    """The ids that a Python worker keeps from one task to the next."""
+    return UnitIds(tokenizer)
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int,
                      ) -> DataFrame:
     """Token pieces of every document: its ids and then ``end_id``, cut only if longer than
@@ -57,7 +69,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = UnitIds(tokenizer).__getitem__
+        ids_of = unit_ids(tokenizer).__getitem__
         for part in slices(batches):
             rows = []
             for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist()):
