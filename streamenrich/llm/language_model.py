@@ -2,13 +2,17 @@
 
 A text is its lower-cased words and a final end. The next token depends on the longest suffix of
 the tokens before it that the tree has as a state. A context of up to three tokens becomes a state
-if it is frequent and its next tokens differ enough from those of the context one token shorter.
-A state tells the chances of its frequent next tokens; what is left goes to all others in
-proportion to the shorter context's chances, down to discounted counts of single tokens. Tokens
-that training never saw count as one further token.
-
-The tree is small whatever the corpus. Counts of single tokens are not: they are summed in hash
-buckets that also hold the documents' own tokens, so only sums by document leave the buckets.
+if its next tokens differ enough from those of the context one token shorter. A state tells the
+chances of the tokens that follow it a few times; what is left goes to all others in proportion to
+the shorter context's chances, down to discounted counts of single tokens. Tokens that training
+never saw count as one further token.
+
+The tree grows with the corpus, so it is a table. A text's log chance is a sum over all its runs of
+up to four tokens: a run adds by what factor its own chance differs from the one that the shorter
+context gives its last token, and, where it is a state itself, the factor for tokens it doesn't
+tell. So each run is looked up by itself, in hash buckets, and only sums by document leave them.
+Runs that make up a fixed share of all are few; every task has those at hand, and no bucket is
+filled by a single one.
 """
 
 from __future__ import annotations
@@ -29,6 +33,10 @@ END = b"\n"
 DEPTH = 3
 DISCOUNT = 0.6
 SLICE = 12 << 20
+#: Bits of a sieve for one bucket, and for all.
+SECTION_BITS, SIEVE_BITS = 1 << 22, 1 << 30
+#: Runs above this share of all tokens are looked up without a shuffle.
+COMMON = 2e-5
 
 
 def tokens(text: bytes) -> list[bytes]:
@@ -55,205 +63,267 @@ def suffix_keys(token: np.ndarray, sizes: np.ndarray) -> list[tuple[np.ndarray,
     return found
 
 
-def lookup(keys: np.ndarray, values: np.ndarray, sought: np.ndarray) -> np.ndarray:
-    """The values at sorted keys, nan where a key is missing."""
-    if not len(keys):
-        return np.full(len(sought), np.nan)
-    at = np.minimum(np.searchsorted(keys, sought), len(keys) - 1)
-    return np.where(keys[at] == sought, values[at], np.nan)
+def read_tokens(part: pa.RecordBatch, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the tokens of all texts in a row, and the number of tokens of each text."""
+    texts = [hashes.of(tokens(t)) for t in part["text"].to_pylist()]
+    return np.concatenate(texts), np.array(list(map(len, texts)))
+
+
+def together(rows: DataFrame, size: int) -> DataFrame:
+    """Small input partitions read together, so that counts of a slice merge more rows."""
+    return rows.coalesce(max(1, -(-size // SLICE)))
+
+
+@dataclass
+class Sieve:
+    """A bit for every frequent run. It may let others pass, more of them in a very large corpus."""
+
+    buckets: int
+    width: int
+    bits: np.ndarray
+
+    def passes(self, keys: np.ndarray) -> np.ndarray:
+        low = keys & np.uint64(0xFFFFFFFF)
+        place = bucket_of(keys, self.buckets) * self.width + section_place(low, self.width)
+        return (self.bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+
+
+def section_place(low: np.ndarray, width: int) -> np.ndarray:
+    return (low * np.uint64(width) >> np.uint64(32)).astype(np.int64)
+
+
+def sift(docs: DataFrame, least: int, size: int) -> Sieve:
+    """Find the runs of two tokens and more that stand ``least`` times in all texts together.
+
+    Only half of each key is shuffled: runs that share it pass the sieve and are counted exactly
+    later.
+    """
+    buckets = buckets_for(2 * size)
+    width = min(SECTION_BITS, SIEVE_BITS // buckets // 8 * 8)
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for part in slices(batches, SLICE):
+            token, sizes = read_tokens(part, hashes)
+            run, n = np.unique(np.concatenate([chain(context, token[at]) for at, context
+                                               in suffix_keys(token, sizes)[1:]]),
+                               return_counts=True)
+            edges = np.searchsorted(bucket_of(run, buckets), np.arange(buckets + 1))
+            run, n = run.astype(np.uint32), np.minimum(n, min(least, 255)).astype(np.uint8)
+            pairs = list(zip(edges[:-1], edges[1:]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(buckets)), pa.array([run[a:b].tobytes() for a, b in pairs]),
+                 pa.array([n[a:b].tobytes() for a, b in pairs])], ["bucket", "runs", "times"])
+
+    def mark(table: pa.Table) -> pa.Table:
+        run, n = (np.concatenate([np.frombuffer(x, kind) for x in table[c].to_pylist()])
+                  for c, kind in (("runs", np.uint32), ("times", np.uint8)))
+        both = np.sort(run.astype(np.uint64) << np.uint64(8) | n)
+        run, found = both >> np.uint64(8), np.zeros(width, bool)
+        if len(run):
+            first = np.flatnonzero(np.append(True, np.diff(run) != 0))
+            times = np.add.reduceat((both & np.uint64(255)).astype(np.int64), first)
+            found[section_place(run[first[times >= min(least, 255)]], width)] = True
+        return pa.table({"bucket": table["bucket"][:1],
+                         "bits": [np.packbits(found, bitorder="little").tobytes()]})
+
+    bits = np.zeros(buckets * width // 8, np.uint8)
+    marked = together(rows_with_text(docs).select("text"), size).mapInArrow(
+        deal, "bucket long, runs binary, times binary").groupBy("bucket").applyInArrow(
+        mark, "bucket long, bits binary")
+    for bucket, part in marked.toLocalIterator():
+        bits[bucket * width // 8:(bucket + 1) * width // 8] = np.frombuffer(part, np.uint8)
+    return Sieve(buckets, width, bits)
+
+
+def count_runs(docs: DataFrame, sieve: Sieve, size: int) -> DataFrame:
+    """(size, run, context, below, n): how often each single token and each run that passes the
+    sieve stands in all texts. ``below`` is the run without its first token."""
+    shared = docs.sparkSession.sparkContext.broadcast(sieve)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for part in slices(batches, SLICE):
+            token, sizes = read_tokens(part, hashes)
+            shorter = np.zeros(len(token), np.uint64)
+            for length, (at, context) in enumerate(suffix_keys(token, sizes)):
+                run = chain(context, token[at])
+                below = shorter[at]
+                shorter[at] = run
+                if length:
+                    keep = shared.value.passes(run)
+                    run, context, below = run[keep], context[keep], below[keep]
+                run, first, n = np.unique(run, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(n), length), pa.int32()),
+                     *(pa.array(x.view(np.int64)) for x in (run, context[first], below[first])),
+                     pa.array(n, pa.int64())], ["size", "run", "context", "below", "n"])
+
+    return together(rows_with_text(docs).select("text"), size).mapInArrow(
+        count, "size int, run long, context long, below long, n long").groupBy("run").agg(
+        *(F.first(c).alias(c) for c in ("size", "context", "below")), F.sum("n").alias("n"))
 
 
 @dataclass
 class SuffixTree:
-    """States (contexts) with the log10 factor for tokens they don't list, and log10 chances of
-    the tokens they list, by sorted keys."""
-
-    states: np.ndarray
-    escapes: np.ndarray
-    grams: np.ndarray
-    chances: np.ndarray
-
-    def walk(self, token: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """log10 chance of each token by its longest suffix state, and whether the chance of the
-        single token is still to be multiplied."""
-        value, left = np.zeros(len(token)), np.ones(len(token), bool)
-        for at, context in reversed(suffix_keys(token, sizes)[1:]):
-            keep = left[at]
-            at, context = at[keep], context[keep]
-            escape = lookup(self.states, self.escapes, context)
-            keep = ~np.isnan(escape)
-            at, context, escape = at[keep], context[keep], escape[keep]
-            chance = lookup(self.grams, self.chances, chain(context, token[at]))
-            told = ~np.isnan(chance)
-            value[at] += np.where(told, chance, escape)
-            left[at[told]] = False
-        return value, left
-
-
-def gram_counts(size: int, context: np.ndarray, token: np.ndarray, below: np.ndarray,
-                gram: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(np.full(len(n), size), pa.int32()),
-         *(pa.array(x.view(np.int64)) for x in (context, token, below, gram)),
-         pa.array(n, pa.int64())], ["size", "context", "token", "below", "gram", "n"])
+    """``factors`` has (run, value): what a run adds to the log10 chance of a text in which every
+    token has the log10 chance ``unseen``. All its runs of two tokens and more pass the sieve."""
+
+    factors: DataFrame
+    sieve: Sieve
+    unseen: float
 
 
-def count_grams(docs: DataFrame, share: float) -> tuple[dict[str, np.ndarray], int]:
-    """Runs of up to DEPTH + 1 tokens that make up at least ``share`` of all, with their counts.
+def learn(docs: DataFrame, least: int = 8, divergence: float = 8.0) -> SuffixTree:
+    """Suffix tree of all given texts. A state tells the tokens that follow it ``least`` times.
 
-    Each slice of text leaves out runs under a quarter of that share of its own tokens, so a count
-    is too low by a quarter of the bound at most, and at most 4 (DEPTH + 1) / ``share`` runs of a
-    slice are shuffled. Small input partitions are read together, as slices of a few texts could
-    leave nothing out.
+    A context is a state if what it tells gains ``divergence`` nats over the context one token
+    shorter, summed over all times it stands. Neither bound depends on the size of the corpus.
     """
+    size = text_bytes(docs)
+    sieve = sift(docs, least, size)
+    runs = materialize(count_runs(docs, sieve, size).where((F.col("size") == 0) | (F.col("n") >= least)),
+                       "runs")
+    single = runs.where("size = 0")
+    distinct, total = single.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    total = max(total, 1)
+    unseen = math.log10(max(DISCOUNT * distinct, 1) / total)
+    chances = single.selectExpr("run AS below", f"(n - {DISCOUNT}D) / {total} AS chance")
+    factors = chances.selectExpr("below AS run", f"log10(chance) - ({unseen!r}D) AS value")
+    for length in range(1, DEPTH + 1):
+        times = runs.where(F.col("size") == length - 1).selectExpr("run AS context", "n AS times")
+        told = materialize(
+            runs.where(F.col("size") == length).join(chances, "below").join(times, "context")
+            .selectExpr("run", "context", "n", "times", "chance AS below",
+                        f"(n - {DISCOUNT}D) / times AS own"), "told")
+        states = materialize(
+            told.groupBy("context").agg(
+                F.max("times").alias("times"), F.sum("n").alias("listed"),
+                F.sum("own").alias("own"), F.sum("below").alias("below"),
+                F.expr("sum(n * ln(own / below))").alias("gain"))
+            .selectExpr("*", f"(1 - least(own, 1 - {DISCOUNT}D / times))"
+                             " / greatest(1 - below, 0.01D) AS escape")
+            .where(F.expr("gain + (times - listed) * ln(escape)") >= divergence)
+            .select("context", "escape"), "states")
+        # The next level compares with the chances that this one gives, told here or not.
+        level = materialize(told.join(states, "context", "left").selectExpr(
+            "run AS below", "if(escape IS NULL, below, own) AS chance",
+            "log10(own / below / escape) AS value"), "chances")
+        chances = level.select("below", "chance")
+        factors = factors.unionAll(level.where("value IS NOT NULL").selectExpr("below", "value")).unionAll(
+            states.selectExpr("context", "log10(escape)"))
+    return SuffixTree(factors, sieve, unseen)
+
+
+def count_uses(rows: DataFrame, size: int) -> DataFrame:
+    """(run, n, uses): how often each single token stands in the trained rows and in all rows. Longer
+    runs are there if they are common in some slice of text, with n 0."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for part in slices(batches, SLICE):
-            texts = [hashes.of(tokens(t)) for t in part["text"].to_pylist()]
-            token, sizes = np.concatenate(texts), np.array(list(map(len, texts)))
-            levels = suffix_keys(token, sizes)
-            yield gram_counts(-1, *np.zeros((4, 1), np.uint64), np.array([len(token)]))
-            for size, (at, context) in enumerate(levels):
-                gram, first, n = np.unique(chain(context, token[at]), return_index=True,
-                                           return_counts=True)
-                keep = n > share * len(token) / 4
-                gram, first, n = gram[keep], at[first[keep]], n[keep]
-                shorter = np.zeros(len(token), np.uint64)
-                if size:
-                    shorter[levels[size - 1][0]] = levels[size - 1][1]
-                own = np.zeros(len(token), np.uint64)
-                own[at] = context
-                yield gram_counts(size, own[first], token[first],
-                                  chain(shorter[first], token[first]), gram, n)
-
-    parts = max(1, -(-text_bytes(docs) // SLICE))
-    counted = materialize(rows_with_text(docs).select("text").coalesce(parts).mapInArrow(
-        count, "size int, context long, token long, below long, gram long, n long")
-        .groupBy("size", "context", "token", "below", "gram").agg(F.sum("n").alias("n")), "grams")
-    total = (counted.where("size = -1").first() or {"n": 0})["n"]
-    table = counted.where((F.col("size") >= 0) & (F.col("n") >= max(3.0, share * total))).toArrow()
-    return {c: table[c].to_numpy() if c in ("size", "n") else table[c].to_numpy().view(np.uint64)
-            for c in table.column_names}, total
-
-
-def build_tree(grams: dict[str, np.ndarray], total: int, divergence: float) -> SuffixTree:
-    """Retain a context if its listed next tokens gain ``divergence`` nats over the context one
-    token shorter, summed over all times they follow it."""
-    size, n = grams["size"], grams["n"].astype(float)
-    order = np.argsort(grams["gram"])
-    keys, counts = grams["gram"][order], n[order]
-    single = size == 0
-    order = np.argsort(grams["gram"][single])
-    chance_keys = grams["gram"][single][order]
-    chances = ((n[single] - DISCOUNT) / max(total, 1))[order]
-    states, escapes = np.zeros(0, np.uint64), np.zeros(0)
-    out_keys, out_chances = np.zeros(0, np.uint64), np.zeros(0)
-    for level in range(1, DEPTH + 1):
-        at = np.flatnonzero(size == level)
-        context, place = np.unique(grams["context"][at], return_inverse=True)
-        if not len(at):
-            break
-        listed = np.bincount(place, n[at])
-        times = np.fmax(lookup(keys, counts, context), listed)
-        times = np.where(np.isnan(times), listed, times)
-        own = (n[at] - DISCOUNT) / times[place]
-        below = np.nan_to_num(lookup(chance_keys, chances, grams["below"][at]), nan=1 / max(total, 1))
-        taken = np.minimum(np.bincount(place, own), 1 - DISCOUNT / times)
-        escape = (1 - taken) / np.maximum(1 - np.bincount(place, below), 0.01)
-        gain = np.bincount(place, n[at] * np.log(own / below)) + (times - listed) * np.log(escape)
-        keep = gain >= divergence
-        states, escapes = np.append(states, context[keep]), np.append(escapes, escape[keep])
-        told = keep[place]
-        out_keys = np.append(out_keys, grams["gram"][at][told])
-        out_chances = np.append(out_chances, own[told])
-        # The next level compares with the chances that this one gives, listed here or not.
-        order = np.argsort(grams["gram"][at])
-        chance_keys, chances = grams["gram"][at][order], np.where(told, own, below)[order]
-    a, b = np.argsort(states), np.argsort(out_keys)
-    return SuffixTree(states[a], np.log10(escapes[a]), out_keys[b], np.log10(out_chances[b]))
-
-
-def learn(docs: DataFrame, share: float = 5e-6, divergence: float = 8.0) -> SuffixTree:
-    """Suffix tree of all given texts. Its size is bounded by 1 / ``share``, not by the corpus."""
-    return build_tree(*count_grams(docs, share), divergence)
-
-
-WORDS = ("bucket", "keys", "times", "alone", "rows", "flags", "sizes")
-KINDS = (np.uint64, np.uint16, np.uint16, np.int64, np.bool_, np.uint32)
-DOCS = ("row", "doc_id", "trained", "n_tokens", "n_alone", "told")
-DEALT = ("bucket long, keys binary, times binary, alone binary, rows binary, flags binary, "
-         "sizes binary, row array<long>, doc_id array<long>, trained array<boolean>, "
-         "n_tokens array<long>, n_alone array<long>, told array<double>")
-
-
-def deal_words(part: pa.RecordBatch, tree: SuffixTree, hashes: WordHashes, buckets: int,
-               ) -> Iterator[pa.RecordBatch]:
-    """The distinct tokens of each document of a slice with their counts, in one record for each
-    bucket, and one record with what the tree tells of each document, which goes to any bucket."""
-    texts = [hashes.of(tokens(t)) for t in part["text"].to_pylist()]
-    token, sizes = np.concatenate(texts), np.array(list(map(len, texts)))
-    value, left = tree.walk(token, sizes)
-    doc = np.repeat(np.arange(len(sizes)), sizes)
-    told = np.bincount(doc, value, len(sizes))
-    n_alone = np.bincount(doc, left, len(sizes)).astype(np.int64)
-    order = np.lexsort((token, doc, bucket_of(token, buckets)))
-    token, doc, left = token[order], doc[order], left[order]
-    # Counts are written in 16 bits; a token that is more frequent in one text takes several rows.
-    fresh = np.append(True, (np.diff(token) != 0) | (np.diff(doc) != 0))
-    run = np.arange(len(token)) - np.maximum.accumulate(np.where(fresh, np.arange(len(token)), 0))
-    first = np.flatnonzero(run % 65_535 == 0)
-    times = np.diff(np.append(first, len(token)))
-    alone = np.add.reduceat(left.astype(np.int64), first)
-    key, doc = token[first], doc[first]
-    row, flag = part["row"].to_numpy(), part["trained"].to_numpy(zero_copy_only=False).astype(bool)
-    edges = np.searchsorted(bucket_of(key, buckets), np.arange(buckets + 1))
-    none = [pa.array([[]], t) for t in (pa.list_(pa.int64()), pa.list_(pa.int64()),
-                                        pa.list_(pa.bool_()), pa.list_(pa.int64()),
-                                        pa.list_(pa.int64()), pa.list_(pa.float64()))]
-    for bucket, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
-        if a < b:
-            start = np.flatnonzero(np.append(True, np.diff(doc[a:b]) != 0))
-            owner = doc[a:b][start]
-            columns = (key[a:b], times[a:b], alone[a:b], row[owner], flag[owner],
-                       np.diff(np.append(start, b - a)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([bucket], pa.int64()),
-                 *(pa.array([c.astype(k).tobytes()]) for c, k in zip(columns, KINDS)), *none],
-                [*WORDS, *DOCS])
-    yield pa.RecordBatch.from_arrays(
-        [pa.array([int(row[0]) % buckets], pa.int64()), *[pa.array([b""])] * len(KINDS),
-         pa.array([row], pa.list_(pa.int64())),
-         pa.array([part["doc_id"].to_pylist()], pa.list_(pa.int64())),
-         pa.array([flag], pa.list_(pa.bool_())), pa.array([sizes], pa.list_(pa.int64())),
-         pa.array([n_alone], pa.list_(pa.int64())),
-         pa.array([told], pa.list_(pa.float64()))], [*WORDS, *DOCS])
-
-
-SUMS = ("row long, n_known long, logs double, alone_unseen long, alone_logs double, doc_id long, "
-        "trained boolean, n_tokens long, n_alone long, told double")
-
-
-def bucket_sums(table: pa.Table) -> pa.Table:
-    """Over the bucket's tokens, each document's number of seen tokens and sums of logarithms; row -1
-    has the distinct tokens and all tokens of the trained documents. Records of documents pass."""
-    docs = pa.table({c: pa.array([x for part in table[c].to_pylist() for x in part],
-                                 table.schema.field(c).type.value_type) for c in DOCS})
-    key, times, alone, row, flag, size = (
-        np.concatenate([np.frombuffer(x, kind) for x in table[c].to_pylist()])
-        for c, kind in zip(WORDS[1:], KINDS))
-    distinct, place = np.unique(key, return_inverse=True)
-    count = np.bincount(place, times * np.repeat(flag, size), len(distinct))
-    seen, first = count[place], np.cumsum(size, dtype=np.int64) - size
-    own = np.log10(np.where(seen > 0, seen - DISCOUNT, 1))
-    columns = {"row": row, "n_known": (seen > 0) * times.astype(np.int64),
-               "logs": np.log10(seen + 1) * times,
-               "alone_unseen": (seen == 0) * alone.astype(np.int64), "alone_logs": own * alone}
-    last = {"row": -1, "n_known": (count > 0).sum(), "logs": count.sum(), "alone_unseen": 0,
-            "alone_logs": 0.0}
-    sums = pa.table({c: np.append(x if c == "row" or not len(first) else np.add.reduceat(x, first),
-                                  last[c]) for c, x in columns.items()})
-    both = pa.concat_tables([sums, docs], promote_options="default")
-    return both.select([f.split()[0] for f in SUMS.split(", ")])
+            token, sizes = read_tokens(part, hashes)
+            trained = np.repeat(part["trained"].to_numpy(zero_copy_only=False).astype(bool), sizes)
+            for length, (at, context) in enumerate(suffix_keys(token, sizes)):
+                run = chain(context, token[at])
+                if length:
+                    run, uses = np.unique(run, return_counts=True)
+                    keep = uses > max(1, COMMON * len(token))
+                    run, uses = run[keep], uses[keep]
+                    n = np.zeros(len(run), np.int64)
+                else:
+                    run, place, uses = np.unique(run, return_inverse=True, return_counts=True)
+                    n = np.bincount(place, trained, len(run)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(run.view(np.int64)), pa.array(n), pa.array(uses, pa.int64())],
+                    ["run", "n", "uses"])
+
+    return together(rows.select("text", "trained"), size).mapInArrow(
+        count, "run long, n long, uses long").groupBy("run").agg(
+        F.sum("n").alias("n"), F.sum("uses").alias("uses"))
+
+
+@dataclass
+class Runs:
+    """Sorted keys of runs with their count in the trained rows and their factor."""
+
+    keys: np.ndarray
+    n: np.ndarray
+    value: np.ndarray
+
+    @staticmethod
+    def of(table: pa.Table) -> Runs:
+        keys = table["run"].to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        return Runs(keys[order], table["n"].to_numpy()[order], table["value"].to_numpy()[order])
+
+    def find(self, sought: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of keys, and whether they are there."""
+        if not len(self.keys):
+            return np.zeros(len(sought), np.int64), np.zeros(len(sought), bool)
+        at = np.minimum(np.searchsorted(self.keys, sought), len(self.keys) - 1)
+        return at, self.keys[at] == sought
+
+    def sums(self, at: np.ndarray, doc: np.ndarray, docs: int) -> list[np.ndarray]:
+        """Over the runs at some places, for each document: tokens that the trained rows have, log10
+        of their counts plus one, and factors."""
+        n = self.n[at]
+        return [np.bincount(doc, x, docs) for x in (n > 0, np.log10(n + 1), self.value[at])]
+
+
+DOCS = {"row": pa.int64(), "doc_id": pa.int64(), "trained": pa.bool_(), "n_tokens": pa.int64(),
+        "n_known": pa.float64(), "logs": pa.float64(), "told": pa.float64()}
+DEALT = ("bucket long, runs binary, owners binary, first long, row array<long>, doc_id array<long>, "
+         "trained array<boolean>, n_tokens array<long>, n_known array<double>, logs array<double>, "
+         "told array<double>")
+SUMS = ("row long, doc_id long, trained boolean, n_tokens long, n_known double, logs double, "
+        "told double")
+
+
+def deal_runs(part: pa.RecordBatch, sieve: Sieve, common: Runs, hashes: WordHashes, buckets: int,
+              ) -> pa.RecordBatch:
+    """The runs of a slice but the common ones with their documents, in one record for each bucket, and
+    one record with the documents and their sums over common runs, which goes to any bucket."""
+    token, sizes = read_tokens(part, hashes)
+    owner, docs = np.repeat(np.arange(len(sizes)), sizes), len(sizes)
+    sums, rest = np.zeros((3, docs)), []
+    for length, (at, context) in enumerate(suffix_keys(token, sizes)):
+        run, doc = chain(context, token[at]), owner[at]
+        if length:
+            keep = sieve.passes(run)
+            run, doc = run[keep], doc[keep]
+        place, there = common.find(run)
+        sums += common.sums(place[there], doc[there], docs)
+        rest.append((run[~there], doc[~there]))
+    run, doc = (np.concatenate(x) for x in zip(*rest))
+    group = bucket_of(run, buckets) * docs + doc
+    order = np.argsort(group)
+    run, doc, bucket = run[order], doc[order].astype(np.uint32), group[order] // docs
+    start = np.flatnonzero(np.diff(bucket, prepend=-1))
+    pairs = list(zip(start, np.append(start[1:], len(run))))
+    first = part["row"][0].as_py()
+    own = (part["row"].to_numpy(), part["doc_id"].to_pylist(), part["trained"].to_pylist(), sizes, *sums)
+    return pa.RecordBatch.from_arrays(
+        [pa.array([*bucket[start].tolist(), first % buckets], pa.int64()),
+         pa.array([*(run[a:b].tobytes() for a, b in pairs), b""], pa.binary()),
+         pa.array([*(doc[a:b].tobytes() for a, b in pairs), b""], pa.binary()),
+         pa.array([first] * (len(pairs) + 1), pa.int64()),
+         *(pa.array([[]] * len(pairs) + [x], pa.list_(kind)) for x, kind in zip(own, DOCS.values()))],
+        [f.split()[0] for f in DEALT.split(", ")])
+
+
+def bucket_sums(dealt: pa.Table, table: pa.Table) -> pa.Table:
+    """Each document's sums over the runs of a bucket. Records of documents pass."""
+    known = Runs.of(table)
+    out = [pa.table({c: pa.array([x for part in dealt[c].to_pylist() for x in part], kind)
+                     for c, kind in DOCS.items()})]
+    for run, owner, first in zip(*(dealt[c].to_pylist() for c in ("runs", "owners", "first"))):
+        place, there = known.find(np.frombuffer(run, np.uint64))
+        # The rows of a slice are numbered one after the other.
+        doc, within = np.unique(np.frombuffer(owner, np.uint32)[there], return_inverse=True)
+        sums = known.sums(place[there], within, len(doc))
+        out.append(pa.table({"row": first + doc.astype(np.int64)} | dict(zip([*DOCS][4:], map(
+            lambda x: x.astype(float), sums)))))
+    return pa.concat_tables(out, promote_options="default")
 
 
 def score(docs: DataFrame, tree: SuffixTree, trained: Column) -> DataFrame:
@@ -263,26 +333,35 @@ def score(docs: DataFrame, tree: SuffixTree, trained: Column) -> DataFrame:
 
     A null or empty text is one end. Repeated rows are scored each.
     """
-    buckets = buckets_for(2 * text_bytes(docs))
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
-    rows = rows_with_text(docs, trained.alias("trained")).withColumn(
-        "row", F.monotonically_increasing_id())
+    size = text_bytes(docs)
+    buckets = buckets_for(2 * size)
+    rows = rows_with_text(docs, trained.alias("trained"))
+    table = materialize(
+        count_uses(rows, size).withColumn("value", F.lit(0.0)).unionAll(
+            tree.factors.selectExpr("run", "0L", "0L", "value"))
+        .groupBy("run").agg(*(F.sum(c).alias(c) for c in ("n", "uses", "value"))), "run-table")
+    distinct, count, uses = (x or 0 for x in table.agg(
+        F.sum((F.col("n") > 0).cast("long")), F.sum("n"), F.sum("uses")).first())
+    is_common = F.col("uses") > COMMON * uses
+    sc = docs.sparkSession.sparkContext
+    common = sc.broadcast(Runs.of(table.where(is_common).select("run", "n", "value").toArrow()))
+    sieve = sc.broadcast(tree.sieve)
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for part in slices(batches, SLICE):
-            yield from deal_words(part, shared.value, hashes, buckets)
-
-    sums = materialize(
-        rows.mapInArrow(deal, DEALT).groupBy("bucket").applyInArrow(bucket_sums, SUMS)
-        .groupBy("row").agg(
-            *(F.sum(c).alias(c) for c in ("n_known", "logs", "alone_unseen", "alone_logs")),
-            *(F.max(c).alias(c) for c in DOCS[1:])), "document-sums")
-    totals = sums.where("row = -1").first()
-    distinct, count = (totals.n_known, int(totals.logs)) if totals else (0, 0)
-    unseen = math.log10(max(DISCOUNT * distinct, 1))
-    return sums.where("row <> -1").select(
-        "doc_id", "trained", "n_tokens", "n_known", F.lit(count).cast("long").alias("train_tokens"),
+            yield deal_runs(part, sieve.value, common.value, hashes, buckets)
+
+    dealt = rows.withColumn("row", F.monotonically_increasing_id()).mapInArrow(deal, DEALT)
+    others = table.where(~is_common).select(
+        F.shiftright(F.shiftrightunsigned("run", 32) * buckets, 32).cast("long").alias("bucket"),
+        "run", "n", "value")
+    sums = (dealt.groupBy("bucket").cogroup(others.groupBy("bucket"))
+            .applyInArrow(bucket_sums, SUMS)
+            .groupBy("row").agg(*(F.sum(c).alias(c) for c in ("n_known", "logs", "told")),
+                                *(F.max(c).alias(c) for c in ("doc_id", "trained", "n_tokens"))))
+    return sums.select(
+        "doc_id", "trained", "n_tokens", F.round("n_known").cast("long").alias("n_known"),
+        F.lit(count).cast("long").alias("train_tokens"),
         (F.col("logs") - F.col("n_tokens") * math.log10(count + distinct + 1)).alias("base_score"),
-        (F.col("told") + F.col("alone_logs") + F.col("alone_unseen") * unseen
-         - F.col("n_alone") * math.log10(max(count, 1))).alias("score"))
+        (F.col("told") + F.col("n_tokens") * tree.unseen).alias("score"))

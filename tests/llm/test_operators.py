@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from streamenrich.llm import (
     decontaminate,
@@ -94,7 +95,6 @@ def test_languages(spark):
     assert [found[i].lang_pred for i in (1, 2, 3, 4)] == ["en", "de", "und", "und"]
 
 
-def test_language_model_baseline(docs):
     from pyspark.sql import functions as F
     tree = language_model.learn(docs)
     found = rows(language_model.score(docs, tree, F.col("doc_id") < 9))
@@ -108,6 +108,59 @@ def test_language_model_baseline(docs):
         assert found[i].score <= 0
 
 
+def plain_tree_score(texts, scored, least=8, divergence=8.0):
+    """log10 chance of a text, token by token, under a suffix tree held in dictionaries."""
+    split = lambda t: (*t.lower().split(), "\n")
+    n = Counter(w[k - size:k + 1] for w in map(split, texts) for size in range(4)
+                for k in range(size, len(w)))
+    single = {g[0]: x for g, x in n.items() if len(g) == 1}
+    total, unseen = sum(single.values()), max(0.6 * len(single), 1)
+    own, escape = {}, {}
+
+    def chance(context, word):
+        if not context:
+            return (single[word] - 0.6 if word in single else unseen) / total
+        below = chance(context[1:], word)
+        return own.get((*context, word), below * escape[context]) if context in escape else below
+
+    for size in (1, 2, 3):
+        told = {}
+        for gram, times in n.items():
+            if len(gram) == size + 1 and times >= least:
+                told.setdefault(gram[:-1], []).append(gram)
+        for context, grams in told.items():
+            share = {g: (n[g] - 0.6) / n[context] for g in grams}
+            # A run's own chance one level down, or what is told there about it.
+            below = {g: chance(g[1:-1], g[-1]) for g in grams}
+            rest = ((1 - min(sum(share.values()), 1 - 0.6 / n[context]))
+                    / max(1 - sum(below.values()), 0.01))
+            gain = sum(n[g] * math.log(share[g] / below[g]) for g in grams) + (
+                n[context] - sum(n[g] for g in grams)) * math.log(rest)
+            if gain >= divergence:
+                escape[context] = rest
+                own.update(share)
+    words = split(scored)
+    return sum(math.log10(chance(words[max(0, k - 3):k], w)) for k, w in enumerate(words))
+
+
+def test_language_model_equals_a_plain_tree(spark):
+    texts = ["the cat sat on the mat"] * 9 + ["a cat ran", "on the hill the dog sat"] * 12 + [
+        "the dog ran on the mat", "never seen but once"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    learned = F.col("doc_id") < len(texts) - 1
+    found = rows(language_model.score(docs, language_model.learn(docs.where(learned)), learned))
+    for i in (0, 9, 10, len(texts) - 2, len(texts) - 1):
+        assert found[i].score == pytest.approx(plain_tree_score(texts[:-1], texts[i])), texts[i]
+
+
+def test_language_model_keeps_contexts_in_a_large_corpus(spark):
+    docs = spark.createDataFrame([(i, "alpha beta gamma delta") for i in range(9)]
+                                 + [(9, "x " * 2_500_000)], "doc_id long, text string")
+    found = rows(language_model.score(docs, language_model.learn(docs), F.lit(True)))
+    # The first word is rare; each further one follows nearly for sure.
+    assert found[0].score > math.log10(8.4 / 2_500_000) - 0.5
+
+
 def test_packing(docs):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     found = packing.pack_documents(docs, file).collect()
