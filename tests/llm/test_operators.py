@@ -6,6 +6,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from streamenrich.llm import (
     toxicity,
 )
 from streamenrich.llm.suffixes import suffix_array
+from streamenrich.llm.text import WordHashes
 
 PASSAGE = "a passage of well over fifty bytes that several of the documents share word by word"
 BASE = " ".join(f"word{i}" for i in range(60))
@@ -161,6 +163,19 @@ def test_language_model_keeps_contexts_in_a_large_corpus(spark):
     assert found[0].score > math.log10(8.4 / 2_500_000) - 0.5
 
 
+def test_common_tokens_fill_no_bucket():
+    hashes, docs = WordHashes(), 300
+    ends = language_model.chain(np.zeros(1, np.uint64), hashes.of([language_model.END]))
+    common = language_model.Runs(ends, np.array([docs]), np.array([-1.0]))
+    sieve = language_model.Sieve(16, 8, np.zeros(16, np.uint8))
+    part = pa.record_batch({"text": [b"w%d" % i for i in range(docs)], "row": [*range(docs)],
+                            "doc_id": [*range(docs)], "trained": [True] * docs})
+    dealt = language_model.deal_runs(part, sieve, common, hashes, 16).to_pylist()
+    runs = np.concatenate([np.frombuffer(r["runs"], np.uint64) for r in dealt])
+    assert len(runs) == docs and ends[0] not in runs
+    assert dealt[-1]["n_known"] == [1] * docs and dealt[-1]["told"] == [-1] * docs
+
+
 def test_packing(docs):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     found = packing.pack_documents(docs, file).collect()
