@@ -228,3 +228,14 @@ def test_disguised_words_are_restored():
     # Made-up disguises of a made-up insult.
     for text in ("n4sty", "n a s t y", "n.a.s.t.y", "naaaasty", "NA$TY"):
         assert "nasty" in toxicity.Readings(letters).of(text)
+
+
+def test_disguises_at_word_ends_and_in_long_words():
+    # Letters that follow each other in plain text; the insults are made up of mild words.
+    line = toxicity.symbols(" such a nasty man is an idiot and has a mass of shit in a class " * 3)
+    counts = np.full((64, 64, 64), 0.01)
+    np.add.at(counts, (line[:-2], line[1:-1], line[2:]), 1)
+    read = toxicity.Readings(np.log(counts / counts.sum(axis=2, keepdims=True))).of
+    assert "idiot" in read("1d107") and "idiot" in read("you 1d10t!!!")
+    assert "shit" in read("5h17") and "mass" in read("ma$$")
+    assert "nasty" in read("n" + "a" * 60 + "sty") and "idiot" in read("i i i d i o t")
