@@ -10,6 +10,7 @@ span segments, so nothing is shuffled.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -24,9 +25,9 @@ from .text import WordHashes, rows_with_text, slices
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127
                    else 32 for b in range(256))
 SEGMENT_BYTES = 12 << 20
-SEGMENT = ("doc_ids array<long>, ends array<long>, terms binary, term_ends binary, "
+SEGMENT = ("segment string, doc_ids array<long>, ends array<long>, terms binary, term_ends binary, "
            "positions binary")
-FOUND = "doc_id long, n_words long, hit_positions array<int>, items array<string>"
+FOUND = "segment string, place int, doc_id long, n_words long, hit_positions array<int>, items array<string>"
 
 
 def words(text: bytes) -> list[bytes]:
@@ -47,13 +48,14 @@ def build_index(docs: DataFrame) -> DataFrame:
             order = np.argsort(terms, kind="stable").astype(np.int32)
             distinct, first = np.unique(terms[order], return_index=True)
             yield pa.RecordBatch.from_arrays([
+                pa.array([uuid.uuid4().hex]),
                 pa.array([part["doc_id"].to_pylist()], pa.list_(pa.int64())),
                 pa.array([np.cumsum([len(x) for x in found])], pa.list_(pa.int64())),
                 pa.array([distinct.tobytes()]),
                 pa.array([np.append(first[1:], len(terms)).astype(np.int32).tobytes()
                           if len(terms) else b""]),
                 pa.array([order.tobytes()])],
-                ["doc_ids", "ends", "terms", "term_ends", "positions"])
+                ["segment", "doc_ids", "ends", "terms", "term_ends", "positions"])
 
     return materialize(rows_with_text(docs).mapInArrow(index, SEGMENT), "word-index")
 
@@ -141,13 +143,15 @@ def _search(index: DataFrame, find: Callable[[Segment], Iterator[tuple[str, np.n
                         items.setdefault(d, set()).add(item)
                 starts = [0, *ends[:-1]]
                 yield pa.RecordBatch.from_arrays([
+                    pa.array([batch["segment"][row].as_py()] * len(ids)),
+                    pa.array(range(len(ids)), pa.int32()),
                     pa.array(ids, pa.int64()), pa.array(np.diff([0, *ends]), pa.int64()),
                     pa.array([np.flatnonzero(hit[a:b]) if d in items else []
                               for d, (a, b) in enumerate(zip(starts, ends))],
                              pa.list_(pa.int32())),
                     pa.array([sorted(items.get(d, ())) for d in range(len(ids))],
                              pa.list_(pa.string()))],
-                    ["doc_id", "n_words", "hit_positions", "items"])
+                    ["segment", "place", "doc_id", "n_words", "hit_positions", "items"])
 
     return index.mapInArrow(search, FOUND)
 
@@ -180,7 +184,8 @@ def phrase_blocks(items: DataFrame, window: int, block_bytes: int = 32 << 20,
     return out
 
 
-def find_phrases(index: DataFrame, items: DataFrame, window: int = 10) -> list[DataFrame]:
+def find_phrases(index: DataFrame, items: DataFrame, window: int = 10,
+                 block_bytes: int = 32 << 20) -> list[DataFrame]:
     """For each block of items (one for all but very large sets) every document of the index with
     n_words, the word positions inside any occurrence of a window of an item, and those items.
 
@@ -198,7 +203,7 @@ def find_phrases(index: DataFrame, items: DataFrame, window: int = 10) -> list[D
                     yield names[row], np.arange(start, start + n)
         return _search(index, find)
 
-    return [finder(block) for block in phrase_blocks(items, window)] or [
+    return [finder(block) for block in phrase_blocks(items, window, block_bytes)] or [
         _search(index, lambda segment: iter(()))]
 
 
@@ -216,13 +221,15 @@ def find_near(index: DataFrame, terms: dict[str, str], distance: int) -> DataFra
     return _search(index, find)
 
 
-def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
+def contamination(docs: DataFrame, items: DataFrame, window: int = 10,
+                  block_bytes: int = 32 << 20) -> DataFrame:
     """(doc_id, n_words, n_hit, items) of every document: its words, those inside any window of
     a benchmark item, and the items found.
 
-    With several blocks of items the hits of equal (doc_id, n_words) rows are united.
+    Rows that share a doc_id stay apart. Items are searched in blocks of ``block_bytes`` of text; the
+    result does not depend on it.
     """
-    found = find_phrases(build_index(docs), items, window)
+    found = find_phrases(build_index(docs), items, window, block_bytes)
     if len(found) == 1:
         return found[0].select("doc_id", "n_words",
                                F.size("hit_positions").cast("long").alias("n_hit"), "items")
@@ -230,6 +237,7 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
     for more in found[1:]:
         every = every.unionAll(more)
     merged = F.array_distinct(F.flatten(F.collect_list("hit_positions")))
-    return every.groupBy("doc_id", "n_words").agg(
+    return every.groupBy("segment", "place", "doc_id", "n_words").agg(
         F.size(merged).cast("long").alias("n_hit"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")).select(
+        "doc_id", "n_words", "n_hit", "items")

@@ -64,6 +64,15 @@ def test_phrases_and_near_words(spark, docs):
     assert sorted(i for i, r in near.items() if r["items"]) == [8, 9]
 
 
+def test_contamination_is_the_same_with_many_blocks_of_items(spark):
+    docs = spark.createDataFrame([(1, "red green"), (1, "blue red"), (None, "red green"), (None, "red green")],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([("a", "red"), ("b", "green"), ("c", "blue")], "item_id string, text string")
+    one, many = (sorted(map(str, decontaminate.contamination(docs, items, block_bytes=size).collect()))
+                 for size in (1 << 20, 3))
+    assert one == many and len(one) == 4
+
+
 def test_near_duplicates(docs):
     found = rows(near_duplicates.near_duplicates(docs))
     assert [found[i].component_id for i in (1, 2, 3)] == [1, 1, 1]
