@@ -15,6 +15,10 @@ from streamenrich.llm import decontaminate, language, near_duplicates, packing,
 from streamenrich.llm.queries import tokenizer_file
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+#: Benchmark items with fewer words, such as a bare "Yes", also stand in clean documents.
+LEAST_ITEM_WORDS = 10
+#: A run of ASCII letters, digits and characters beyond ASCII.
+WORD = r"[^\x00-/:-@\[-`{-\x7F]+"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,8 +51,9 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents with any 10-word window of a benchmark item."""
-    items = spark.read.parquet(table_path(data_dir, "benchmark"))
+    """Drop documents with any 10-word window of a benchmark item of LEAST_ITEM_WORDS or more."""
+    items = spark.read.parquet(table_path(data_dir, "benchmark")).where(
+        F.regexp_count("text", F.lit(WORD)) >= LEAST_ITEM_WORDS)
     hit = decontaminate.contamination(docs, items).where("n_hit > 0").select("doc_id").distinct()
     return docs.join(hit, "doc_id", "left_anti").select(*COLUMNS)
 

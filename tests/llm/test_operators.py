@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from streamenrich.llm import (
     decontaminate,
     fingerprint,
@@ -73,6 +74,16 @@ def test_contamination_is_the_same_with_many_blocks_of_items(spark):
     assert one == many and len(one) == 4
 
 
+def test_short_benchmark_items_drop_no_document(spark, run_dir):
+    long = "één two, three four five six seven eight nine 10"
+    spark.createDataFrame([("a", "Paris"), ("b", long), ("c", long[:-3])], "item_id string, text string"
+                          ).write.parquet(f"{run_dir}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "We met in Paris."), (2, f"So {long}!"), (3, long[:-3])],
+                                 "doc_id long, text string").selectExpr(
+        "*", "'en' AS lang", "'x' AS source", "length(text) AS n_chars")
+    assert set(rows(corpus_pipeline.drop_contaminated(spark, docs, run_dir))) == {1, 3}
+
+
 def test_near_duplicates(docs):
     found = rows(near_duplicates.near_duplicates(docs))
     assert [found[i].component_id for i in (1, 2, 3)] == [1, 1, 1]
