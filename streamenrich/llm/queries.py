@@ -10,10 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import materialize, table_path
+from ..config import materialize, scratch_dir, table_path
 from . import (decontaminate, fingerprint, language, language_model, near_duplicates, packing,
-               quality, repeats,
-               token_counts, toxicity)
+               quality, repeats, shuffling, token_counts, toxicity, whitening)
 from .text import remainder
 
 
@@ -104,3 +103,20 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = repeats.remove_repeats(documents(spark, data_dir))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans",
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
+    """All documents in random order, written as shards: where each one lies, and its shard if
+    there were one more."""
+    placed = shuffling.with_slots(shuffling.write_shards(
+        documents(spark, data_dir), scratch_dir(spark, "shards"), shards))
+    text = F.coalesce(F.col("text"), F.lit(""))
+    return placed.select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("key").alias("law"), "shard", "slot",
+        shuffling.shard_of(shards + 1).alias("grown_shard"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four whitened components of each embedding."""
+    return whitening.whitened_components(spark.read.parquet(table_path(data_dir, "embeddings")))
