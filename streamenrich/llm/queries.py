@@ -108,12 +108,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def shuffled_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
     """All documents in random order, written as shards: where each one lies, and its shard if
     there were one more."""
-    placed = shuffling.with_slots(shuffling.write_shards(
-        documents(spark, data_dir), scratch_dir(spark, "shards"), shards))
+    written = shuffling.write_shards(documents(spark, data_dir), scratch_dir(spark, "shards"), shards)
     text = F.coalesce(F.col("text"), F.lit(""))
-    return placed.select(
+    # Slots are found by a join, which the texts need not take part in.
+    described = written.select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("key").alias("law"), "shard", "slot",
+        F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("key").alias("law"),
+        "shard", "bucket", "place")
+    return shuffling.with_slots(described).select(
+        "doc_id", "size", "text_crc32", "law", "shard", "slot",
         shuffling.shard_of(shards + 1).alias("grown_shard"))
 
 
