@@ -4,7 +4,9 @@ from streamenrich.functions.codecs import (
     birth_year,
     decode_base64_text,
     encode_base64_text,
+    entries_with_number_text,
     first_element,
+    is_json_object,
     iso_utc_timestamp,
     json_field_text,
     json_number_text,
@@ -20,7 +22,9 @@ __all__ = [
     "birth_year",
     "decode_base64_text",
     "encode_base64_text",
+    "entries_with_number_text",
     "first_element",
+    "is_json_object",
     "iso_utc_timestamp",
     "json_field_text",
     "json_number_text",

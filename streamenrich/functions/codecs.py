@@ -27,6 +27,9 @@ _ISO_UTC_ANY_FRACTION = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}
 
 _MICROS_PER_DAY = 86_400_000_000
 
+# Field of an object that is parsed behind a JSON text, to tell whether the text ended before it.
+_TEXT_END = "__end_of_text__"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -87,15 +90,44 @@ def json_number_text(c: Column | str) -> Column:
     return F.when(c.rlike(_SCIENTIFIC), positional).otherwise(c)
 
 
+def _json_value(source: Column | str, path: str, kind: str) -> Column:
+    return F.try_variant_get(F.try_parse_json(_col(source)), path, kind)
+
+
 def json_field_text(c: Column | str, source: Column | str, path: str) -> Column:
     """Text of the field ``c`` that was parsed from the JSON text ``source`` at ``path``: a number
     with its written digits, a string as it is."""
     c = _col(c)
     # Only text in scientific form is ambiguous, so few rows are parsed again.
-    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(_col(source)), path, "variant"))
+    kind = F.schema_of_variant(_json_value(source, path, "variant"))
     return F.when(c.rlike(_SCIENTIFIC) & (kind == "STRING"), c).otherwise(json_number_text(c))
 
 
+def entries_with_number_text(entries: Column | str, source: Column | str, path: str) -> Column:
+    """Parsed entries (element, score) with each score as ``json_field_text`` gives it; ``path`` is
+    that of their array in the JSON text ``source``."""
+    entries = _col(entries)
+    unclear = F.exists(entries, lambda e: e["score"].rlike(_SCIENTIFIC))
+    written = F.when(unclear, _json_value(source, path, "array<struct<score: variant>>"))
+
+    def with_text(e: Column, i: Column) -> Column:
+        is_string = F.schema_of_variant(F.get(written, i)["score"]) == "STRING"
+        score = F.when(e["score"].rlike(_SCIENTIFIC) & is_string, e["score"]).otherwise(
+            json_number_text(e["score"]))
+        return F.struct(e["element"].alias("element"), score.alias("score"))
+
+    return F.transform(entries, with_text)
+
+
+def is_json_object(text: Column | str) -> Column:
+    """True when the text is one JSON object and nothing else (null and empty give false)."""
+    text = _col(text)
+    # Text after the object would close one of the two wrappers early or add to the array.
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    in_object = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & in_array & in_object, F.lit(False))
+
+
 def strict_double(c: Column | str) -> Column:
     """A decimal number text as DOUBLE; null when not a finite number."""
     c = _col(c)
@@ -140,8 +172,13 @@ def parse_json_columns(
     when later filters on several fields are pushed below the flattening. Text that is not a
     JSON object, or has more after it, gives a row of nulls.
     """
-    # As the only element of an array, an object cannot have other text after it.
-    parsed = F.from_json(F.concat(F.lit("["), _col(column), F.lit("]")), T.ArrayType(schema),
-                         {"allowSingleQuotes": "false"})
-    single = F.get(F.filter(F.array(parsed), lambda found: F.size(found) == 1), 0)
-    return df.select(*keep, F.inline(F.array(F.get(single, 0))))
+    # The text and a known object are the elements of one array. Text after the first object would
+    # add an element or end the array too early.
+    known = T.StructType([*schema.fields, T.StructField(_TEXT_END, T.BooleanType())])
+    text = _col(column)
+    both = F.concat(F.lit("["), text, F.lit(f',{{"{_TEXT_END}":true}}]'))
+    parsed = F.from_json(both, T.ArrayType(known), {"allowSingleQuotes": "false"})
+    whole = F.get(F.filter(F.array(parsed), lambda found: (F.size(found) == 2)
+                           & F.get(found, 1)[_TEXT_END]
+                           & (~F.contains(text, F.lit(_TEXT_END)) | is_json_object(text))), 0)
+    return df.select(*keep, F.inline(F.array(F.get(whole, 0)))).drop(_TEXT_END)

@@ -16,15 +16,15 @@ from pyspark.sql import types as T
 from streamenrich.functions.codecs import (
     birth_year,
     decode_base64_text,
+    entries_with_number_text,
     first_element,
     json_field_text,
-    json_number_text,
     parse_json_columns,
     strict_double,
     strict_utf8,
     utf8_text,
 )
-from streamenrich.schemas import ENVELOPE, PROFILE, RISK_EVENT
+from streamenrich.schemas import ENRICHED, ENVELOPE, PROFILE, RISK_EVENT
 
 # Only what the first-entry decoders read from an envelope: the key and each entry's element.
 _FIRST_ENTRY_ENVELOPE = T.StructType([
@@ -54,18 +54,18 @@ def records_as_text(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def parse_envelopes(changes: DataFrame, keep: Sequence[str] = _RECORD_ID) -> DataFrame:
     """The eight declared envelope fields of each change record, names case-sensitive.
 
-    A JSON number in a text field (entry scores, ch, expiredValue) keeps its written digits.
+    A JSON number in a text field (entry scores, ch, expiredValue) keeps its written digits, and a
+    string is kept as it is.
     The lower-case copy of the entry array is not read.
     """
-    parsed = parse_json_columns(changes, utf8_text("value"), ENVELOPE, keep)
-    entries = F.transform(
-        "zSetEntries",
-        lambda e: F.struct(e["element"].alias("element"),
-                           json_number_text(e["score"]).alias("score")),
-    )
-    return (parsed.withColumn("zSetEntries", entries)
-            .withColumn("ch", json_number_text("ch"))
-            .withColumn("expiredValue", json_number_text("expiredValue")))
+    # The envelope has fields named key and value itself, so the record's text gets a name of its own.
+    parsed = parse_json_columns(changes.withColumn("_text", utf8_text("value")), "_text", ENVELOPE,
+                                [*keep, "_text"])
+    return parsed.withColumns({
+        "zSetEntries": entries_with_number_text("zSetEntries", "_text", "$.zSetEntries"),
+        "ch": json_field_text("ch", "_text", "$.ch"),
+        "expiredValue": json_field_text("expiredValue", "_text", "$.expiredValue"),
+    }).drop("_text")
 
 
 def first_entry_payloads(changes: DataFrame, keep: Sequence[str] = _RECORD_ID) -> DataFrame:
@@ -112,6 +112,13 @@ def risk_scores(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return parse_risk_events(events, keep).select(*keep, "customer", "score")
 
 
+def enriched_records(records: DataFrame, keep: Sequence[str] = ("topic", "partition", "offset")
+                     ) -> DataFrame:
+    """Key and fields of each record of the enriched feed, all text, as a consumer reads them."""
+    text = records_as_text(records, keep).withColumnRenamed("value", "_text")
+    return parse_json_columns(text, "_text", ENRICHED, [*keep, "key"])
+
+
 def decode_changes(changes: DataFrame, keep: Sequence[str] = ("partition", "offset", "timestamp")
                    ) -> DataFrame:
     """One row per entry of every change record: set key, position, member and score.

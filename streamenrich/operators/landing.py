@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from streamenrich.functions.codecs import (
     decode_base64_text,
+    is_json_object,
     iso_utc_timestamp,
-    json_number_text,
+    json_field_text,
     parse_json_columns,
     strict_double,
     strict_utf8,
@@ -27,12 +28,6 @@ from streamenrich.schemas import RISK_EVENT, TYPED_ENVELOPE
 TOPIC_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
 
 
-def is_json_object(text) -> F.Column:
-    """True when the text is one JSON object and nothing else (null and empty give false)."""
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.coalesce(F.json_object_keys(text).isNotNull() & alone, F.lit(False))
-
-
 def _distinct_records(records: DataFrame) -> DataFrame:
     """Landing copies removed. Records equal in (topic, partition, offset) are identical
     rows, so a distinct over all columns removes them with a map-side hash aggregation."""
@@ -44,14 +39,14 @@ def land_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     records = _distinct_records(changes).withColumn("_text", utf8_text("value"))
     good = records.where(is_json_object(F.col("_text")))
     typed = parse_json_columns(good, "_text", TYPED_ENVELOPE,
-                               keep=["partition", "offset", "timestamp"])
+                                   keep=["partition", "offset", "timestamp", "_text"])
     landed = typed.select(
         "partition", "offset", "timestamp",
         decode_base64_text("key").alias("set_key"),
         F.col("existType").alias("exist_type"),
         F.col("value").alias("value_text"),
         F.col("expiredType").alias("expired_type"),
-        json_number_text("expiredValue").alias("expired_value"),
+        json_field_text("expiredValue", "_text", "$.expiredValue").alias("expired_value"),
         "ch", "incr",
         F.when(F.col("zSetEntries").isNotNull(), F.size("zSetEntries")).cast("int")
         .alias("n_entries"))

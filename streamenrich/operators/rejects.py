@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from streamenrich.functions.codecs import (
     decode_base64_text,
+    is_json_object,
     parse_json_columns,
     strict_utf8,
     utf8_text,
 )
-from streamenrich.operators.landing import is_json_object
 from streamenrich.schemas import PROFILE, RISK_EVENT
 from pyspark.sql import types as T
 

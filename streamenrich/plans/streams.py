@@ -2,7 +2,7 @@
 
 Each job streams its topics from the earliest record with an availableNow trigger into a
 fresh folder under the session's checkpoint folder, waits for it, and returns what the sink
-holds as a batch DataFrame. The same job functions run continuously against Kafka.
+holds as a batch DataFrame. The jobs that decode, enrich or answer SQL text run against Kafka as well.
 """
 
 from __future__ import annotations
@@ -13,13 +13,20 @@ from pyspark.sql import functions as F
 from streamenrich.config import partitions_for, scratch_dir, table_path
 from streamenrich.operators import assessments, decode, risk
 from streamenrich.operators.landing import land_risk
-from streamenrich.sources import read_table
+from streamenrich.sources import offsets_at, read_table, read_topic
+from streamenrich.sources.files import exists
 from streamenrich.streaming import jobs
+from streamenrich.streaming.console import batch_store, cell, print_stream
+from streamenrich.streaming.sql import sql_stream
 from streamenrich.streaming.tables import read_latest
 
 CATCH_UP = {"availableNow": True}
-# The demo account holds a large share of all scores; its join state is split this many ways.
-FEED_SALT_BUCKETS = 4
+#: Scores of one customer that a task may join.
+HEAVY_SCORES = 100_000
+#: Partitions of the output topic.
+OUTPUT_PARTITIONS = 6
+WHOM_TO_PHONE = """select r.customer, r.score, r.riskDate, p.customerName, p.phone
+from customerrisk r join CUSTOMERRECORDS p on r.CUSTOMER = p.Email"""
 
 
 def customer_birth_years_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,32 +45,98 @@ def customer_risk_scores_stream(spark: SparkSession, data_dir: str) -> DataFrame
     return spark.read.parquet(f"{run}/out")
 
 
-def enriched_risk_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flagship streaming job, caught up over both whole topics into a folder."""
-    run = scratch_dir(spark, "risk_feed")
+def _run_feed(spark: SparkSession, data_dir: str, run: str, **options) -> str:
+    """The flagship job caught up over both whole topics; the folder of its output."""
     inputs = [table_path(data_dir, "change_feed"), table_path(data_dir, "risk_events")]
     q = jobs.risk_feed_stream(spark, *inputs, f"{run}/out", f"{run}/checkpoint", CATCH_UP,
-                              state_partitions=partitions_for(spark, inputs),
-                              salt_buckets=FEED_SALT_BUCKETS)
+                              state_partitions=partitions_for(spark, inputs), split_heavy=HEAVY_SCORES,
+                              **options)
     jobs.await_done(q)
-    return spark.read.parquet(f"{run}/out")
+    return f"{run}/out"
+
+
+def enriched_risk_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagship streaming job, caught up over both whole topics into a folder."""
+    return spark.read.parquet(_run_feed(spark, data_dir, scratch_dir(spark, "risk_feed")))
+
+
+def _published_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched records published to the app's topic with partitions and offsets, read back from the
+    earliest one on."""
+    out = _run_feed(spark, data_dir, scratch_dir(spark, "risk_topic"), partitions=OUTPUT_PARTITIONS)
+    return read_topic(spark, "fall-risks", path=out, stream=False)
 
 
 def risk_feed_topic_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver the enriched records to an output topic. Against a broker the same job runs
-    with transport 'kafka' (at least once); here the topic is a file-transport folder."""
-    return enriched_risk_feed_stream(spark, data_dir)
+    """The records that the enriched feed delivers to its output topic. Against a broker the same job
+    runs with transport 'kafka' (at least once)."""
+    return decode.records_as_text(_published_feed(spark, data_dir))
+
+
+def risk_feed_kafka_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The output topic as the app's chart reads it: each record's place, key and text fields."""
+    return decode.enriched_records(_published_feed(spark, data_dir))
+
+
+def risk_feed_replay(spark: SparkSession, data_dir: str, moment: str = "2026-08-01T00:00:00Z") -> DataFrame:
+    """Enriched records published again for the scores from a moment on, with each score's place.
+
+    Profiles are read from the earliest on, so that old ones still match.
+    """
+    start = offsets_at(read_table(spark, data_dir, "risk_events"), "risk-scores", moment)
+    out = _run_feed(spark, data_dir, scratch_dir(spark, "risk_replay"), events_from=start, headers=True)
+    records = spark.read.parquet(out)
+    place = [F.get(F.col("headers"), i)["value"].cast("string") for i in range(2)]
+    return decode.enriched_records(records.select(
+        place[0].cast("int").alias("partition"), place[1].cast("long").alias("offset"), "key", "value"
+    ), keep=("partition", "offset")).drop("key")
+
+
+def stream_views_sql(spark: SparkSession, data_dir: str, text: str = WHOM_TO_PHONE) -> DataFrame:
+    """The answer to SQL text over live views of both topics; here, whom to phone about each score."""
+    run = scratch_dir(spark, "views_sql")
+    changes, events = (read_topic(spark, name, path=table_path(data_dir, table)) for name, table in (
+        ("redis-server", "change_feed"), ("risk-scores", "risk_events")))
+    inputs = [table_path(data_dir, name) for name in ("change_feed", "risk_events")]
+    with jobs.query_settings(spark, partitions_for(spark, inputs)):
+        q = sql_stream(changes, events, text, f"{run}/out", f"{run}/checkpoint", CATCH_UP)
+    jobs.await_done(q)
+    return spark.read.parquet(f"{run}/out")
+
+
+def _printed(spark: SparkSession, decoded: DataFrame, name: str) -> DataFrame:
+    """Run a console job over a decoded stream and return all its rows, printed or not."""
+    out = f"{scratch_dir(spark, name)}/out"
+    jobs.await_done(print_stream(decoded, CATCH_UP, name, batch_store(out)))
+    if not exists(spark, out):
+        return spark.createDataFrame([], decoded.schema)
+    return spark.read.schema(decoded.schema).parquet(out).select(*decoded.columns)
+
+
+def customer_birth_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile console job: email and birth year of every complete profile, printed as they
+    arrive."""
+    src = read_topic(spark, "redis-server", path=table_path(data_dir, "change_feed"))
+    return _printed(spark, decode.birth_years(src), "birth_years_console")
+
+
+def customer_birth_years_console(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile console job's rows, with each text as a printed cell shows it."""
+    rows = customer_birth_years(spark, data_dir)
+    return rows.select("email", "birthYear", cell("email").alias("email_cell"),
+                       cell("birthYear").alias("birthYear_cell"))
+
+
+def customer_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk console job: customer and score of every risk record, printed as they arrive."""
+    src = read_topic(spark, "risk-scores", path=table_path(data_dir, "risk_events"))
+    return _printed(spark, decode.risk_scores(src), "risk_scores_console")
 
 
 def console_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Print every micro-batch of both decoded streams to the console, for watching by eye,
-    and return the printed profile rows."""
-    run = scratch_dir(spark, "console_preview")
-    for start, path in ((jobs.birth_years_stream, "change_feed"),
-                        (jobs.risk_scores_stream, "risk_events")):
-        q = start(spark, table_path(data_dir, path), None, f"{run}/{path}", CATCH_UP)
-        jobs.await_done(q)
-    return decode.birth_years(read_table(spark, data_dir, "change_feed"))
+    """Both console jobs one after the other, for watching by eye; returns the profile rows."""
+    customer_risk_scores(spark, data_dir)
+    return customer_birth_years(spark, data_dir)
 
 
 def sorted_set_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ the default is continuous micro-batching.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -21,7 +22,9 @@ from streamenrich.functions.codecs import birth_year
 from streamenrich.operators import decode, enrich
 from streamenrich.operators.landing import check_risk
 from streamenrich.schemas import STEP_TAP
-from streamenrich.sources.topics import _file_source, read_topic, write_console, write_topic
+from streamenrich.sources.files import exists, move
+from streamenrich.sources.topics import file_source, read_topic, write_topic
+from streamenrich.streaming.console import print_stream
 from streamenrich.streaming.tables import merge_batches
 
 
@@ -92,14 +95,15 @@ def await_done(query: StreamingQuery, timeout_s: float | None = None) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def birth_years_stream(spark: SparkSession, changes: str, out: str | None, checkpoint: str,
+def birth_years_stream(spark: SparkSession, changes: str, out: str | None, checkpoint: str | None,
                        trigger: dict | None = None, transport: str = "file",
                        bootstrap_servers: str | None = None,
                        starting_offsets: str = "earliest",
                        topic: str = "redis-server",
                        max_per_trigger: int | None = None) -> StreamingQuery:
-    """Decode every change record into (email, birthYear) as it arrives. ``out`` None
-    prints each micro-batch to the console instead of writing a folder.
+    """Decode every change record into (email, birthYear) as it arrives. ``out`` None prints each
+    micro-batch to the console instead of writing a folder; such a job needs no ``checkpoint`` and
+    starts over on every run.
     ``max_per_trigger`` caps each micro-batch (offsets for Kafka, files for folders), so a
     replay from the earliest record does not take the whole backlog in one batch."""
     src = read_topic(spark, topic, transport, path=changes,
@@ -107,11 +111,11 @@ def birth_years_stream(spark: SparkSession, changes: str, out: str | None, check
                      max_per_trigger=max_per_trigger)
     years = decode.birth_years(src)
     if out is None:
-        return write_console(years, trigger, checkpoint=checkpoint)
+        return print_stream(years, trigger, "birth_years_console")
     return _to_folder(years, out, checkpoint, trigger, "birth_years")
 
 
-def risk_scores_stream(spark: SparkSession, events: str, out: str | None, checkpoint: str,
+def risk_scores_stream(spark: SparkSession, events: str, out: str | None, checkpoint: str | None,
                        trigger: dict | None = None, transport: str = "file",
                        bootstrap_servers: str | None = None,
                        starting_offsets: str = "earliest",
@@ -124,17 +128,30 @@ def risk_scores_stream(spark: SparkSession, events: str, out: str | None, checkp
                      max_per_trigger=max_per_trigger)
     scores = decode.risk_scores(src)
     if out is None:
-        return write_console(scores, trigger, checkpoint=checkpoint)
+        return print_stream(scores, trigger, "risk_scores_console")
     return _to_folder(scores, out, checkpoint, trigger, "risk_scores")
 
 
+def heavy_in_topics(scores: DataFrame, years: DataFrame, most_scores: int, checkpoint: str
+                    ) -> DataFrame:
+    """Heavy customers of both topics as they stand when a job first starts. They are kept in its
+    checkpoint, since join state is dealt by them."""
+    spark, path = scores.sparkSession, f"{checkpoint.rstrip('/')}/heavy-customers"
+    if not exists(spark, path):
+        draft = f"{path}-{uuid.uuid4().hex}"
+        enrich.heavy_customers(scores, years, most_scores).coalesce(1).write.parquet(draft)
+        move(spark, draft, path)
+    return spark.read.parquet(path)
+
+
 def risk_feed_stream(spark: SparkSession, changes: str, events: str, output: str,
                      checkpoint: str, trigger: dict | None = None, transport: str = "file",
                      bootstrap_servers: str | None = None, output_topic: str = "fall-risks",
                      changes_topic: str = "redis-server", events_topic: str = "risk-scores",
                      state_partitions: int | None = None, rocksdb: bool = False,
-                     salt_buckets: int = 1, starting_offsets: str = "earliest",
-                     max_per_trigger: int | None = None) -> StreamingQuery:
+                     split_heavy: int | None = None, starting_offsets: str = "earliest",
+                     max_per_trigger: int | None = None, events_from: str | None = None,
+                     partitions: int | None = None, headers: bool = False) -> StreamingQuery:
     """The flagship job: join every score to every complete profile of the same email and
     publish keyed JSON records.
 
@@ -143,22 +160,35 @@ def risk_feed_stream(spark: SparkSession, changes: str, events: str, output: str
     later. Restarting from the same checkpoint resumes offsets and join state; the file
     sink then writes nothing twice, while Kafka delivery is at least once.
 
-    ``salt_buckets`` > 1 spreads each email's scores over that many state partitions, for
-    emails that hold a large share of all scores; it is fixed by the checkpoint.
+    ``split_heavy`` is the number of one customer's scores that a task may join. The records of both
+    topics are counted when the job first starts, and those of customers with more are dealt over
+    several state partitions. ``events_from`` gives starting offsets of
+    the scores alone, for a replay. ``partitions`` lands the output with offsets (see
+    ``write_topic``), and ``headers`` adds the partition and offset of each record's score.
     """
-    changes_df = read_topic(spark, changes_topic, transport, path=changes,
-                            bootstrap_servers=bootstrap_servers,
-                            starting_offsets=starting_offsets, max_per_trigger=max_per_trigger)
-    events_df = read_topic(spark, events_topic, transport, path=events,
-                           bootstrap_servers=bootstrap_servers,
-                           starting_offsets=starting_offsets, max_per_trigger=max_per_trigger)
-    keep = ("partition", "offset") if salt_buckets > 1 else ()
-    records = enrich.risk_feed(decode.risk_scores(events_df, keep), decode.birth_years(changes_df),
-                               collapse_profiles=False, salt_buckets=salt_buckets)
+    def topic(name, path, offsets, stream=True):
+        return read_topic(spark, name, transport, path=path, bootstrap_servers=bootstrap_servers,
+                          starting_offsets=offsets, stream=stream,
+                          max_per_trigger=max_per_trigger)
+
+    events_from = events_from or starting_offsets
+    changes_df, events_df = (topic(changes_topic, changes, starting_offsets),
+                             topic(events_topic, events, events_from))
+    heavy = None
+    if split_heavy:
+        # The risk topic's key is the customer, so its values need not be parsed to count them.
+        keys = decode.records_as_text(topic(events_topic, events, events_from, False))
+        heavy = heavy_in_topics(keys.select(F.col("key").alias("customer")), decode.birth_years(
+            topic(changes_topic, changes, starting_offsets, False)), split_heavy, checkpoint)
+        heavy = heavy if heavy.head(1) else None
+    place = ("partition", "offset")
+    scores = decode.risk_scores(events_df, place if heavy is not None or headers else ())
+    years = decode.birth_years(changes_df, place if heavy is not None else ())
+    records = enrich.risk_feed(scores, years, collapse_profiles=False, heavy=heavy, headers=headers)
     with query_settings(spark, state_partitions, rocksdb):
         return write_topic(records, output_topic, checkpoint, transport, path=output,
                            bootstrap_servers=bootstrap_servers, trigger=trigger,
-                           query_name="risk_feed")
+                           query_name="risk_feed", partitions=partitions)
 
 
 def bounded_feed_stream(spark: SparkSession, changes: str, events: str, output: str,
@@ -225,7 +255,7 @@ def completed_tests_stream(spark: SparkSession, taps: str, output: str, checkpoi
     the watermark on received_at has passed its n-th tap by ``lateness_hours``. An unfinished
     test waits for further taps however long its pauses are.
     """
-    folder, options = _file_source(spark, taps)
+    folder, options = file_source(spark, taps)
     src = spark.readStream.schema(STEP_TAP).options(**options).parquet(folder)
     counted = (src.where(F.col("received_at") <= F.col("step_time")
                          + F.expr(f"INTERVAL {lateness_hours} HOURS"))

@@ -7,8 +7,7 @@ from pyspark.sql import types as T
 
 from streamenrich.functions import codecs as C
 from streamenrich.operators.encode import encode_changes, encode_risk_events
-from streamenrich.operators import decode
-from streamenrich.operators.landing import is_json_object
+from streamenrich.operators import decode, landing
 from tests.builders import record, records_df
 
 
@@ -84,5 +83,28 @@ def test_text_after_an_object_and_numbers_in_strings(spark):
     events = spark.createDataFrame(rows, "t string").select(F.col("t").cast("binary").alias("value"))
     got = [(r.customer, r.score) for r in decode.parse_risk_events(events, ()).collect()]
     assert got == [("a", "1.5E7"), ("a", "15000000.0"), *[(None, None)] * 4]
-    good = spark.createDataFrame(rows, "t string").select(is_json_object(F.col("t"))).collect()
+    good = spark.createDataFrame(rows, "t string").select(C.is_json_object(F.col("t"))).collect()
     assert [r[0] for r in good] == [True, True, False, False, False, False]
+
+
+def test_no_text_after_an_object_passes(spark):
+    # Made-up tails that close the object's surroundings early, or add to them.
+    tails = ["] junk", "]", "}", "} junk", "]]", "}]", ',"end":1', ',{"a":"y"}', ',{"a":"y"}] junk', ",",
+             ',{"__end_of_text__":true}] junk', ',"v":{"a":"y"}} junk', " x", ":1", '"']
+    whole = ['{"a":"x"}', ' {"a":"x"} ', '\n{"a":"x","b":[{"c":"}]"}]}\t', '{"a":"x","b":"__end_of_text__"}']
+    df = spark.createDataFrame([(t,) for t in whole + ['{"a":"x"}' + t for t in tails]], "t string")
+    schema = T.StructType([T.StructField("a", T.StringType())])
+    got = [tuple(r) for r in C.parse_json_columns(
+        df.withColumn("good", C.is_json_object("t")), "t", schema, ["good"]).collect()]
+    assert got == [(True, "x")] * len(whole) + [(False, None)] * len(tails)
+
+
+def test_strings_that_look_like_numbers_stay_as_they_are(spark):
+    # A made-up envelope with the same number as text and as a number.
+    text = ('{"ch":"1.5E7","expiredValue":"2.5E-4","zSetEntries":[{"element":"a","score":"1.5E7"},'
+            '{"element":"b","score":1.5E7},{"element":"c","score":"x"},{"element":"d"},null]}')
+    row = decode.parse_envelopes(records_df(spark, [record(text, 0)])).first()
+    assert (row.ch, row.expiredValue) == ("1.5E7", "2.5E-4")
+    assert [e and e.score for e in row.zSetEntries] == ["1.5E7", "15000000.0", "x", None, None]
+    landed = landing.land_changes(records_df(spark, [record(text, 0)]))[0].first()
+    assert landed.expired_value == "2.5E-4"

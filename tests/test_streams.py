@@ -111,17 +111,32 @@ def test_bounded_stream_equals_batch_rule(spark, run_dir):
     assert got == ["1.0", "2.0"]
 
 
-def test_salted_stream_join_gives_the_same_records(spark, odd_dir, run_dir):
+def test_heavy_customers_are_split_without_a_change(spark, odd_dir, run_dir):
     ch, ev = f"{odd_dir}/change_feed.parquet", f"{odd_dir}/risk_events.parquet"
-    q = jobs.risk_feed_stream(spark, ch, ev, f"{run_dir}/out", f"{run_dir}/ck", NOW,
-                              salt_buckets=4)
-    jobs.await_done(q, 600)
+    for _ in range(2):           # the second run finds the heavy customers in the checkpoint
+        q = jobs.risk_feed_stream(spark, ch, ev, f"{run_dir}/out", f"{run_dir}/ck", NOW, split_heavy=20)
+        jobs.await_done(q, 600)
+    heavy = {r.name: r.score_parts for r in spark.read.parquet(f"{run_dir}/ck/heavy-customers").collect()}
+    assert heavy["Demo.Account@clinic.example"] > 2
     got = Counter(tuple(r) for r in spark.read.parquet(f"{run_dir}/out").collect())
     batch = enrich.risk_feed(decode.risk_scores(read_table(spark, odd_dir, "risk_events")),
                              decode.birth_years(read_table(spark, odd_dir, "change_feed")))
     assert got == Counter(tuple(r) for r in batch.collect())
 
 
+def test_parts_of_a_heavy_customer_stay_level(spark):
+    most = []
+    for size in (1, 4):
+        places = spark.range(400 * size).selectExpr("0 AS partition", "id AS offset", "'a@x' AS customer", "'1' AS score")
+        years = spark.range(60 * size).selectExpr("0 AS partition", "id AS offset", "'a@x' AS email", "'1950' AS birthYear")
+        heavy = enrich.heavy_customers(places, years, most_scores=100, most_profiles=20)
+        parts = heavy.first()
+        assert (parts.score_parts, parts.profile_parts) == (4 * size, 3 * size)
+        assert enrich.split_enrich(places, years, heavy).count() == 400 * 60 * size * size
+        most.append(400 * 60 * size * size / (parts.score_parts * parts.profile_parts))
+    assert most[0] == most[1]
+
+
 def test_watermarked_streams_equal_batch(spark, odd_dir):
     from streamenrich.operators import assessments, risk as risk_ops
     from streamenrich.operators.landing import land_risk
