@@ -97,11 +97,13 @@ def shares(likelihood: np.ndarray, words: np.ndarray, rounds: int = 12,
     return share, np.add.reduceat(np.log(total) + top, first)
 
 
-def infer(texts: list[bytes], model: np.ndarray, most: int = 3, penalty: float = 6.0,
-          ) -> np.ndarray:
-    """Each text's shares of the languages; at most ``most`` are above 0, the fewest that explain
-    it: a further language has to raise the log likelihood by ``penalty`` and by half the
-    logarithm of the number of words."""
+def infer(texts: list[bytes], model: np.ndarray, penalty: float = 6.0) -> np.ndarray:
+    """Each text's shares of the languages, of which the fewest that explain it are above 0.
+
+    Languages are added in the order of their shares, as long as the next one raises the log
+    likelihood by ``penalty`` and by half the logarithm of the number of words. Up to
+    three are tried in any case.
+    """
     gram, first, per_text = grams(texts)
     chosen = np.zeros((len(texts), model.shape[1]))
     if not len(first) or not model.shape[1]:
@@ -110,18 +112,22 @@ def infer(texts: list[bytes], model: np.ndarray, most: int = 3, penalty: float =
     words = per_text[present]
     likelihood = np.ascontiguousarray(np.add.reduceat(model[gram], first).T, np.float64)
     share, _ = shares(likelihood, words)
-    # Only the languages with the largest shares are candidates.
-    most = min(most, len(share))
-    top = np.argsort(-share, axis=0, kind="stable")[:most]
+    top = np.argsort(-share, axis=0, kind="stable")
     likelihood = np.take_along_axis(likelihood, np.repeat(top, words, axis=1), axis=0)
     best = np.full(len(words), -np.inf)
-    for size in range(1, most + 1):
+    for size in range(1, len(top) + 1):
         share, score = shares(likelihood[:size], words, rounds=1 if size == 1 else 12)
         score -= (size - 1) * (penalty + 0.5 * np.log(words))
-        better = np.flatnonzero(score > best)
+        better = score > best
         best[better] = score[better]
         chosen[present[better]] = 0
         chosen[present[better], top[:size, better]] = share[:, better]
+        if size > 2:
+            # Only texts that the last language helped get a further one.
+            likelihood = likelihood[:, np.repeat(better, words)]
+            present, words, best, top = present[better], words[better], best[better], top[:, better]
+            if not len(present):
+                break
     return chosen
 
 

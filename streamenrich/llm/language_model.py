@@ -20,6 +20,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,46 +28,69 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import materialize
-from .text import WordHashes, bucket_of, buckets_for, rows_with_text, slices, spread, text_bytes
+from .text import bucket_of, buckets_for, rows_with_text, slices, spread, text_bytes
 
-END = b"\n"
 DEPTH = 3
 DISCOUNT = 0.6
-SLICE = 12 << 20
+#: Bytes of text whose runs are counted together, and whose words are hashed together.
+SLICE, BLOCK = 8 << 20, 1 << 19
+WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+BASE = 0x9E3779B97F4A7C15
+END = np.uint64(0xE7037ED1A0B428DB)
 #: Bits of a sieve for one bucket, and for all.
 SECTION_BITS, SIEVE_BITS = 1 << 22, 1 << 30
 #: Runs above this share of all tokens are looked up without a shuffle.
 COMMON = 2e-5
 
 
-def tokens(text: bytes) -> list[bytes]:
-    """Words between white space with A-Z in lower case, and the end."""
-    return [*text.lower().split(), END]
+@lru_cache(maxsize=1)
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """BASE^0, BASE^1, ... modulo 2^64, and their inverses."""
+    return tuple(np.cumprod(np.append(np.uint64(1), np.full(size - 1, base, np.uint64)))
+                 for base in (BASE, pow(BASE, -1, 1 << 64)))
+
+
+def hash_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens of all texts in a row, as 64-bit hashes, and the number of tokens of each text.
+
+    Tokens are the words between white space, with A-Z in lower case, and an end. A word's hash is a
+    polynomial of its bytes, taken from sums over all texts, so that no word is looked at by itself.
+    """
+    codes = np.frombuffer(b" ".join([b"", *texts, b""]).lower(), np.uint8)
+    power, inverse = powers(max(BLOCK * 2, 1 << len(codes).bit_length()))
+    white = WHITE[codes]
+    edges = np.flatnonzero(white[1:] != white[:-1]) + 1
+    start, end = edges[::2], edges[1::2]
+    sums = (codes + np.uint64(1)) * power[:len(codes)]
+    np.cumsum(sums, out=sums)
+    word = spread((sums[end - 1] - sums[start - 1]) * inverse[start])
+    # The texts lie between single spaces.
+    last = np.searchsorted(start, np.cumsum([len(t) + 1 for t in texts]))
+    return np.insert(word, last, END), np.diff(last, prepend=0) + 1
 
 
 def chain(context: np.ndarray, token: np.ndarray) -> np.ndarray:
     """Key of a context followed by a token; the empty context is 0."""
-    return spread(context * np.uint64(0x9E3779B97F4A7C15) + token)
+    return spread(context * np.uint64(BASE) + token)
 
 
-def suffix_keys(token: np.ndarray, sizes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """(positions, keys) of the contexts of 0, 1, ... DEPTH tokens before each token, for the tokens of several
-    texts in a row. Contexts do not reach into the text before."""
+def suffix_keys(token: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(positions, keys) of the contexts of 0, 1, ... DEPTH tokens before each token, for the tokens
+    of several texts in a row. Contexts do not reach into the text before."""
     within = np.arange(len(token)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    found = [(np.arange(len(token)), np.zeros(len(token), np.uint64))]
+    yield np.arange(len(token)), np.zeros(len(token), np.uint64)
     for size in range(1, DEPTH + 1):
         at = np.flatnonzero(within >= size)
         key = np.zeros(len(at), np.uint64)
         for back in range(size, 0, -1):
             key = chain(key, token[at - back])
-        found.append((at, key))
-    return found
+        yield at, key
 
 
-def read_tokens(part: pa.RecordBatch, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the tokens of all texts in a row, and the number of tokens of each text."""
-    texts = [hashes.of(tokens(t)) for t in part["text"].to_pylist()]
-    return np.concatenate(texts), np.array(list(map(len, texts)))
+def read_tokens(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens of all texts in a row, and the number of tokens of each text."""
+    found = [hash_words(block["text"].to_pylist()) for block in slices([part], BLOCK)]
+    return tuple(np.concatenate(x) for x in zip(*found))
 
 
 def together(rows: DataFrame, size: int) -> DataFrame:
@@ -102,18 +126,19 @@ def sift(docs: DataFrame, least: int, size: int) -> Sieve:
     width = min(SECTION_BITS, SIEVE_BITS // buckets // 8 * 8)
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for part in slices(batches, SLICE):
-            token, sizes = read_tokens(part, hashes)
-            run, n = np.unique(np.concatenate([chain(context, token[at]) for at, context
-                                               in suffix_keys(token, sizes)[1:]]),
-                               return_counts=True)
-            edges = np.searchsorted(bucket_of(run, buckets), np.arange(buckets + 1))
-            run, n = run.astype(np.uint32), np.minimum(n, min(least, 255)).astype(np.uint8)
-            pairs = list(zip(edges[:-1], edges[1:]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(buckets)), pa.array([run[a:b].tobytes() for a, b in pairs]),
-                 pa.array([n[a:b].tobytes() for a, b in pairs])], ["bucket", "runs", "times"])
+            token, sizes = read_tokens(part)
+            for length, (at, context) in enumerate(suffix_keys(token, sizes)):
+                if length:
+                    yield by_bucket(*np.unique(chain(context, token[at]), return_counts=True))
+
+    def by_bucket(run: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        edges = np.searchsorted(bucket_of(run, buckets), np.arange(buckets + 1))
+        run, n = run.astype(np.uint32), np.minimum(n, min(least, 255)).astype(np.uint8)
+        pairs = list(zip(edges[:-1], edges[1:]))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.arange(buckets)), pa.array([run[a:b].tobytes() for a, b in pairs]),
+             pa.array([n[a:b].tobytes() for a, b in pairs])], ["bucket", "runs", "times"])
 
     def mark(table: pa.Table) -> pa.Table:
         run, n = (np.concatenate([np.frombuffer(x, kind) for x in table[c].to_pylist()])
@@ -142,9 +167,8 @@ def count_runs(docs: DataFrame, sieve: Sieve, size: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(sieve)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for part in slices(batches, SLICE):
-            token, sizes = read_tokens(part, hashes)
+            token, sizes = read_tokens(part)
             shorter = np.zeros(len(token), np.uint64)
             for length, (at, context) in enumerate(suffix_keys(token, sizes)):
                 run = chain(context, token[at])
@@ -153,10 +177,14 @@ def count_runs(docs: DataFrame, sieve: Sieve, size: int) -> DataFrame:
                 if length:
                     keep = shared.value.passes(run)
                     run, context, below = run[keep], context[keep], below[keep]
-                run, first, n = np.unique(run, return_index=True, return_counts=True)
+                    run, first, n = np.unique(run, return_index=True, return_counts=True)
+                    context, below = context[first], below[first]
+                else:
+                    run, n = np.unique(run, return_counts=True)
+                    context = below = np.zeros(len(run), np.uint64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(n), length), pa.int32()),
-                     *(pa.array(x.view(np.int64)) for x in (run, context[first], below[first])),
+                     *(pa.array(x.view(np.int64)) for x in (run, context, below)),
                      pa.array(n, pa.int64())], ["size", "run", "context", "below", "n"])
 
     return together(rows_with_text(docs).select("text"), size).mapInArrow(
@@ -219,20 +247,18 @@ def count_uses(rows: DataFrame, size: int) -> DataFrame:
     """(run, n, uses): how often each single token stands in the trained rows and in all rows. Longer
     runs are there if they are common in some slice of text, with n 0."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for part in slices(batches, SLICE):
-            token, sizes = read_tokens(part, hashes)
+            token, sizes = read_tokens(part)
             trained = np.repeat(part["trained"].to_numpy(zero_copy_only=False).astype(bool), sizes)
             for length, (at, context) in enumerate(suffix_keys(token, sizes)):
                 run = chain(context, token[at])
+                own, learned = np.unique(run[trained], return_counts=True) if not length else ([], [])
+                run, uses = np.unique(run, return_counts=True)
                 if length:
-                    run, uses = np.unique(run, return_counts=True)
                     keep = uses > max(1, COMMON * len(token))
                     run, uses = run[keep], uses[keep]
-                    n = np.zeros(len(run), np.int64)
-                else:
-                    run, place, uses = np.unique(run, return_inverse=True, return_counts=True)
-                    n = np.bincount(place, trained, len(run)).astype(np.int64)
+                n = np.zeros(len(run), np.int64)
+                n[np.searchsorted(run, own)] = learned
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(run.view(np.int64)), pa.array(n), pa.array(uses, pa.int64())],
                     ["run", "n", "uses"])
@@ -279,11 +305,10 @@ SUMS = ("row long, doc_id long, trained boolean, n_tokens long, n_known double,
         "told double")
 
 
-def deal_runs(part: pa.RecordBatch, sieve: Sieve, common: Runs, hashes: WordHashes, buckets: int,
-              ) -> pa.RecordBatch:
+def deal_runs(part: pa.RecordBatch, sieve: Sieve, common: Runs, buckets: int) -> pa.RecordBatch:
     """The runs of a slice but the common ones with their documents, in one record for each bucket, and
     one record with the documents and their sums over common runs, which goes to any bucket."""
-    token, sizes = read_tokens(part, hashes)
+    token, sizes = read_tokens(part)
     owner, docs = np.repeat(np.arange(len(sizes)), sizes), len(sizes)
     sums, rest = np.zeros((3, docs)), []
     for length, (at, context) in enumerate(suffix_keys(token, sizes)):
@@ -348,9 +373,8 @@ def score(docs: DataFrame, tree: SuffixTree, trained: Column) -> DataFrame:
     sieve = sc.broadcast(tree.sieve)
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for part in slices(batches, SLICE):
-            yield deal_runs(part, sieve.value, common.value, hashes, buckets)
+            yield deal_runs(part, sieve.value, common.value, buckets)
 
     dealt = rows.withColumn("row", F.monotonically_increasing_id()).mapInArrow(deal, DEALT)
     others = table.where(~is_common).select(

@@ -37,19 +37,26 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 class UnitIds(dict):
     """Token ids, as little-endian unsigned 32-bit numbers, of a run of white space with the
-    characters after it. A byte-level BPE never joins tokens across such a start."""
+    characters after it. A byte-level BPE never joins tokens across such a start.
 
-    def __init__(self, tokenizer: str, limit: int = 700_000):
+    At most ``limit`` runs are kept. When half of them are new, those not used since go.
+    """
+
+    def __init__(self, tokenizer: str, limit: int = 300_000):
         super().__init__()
         self.encode, self.limit = Tokenizer.from_str(tokenizer).encode, limit
+        self.before: dict[str, bytes] = {}
 
     def __missing__(self, unit: str) -> bytes:
-        numbers = array("I", self.encode(unit, add_special_tokens=False).ids)
-        if sys.byteorder == "big":
-            numbers.byteswap()
-        ids = numbers.tobytes()
+        ids = self.before.get(unit)
+        if ids is None:
+            numbers = array("I", self.encode(unit, add_special_tokens=False).ids)
+            if sys.byteorder == "big":
+                numbers.byteswap()
+            ids = numbers.tobytes()
         if len(unit) <= LONGEST_KEPT:
-            if len(self) >= self.limit:
+            if len(self) >= self.limit // 2:
+                self.before = dict(self)
                 self.clear()
             self[unit] = ids
         return ids

@@ -24,7 +24,6 @@ from streamenrich.llm import (
     toxicity,
 )
 from streamenrich.llm.suffixes import suffix_array
-from streamenrich.llm.text import WordHashes
 
 PASSAGE = "a passage of well over fifty bytes that several of the documents share word by word"
 BASE = " ".join(f"word{i}" for i in range(60))
@@ -74,14 +73,23 @@ def test_contamination_is_the_same_with_many_blocks_of_items(spark):
     assert one == many and len(one) == 4
 
 
-def test_short_benchmark_items_drop_no_document(spark, run_dir):
+def test_short_benchmark_items_drop_documents_with_such_a_line(spark, run_dir):
     long = "één two, three four five six seven eight nine 10"
-    spark.createDataFrame([("a", "Paris"), ("b", long), ("c", long[:-3])], "item_id string, text string"
-                          ).write.parquet(f"{run_dir}/benchmark.parquet")
-    docs = spark.createDataFrame([(1, "We met in Paris."), (2, f"So {long}!"), (3, long[:-3])],
-                                 "doc_id long, text string").selectExpr(
+    spark.createDataFrame([("a", "Paris"), ("b", long), ("c", long[:-3]), ("d", None), ("e", "?")],
+                          "item_id string, text string").write.parquet(f"{run_dir}/benchmark.parquet")
+    texts = ["We met in Paris.", f"So {long}!", f"So {long[:-3]}.", f"First\n {long[:-3].replace('t', 'T')}!\n", "?",
+             None, "PARIS"]
+    docs = spark.createDataFrame(list(enumerate(texts, 1)), "doc_id long, text string").selectExpr(
         "*", "'en' AS lang", "'x' AS source", "length(text) AS n_chars")
-    assert set(rows(corpus_pipeline.drop_contaminated(spark, docs, run_dir))) == {1, 3}
+    assert set(rows(corpus_pipeline.drop_contaminated(spark, docs, run_dir))) == {1, 3, 5, 6}
+
+
+def test_a_document_in_three_known_languages_stays(spark, run_dir):
+    texts = [("aa ab ba bb " * 9, "a"), ("cc cd dc dd " * 9, "b"), ("ee ef fe ff " * 9, "c"),
+             ("aa ab ba bb " * 4 + "cc cd dc dd " * 3 + "ee ef fe ff " * 3, None), ("12 !", "a"), (None, None)]
+    docs = spark.createDataFrame([(k, t, lang, "x", 1) for k, (t, lang) in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars int")
+    assert set(rows(corpus_pipeline.keep_known_languages(spark, docs, run_dir))) == {0, 1, 2, 3}
 
 
 def test_near_duplicates(docs):
@@ -117,6 +125,20 @@ def test_languages(spark):
     assert [found[i].lang_pred for i in (1, 2, 3, 4)] == ["en", "de", "und", "und"]
 
 
+def test_a_text_in_four_languages(spark):
+    # Made-up languages without a common letter.
+    source = np.random.default_rng(4)
+    words = {name: ["".join(source.choice(list(letters), 5)) for _ in range(40)]
+             for name, letters in (("a", "abcd"), ("b", "efgh"), ("c", "ijkl"), ("d", "mnop"), ("e", "qrst"))}
+    learn = spark.createDataFrame([(k, " ".join(w * 5), name) for k, (name, w) in enumerate(words.items())],
+                                  "doc_id long, text string, lang string")
+    mixed = " ".join(w for name in "abcd" for w in words[name][:{"a": 40, "b": 30, "c": 20, "d": 10}[name]])
+    asked = spark.createDataFrame([(1, mixed), (2, " ".join(words["e"]))], "doc_id long, text string")
+    found = rows(language.detect(asked, language.learn(learn)))
+    assert found[1].languages == pytest.approx({"a": 0.4, "b": 0.3, "c": 0.2, "d": 0.1}, abs=0.02)
+    assert found[2].languages == pytest.approx({"e": 1.0})
+
+
 def test_language_model_baseline(docs):
     tree = language_model.learn(docs)
     found = rows(language_model.score(docs, tree, F.col("doc_id") < 9))
@@ -183,14 +205,22 @@ def test_language_model_keeps_contexts_in_a_large_corpus(spark):
     assert found[0].score > math.log10(8.4 / 2_500_000) - 0.5
 
 
+def test_words_are_hashed_alike_wherever_they_stand():
+    texts = [b"The cat", b"", b" \n", b"a", "Ö the\tcat a\x00 ".encode(), b"x" * 3_000_000]
+    token, sizes = language_model.hash_words(texts)
+    words = [w for t in texts for w in [*t.lower().split(), None]]
+    assert sizes.tolist() == [len(t.split()) + 1 for t in texts]
+    assert len(set(zip(words, token.tolist()))) == len(set(words)) == len(set(token.tolist()))
+
+
 def test_common_tokens_fill_no_bucket():
-    hashes, docs = WordHashes(), 300
-    ends = language_model.chain(np.zeros(1, np.uint64), hashes.of([language_model.END]))
+    docs = 300
+    ends = language_model.chain(np.zeros(1, np.uint64), np.array([language_model.END]))
     common = language_model.Runs(ends, np.array([docs]), np.array([-1.0]))
     sieve = language_model.Sieve(16, 8, np.zeros(16, np.uint8))
     part = pa.record_batch({"text": [b"w%d" % i for i in range(docs)], "row": [*range(docs)],
                             "doc_id": [*range(docs)], "trained": [True] * docs})
-    dealt = language_model.deal_runs(part, sieve, common, hashes, 16).to_pylist()
+    dealt = language_model.deal_runs(part, sieve, common, 16).to_pylist()
     runs = np.concatenate([np.frombuffer(r["runs"], np.uint64) for r in dealt])
     assert len(runs) == docs and ends[0] not in runs
     assert dealt[-1]["n_known"] == [1] * docs and dealt[-1]["told"] == [-1] * docs
