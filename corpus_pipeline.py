@@ -7,7 +7,9 @@ All stages but the last return the columns of ``documents``; the last returns pa
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamenrich.config import materialize, table_path
@@ -15,21 +17,19 @@ from streamenrich.llm import decontaminate, language, near_duplicates, packing,
 from streamenrich.llm.queries import tokenizer_file
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-#: Benchmark items with fewer words, such as a bare "Yes", also stand in clean documents.
+#: Benchmark items with fewer words, such as a bare "Yes", stand within clean sentences as well.
 LEAST_ITEM_WORDS = 10
 #: A run of ASCII letters, digits and characters beyond ASCII.
 WORD = r"[^\x00-/:-@\[-`{-\x7F]+"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter, or in which no language makes up half; set lang to the
-    one found. The languages are learned from the documents' own labels; without any label every
-    document with a letter stays."""
-    model = language.learn(docs)
-    found = language.detect(docs, model, F.col("source"), F.col("n_chars"),
+    """Drop documents without a letter, and set lang to the language with the largest share. The
+    languages are learned from the documents' own labels. Null and empty texts go; repeated rows
+    stay."""
+    found = language.detect(docs, language.learn(docs), F.col("source"), F.col("n_chars"),
                             F.col("text").alias("body"))
-    least = 0.5 if model[0] else 0.0
-    return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= least)).select(
+    return found.where(F.col("lang_pred") != language.UNKNOWN).select(
         "doc_id", F.col("body").alias("text"), F.col("lang_pred").alias("lang"), "source", "n_chars")
 
 
@@ -50,12 +50,24 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
         F.length(text).cast("long").alias("n_chars"))
 
 
+def words(text: str) -> Column:
+    """The words of a text with A-Z in lower case, between single spaces."""
+    lower = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.array_join(F.regexp_extract_all(lower, F.lit(WORD), F.lit(0)), " ")
+
+
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents with any 10-word window of a benchmark item of LEAST_ITEM_WORDS or more."""
-    items = spark.read.parquet(table_path(data_dir, "benchmark")).where(
-        F.regexp_count("text", F.lit(WORD)) >= LEAST_ITEM_WORDS)
-    hit = decontaminate.contamination(docs, items).where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(hit, "doc_id", "left_anti").select(*COLUMNS)
+    """Drop documents with any 10-word window of a benchmark item. An item of fewer words has to be a
+    whole line of the document. Null texts and texts without a word stay."""
+    items = spark.read.parquet(table_path(data_dir, "benchmark"))
+    is_short = F.regexp_count("text", F.lit(WORD)) < LEAST_ITEM_WORDS
+    hit = decontaminate.contamination(docs, items.where(~is_short)).where("n_hit > 0").select("doc_id")
+    short = items.where(is_short).select(words("text").alias("line")).where("line <> ''").distinct()
+    if short.head(1):
+        lines = docs.select("doc_id", F.explode(F.split("text", "[\r\n]+")).alias("text"))
+        hit = hit.unionAll(lines.select("doc_id", words("text").alias("line")).join(short, "line", "left_semi")
+                           .select("doc_id"))
+    return docs.join(hit.distinct(), "doc_id", "left_anti").select(*COLUMNS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
