@@ -37,6 +37,8 @@ SLICE, BLOCK = 8 << 20, 1 << 19
 WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 BASE = 0x9E3779B97F4A7C15
 END = np.uint64(0xE7037ED1A0B428DB)
+#: Bytes of a run's key by which the sieve tells runs of one bucket apart.
+KEY_BYTES = 3
 #: Bits of a sieve for one bucket, and for all.
 SECTION_BITS, SIEVE_BITS = 1 << 22, 1 << 30
 #: Runs above this share of all tokens are looked up without a shuffle.
@@ -107,20 +109,20 @@ class Sieve:
     bits: np.ndarray
 
     def passes(self, keys: np.ndarray) -> np.ndarray:
-        low = keys & np.uint64(0xFFFFFFFF)
+        low = keys & np.uint64((1 << 8 * KEY_BYTES) - 1)
         place = bucket_of(keys, self.buckets) * self.width + section_place(low, self.width)
         return (self.bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
 
 
 def section_place(low: np.ndarray, width: int) -> np.ndarray:
-    return (low * np.uint64(width) >> np.uint64(32)).astype(np.int64)
+    return (low * np.uint64(width) >> np.uint64(8 * KEY_BYTES)).astype(np.int64)
 
 
 def sift(docs: DataFrame, least: int, size: int) -> Sieve:
     """Find the runs of two tokens and more that stand ``least`` times in all texts together.
 
-    Only half of each key is shuffled: runs that share it pass the sieve and are counted exactly
-    later.
+    Only some bytes of each key are shuffled: runs that share them are taken together here, and
+    counted exactly later.
     """
     buckets = buckets_for(2 * size)
     width = min(SECTION_BITS, SIEVE_BITS // buckets // 8 * 8)
@@ -134,20 +136,23 @@ def sift(docs: DataFrame, least: int, size: int) -> Sieve:
 
     def by_bucket(run: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
         edges = np.searchsorted(bucket_of(run, buckets), np.arange(buckets + 1))
-        run, n = run.astype(np.uint32), np.minimum(n, min(least, 255)).astype(np.uint8)
+        run = run.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
+        n = np.minimum(n, min(least, 255)).astype(np.uint8)
         pairs = list(zip(edges[:-1], edges[1:]))
         return pa.RecordBatch.from_arrays(
             [pa.array(np.arange(buckets)), pa.array([run[a:b].tobytes() for a, b in pairs]),
              pa.array([n[a:b].tobytes() for a, b in pairs])], ["bucket", "runs", "times"])
 
     def mark(table: pa.Table) -> pa.Table:
-        run, n = (np.concatenate([np.frombuffer(x, kind) for x in table[c].to_pylist()])
-                  for c, kind in (("runs", np.uint32), ("times", np.uint8)))
-        both = np.sort(run.astype(np.uint64) << np.uint64(8) | n)
-        run, found = both >> np.uint64(8), np.zeros(width, bool)
+        run, n = (np.frombuffer(b"".join(table[c].to_pylist()), np.uint8) for c in ("runs", "times"))
+        # The count stands in the lowest byte of a number, and the key in those above.
+        both = np.zeros((len(n), 4), np.uint8)
+        both[:, 0], both[:, 1:] = n, run.reshape(-1, KEY_BYTES)
+        both = np.sort(both.view("<u4").ravel())
+        run, found = (both >> 8).astype(np.uint64), np.zeros(width, bool)
         if len(run):
             first = np.flatnonzero(np.append(True, np.diff(run) != 0))
-            times = np.add.reduceat((both & np.uint64(255)).astype(np.int64), first)
+            times = np.add.reduceat((both & 255).astype(np.int64), first)
             found[section_place(run[first[times >= min(least, 255)]], width)] = True
         return pa.table({"bucket": table["bucket"][:1],
                          "bits": [np.packbits(found, bitorder="little").tobytes()]})
@@ -161,10 +166,13 @@ def sift(docs: DataFrame, least: int, size: int) -> Sieve:
     return Sieve(buckets, width, bits)
 
 
-def count_runs(docs: DataFrame, sieve: Sieve, size: int) -> DataFrame:
-    """(size, run, context, below, n): how often each single token and each run that passes the
-    sieve stands in all texts. ``below`` is the run without its first token."""
-    shared = docs.sparkSession.sparkContext.broadcast(sieve)
+COUNTS = {"run": np.uint64, "context": np.uint64, "below": np.uint64, "n": np.uint32}
+
+
+def count_runs(docs: DataFrame, sieve: Sieve, least: int, size: int) -> DataFrame:
+    """(size, run, context, below, n): how often each single token stands in all texts, and each longer
+    run that does so ``least`` times. ``below`` is the run without its first token."""
+    shared, buckets = docs.sparkSession.sparkContext.broadcast(sieve), buckets_for(2 * size)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, SLICE):
@@ -178,25 +186,45 @@ def count_runs(docs: DataFrame, sieve: Sieve, size: int) -> DataFrame:
                     keep = shared.value.passes(run)
                     run, context, below = run[keep], context[keep], below[keep]
                     run, first, n = np.unique(run, return_index=True, return_counts=True)
-                    context, below = context[first], below[first]
+                    columns = [run, context[first], below[first], n.astype(np.uint32)]
                 else:
                     run, n = np.unique(run, return_counts=True)
-                    context = below = np.zeros(len(run), np.uint64)
+                    columns = [run, run[:0], run[:0], n.astype(np.uint32)]
+                edges = np.searchsorted(bucket_of(run, buckets), np.arange(buckets + 1))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(n), length), pa.int32()),
-                     *(pa.array(x.view(np.int64)) for x in (run, context, below)),
-                     pa.array(n, pa.int64())], ["size", "run", "context", "below", "n"])
+                    [pa.array(np.arange(buckets)), pa.array(np.full(buckets, length), pa.int32()),
+                     *(pa.array([c[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])])
+                       for c in columns)], ["bucket", "size", *COUNTS])
+
+    def add(key: tuple, table: pa.Table) -> pa.Table:
+        length = key[1].as_py()
+        run, context, below, n = (np.frombuffer(b"".join(table[c].to_pylist()), kind)
+                                  for c, kind in COUNTS.items())
+        order = np.argsort(run)
+        run = run[order]
+        first = np.flatnonzero(np.append(True, run[1:] != run[:-1])[:len(run)])
+        total = np.add.reduceat(n[order].astype(np.int64), first) if len(run) else np.zeros(0, np.int64)
+        if length:
+            first, total = first[total >= least], total[total >= least]
+            context, below = context[order[first]], below[order[first]]
+        else:
+            context = below = np.zeros(len(first), np.uint64)
+        return pa.table({"size": pa.array(np.full(len(first), length), pa.int32()),
+                         **{c: x.view(np.int64) for c, x in zip(COUNTS, (run[first], context, below))},
+                         "n": total})
 
     return together(rows_with_text(docs).select("text"), size).mapInArrow(
-        count, "size int, run long, context long, below long, n long").groupBy("run").agg(
-        *(F.first(c).alias(c) for c in ("size", "context", "below")), F.sum("n").alias("n"))
+        count, "bucket long, size int, run binary, context binary, below binary, n binary").groupBy(
+        "bucket", "size").applyInArrow(add, "size int, run long, context long, below long, n long")
 
 
 @dataclass
 class SuffixTree:
     """``factors`` has (run, value): what a run adds to the log10 chance of a text in which every
-    token has the log10 chance ``unseen``. All its runs of two tokens and more pass the sieve."""
+    token has the log10 chance ``unseen``. All its runs of two tokens and more pass the sieve.
+    ``single`` has (run, n), the count of each single token."""
 
+    single: DataFrame
     factors: DataFrame
     sieve: Sieve
     unseen: float
@@ -210,8 +238,7 @@ def learn(docs: DataFrame, least: int = 8, divergence: float = 8.0) -> SuffixTre
     """
     size = text_bytes(docs)
     sieve = sift(docs, least, size)
-    runs = materialize(count_runs(docs, sieve, size).where((F.col("size") == 0) | (F.col("n") >= least)),
-                       "runs")
+    runs = materialize(count_runs(docs, sieve, least, size), "runs")
     single = runs.where("size = 0")
     distinct, total = single.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     total = max(total, 1)
@@ -240,32 +267,25 @@ def learn(docs: DataFrame, least: int = 8, divergence: float = 8.0) -> SuffixTre
         chances = level.select("below", "chance")
         factors = factors.unionAll(level.where("value IS NOT NULL").selectExpr("below", "value")).unionAll(
             states.selectExpr("context", "log10(escape)"))
-    return SuffixTree(factors, sieve, unseen)
+    return SuffixTree(single.select("run", "n"), factors, sieve, unseen)
 
 
 def count_uses(rows: DataFrame, size: int) -> DataFrame:
-    """(run, n, uses): how often each single token stands in the trained rows and in all rows. Longer
-    runs are there if they are common in some slice of text, with n 0."""
+    """(run, uses): how often runs stand in all rows, if they are common in some slice of text. Run 0
+    has the number of all tokens."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, SLICE):
             token, sizes = read_tokens(part)
-            trained = np.repeat(part["trained"].to_numpy(zero_copy_only=False).astype(bool), sizes)
-            for length, (at, context) in enumerate(suffix_keys(token, sizes)):
-                run = chain(context, token[at])
-                own, learned = np.unique(run[trained], return_counts=True) if not length else ([], [])
-                run, uses = np.unique(run, return_counts=True)
-                if length:
-                    keep = uses > max(1, COMMON * len(token))
-                    run, uses = run[keep], uses[keep]
-                n = np.zeros(len(run), np.int64)
-                n[np.searchsorted(run, own)] = learned
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(run.view(np.int64)), pa.array(n), pa.array(uses, pa.int64())],
-                    ["run", "n", "uses"])
+            found = [(np.zeros(1, np.uint64), np.array([len(token)]))]
+            for at, context in suffix_keys(token, sizes):
+                run, uses = np.unique(chain(context, token[at]), return_counts=True)
+                keep = uses > max(1, COMMON * len(token))
+                found.append((run[keep], uses[keep]))
+            run, uses = map(np.concatenate, zip(*found))
+            yield pa.record_batch({"run": run.view(np.int64), "uses": uses.astype(np.int64)})
 
-    return together(rows.select("text", "trained"), size).mapInArrow(
-        count, "run long, n long, uses long").groupBy("run").agg(
-        F.sum("n").alias("n"), F.sum("uses").alias("uses"))
+    return together(rows.select("text"), size).mapInArrow(count, "run long, uses long").groupBy(
+        "run").agg(F.sum("uses").alias("uses"))
 
 
 @dataclass
@@ -352,21 +372,23 @@ def bucket_sums(dealt: pa.Table, table: pa.Table) -> pa.Table:
 
 
 def score(docs: DataFrame, tree: SuffixTree, trained: Column) -> DataFrame:
-    """For every row: doc_id, trained, n_tokens (words and one end), n_known (tokens that stand in
-    the rows marked ``trained``), train_tokens (all tokens there), base_score (log10 chance under
-    their add-one smoothed counts) and score (log10 chance under the tree).
+    """For every row: doc_id, trained (as given), n_tokens (words and one end), n_known (tokens that
+    the tree's texts have), train_tokens (all tokens there), base_score (log10 chance under their add-one
+    smoothed counts) and score (log10 chance under the tree).
 
     A null or empty text is one end. Repeated rows are scored each.
     """
     size = text_bytes(docs)
     buckets = buckets_for(2 * size)
     rows = rows_with_text(docs, trained.alias("trained"))
+    uses = materialize(count_uses(rows, size), "uses")
     table = materialize(
-        count_uses(rows, size).withColumn("value", F.lit(0.0)).unionAll(
-            tree.factors.selectExpr("run", "0L", "0L", "value"))
+        tree.single.selectExpr("run", "n", "0L AS uses", "0D AS value")
+        .unionAll(uses.where("run <> 0").selectExpr("run", "0L", "uses", "0D"))
+        .unionAll(tree.factors.selectExpr("run", "0L", "0L", "value"))
         .groupBy("run").agg(*(F.sum(c).alias(c) for c in ("n", "uses", "value"))), "run-table")
-    distinct, count, uses = (x or 0 for x in table.agg(
-        F.sum((F.col("n") > 0).cast("long")), F.sum("n"), F.sum("uses")).first())
+    distinct, count = (x or 0 for x in table.agg(F.sum((F.col("n") > 0).cast("long")), F.sum("n")).first())
+    uses = (uses.where("run = 0").head() or (0, 0))[1]
     is_common = F.col("uses") > COMMON * uses
     sc = docs.sparkSession.sparkContext
     common = sc.broadcast(Runs.of(table.where(is_common).select("run", "n", "value").toArrow()))

@@ -49,6 +49,9 @@ def test_empty_tables(docs):
     assert repeats.remove_repeats(none).count() == 0
     assert fingerprint.fingerprints(none).count() == 0
     assert language.detect(none, language.learn(none)).count() == 0
+    assert language_model.score(none, language_model.learn(none), F.lit(True)).count() == 0
+    one = language_model.score(docs.where("doc_id = 7"), language_model.learn(none), F.lit(True)).first()
+    assert (one.n_tokens, one.n_known, one.train_tokens) == (2, 0, 0)
 
 
 def test_phrases_and_near_words(spark, docs):
@@ -140,7 +143,7 @@ def test_a_text_in_four_languages(spark):
 
 
 def test_language_model_baseline(docs):
-    tree = language_model.learn(docs)
+    tree = language_model.learn(docs.where("doc_id < 9"))
     found = rows(language_model.score(docs, tree, F.col("doc_id") < 9))
     count = Counter(w for i, t in TEXTS.items() if i < 9
                     for w in [*(t or "").encode().lower().split(), b"\n"])
