@@ -33,7 +33,7 @@ from .text import bucket_of, buckets_for, rows_with_text, slices, spread, text_b
 DEPTH = 3
 DISCOUNT = 0.6
 #: Bytes of text whose runs are counted together, and whose words are hashed together.
-SLICE, BLOCK = 8 << 20, 1 << 19
+SLICE, BLOCK = 6 << 20, 1 << 19
 WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 BASE = 0x9E3779B97F4A7C15
 END = np.uint64(0xE7037ED1A0B428DB)
@@ -42,7 +42,7 @@ KEY_BYTES = 3
 #: Bits of a sieve for one bucket, and for all.
 SECTION_BITS, SIEVE_BITS = 1 << 22, 1 << 30
 #: Runs above this share of all tokens are looked up without a shuffle.
-COMMON = 2e-5
+COMMON = 5e-6
 
 
 @lru_cache(maxsize=1)
