@@ -28,17 +28,6 @@ def latest_profiles(profiles: DataFrame) -> DataFrame:
                     F.col("_p.timestamp").alias("updated_at")))
 
 
-def merge_latest(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge newly decoded profiles into a latest-profile table; an older write arriving
-    late never replaces a newer one. Merging in any batches, in any order, gives the same
-    table."""
-    as_rows = latest_profiles(incoming)
-    both = current.select(*as_rows.columns).unionByName(as_rows)
-    newest = F.max_by(F.struct(*[c for c in as_rows.columns if c != "email"]), "updated_at")
-    return (both.groupBy("email").agg(newest.alias("_p"))
-            .select("email", "_p.*"))
-
-
 def history(profiles: DataFrame) -> DataFrame:
     """Version history per email: a write opens a new version unless its name, phone and
     birth day all equal the previous version's; each version is current until the next."""

@@ -9,6 +9,7 @@ from streamenrich.config import materialize
 from streamenrich.functions.codecs import utc_date
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its lower 33 bits
+_MEMBERS = "set_key string, member string, score double, row long, part long"
 
 
 def snapshot(entries: DataFrame) -> DataFrame:
@@ -29,68 +30,49 @@ def sizes(sets: DataFrame) -> DataFrame:
         F.max("score").alias("max_score"))
 
 
-def rank_within(spark: SparkSession, df: DataFrame, group: str, order: list[str],
-                rank: str = "rank") -> DataFrame:
-    """0-based rank of each row within ``group`` by ``order``, exact and balanced.
+def build_rank_index(sets: DataFrame, path: str, rows_per_part: int = 1_000_000) -> None:
+    """Write the scored members of all sets in rank order, by (score, member), for ``read_ranks``.
 
-    Rows are range-partitioned on (group, order), so one huge group is split over many
-    tasks, and numbered inside each partition after a local sort. The numbering is pinned by
-    writing the numbered rows once to the checkpoint folder; a small table of per-partition
-    counts, prefix-summed per group, turns local numbers into ranks.
+    Members are range-partitioned, so one huge set is split over many parts; each part is a folder of
+    its own. A small table counts each set's members in each part.
     """
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    numbered = (df.repartitionByRange(parts, group, *order)
-                .sortWithinPartitions(group, *order)
-                .withColumn("_rid", F.monotonically_increasing_id())
-                .withColumn("_part", F.shiftright("_rid", _ROW_BITS))
-                .withColumn("_local", F.col("_rid").bitwiseAND((1 << _ROW_BITS) - 1)))
-    numbered = materialize(numbered, "ranked")
-    counts = numbered.groupBy(group, "_part").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first"))
-    before = Window.partitionBy(group).orderBy("_part").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = counts.select(group, "_part", "_first",
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    ranked = numbered.join(offsets, [group, "_part"])
-    ranked = ranked.withColumn(rank, F.col("_offset") + F.col("_local") - F.col("_first"))
-    return ranked.drop("_rid", "_part", "_local", "_first", "_offset")
-
-
-def set_range(spark: SparkSession, sets: DataFrame, start: int, stop: int) -> DataFrame:
-    """Members of each set with rank in [start, stop] by (score, member), as 'zrange KEY
-    start stop' lists them; negative bounds count from the end (-1 is the last rank)."""
-    scored = sets.where(F.col("score").isNotNull())
-    ranked = rank_within(spark, scored, "set_key", ["score", "member"], rank="pos")
-    n = F.col("_size")
-    lo = F.lit(start) + F.when(F.lit(start) < 0, n).otherwise(0)
-    hi = F.lit(stop) + F.when(F.lit(stop) < 0, n).otherwise(0)
-    set_sizes = scored.groupBy("set_key").agg(F.count(F.lit(1)).alias("_size"))
-    return (ranked.join(set_sizes, "set_key")
-            .where((F.col("pos") >= F.greatest(lo, F.lit(0))) & (F.col("pos") <= hi))
-            .select("set_key", F.col("pos").cast("bigint").alias("pos"), "member", "score"))
-
-
-def heavy_keys(keys: DataFrame, share: float = 0.01, counters: int = 1000) -> DataFrame:
-    """Keys holding at least ``share`` of the rows, found without an exact count per key.
-
-    Each input partition keeps its ``counters`` most frequent keys (Misra-Gries summaries);
-    the (counters+1)-th largest local count bounds what a dropped key could have had there.
-    A key's estimate is its kept local counts plus the sum of those bounds, so it never
-    undercounts and overcounts by at most 1/(counters+1) of all rows. Every key with at least
-    ``share`` of the rows is kept by some partition, so none is missed.
+    spark = sets.sparkSession
+    scored = materialize(sets.where(F.col("score").isNotNull()).select("set_key", "member", "score"), "scored")
+    order = ["set_key", "score", "member"]
+    numbered = (scored.repartitionByRange(max(1, -(-scored.count() // rows_per_part)), *order)
+                .sortWithinPartitions(*order).withColumn("row", F.monotonically_increasing_id()))
+    numbered.select("*", F.shiftright("row", _ROW_BITS).alias("part")).write.partitionBy("part").parquet(
+        f"{path}/members")
+    before = Window.partitionBy("set_key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    members = spark.read.schema(_MEMBERS).parquet(f"{path}/members")
+    counts = members.groupBy("set_key", "part").agg(F.count("*").alias("n"), F.min("row").alias("first"))
+    counts.select("*", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("below"),
+                  F.sum("n").over(Window.partitionBy("set_key")).alias("size")).write.parquet(f"{path}/counts")
+
+
+def read_ranks(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
+    """Members of each set with rank in [start, stop], as 'zrange KEY start stop' lists them; negative
+    bounds count from the end (-1 is the last rank). Opens only the parts that hold such ranks."""
+    lo, hi = (F.lit(b) + (F.col("size") if b < 0 else F.lit(0)) for b in (start, stop))
+    wanted = spark.read.parquet(f"{path}/counts").where(
+        (F.col("below") <= hi) & (F.col("below") + F.col("n") > lo)).select(
+        "set_key", "part", (F.col("below") - F.col("first")).alias("shift"), lo.alias("lo"), hi.alias("hi"))
+    parts = [r.part for r in wanted.select("part").distinct().collect()]
+    members = spark.read.schema(_MEMBERS).parquet(f"{path}/members").where(F.col("part").isin(parts))
+    pos = F.col("row") + F.col("shift")
+    return (members.join(wanted, ["set_key", "part"]).where((pos >= F.col("lo")) & (pos <= F.col("hi")))
+            .select("set_key", pos.cast("bigint").alias("pos"), "member", "score"))
+
+
+def heavy_keys(keys: DataFrame, share: float = 0.01, counters: int = 10_000) -> DataFrame:
+    """Keys holding at least ``share`` of the rows, from a sketch with ``counters`` counters.
+
+    A key's estimate is never too low, and too high by less than 4 / ``counters`` of all rows, so that
+    keys with a little less than ``share`` may be among them.
     """
-    local = (keys.groupBy(F.spark_partition_id().alias("_p"), "key")
-             .agg(F.count(F.lit(1)).alias("_c")))
-    by_count = Window.partitionBy("_p").orderBy(F.desc("_c"), "key")
-    ranked = local.withColumn("_r", F.row_number().over(by_count))
-    kept = ranked.where(F.col("_r") <= counters)
-    # Two scalars for the threshold: the summed bounds and the row count.
-    slack = (ranked.groupBy("_p").agg(F.max(F.when(F.col("_r") == counters + 1, F.col("_c")))
-                                      .alias("_d"))
-             .agg(F.coalesce(F.sum("_d"), F.lit(0))).first()[0])
-    total = keys.count()
-    estimates = kept.groupBy("key").agg((F.sum("_c") + F.lit(slack)).alias("approx_records"))
-    return estimates.where(F.col("approx_records") >= F.lit(share * total))
+    found = keys.selectExpr(f"approx_top_k(key, {int(2 / share)}, {counters}) AS top", "count(key) AS total")
+    return (found.select("total", F.inline("top")).where(F.col("count") >= F.lit(share) * F.col("total"))
+            .select(F.col("item").alias("key"), F.col("count").alias("approx_records")))
 
 
 def writes_daily(landed: DataFrame) -> DataFrame:

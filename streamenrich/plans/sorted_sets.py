@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamenrich.config import scratch_dir
 from streamenrich.functions.codecs import utf8_text
 from streamenrich.operators import decode, sorted_sets
 from streamenrich.operators.landing import land_changes
@@ -22,7 +23,9 @@ def sorted_set_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def sorted_set_range(spark: SparkSession, data_dir: str, start: int = 0, stop: int = -1
                      ) -> DataFrame:
     """'zrange KEY start stop' over every rebuilt set; 0 -1 lists whole sets."""
-    return sorted_sets.set_range(spark, sorted_set_snapshot(spark, data_dir), start, stop)
+    index = scratch_dir(spark, "rank-index")
+    sorted_sets.build_rank_index(sorted_set_snapshot(spark, data_dir), index)
+    return sorted_sets.read_ranks(spark, index, start, stop)
 
 
 def approx_heavy_feed_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,11 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(target)] if fs.exists(target) else []
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, target = _located(spark, path)
+    fs.mkdirs(target)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder another path in the same file system; its parent is made if need be."""
     fs, old = _located(spark, source)

@@ -25,7 +25,7 @@ from streamenrich.schemas import STEP_TAP
 from streamenrich.sources.files import exists, move
 from streamenrich.sources.topics import file_source, read_topic, write_topic
 from streamenrich.streaming.console import print_stream
-from streamenrich.streaming.tables import merge_batches
+from streamenrich.streaming.tables import latest_writer
 
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -194,16 +194,19 @@ def risk_feed_stream(spark: SparkSession, changes: str, events: str, output: str
 def bounded_feed_stream(spark: SparkSession, changes: str, events: str, output: str,
                         checkpoint: str, days_before: int = 30, days_after: int = 1,
                         trigger: dict | None = None, state_partitions: int | None = None,
-                        rocksdb: bool = False) -> StreamingQuery:
+                        rocksdb: bool = False, disorder_minutes: int = 10) -> StreamingQuery:
     """Enrich scores only with profile writes published from ``days_before`` days before to
     ``days_after`` days after the score. Watermarks on both publication times let Spark
-    drop join state older than those bounds."""
+    drop join state older than those bounds. Records may come up to ``disorder_minutes`` out of
+    order."""
     changes_df = read_topic(spark, "redis-server", path=changes)
     events_df = read_topic(spark, "risk-scores", path=events)
     years = (decode.birth_years(changes_df, keep=["timestamp"])
-             .withColumnRenamed("timestamp", "profile_ts").withWatermark("profile_ts", "0 seconds"))
+             .withColumnRenamed("timestamp", "profile_ts")
+             .withWatermark("profile_ts", f"{disorder_minutes} minutes"))
     scores = (decode.risk_scores(events_df, keep=["timestamp"])
-              .withColumnRenamed("timestamp", "score_ts").withWatermark("score_ts", "0 seconds"))
+              .withColumnRenamed("timestamp", "score_ts")
+              .withWatermark("score_ts", f"{disorder_minutes} minutes"))
     joined = scores.join(years, F.expr(
         f"customer = email AND profile_ts >= score_ts - INTERVAL {days_before} DAYS "
         f"AND profile_ts <= score_ts + INTERVAL {days_after} DAYS"), "inner")
@@ -212,7 +215,7 @@ def bounded_feed_stream(spark: SparkSession, changes: str, events: str, output:
 
 
 def sorted_sets_stream(spark: SparkSession, changes: str, table: str, checkpoint: str,
-                       trigger: dict | None = None, buckets: int = 64,
+                       trigger: dict | None = None,
                        state_partitions: int | None = None) -> StreamingQuery:
     """Keep the rebuilt sorted sets current: each micro-batch's entries are merged into a
     persistent (set_key, member) table, the last write by (timestamp, partition, offset,
@@ -223,12 +226,12 @@ def sorted_sets_stream(spark: SparkSession, changes: str, table: str, checkpoint
     ).select("set_key", "member", "score",
              F.struct("timestamp", "partition", "offset", "pos").alias("written"))
 
-    merge = merge_batches(table, ["set_key", "member"], "written", buckets, checkpoint)
+    merge = latest_writer(spark, table, ["set_key", "member"], "written", checkpoint)
     return _foreach_batch(entries, merge, checkpoint, trigger, state_partitions)
 
 
 def profiles_upsert_stream(spark: SparkSession, changes: str, table: str, checkpoint: str,
-                           trigger: dict | None = None, buckets: int = 64,
+                           trigger: dict | None = None,
                            state_partitions: int | None = None) -> StreamingQuery:
     """Merge each micro-batch's complete profiles into the latest-profile table by email."""
     src = read_topic(spark, "redis-server", path=changes)
@@ -240,7 +243,7 @@ def profiles_upsert_stream(spark: SparkSession, changes: str, table: str, checkp
         F.col("timestamp").alias("updated_at"),
         F.struct("timestamp", "partition", "offset").alias("written"))
 
-    merge = merge_batches(table, ["email"], "written", buckets, checkpoint)
+    merge = latest_writer(spark, table, ["email"], "written", checkpoint)
     return _foreach_batch(rows, merge, checkpoint, trigger, state_partitions)
 
 

@@ -1,98 +1,94 @@
-"""A keyed latest-value table on Parquet, merged one micro-batch at a time.
-
-The table is partitioned by a hash bucket of its key. A merge reads only the buckets the
-batch touches (partition pruning), keeps per key the row with the greatest order value, and
-overwrites just those buckets (dynamic partition overwrite). The merge is idempotent, so a
-micro-batch replayed after a failure leaves the table as one clean run would, and rows
-arriving out of order never replace newer ones.
-
-With a stage folder (one per micro-batch of one query, inside its checkpoint), the
-merged buckets are first written there. A replay of the same micro-batch reuses a complete
-stage, so an overwrite interrupted half-way is redone from the stage rather than from the
-partly replaced table.
+"""Tables with the latest value of each key, kept as a log of changes.
+
+A micro-batch adds only its own changes: for each of its keys the values with the greatest order. A
+reader takes the greatest order over all of them, so that changes that arrive late or twice never
+replace newer ones. Now and then all changes are written together, one row for each key, and readers go
+on from there. That happens when the changes since the last time have grown to a share of the table,
+so each row is rewritten a few times in all, however many micro-batches there are.
+
+A table has one writing job at a time. Parts appear as whole folders, which are never changed:
+``changes-<number>-<job>-<epoch>``, and ``whole-<number>`` with all changes up to that number.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamenrich.config import materialize
-
-BUCKET = "bucket"
+from streamenrich.config import input_bytes
+from streamenrich.sources.files import make_folder, move, names_in, remove_own
 
+#: Changes are written together when there are as many parts, or when they have this share of the bytes.
+MOST_PARTS, LEAST_PARTS, SHARE = 100, 4, 0.5
 
-def _hadoop_path(spark: SparkSession, path: str):
-    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
 
+def _number(part: str) -> int:
+    return int(part.split("-")[1])
 
-def _filesystem(spark: SparkSession, path: str):
-    return _hadoop_path(spark, path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+def _parts(spark: SparkSession, path: str) -> tuple[str | None, list[str]]:
+    """The last part with the whole table, and those with the changes since then."""
+    names = names_in(spark, path)
+    whole = max((n for n in names if n.startswith("whole-")), key=_number, default=None)
+    since = _number(whole) if whole else -1
+    return whole, sorted((n for n in names if n.startswith("changes-") and _number(n) > since), key=_number)
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    return _filesystem(spark, path).exists(_hadoop_path(spark, path))
 
+def _newest(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("key").agg(F.max("written").alias("written"),
+                                      F.max_by("value", "written").alias("value"))
 
-def bucket_of(key: Sequence[str], buckets: int):
-    return F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
 
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    whole, changes = _parts(spark, path)
+    return _newest(spark.read.parquet(*(f"{path}/{n}" for n in [whole, *changes] if n)))
 
-def merge_latest(spark: SparkSession, updates: DataFrame, path: str, key: Sequence[str],
-                 order: str, buckets: int = 64, stage: str | None = None) -> bool:
-    """Merge ``updates`` into the table at ``path``: one row per key, greatest ``order``.
 
-    Returns whether a new stage was written."""
-    if stage is not None and _exists(spark, f"{stage}/_SUCCESS"):
-        _overwrite_buckets(spark.read.parquet(stage), path)
-        return False
-    key = list(key)
-    values = [c for c in updates.columns if c not in key]
-    newest = F.max_by(F.struct(*values), order)
-    incoming = (updates.groupBy(*key).agg(newest.alias("_v")).select(*key, "_v.*")
-                .withColumn(BUCKET, bucket_of(key, buckets)))
-    if _exists(spark, path):
-        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-        current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
-        both = current.select(*incoming.columns).unionByName(incoming)
-        incoming = (both.groupBy(BUCKET, *key).agg(newest.alias("_v"))
-                    .select(*key, "_v.*", BUCKET))
-    # Cut the lineage to the table's own files before overwriting them.
-    if stage is None:
-        merged = materialize(incoming, "merge")
-    else:
-        incoming.write.mode("overwrite").parquet(stage)
-        merged = spark.read.parquet(stage)
-    _overwrite_buckets(merged, path)
-    return stage is not None
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """One row for each key, with its latest values."""
+    return _stored(spark, path.rstrip("/")).select("key.*", "value.*")
 
 
-def merge_batches(path: str, key: Sequence[str], order: str, buckets: int, checkpoint: str
+def latest_writer(spark: SparkSession, path: str, key: Sequence[str], order: str, checkpoint: str
                   ) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch function that merges every micro-batch into the table at ``path``.
+    """A foreachBatch function that adds every micro-batch to the table at ``path``.
 
-    The stages lie inside the checkpoint, so a query that starts over without it finds none of
-    them. The next micro-batch removes a stage, as Spark repeats only the last one.
+    A job that starts over without its checkpoint adds its changes once more, to no effect.
     """
-    written: list[str] = []
-
-    def merge(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        while written:
-            _filesystem(spark, written[-1]).delete(_hadoop_path(spark, written.pop()), True)
-        stage = f"{checkpoint.rstrip('/')}/merges/epoch={epoch}"
-        if merge_latest(spark, batch, path, key, order, buckets, stage):
-            written.append(stage)
-
-    return merge
-
-
-def _overwrite_buckets(merged: DataFrame, path: str) -> None:
-    (merged.repartition(BUCKET).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
-
-
-def read_latest(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET)
+    path, drafts = path.rstrip("/"), f"{checkpoint.rstrip('/')}/table"
+    job = next((n for n in names_in(spark, drafts) if n.startswith("job_")), None)
+    if job is None:
+        job = f"job_{uuid.uuid4().hex}"
+        make_folder(spark, f"{drafts}/{job}")
+    made: list[str] = []
+
+    def place(rows: DataFrame, name: str) -> None:
+        draft = f"{drafts}/{uuid.uuid4().hex}"
+        rows.write.parquet(draft)
+        move(rows.sparkSession, draft, f"{path}/{name}")
+        made.append(name)
+
+    def add(batch: DataFrame, epoch: int) -> None:
+        session = batch.sparkSession
+        names = names_in(session, path)
+        if not any(n.endswith(f"-{job}-{epoch}") for n in names):
+            values = [c for c in batch.columns if c not in (*key, order)]
+            number = max(map(_number, names), default=-1) + 1
+            place(_newest(batch.select(
+                F.struct(*key).alias("key"), F.col(order).alias("written"),
+                F.struct(*values).alias("value"))), f"changes-{number}-{job}-{epoch}")
+        whole, changes = _parts(session, path)
+        size = input_bytes(session, [f"{path}/{whole}"]) if whole else 0
+        if len(changes) >= MOST_PARTS or len(changes) >= LEAST_PARTS and input_bytes(
+                session, [f"{path}/{n}" for n in changes]) >= SHARE * size:
+            place(_stored(session, path), f"whole-{_number(changes[-1])}")
+            # Readers may still use the parts merged just now. Those merged before that can go, if this
+            # run has made them.
+            for name in [n for n in made if whole and n != whole and _number(n) <= _number(whole)]:
+                remove_own(session, f"{path}/{name}")
+                made.remove(name)
+
+    return add

@@ -29,19 +29,6 @@ def test_history_and_changes(spark):
     assert changes_out == [(2, "phone", "1", "2"), (3, "birth_day", "1950-01-02", "1951-01-02")]
 
 
-def test_latest_merge_in_any_order(spark):
-    rows = [record(envelope([profile("A", "a@x.com", phone=str(i))]), i, minutes=10 - i)
-            for i in range(5)]
-    complete = decode.complete_profiles(decode.decode_profiles(
-        records_df(spark, rows), keep=("partition", "offset", "timestamp")))
-    whole = profiles.latest_profiles(complete).collect()
-    table = profiles.latest_profiles(complete.where("offset = 2"))
-    for off in (4, 0, 1, 3):
-        table = profiles.merge_latest(table, complete.where(f"offset = {off}"))
-    assert [tuple(r) for r in table.collect()] == [tuple(r) for r in whole]
-    assert whole[0].phone == "0"
-
-
 def _components(edges, nodes):
     parent = {n: n for n in nodes}
 

@@ -1,5 +1,6 @@
 """Sorted sets rebuilt from the feed, rank ranges and heavy keys."""
 
+import re
 from collections import Counter, defaultdict
 
 
@@ -44,15 +45,30 @@ def test_ranges_match_zrange(spark, odd_dir):
         assert got == want, (start, stop)
 
 
+def test_first_ranks_open_only_their_parts(spark, run_dir):
+    sets = spark.range(20_000).selectExpr("if(id % 10 = 0, 'small', 'huge') AS set_key",
+                                          "concat('m', id) AS member", "CAST(id AS DOUBLE) AS score")
+    sorted_sets.build_rank_index(sets, run_dir + "/index", rows_per_part=1000)
+    first = sorted_sets.read_ranks(spark, run_dir + "/index", 0, 9)
+    plan = first._jdf.queryExecution().executedPlan().toString()
+    opened = re.search(r"PartitionFilters: \[[^\]]*part#\d+L? IN \(([\d,]+)\)", plan)[1].split(",")
+    assert len(opened) <= 3 and first.count() == 20
+    ranks = {(r.set_key, r.pos): r.score for r in first.collect()}
+    assert ranks["small", 9] == 90 and ranks["huge", 9] == 11
+    last = sorted_sets.read_ranks(spark, run_dir + "/index", -1, -1)
+    assert {(r.set_key, r.pos, r.member) for r in last.collect()} == {
+        ("small", 1999, "m19990"), ("huge", 17_999, "m19999")}
+
+
 def test_heavy_keys_bounds(spark):
     rows = [("hot",)] * 3000 + [("warm",)] * 60 + [(f"k{i}",) for i in range(2000)]
     keys = spark.createDataFrame(rows, "key string").repartition(7)
     total = len(rows)
-    got = {r.key: r.approx_records for r in sorted_sets.heavy_keys(keys, counters=50).collect()}
+    got = {r.key: r.approx_records for r in sorted_sets.heavy_keys(keys, counters=1000).collect()}
     exact = Counter(r[0] for r in rows)
     assert "hot" in got and "warm" in got
     for k, approx in got.items():
-        assert exact[k] <= approx <= exact[k] + total / 51
+        assert exact[k] <= approx <= exact[k] + 4 * total / 1000
         assert exact[k] >= 0.005 * total
 
 

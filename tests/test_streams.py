@@ -65,7 +65,7 @@ def test_sorted_set_stream_out_of_order(spark, run_dir):
     topic, table = f"{run_dir}/topic", f"{run_dir}/table"
     for batch in ([rows[5], rows[6]], rows[0:3], rows[3:5]):          # newest first
         publish(records_df(spark, batch), topic)
-        q = jobs.sorted_sets_stream(spark, topic, table, f"{run_dir}/ck", NOW, buckets=4)
+        q = jobs.sorted_sets_stream(spark, topic, table, f"{run_dir}/ck", NOW)
         jobs.await_done(q, 600)
     got = {(r.set_key, r.member): r.score for r in read_latest(spark, table).collect()}
     assert got == {("S", "m1"): 5.0, ("S", "m2"): 9.0}
@@ -77,7 +77,7 @@ def test_profile_upsert_stream_keeps_newest(spark, run_dir):
     older = record(envelope([profile("A", "a@x.com", phone="1")]), 1, minutes=0)
     for batch in ([newer], [older]):
         publish(records_df(spark, batch), topic)
-        q = jobs.profiles_upsert_stream(spark, topic, table, f"{run_dir}/ck", NOW, buckets=4)
+        q = jobs.profiles_upsert_stream(spark, topic, table, f"{run_dir}/ck", NOW)
         jobs.await_done(q, 600)
     rows = read_latest(spark, table).collect()
     assert [(r.email, r.phone) for r in rows] == [("a@x.com", "2")]
@@ -88,11 +88,10 @@ def test_replay_without_the_checkpoint_keeps_newest(spark, run_dir):
     for phone, offset in (("1", 1), ("2", 5)):
         publish(records_df(spark, [record(envelope([profile("A", "a@x.com", phone=phone)]),
                                           offset, minutes=offset)]), topic)
-        jobs.await_done(jobs.profiles_upsert_stream(spark, topic, table, checkpoint, NOW,
-                                                    buckets=4), 600)
+        jobs.await_done(jobs.profiles_upsert_stream(spark, topic, table, checkpoint, NOW), 600)
     # The query starts over, with no checkpoint at its path.
     os.rename(checkpoint, f"{run_dir}/put-aside")
-    jobs.await_done(jobs.profiles_upsert_stream(spark, topic, table, checkpoint, NOW, buckets=4),
+    jobs.await_done(jobs.profiles_upsert_stream(spark, topic, table, checkpoint, NOW),
                     600)
     assert [r.phone for r in read_latest(spark, table).collect()] == ["2"]
 
@@ -201,17 +200,28 @@ def test_upsert_and_bounded_streams_equal_batch(spark, odd_dir):
         map(tuple, enrichment.bounded_state_enrichment(spark, odd_dir).collect()))
 
 
-def test_merge_replay_of_an_epoch_is_redone_from_its_stage(spark, run_dir):
-    from streamenrich.streaming.tables import merge_latest
-
-    table = f"{run_dir}/table"
-    first = spark.createDataFrame([("a", 1, 1), ("b", 2, 1)], "k string, v int, t int")
-    merge_latest(spark, first, table, ["k"], "t", buckets=4, stage=f"{run_dir}/m/0")
-    newer = spark.createDataFrame([("a", 9, 2)], "k string, v int, t int")
-    merge_latest(spark, newer, table, ["k"], "t", buckets=4, stage=f"{run_dir}/m/1")
-    merge_latest(spark, newer, table, ["k"], "t", buckets=4, stage=f"{run_dir}/m/1")  # replay
-    got = sorted((r.k, r.v) for r in read_latest(spark, table).collect())
-    assert got == [("a", 9), ("b", 2)]
+def test_latest_values_grow_by_changes(spark, run_dir):
+    from streamenrich.sources.files import names_in
+    from streamenrich.streaming.tables import latest_writer
+
+    table, want = f"{run_dir}/table", {}
+    add = latest_writer(spark, table, ["k"], "t", f"{run_dir}/ck")
+    for epoch in range(12):
+        if epoch == 7:
+            add = latest_writer(spark, table, ["k"], "t", f"{run_dir}/ck")    # the job starts again
+        # One key changes each time; every third change arrives late.
+        rows = [(f"k{i}", i, -1) for i in range(500)] if epoch == 0 else [
+            (f"k{epoch % 4}", 1000 + epoch, epoch - 5 * (epoch % 3 == 0))]
+        before = set(names_in(spark, table))
+        for _ in range(1 + epoch % 2):                                       # some are repeated
+            add(spark.createDataFrame(rows, "k string, v int, t int").coalesce(1), epoch)
+        new = sorted(set(names_in(spark, table)) - before)
+        written = sum(spark.read.parquet(f"{table}/{n}").count() for n in new if n.startswith("changes"))
+        assert written == len(rows)
+        for k, v, t in rows:
+            want[k] = max(want.get(k, (t, v)), (t, v))
+        assert {r.k: r.v for r in read_latest(spark, table).collect()} == {k: v for k, (_, v) in want.items()}
+    assert any(n.startswith("whole") for n in names_in(spark, table))
 
 
 def test_rate_limited_replay_gives_the_same_rows(spark, odd_dir, run_dir):
