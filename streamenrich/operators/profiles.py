@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamenrich.config import materialize
@@ -71,6 +71,11 @@ def field_changes(versions: DataFrame) -> DataFrame:
             .select("email", "version", "c.field", "c.old_value", "c.new_value", "changed_at"))
 
 
+def same_person(email: str) -> Column:
+    """An email without case and outer white space, in which spellings of one person's may differ."""
+    return F.lower(F.regexp_replace(email, r"^\s+|\s+$", ""))
+
+
 def identity_clusters(spark: SparkSession, profiles: DataFrame) -> DataFrame:
     """Connected components of emails linked by a shared non-empty phone or by equal
     normalised (trimmed, lower-cased) email; each labelled with its least email.
@@ -79,7 +84,7 @@ def identity_clusters(spark: SparkSession, profiles: DataFrame) -> DataFrame:
     a component is named by its least email.
     """
     emails = profiles.where(F.col("email").isNotNull())
-    norm = F.lower(F.regexp_replace("email", r"^\s+|\s+$", ""))
+    norm = same_person("email")
     links = (emails.where(F.col("phone").isNotNull() & (F.col("phone") != ""))
              .select("email", F.concat(F.lit("phone:"), "phone").alias("link"))
              .unionByName(emails.select("email", F.concat(F.lit("email:"), norm).alias("link")))
@@ -92,3 +97,32 @@ def identity_clusters(spark: SparkSession, profiles: DataFrame) -> DataFrame:
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         "email", F.col("label").alias("cluster_id"), "cluster_size")
+
+
+def person_records(clusters: DataFrame, profiles: DataFrame, tests: DataFrame, scores: DataFrame) -> DataFrame:
+    """One row for each cluster of emails: the latest of its profiles, and its tests and scores.
+
+    ``clusters`` is from ``identity_clusters``, ``profiles`` are complete ones with their place in the
+    topic, ``tests`` has customer, and ``scores`` customer, risk_date and score. Tests and scores are
+    summed up by customer first, so a busy customer is one row in the joins.
+    """
+    persons = clusters.groupBy("cluster_id").agg(F.count("*").alias("emails"))
+    names = clusters.select("cluster_id", same_person("email").alias("name")).distinct()
+    latest = (profiles.groupBy("email").agg(F.max(F.struct(
+        "timestamp", "partition", "offset", "email", "customerName", "phone", "birthDay")).alias("p"))
+        .join(clusters, "email").groupBy("cluster_id").agg(F.max("p").alias("p")))
+    done = (tests.groupBy(same_person("customer").alias("name")).agg(F.count("*").alias("completed"))
+            .join(names, "name").groupBy("cluster_id").agg(F.sum("completed").alias("completed")))
+    scored = (scores.groupBy(same_person("customer").alias("name"))
+              .agg(F.count("*").alias("scores"), F.max(F.struct("risk_date", "score")).alias("last"))
+              .join(names, "name").groupBy("cluster_id")
+              .agg(F.sum("scores").alias("scores"), F.max("last").alias("last")))
+    whole = persons
+    for part in (latest, done, scored):
+        whole = whole.join(part, "cluster_id", "left")
+    return whole.select(
+        F.col("cluster_id").alias("person_id"), "emails", F.col("p.email").alias("email"),
+        F.col("p.customerName").alias("customer_name"), F.col("p.phone").alias("phone"),
+        birth_year(F.col("p.birthDay")).alias("birth_year"),
+        F.coalesce("completed", F.lit(0)).alias("completed"), F.coalesce("scores", F.lit(0)).alias("scores"),
+        F.col("last.score").alias("latest_score"), F.col("last.risk_date").alias("latest_risk_date"))

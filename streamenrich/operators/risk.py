@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamenrich.functions.codecs import iso_utc_timestamp, strict_double, utc_date
@@ -110,3 +110,20 @@ def hourly_scores(landed: DataFrame, lateness_hours: int = 24) -> DataFrame:
         F.max("score").alias("max_score"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                 "scores", "customers", "mean_score", "min_score", "max_score"))
+
+
+def rank_among_peers(scores: DataFrame, group: str = "birth_year") -> DataFrame:
+    """Each row's place among those with the same ``group``: peers (their number), risk_rank (1 for the
+    greatest score, equal scores share one) and median_score (the lower median).
+
+    Scores come in half points, so a group is ranked by its few different scores, however many
+    rows it has.
+    """
+    counts = scores.groupBy(group, "score").agg(F.count("*").alias("n"))
+    same = Window.partitionBy(group)
+    upwards = same.orderBy("score").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.withColumns({"peers": F.sum("n").over(same), "below": F.sum("n").over(upwards)})
+    middle = F.when(F.col("below") >= F.ceil(F.col("peers") / 2), F.col("score"))
+    places = ranked.select(group, "score", "peers", (F.col("peers") - F.col("below") + 1).alias("risk_rank"),
+                           F.min(middle).over(same).alias("median_score"))
+    return scores.join(places, [group, "score"])

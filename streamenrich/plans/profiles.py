@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamenrich.operators import assessments, decode, profiles
-from streamenrich.plans.risk import landed_risk, latest_risk_per_customer
+from streamenrich.config import materialize
+from streamenrich.operators import assessments, decode, profiles, risk
+from streamenrich.plans.risk import landed_risk, latest_risk_per_customer, risk_score_trend
 from streamenrich.sources import read_table
 
 _ROW = ("partition", "offset", "timestamp")
@@ -50,6 +51,24 @@ def customer_overview(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("risk_date").alias("latest_risk_date")))
 
 
+def risk_rank_among_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each customer's latest risk score stands among customers born in the same year."""
+    latest = customer_profile_upsert(spark, data_dir).select("email", "birth_year")
+    scores = latest_risk_per_customer(spark, data_dir)
+    known = latest.join(scores, latest["email"] == scores["customer"])
+    return risk.rank_among_peers(known).select(
+        "email", "birth_year", "score", "risk_date", "peers", "risk_rank", "median_score")
+
+
+def person_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything known about each person, across all spellings and changes of their email."""
+    return profiles.person_records(
+        materialize(profile_identity_clusters(spark, data_dir), "clusters"),
+        complete_profiles_with_time(spark, data_dir),
+        assessments.completed_assessments(read_table(spark, data_dir, "step_taps")),
+        risk_score_trend(spark, data_dir))
+
+
 def completion_by_birth_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of started tests reaching 30 steps, per customer birth year."""
     tests = (assessments.test_summaries(read_table(spark, data_dir, "step_taps"))

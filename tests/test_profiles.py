@@ -75,3 +75,29 @@ def test_long_chain_converges_to_its_least_email(spark):
     got = {r.email: (r.cluster_id, r.cluster_size)
            for r in profiles.identity_clusters(spark, df).collect()}
     assert got == {f"e{i:03d}@x": ("e000@x", n) for i in range(n)}
+
+
+def test_person_records(spark, odd_dir):
+    from streamenrich.plans import assessments, profiles as P, risk
+
+    def name(email):
+        return email.strip().lower()
+
+    person = {r.email: r.cluster_id for r in P.profile_identity_clusters(spark, odd_dir).collect()}
+    named = {name(e): c for e, c in person.items()}
+    want = {c: [sum(v == c for v in person.values()), None, 0, 0, None] for c in person.values()}
+    for r in P.complete_profiles_with_time(spark, odd_dir).collect():
+        row, order = want[person[r.email]], (r.timestamp, r.partition, r.offset)
+        if row[1] is None or order > row[1][0]:
+            row[1] = (order, r.email, r.customerName, r.phone, r.birthDay.split("-")[0])
+    for r in assessments.completed_assessments(spark, odd_dir).collect():
+        if r.customer is not None and name(r.customer) in named:
+            want[named[name(r.customer)]][2] += 1
+    for r in risk.risk_score_trend(spark, odd_dir).collect():
+        if name(r.customer) in named:
+            row = want[named[name(r.customer)]]
+            row[3], row[4] = row[3] + 1, max(row[4] or (r.risk_date, r.score), (r.risk_date, r.score))
+    got = {r[0]: tuple(r)[1:] for r in P.person_records(spark, odd_dir).collect()}
+    assert got == {c: (n, *(p[1:] if p else [None] * 4), done, scores, *((last[1], last[0]) if last else (None, None)))
+                   for c, (n, p, done, scores, last) in want.items()}
+    assert any(r[0] > 1 for r in got.values()) and any(r[5] and r[6] for r in got.values())
