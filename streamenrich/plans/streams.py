@@ -17,6 +17,7 @@ from streamenrich.sources import offsets_at, read_table, read_topic
 from streamenrich.sources.files import exists
 from streamenrich.streaming import jobs
 from streamenrich.streaming.console import batch_store, cell, print_stream
+from streamenrich.streaming.open_tests import open_taps
 from streamenrich.streaming.sql import sql_stream
 from streamenrich.streaming.tables import read_latest
 
@@ -158,9 +159,8 @@ def _final_watermark(query) -> str | None:
 def completed_assessments_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed tests streamed as taps arrive, tolerating a day of lateness.
 
-    At the end of a bounded replay the tests still inside the lateness bound are written by
-    a final batch pass (a drain) over just the tests with a tap after the final watermark
-    minus the bound, so each test is written once and the drain reads only recent taps.
+    At the end of a bounded replay no further taps can come, so the completed tests that still wait for
+    late ones are added.
     """
     run = scratch_dir(spark, "completed_tests_stream")
     path = table_path(data_dir, "step_taps")
@@ -168,14 +168,10 @@ def completed_assessments_stream(spark: SparkSession, data_dir: str) -> DataFram
                                     trigger=CATCH_UP,
                                     state_partitions=partitions_for(spark, [path]))
     jobs.await_done(q)
-    taps = read_table(spark, data_dir, "step_taps")
-    counted = taps.where(F.col("received_at") <= F.col("step_time") + F.expr("INTERVAL 24 HOURS"))
-    watermark = _final_watermark(q)
-    if watermark is not None:
-        cutoff = F.lit(watermark).cast("timestamp") - F.expr("INTERVAL 24 HOURS")
-        recent = counted.where(F.col("step_time") >= cutoff).select("test_id").distinct()
-        counted = counted.join(recent, "test_id", "left_semi")
-    return drain_pending(spark, assessments.completed_assessments(counted), run, "test_id")
+    waiting = assessments.completed_assessments(open_taps(spark, f"{run}/checkpoint"))
+    if not exists(spark, f"{run}/out"):
+        return waiting
+    return spark.read.parquet(f"{run}/out").select(*waiting.columns).unionByName(waiting)
 
 
 def risk_scores_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,14 +9,11 @@ the default is continuous micro-batching.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 from contextlib import contextmanager
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from streamenrich.functions.codecs import birth_year
 from streamenrich.operators import decode, enrich
@@ -25,6 +22,7 @@ from streamenrich.schemas import STEP_TAP
 from streamenrich.sources.files import exists, move
 from streamenrich.sources.topics import file_source, read_topic, write_topic
 from streamenrich.streaming.console import print_stream
+from streamenrich.streaming.open_tests import final_tests_writer
 from streamenrich.streaming.tables import latest_writer
 
 
@@ -250,60 +248,18 @@ def profiles_upsert_stream(spark: SparkSession, changes: str, table: str, checkp
 def completed_tests_stream(spark: SparkSession, taps: str, output: str, checkpoint: str,
                            lateness_hours: int = 24, n: int = 30,
                            trigger: dict | None = None, state_partitions: int | None = None,
-                           rocksdb: bool = False, disorder_minutes: int = 10) -> StreamingQuery:
+                           disorder_minutes: int = 10) -> StreamingQuery:
     """Emit each completed test once, when no tap that could still count can change it.
 
     Taps received more than ``lateness_hours`` after they were tapped are ignored. Taps are read
     in the order they were received, give or take ``disorder_minutes``, so a test is final once
-    the watermark on received_at has passed its n-th tap by ``lateness_hours``. An unfinished
+    the last tap received is ``lateness_hours`` and the disorder later than its n-th tap. An unfinished
     test waits for further taps however long its pauses are.
     """
     folder, options = file_source(spark, taps)
     src = spark.readStream.schema(STEP_TAP).options(**options).parquet(folder)
-    counted = (src.where(F.col("received_at") <= F.col("step_time")
-                         + F.expr(f"INTERVAL {lateness_hours} HOURS"))
-               .withWatermark("received_at", f"{disorder_minutes} minutes")
-               .select("test_id", "tap_id", "customer", F.unix_micros("step_time").alias("at"),
-                       "received_at"))
-    done = counted.groupBy("test_id").applyInPandasWithState(
-        final_tests(n, lateness_hours), "test_id long, customer string, started long, finished long",
-        "at array<long>, tap_id array<long>, customer array<string>, done boolean",
-        "append", GroupStateTimeout.EventTimeTimeout)
-    done = done.select(
-        "test_id", "customer", F.timestamp_micros("started").alias("started_at"),
-        F.timestamp_micros("finished").alias("finished_at"),
-        F.floor((F.col("finished") - F.col("started")) / 1000).cast("bigint").alias("duration_ms"))
-    return _to_folder(done, output, checkpoint, trigger, "completed_tests", state_partitions,
-                      rocksdb)
-
-
-def final_tests(n: int, lateness_hours: int):
-    """State function of one test. It keeps the first ``n`` distinct taps, and the first one with a
-    customer, until the test is final; then only the mark that it was written."""
-    def update(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState,
-               ) -> Iterator[pd.DataFrame]:
-        at, tap_id, customer, done = state.get if state.exists else ([], [], [], False)
-        if done:
-            return
-        taps = dict(zip(zip(at, tap_id), customer))
-        if not state.hasTimedOut:
-            for part in parts:
-                taps.update(zip(zip(part["at"].tolist(), part["tap_id"].tolist()),
-                                part["customer"].tolist()))
-        order = sorted(taps)
-        named = next((t for t in order if isinstance(taps[t], str)), None)
-        if len(order) >= n:
-            final_ms = order[n - 1][0] // 1000 + lateness_hours * 3_600_000 + 1
-            if state.hasTimedOut or state.getCurrentWatermarkMs() >= final_ms:
-                state.update(([], [], [], True))
-                yield pd.DataFrame({"test_id": [key[0]], "customer": [taps.get(named)],
-                                    "started": [order[0][0]], "finished": [order[n - 1][0]]})
-                return
-            state.setTimeoutTimestamp(final_ms)
-        kept = order[:n] + [t for t in order[n:] if t == named]
-        state.update(([t[0] for t in kept], [t[1] for t in kept],
-                      [taps[t] if isinstance(taps[t], str) else None for t in kept], False))
-    return update
+    return _foreach_batch(src, final_tests_writer(output, checkpoint, n, lateness_hours, disorder_minutes),
+                          checkpoint, trigger, state_partitions)
 
 
 def hourly_scores_stream(spark: SparkSession, events: str, output: str, checkpoint: str,

@@ -171,6 +171,25 @@ def test_long_pause_within_a_test(spark, run_dir):
     assert got == {1: ("a@x", (28 + 30 * 60) * 60_000), 2: ("b@x", 29 * 60_000)}
 
 
+def test_a_test_put_aside_comes_back_once(spark, run_dir):
+    taps, out, ck = f"{run_dir}/taps", f"{run_dir}/out", f"{run_dir}/ck"
+    day = 24 * 60
+    portions = [[(i, 1, "a@x", i, 0) for i in range(29)],
+                [(100, 2, "b@x", 4 * day, 0)],                  # by now the first test is put aside
+                [(29, 1, "a@x", 6 * day, 0)],                   # its last step
+                [(101, 2, "b@x", 7 * day + 12, 0)],             # now it is final
+                [(30, 1, "a@x", 6 * day + 5, day - 1)],         # a step too many, a day late
+                [(102, 2, "b@x", 20 * day, 0)]]
+    seen, aside = [], []
+    for rows in portions:
+        taps_df(spark, rows).coalesce(1).write.mode("append").parquet(taps)
+        jobs.await_done(jobs.completed_tests_stream(spark, taps, out, ck, trigger=NOW), 600)
+        seen.append([(r.test_id, r.duration_ms) for r in spark.read.parquet(out).collect()])
+        aside.append(spark.read.parquet(f"{ck}/open-tests/aside/*").count())
+    assert seen == [[], [], [], *[[(1, 6 * day * 60_000)]] * 3]
+    assert aside[:3] == [0, 29, 29]
+
+
 def test_hour_after_a_future_risk_date(spark, run_dir):
     events, out, ck = f"{run_dir}/events", f"{run_dir}/out", f"{run_dir}/ck"
     # Minutes after 2026-03-01 of publication, and the risk date.
