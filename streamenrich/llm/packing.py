@@ -42,7 +42,7 @@ class UnitIds(dict):
     At most ``limit`` runs are kept. When half of them are new, those not used since go.
     """
 
-    def __init__(self, tokenizer: str, limit: int = 300_000):
+    def __init__(self, tokenizer: str, limit: int = 600_000):
         super().__init__()
         self.encode, self.limit = Tokenizer.from_str(tokenizer).encode, limit
         self.before: dict[str, bytes] = {}
