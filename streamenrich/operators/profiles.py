@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamenrich.config import materialize
-from streamenrich.functions.codecs import birth_year
+from streamenrich.functions.codecs import birth_year, utc_date
 from streamenrich.operators.components import connected_components
 from streamenrich.operators.sequence import hour_chunk, ordered_sequence
 
@@ -126,3 +126,32 @@ def person_records(clusters: DataFrame, profiles: DataFrame, tests: DataFrame, s
         birth_year(F.col("p.birthDay")).alias("birth_year"),
         F.coalesce("completed", F.lit(0)).alias("completed"), F.coalesce("scores", F.lit(0)).alias("scores"),
         F.col("last.score").alias("latest_score"), F.col("last.risk_date").alias("latest_risk_date"))
+
+
+def onboarding_funnel(profiles: DataFrame, taps: DataFrame, tests: DataFrame, scores: DataFrame,
+                      least_tests: int = 4) -> DataFrame:
+    """Per month in which customers were created, how many of them reached each further step.
+
+    ``profiles`` has email and timestamp, the others customer. Emails count as one customer without
+    their case and outer white space, but the chart shows a score only under the exact email. All four
+    inputs are summed up by exact text first, so a busy customer is one row afterwards.
+    """
+    facts = profiles.select(F.col("email").alias("who"), F.col("timestamp").alias("created"))
+    for rows, fact in ((taps, "tap"), (tests, "test"), (scores, "score")):
+        facts = facts.unionByName(rows.select(F.col("customer").alias("who"), F.lit(1).alias(fact)),
+                                  allowMissingColumns=True)
+    exact = facts.groupBy("who").agg(F.min("created").alias("created"), F.count("tap").alias("taps"),
+                                     F.count("test").alias("tests"), F.count("score").alias("scores"))
+    charted = F.when(F.col("created").isNotNull(), F.col("scores")).otherwise(0)
+    people = exact.withColumn("charted", charted).groupBy(same_person("who").alias("name")).agg(
+        F.min("created").alias("created"), *(F.sum(c).alias(c) for c in ("taps", "tests", "scores", "charted")))
+    steps = {"tested": F.col("taps") > 0, "completed": F.col("tests") > 0,
+             "eligible": F.col("tests") >= least_tests, "scored": F.col("scores") > 0,
+             "charted": F.col("charted") > 0}
+    reached, counts = F.lit(True), []
+    for name, step in steps.items():
+        reached = reached & step
+        counts.append(F.count_if(reached).alias(name))
+    month = F.trunc(utc_date("created"), "month")
+    return people.where(F.col("created").isNotNull() & F.col("name").isNotNull()).groupBy(
+        month.alias("month")).agg(F.count("*").alias("created"), *counts)

@@ -127,3 +127,27 @@ def rank_among_peers(scores: DataFrame, group: str = "birth_year") -> DataFrame:
     places = ranked.select(group, "score", "peers", (F.col("peers") - F.col("below") + 1).alias("risk_rank"),
                            F.min(middle).over(same).alias("median_score"))
     return scores.join(places, [group, "score"])
+
+
+def population_daily(landed: DataFrame) -> DataFrame:
+    """Mean of all customers' standing scores on each UTC day, and how many got worse or better.
+
+    A customer's score stands until a newer one replaces it. Only days with new scores change the
+    totals, so these changes are added up by day and carried over the calendar; customers are never
+    multiplied by days. Scores in half points add up exactly.
+    """
+    daily = landed.groupBy("customer", utc_date("risk_date").alias("day")).agg(
+        F.max_by("score", F.struct("risk_date", "partition", "offset")).alias("score"))
+    # One row for each of a customer's days, so a busy customer's window stays short.
+    before = F.lag("score").over(Window.partitionBy("customer").orderBy("day"))
+    changes = daily.withColumn("before", before).groupBy("day").agg(
+        F.count_if(F.col("before").isNull()).alias("new"),
+        F.sum(F.col("score") - F.coalesce("before", F.lit(0.0))).alias("change"),
+        F.count_if(F.col("score") > F.col("before")).alias("worse"),
+        F.count_if(F.col("score") < F.col("before")).alias("better"))
+    calendar = daily.agg(F.min("day").alias("first"), F.max("day").alias("last")).select(
+        F.explode(F.sequence("first", "last")).alias("day"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return (calendar.join(changes, "day", "left").withColumn("customers", F.sum("new").over(so_far))
+            .select("day", "customers", (F.sum("change").over(so_far) / F.col("customers")).alias("mean_score"),
+                    F.coalesce("worse", F.lit(0)).alias("worse"), F.coalesce("better", F.lit(0)).alias("better")))

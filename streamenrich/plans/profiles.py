@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamenrich.config import materialize
-from streamenrich.operators import assessments, decode, profiles, risk
+from streamenrich.config import materialize, scratch_dir
+from streamenrich.operators import assessments, decode, profiles, research, risk
 from streamenrich.plans.risk import landed_risk, latest_risk_per_customer, risk_score_trend
 from streamenrich.sources import read_table
 
@@ -93,3 +95,25 @@ def first_score_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     latency = (F.unix_micros("first_score_at") - F.unix_micros("first_profile_at")) / 1e6
     return joined.select("email", "first_profile_at", "first_score_at",
                          latency.alias("latency_s"))
+
+
+def onboarding_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where new customers get lost between being created in the app and appearing in its risk chart."""
+    taps = read_table(spark, data_dir, "step_taps")
+    return profiles.onboarding_funnel(complete_profiles_with_time(spark, data_dir), taps,
+                                      assessments.completed_assessments(taps), landed_risk(spark, data_dir))
+
+
+def research_extract(spark: SparkSession, data_dir: str, secret: str | None = None, out: str | None = None) -> DataFrame:
+    """Every customer's tests and scores over time for researchers, written to the folder ``out``.
+
+    The same ``secret`` gives the same codes for persons in every extract; without one, a random
+    secret is used once and forgotten. Rows are ordered by code, so their place tells nothing either.
+    """
+    rows = research.extract(
+        spark, complete_profiles_with_time(spark, data_dir),
+        assessments.completed_assessments(read_table(spark, data_dir, "step_taps")),
+        landed_risk(spark, data_dir), secret or secrets.token_hex(32))
+    out = out or scratch_dir(spark, "research_extract")
+    rows.orderBy("person", "test_no").write.parquet(out)
+    return spark.read.parquet(out)

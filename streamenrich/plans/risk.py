@@ -40,3 +40,8 @@ def approx_daily_scored_customers(spark: SparkSession, data_dir: str) -> DataFra
 
 def late_risk_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.late_records(landed_risk(spark, data_dir))
+
+
+def population_risk_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the seniors as a whole get steadier: the mean of their standing scores, day by day."""
+    return risk.population_daily(landed_risk(spark, data_dir))
