@@ -195,3 +195,20 @@ def attach_to_assessment(scores: DataFrame, tests: DataFrame) -> DataFrame:
         F.col("max_test.test_id").alias("test_id"),
         F.col("max_test.finished_at").alias("finished_at"),
         F.col("max_test.assessment_no").alias("assessment_no"))
+
+
+def unlike_the_others(tests: DataFrame, least_tests: int = 3) -> DataFrame:
+    """How much the pace of each test differs from that of its customer's other tests (``suspicion``), to
+    find tests recorded under the wrong customer.
+
+    ``tests`` has test_id, customer and mean_gap_s. The pace is compared by ratio: a suspicion of 0.7
+    means twice, or half, the usual time between steps. Customers with fewer than ``least_tests``
+    tests are left out.
+    """
+    paced = tests.where(F.col("customer").isNotNull()).withColumn(
+        "pace", F.log(F.greatest("mean_gap_s", F.lit(0.001))))
+    usual = paced.groupBy("customer").agg(F.count("*").alias("n"), F.sum("pace").alias("total")).where(
+        F.col("n") >= least_tests)
+    others = (F.col("total") - F.col("pace")) / (F.col("n") - 1)
+    return paced.join(usual, "customer").withColumn("suspicion", F.abs(F.col("pace") - others)).drop(
+        "pace", "n", "total")

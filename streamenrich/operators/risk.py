@@ -151,3 +151,25 @@ def population_daily(landed: DataFrame) -> DataFrame:
     return (calendar.join(changes, "day", "left").withColumn("customers", F.sum("new").over(so_far))
             .select("day", "customers", (F.sum("change").over(so_far) / F.col("customers")).alias("mean_score"),
                     F.coalesce("worse", F.lit(0)).alias("worse"), F.coalesce("better", F.lit(0)).alias("better")))
+
+
+def rises(scores: DataFrame, least: float = 5.0, days: int = 30) -> DataFrame:
+    """Scores at least ``least`` above the customer's usual one: the mean of their scores of an earlier
+    risk date, at most ``days`` days back. Without such scores there is no usual one.
+
+    ``scores`` has customer, risk_date and score, each once. A score enters the running total right after
+    its own instant and leaves it ``days`` later, so one ordered pass finds every mean, and a busy
+    customer is spread over tasks. Scores in half points add up exactly.
+    """
+    def steps(when, order, sign):
+        return F.struct(when.alias("at"), F.lit(order).alias("order"), (F.col("score") * sign).alias("total"),
+                        F.lit(sign).cast("long").alias("n"))
+
+    leaves = F.timestamp_micros(F.unix_micros("risk_date") + days * 86_400_000_000)
+    events = scores.select("customer", "risk_date", "score", F.inline(F.array(
+        steps(F.col("risk_date"), 0, 0), steps(F.col("risk_date"), 1, 1), steps(leaves, 1, -1))))
+    judged = ordered_sequence(events, ["customer"], ["at", "order", "risk_date", "score"], hour_chunk("at"),
+                              running_sum=["total", "n"]).where("order = 0")
+    usual = F.try_divide("cum_total", "cum_n")
+    return judged.select("customer", "risk_date", "score", usual.alias("usual_score"),
+                         (F.col("score") - usual).alias("rise")).where(F.col("rise") >= least)

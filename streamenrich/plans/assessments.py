@@ -65,3 +65,9 @@ def score_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("test_id", "customer", "finished_at", "assessment_no",
                     F.coalesce("scores", F.lit(0)).alias("scores"))
             .where(F.col("scores") != 1))
+
+
+def wrong_customer_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed tests with how unlike the customer's other tests each one is: the greatest suspicions
+    are probably tests of somebody else, recorded before the next customer was selected."""
+    return A.unlike_the_others(A.step_cadence(taps(spark, data_dir))).select("test_id", "customer", "suspicion")

@@ -16,6 +16,7 @@ from streamenrich.operators.landing import land_risk
 from streamenrich.sources import offsets_at, read_table, read_topic
 from streamenrich.sources.files import exists
 from streamenrich.streaming import jobs
+from streamenrich.streaming.alerts import ALERTS, kept_scores, since
 from streamenrich.streaming.console import batch_store, cell, print_stream
 from streamenrich.streaming.open_tests import open_taps
 from streamenrich.streaming.sql import sql_stream
@@ -226,3 +227,18 @@ def bounded_state_enrichment_stream(spark: SparkSession, data_dir: str) -> DataF
                                  trigger=CATCH_UP, state_partitions=partitions_for(spark, inputs))
     jobs.await_done(q)
     return spark.read.parquet(f"{run}/out")
+
+
+def risk_alerts(spark: SparkSession, data_dir: str, rise: float = 5.0, days: int = 30) -> DataFrame:
+    """Alerts about scores well above what the customer's have lately been, from the stream of scores.
+
+    The landed topic is complete, so the scores of its last day, which the stream still holds, are judged
+    at the end."""
+    run = scratch_dir(spark, "risk_alerts")
+    jobs.await_done(jobs.risk_alerts_stream(spark, table_path(data_dir, "risk_events"), f"{run}/out",
+                                            f"{run}/checkpoint", rise, days, trigger=CATCH_UP))
+    kept, judged = kept_scores(spark, f"{run}/checkpoint")
+    since(risk.rises(kept, rise, days), judged).write.parquet(f"{run}/drained")
+    parts = [f"{run}/{name}" for name in ("out", "drained") if exists(spark, f"{run}/{name}")]
+    alerts = [spark.read.schema(ALERTS).parquet(part) for part in parts]
+    return alerts[0] if len(alerts) == 1 else alerts[0].select(*alerts[1].columns).unionByName(alerts[1])

@@ -21,6 +21,7 @@ from streamenrich.operators.landing import check_risk
 from streamenrich.schemas import STEP_TAP
 from streamenrich.sources.files import exists, move
 from streamenrich.sources.topics import file_source, read_topic, write_topic
+from streamenrich.streaming.alerts import alerts_writer
 from streamenrich.streaming.console import print_stream
 from streamenrich.streaming.open_tests import final_tests_writer
 from streamenrich.streaming.tables import latest_writer
@@ -297,3 +298,11 @@ def hourly_scores_stream(spark: SparkSession, events: str, output: str, checkpoi
                           rocksdb)
 
 
+def risk_alerts_stream(spark: SparkSession, events: str, output: str, checkpoint: str, rise: float = 5.0,
+                       days: int = 30, lateness_hours: int = 24, trigger: dict | None = None,
+                       max_per_trigger: int | None = None) -> StreamingQuery:
+    """Append an alert for each score that is ``rise`` or more above the customer's usual one of the last
+    ``days`` days, once no earlier score can still arrive. Records have to come in the order of their
+    timestamps; scores published more than ``lateness_hours`` after their risk date are ignored."""
+    return _foreach_batch(read_topic(spark, "risk-scores", path=events, max_per_trigger=max_per_trigger),
+                          alerts_writer(output, checkpoint, rise, days, lateness_hours), checkpoint, trigger)
