@@ -292,3 +292,13 @@ def test_disguises_at_word_ends_and_in_long_words():
     assert "idiot" in read("1d107") and "idiot" in read("you 1d10t!!!")
     assert "shit" in read("5h17") and "mass" in read("ma$$")
     assert "nasty" in read("n" + "a" * 60 + "sty") and "idiot" in read("i i i d i o t")
+
+
+def test_spaced_out_words_keep_their_edges():
+    line = toxicity.symbols(" such a nasty man is an idiot in a class " * 3)
+    counts = np.full((64, 64, 64), 0.01)
+    np.add.at(counts, (line[:-2], line[1:-1], line[2:]), 1)
+    costs = {"a": 3.0, "in": 4.0, "an": 4.0, "nasty": 9.0, "idiot": 9.0, "class": 8.0, "ass": 9.0}
+    read = toxicity.Readings(np.log(counts / counts.sum(axis=2, keepdims=True)), costs).of
+    assert {"a", "nasty"} <= read("such a n a s t y man") and "idiot" in read("what a n 1 d i 0 t")
+    assert "class" in read("in a c l a s s") and "ass" not in read("in a c l a s s")
