@@ -62,12 +62,23 @@ def partitions_for(spark: SparkSession, paths: list[str],
     return min(wanted, max_partitions)
 
 
+#: Lets Spark remove a query's shuffle files as soon as it ends, not when its plan is forgotten.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def materialize(df, name: str = "stage"):
     """Write a DataFrame once as Parquet under the shared checkpoint folder and read it back.
 
     This cuts the lineage like a reliable checkpoint (the rows survive the loss of any
-    executor), but stores them columnar and compressed; later readers prune columns.
+    executor), but stores them columnar and compressed; later readers prune columns. What was
+    shuffled for them is removed once they are written.
     """
-    path = scratch_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    path = scratch_dir(spark, name)
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.parquet(path)
