@@ -161,7 +161,7 @@ def sift(docs: DataFrame, least: int, size: int) -> Sieve:
     marked = together(rows_with_text(docs).select("text"), size).mapInArrow(
         deal, "bucket long, runs binary, times binary").groupBy("bucket").applyInArrow(
         mark, "bucket long, bits binary")
-    for bucket, part in marked.toLocalIterator():
+    for bucket, part in materialize(marked, "sieve").toLocalIterator():
         bits[bucket * width // 8:(bucket + 1) * width // 8] = np.frombuffer(part, np.uint8)
     return Sieve(buckets, width, bits)
 
