@@ -24,6 +24,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -316,13 +317,12 @@ class Runs:
         return [np.bincount(doc, x, docs) for x in (n > 0, np.log10(n + 1), self.value[at])]
 
 
-DOCS = {"row": pa.int64(), "doc_id": pa.int64(), "trained": pa.bool_(), "n_tokens": pa.int64(),
-        "n_known": pa.float64(), "logs": pa.float64(), "told": pa.float64()}
-DEALT = ("bucket long, runs binary, owners binary, first long, row array<long>, doc_id array<long>, "
-         "trained array<boolean>, n_tokens array<long>, n_known array<double>, logs array<double>, "
-         "told array<double>")
-SUMS = ("row long, doc_id long, trained boolean, n_tokens long, n_known double, logs double, "
-        "told double")
+#: Of one slice of documents, numbered in their order: either all of them with their sums over common
+#: runs, or those numbered ``owners`` or ``docs`` with their runs, later sums, in a bucket.
+LISTS = "doc_id array<long>, trained array<boolean>, n_tokens array<long>"
+DEALT = f"bucket long, slice long, runs binary, owners binary, sums binary, {LISTS}"
+PARTS = f"slice long, docs binary, sums binary, {LISTS}"
+SUMS = "doc_id long, trained boolean, n_tokens long, n_known double, logs double, told double"
 
 
 def deal_runs(part: pa.RecordBatch, sieve: Sieve, common: Runs, buckets: int) -> pa.RecordBatch:
@@ -345,30 +345,47 @@ def deal_runs(part: pa.RecordBatch, sieve: Sieve, common: Runs, buckets: int) ->
     run, doc, bucket = run[order], doc[order].astype(np.uint32), group[order] // docs
     start = np.flatnonzero(np.diff(bucket, prepend=-1))
     pairs = list(zip(start, np.append(start[1:], len(run))))
-    first = part["row"][0].as_py()
-    own = (part["row"].to_numpy(), part["doc_id"].to_pylist(), part["trained"].to_pylist(), sizes, *sums)
+    own = part["row"][0].as_py()
+    none = [None] * len(pairs)
     return pa.RecordBatch.from_arrays(
-        [pa.array([*bucket[start].tolist(), first % buckets], pa.int64()),
-         pa.array([*(run[a:b].tobytes() for a, b in pairs), b""], pa.binary()),
-         pa.array([*(doc[a:b].tobytes() for a, b in pairs), b""], pa.binary()),
-         pa.array([first] * (len(pairs) + 1), pa.int64()),
-         *(pa.array([[]] * len(pairs) + [x], pa.list_(kind)) for x, kind in zip(own, DOCS.values()))],
-        [f.split()[0] for f in DEALT.split(", ")])
+        [pa.array([*bucket[start].tolist(), own % buckets], pa.int64()),
+         pa.array([own] * (len(pairs) + 1), pa.int64()),
+         pa.array([*(run[a:b].tobytes() for a, b in pairs), None], pa.binary()),
+         pa.array([*(doc[a:b].tobytes() for a, b in pairs), None], pa.binary()),
+         pa.array([*none, sums.tobytes()], pa.binary()),
+         pa.array([*none, part["doc_id"].to_pylist()], pa.list_(pa.int64())),
+         pa.array([*none, part["trained"].to_pylist()], pa.list_(pa.bool_())),
+         pa.array([*none, sizes], pa.list_(pa.int64()))],
+        ["bucket", "slice", "runs", "owners", "sums", "doc_id", "trained", "n_tokens"])
 
 
 def bucket_sums(dealt: pa.Table, table: pa.Table) -> pa.Table:
-    """Each document's sums over the runs of a bucket. Records of documents pass."""
+    """For each slice, its documents' sums over the runs of a bucket. Records of all documents pass."""
     known = Runs.of(table)
-    out = [pa.table({c: pa.array([x for part in dealt[c].to_pylist() for x in part], kind)
-                     for c, kind in DOCS.items()})]
-    for run, owner, first in zip(*(dealt[c].to_pylist() for c in ("runs", "owners", "first"))):
+    docs, sums = [], []
+    for run, owner, common in zip(*(dealt[c].to_pylist() for c in ("runs", "owners", "sums"))):
+        if run is None:
+            docs.append(None)
+            sums.append(common)
+            continue
         place, there = known.find(np.frombuffer(run, np.uint64))
-        # The rows of a slice are numbered one after the other.
         doc, within = np.unique(np.frombuffer(owner, np.uint32)[there], return_inverse=True)
-        sums = known.sums(place[there], within, len(doc))
-        out.append(pa.table({"row": first + doc.astype(np.int64)} | dict(zip([*DOCS][4:], map(
-            lambda x: x.astype(float), sums)))))
-    return pa.concat_tables(out, promote_options="default")
+        docs.append(doc.tobytes())
+        sums.append(np.array(known.sums(place[there], within, len(doc)), float).tobytes())
+    return pa.table({"slice": dealt["slice"], "docs": pa.array(docs, pa.binary()), "sums": pa.array(sums, pa.binary()),
+                     **{c: dealt[c] for c in ("doc_id", "trained", "n_tokens")}})
+
+
+def slice_sums(parts: pa.Table) -> pa.Table:
+    """The documents of a slice with their sums over all buckets."""
+    whole = parts.filter(pc.is_null(parts["docs"])).to_pylist()[0]
+    total = np.zeros((3, len(whole["doc_id"])))
+    for docs, sums in zip(parts["docs"].to_pylist(), parts["sums"].to_pylist()):
+        at = slice(None) if docs is None else np.frombuffer(docs, np.uint32)
+        total[:, at] += np.frombuffer(sums, float).reshape(3, -1)
+    return pa.table({"doc_id": pa.array(whole["doc_id"], pa.int64()), "trained": pa.array(whole["trained"], pa.bool_()),
+                     "n_tokens": pa.array(whole["n_tokens"], pa.int64()),
+                     **dict(zip(("n_known", "logs", "told"), total))})
 
 
 def score(docs: DataFrame, tree: SuffixTree, trained: Column) -> DataFrame:
@@ -403,9 +420,8 @@ def score(docs: DataFrame, tree: SuffixTree, trained: Column) -> DataFrame:
         F.shiftright(F.shiftrightunsigned("run", 32) * buckets, 32).cast("long").alias("bucket"),
         "run", "n", "value")
     sums = (dealt.groupBy("bucket").cogroup(others.groupBy("bucket"))
-            .applyInArrow(bucket_sums, SUMS)
-            .groupBy("row").agg(*(F.sum(c).alias(c) for c in ("n_known", "logs", "told")),
-                                *(F.max(c).alias(c) for c in ("doc_id", "trained", "n_tokens"))))
+            .applyInArrow(bucket_sums, PARTS)
+            .groupBy("slice").applyInArrow(slice_sums, SUMS))
     return sums.select(
         "doc_id", "trained", "n_tokens", F.round("n_known").cast("long").alias("n_known"),
         F.lit(count).cast("long").alias("train_tokens"),
