@@ -171,3 +171,9 @@ def test_late_score_alerts_count_scores_before_the_first_profile(spark, odd_dir)
            for r in enrichment.late_score_alerts(spark, odd_dir).collect()}
     assert got == {d: (n, len(c)) for d, (n, c) in by_day.items()}
     assert all(isinstance(d, dt.date) for d in got)
+
+
+def test_copies_of_one_row_are_made_by_several_tasks(spark):
+    one = spark.createDataFrame([("busy", 50_000)], "customer string, n long").coalesce(1)
+    made = enrich.with_copies(one, "n").groupBy(F.spark_partition_id()).count().collect()
+    assert len(made) > 1 and sum(r["count"] for r in made) == 50_000
