@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from streamenrich.operators import decode, enrich
-from streamenrich.plans import decoding
+from streamenrich.plans import decoding, enrichment
 from streamenrich.sources import read_table
 from tests import brute
 from tests.builders import b64, envelope, profile, record, records_df, risk
@@ -177,3 +177,8 @@ def test_copies_of_one_row_are_made_by_several_tasks(spark):
     one = spark.createDataFrame([("busy", 50_000)], "customer string, n long").coalesce(1)
     made = enrich.with_copies(one, "n").groupBy(F.spark_partition_id()).count().collect()
     assert len(made) > 1 and sum(r["count"] for r in made) == 50_000
+
+
+def test_texts_are_converted_before_pairs_are_made(spark, odd_dir):
+    plan = enrichment.typed_enriched_scores(spark, odd_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RLIKE" in plan and plan.index("RLIKE") > plan.rindex("Generate explode")
