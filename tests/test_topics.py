@@ -176,3 +176,13 @@ def test_sql_answer_for_any_split_into_portions(spark, run_dir):
         jobs.await_done(sql_stream(changes, events, text, f"{run_dir}/n", f"{run_dir}/nck", NOW, complete=True), 600)
         assert latest_answer(spark, f"{run_dir}/n").first().n == 2 + k
         publish(records_df(spark, [record(envelope(["m"]), 99)]), topics["changes"])
+
+
+def test_publishing_takes_no_sort(spark, run_dir, monkeypatch):
+    records = spark.range(1000).selectExpr("CAST(id % 7 AS STRING) AS key", "CAST(id AS STRING) AS value")
+    monkeypatch.setattr(type(records), "sortWithinPartitions", None)
+    publish_batch = ledger.publisher(spark, "t", f"{run_dir}/topic", f"{run_dir}/ck", 3)
+    publish_batch(records, 0)
+    published = read_published(spark, f"{run_dir}/topic")
+    assert published.select("value").distinct().count() == published.count() == 1000
+    assert_gapless(published)
