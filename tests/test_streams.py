@@ -6,6 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from streamenrich.operators import decode, enrich
+from streamenrich.plans.streams import HEAVY_SCORES
 from streamenrich.sources import publish, read_table
 from streamenrich.streaming import jobs
 from streamenrich.streaming.tables import read_latest
@@ -254,3 +255,10 @@ def test_rate_limited_replay_gives_the_same_rows(spark, odd_dir, run_dir):
     assert len([p for p in q.recentProgress if p["numInputRows"] > 0]) >= 4
     got = Counter(tuple(r) for r in spark.read.parquet(f"{run_dir}/out").collect())
     assert got == Counter(tuple(r) for r in decode.birth_years(changes).collect())
+
+
+def test_busy_customers_have_several_parts(spark):
+    scores = spark.range(25_000).selectExpr("'busy' AS customer")
+    years = spark.range(3).selectExpr("'busy' AS email")
+    heavy = enrich.heavy_customers(scores, years, HEAVY_SCORES).collect()
+    assert [tuple(r) for r in heavy] == [("busy", 3, 1)]
