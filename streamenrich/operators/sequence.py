@@ -31,11 +31,6 @@ def hour_chunk(ts: Column | str) -> Column:
     return time_chunk(ts, 3600)
 
 
-def minute_chunk(ts: Column | str) -> Column:
-    """Minute slots, for dense per-customer sequences such as step taps."""
-    return time_chunk(ts, 60)
-
-
 def ordered_sequence(
     df: DataFrame,
     group: Sequence[str],

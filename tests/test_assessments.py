@@ -117,3 +117,13 @@ def test_score_coverage_counts(spark, odd_dir):
     want = {t: attached.get(t, 0) for t in scorable if attached.get(t, 0) != 1}
     got = {r.test_id: r.scores for r in P.score_coverage(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_sessions_order_minutes_not_taps(spark):
+    start = dt.datetime(2026, 3, 1, 10, tzinfo=dt.timezone.utc)
+    times = [start + dt.timedelta(seconds=i) for i in range(50)]
+    taps = spark.createDataFrame([(i, 1, "a", t, t) for i, t in enumerate(times)],
+                                 "tap_id long, test_id long, customer string, step_time timestamp, received_at timestamp")
+    sessions = A.tap_sessions(taps)
+    assert [(r.taps, r.tests) for r in sessions.collect()] == [(50, 1)]
+    assert spark.read.parquet(*sessions.inputFiles()).count() == 1
