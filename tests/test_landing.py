@@ -1,5 +1,6 @@
 """Landing jobs write typed tables once: a rerun adds nothing."""
 
+from streamenrich.operators.landing import land_taps
 from streamenrich.plans import landing
 
 
@@ -12,3 +13,9 @@ def test_rerun_adds_nothing(spark, odd_dir, run_dir):
     assert first + quarantined == distinct.count()
     changes = landing.land_change_feed(spark, odd_dir, out=f"{run_dir}/cf")
     assert changes.count() == landing.land_change_feed(spark, odd_dir, out=f"{run_dir}/cf").count()
+
+
+def test_taps_are_shuffled_once(spark, odd_dir):
+    landed, _ = land_taps(spark.read.parquet(f"{odd_dir}/step_taps.parquet"))
+    plan = landed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "rangepartitioning" in plan
