@@ -320,7 +320,8 @@ class Runs:
 #: Of one slice of documents, numbered in their order: either all of them with their sums over common
 #: runs, or those numbered ``owners`` or ``docs`` with their runs, later sums, in a bucket.
 LISTS = "doc_id array<long>, trained array<boolean>, n_tokens array<long>"
-DEALT = f"bucket long, slice long, runs binary, owners binary, sums binary, {LISTS}"
+DEALT = ("bucket long, slice long, runs binary, owners binary, n_known array<double>, "
+         f"logs array<double>, told array<double>, {LISTS}")
 PARTS = f"slice long, docs binary, sums binary, {LISTS}"
 SUMS = "doc_id long, trained boolean, n_tokens long, n_known double, logs double, told double"
 
@@ -350,23 +351,24 @@ def deal_runs(part: pa.RecordBatch, sieve: Sieve, common: Runs, buckets: int) ->
     return pa.RecordBatch.from_arrays(
         [pa.array([*bucket[start].tolist(), own % buckets], pa.int64()),
          pa.array([own] * (len(pairs) + 1), pa.int64()),
-         pa.array([*(run[a:b].tobytes() for a, b in pairs), None], pa.binary()),
+         pa.array([*(run[a:b].tobytes() for a, b in pairs), b""], pa.binary()),
          pa.array([*(doc[a:b].tobytes() for a, b in pairs), None], pa.binary()),
-         pa.array([*none, sums.tobytes()], pa.binary()),
+         *(pa.array([*none, x], pa.list_(pa.float64())) for x in sums),
          pa.array([*none, part["doc_id"].to_pylist()], pa.list_(pa.int64())),
          pa.array([*none, part["trained"].to_pylist()], pa.list_(pa.bool_())),
          pa.array([*none, sizes], pa.list_(pa.int64()))],
-        ["bucket", "slice", "runs", "owners", "sums", "doc_id", "trained", "n_tokens"])
+        ["bucket", "slice", "runs", "owners", "n_known", "logs", "told", "doc_id", "trained", "n_tokens"])
 
 
 def bucket_sums(dealt: pa.Table, table: pa.Table) -> pa.Table:
     """For each slice, its documents' sums over the runs of a bucket. Records of all documents pass."""
     known = Runs.of(table)
     docs, sums = [], []
-    for run, owner, common in zip(*(dealt[c].to_pylist() for c in ("runs", "owners", "sums"))):
-        if run is None:
+    columns = ("runs", "owners", "n_known", "logs", "told")
+    for run, owner, *common in zip(*(dealt[c].to_pylist() for c in columns)):
+        if owner is None:
             docs.append(None)
-            sums.append(common)
+            sums.append(np.array(common, float).tobytes())
             continue
         place, there = known.find(np.frombuffer(run, np.uint64))
         doc, within = np.unique(np.frombuffer(owner, np.uint32)[there], return_inverse=True)
