@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..config import materialize
 from .text import rows_with_text, slices
 
 #: Letters that a digit or sign may stand for.
@@ -38,13 +39,18 @@ DISGUISED = re.compile(
 SUSPECT = re.compile(rf"[{_SIGNS}.\-_*][^\W_]|[^\W\d_][{_SIGNS}]|([^\W\d_])\1\1")
 #: Four or more single characters with a space between them.
 SPACED = re.compile(r"(?<!\S)\S(?: \S){3,}(?!\S)")
+#: What every such text has within it; quick to look for.
+SINGLES = re.compile(r" \S \S ")
 SEPARATORS = str.maketrans("", "", " .-_*")
 PAIR = re.compile(r"(.)\1")
+TRIPLE = re.compile(r"(.)\1\1")
 #: Longer tokens are read anew each time.
 LONGEST = 40
 #: The language model's symbols: 0 for a word's edge, 1-26 for a-z, the others share 27-63.
 SYMBOLS = 64
 SHORTEST_START, LONGEST_START = 4, 9
+#: Words told apart in spaced-out text have at most so many letters.
+LONGEST_WORD = 24
 
 
 def symbol(character: str) -> int:
@@ -62,19 +68,52 @@ def symbols(text: str) -> np.ndarray:
     return SYMBOL[np.minimum(codes, len(SYMBOL) - 1)]
 
 
-def learn_letters(docs: DataFrame) -> np.ndarray:
-    """log P(symbol | two symbols before) over all texts, a table of 64^3 entries."""
+def survey(docs: DataFrame) -> DataFrame:
+    """Counts over all texts, as (gram, text, n): how often three symbols follow each other, and in how
+    many documents each lower-cased word and each spaced-out text stands. A word counts once for each
+    different token of a document that has it."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SYMBOLS ** 3, np.int64)
+        total, seen = np.zeros(SYMBOLS ** 3, np.int64), Counter()
         for part in slices(batches, 1 << 20):
-            s = symbols(" " + " ".join(t.decode() for t in part["text"].to_pylist()) + " ")
+            texts = [t.decode().lower() for t in part["text"].to_pylist()]
+            s = symbols(" " + " ".join(texts) + " ")
             total += np.bincount((s[:-2] * SYMBOLS + s[1:-1]) * SYMBOLS + s[2:],
                                  minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["gram", "n"])
+            for text in texts:
+                seen.update({*text.split(), *spaced_out(text)})
+            if len(seen) > 500_000:
+                yield emptied(seen)
+        yield emptied(seen)
+        grams = np.flatnonzero(total)
+        yield table(grams, None, total[grams])
+
+    def emptied(seen: Counter[str]) -> pa.RecordBatch:
+        found: Counter[str] = Counter()
+        for token, n in seen.items():
+            for word in [token] if " " in token or token.isalpha() else WORD.findall(token):
+                found[word] += n
+        seen.clear()
+        return table(None, found.keys(), found.values())
+
+    def table(grams: Iterable | None, texts: Iterable | None, n: Iterable) -> pa.RecordBatch:
+        n = pa.array(n, pa.int64())
+        return pa.RecordBatch.from_arrays(
+            [pa.nulls(len(n), pa.int64()) if grams is None else pa.array(grams, pa.int64()),
+             pa.nulls(len(n), pa.string()) if texts is None else pa.array(texts, pa.string()), n],
+            ["gram", "text", "n"])
 
-    rows = (rows_with_text(docs).select("text").mapInArrow(count, "gram long, n long")
-            .groupBy("gram").agg(F.sum("n").alias("n")).toArrow())
+    return materialize(rows_with_text(docs).select("text").mapInArrow(
+        count, "gram long, text string, n long"), "survey")
+
+
+def spaced_out(text: str) -> list[str]:
+    """Texts of four or more single characters with a space between them."""
+    return SPACED.findall(text) if SINGLES.search(text) else []
+
+
+def learn_letters(counted: DataFrame) -> np.ndarray:
+    """log P(symbol | two symbols before) from a ``survey``, a table of 64^3 entries."""
+    rows = counted.where("gram is not null").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(SYMBOLS ** 3)
     counts[rows["gram"].to_numpy()] = rows["n"].to_numpy()
     counts = counts.reshape(SYMBOLS, SYMBOLS, SYMBOLS)
@@ -93,7 +132,7 @@ def readings(run: str, last: bool, pairs: bool) -> list[str]:
     return [*found, ""] if last and run[0] == "!" else found
 
 
-def restore(word: str, letters: np.ndarray, pairs: bool = False) -> str:
+def restore(word: str, letters: list, pairs: bool = False) -> str:
     """The likeliest plain word behind a disguised one, by Viterbi decoding."""
     runs = [m[0] for m in re.finditer(r"(.)\1*", word.lower().translate(SEPARATORS))]
     # Each path is linked to the one it goes on from, so a long word takes no longer per character.
@@ -106,11 +145,11 @@ def restore(word: str, letters: np.ndarray, pairs: bool = False) -> str:
                 x, y, value = a, b, score
                 for character in option:
                     s = symbol(character)
-                    x, y, value = y, s, value + letters[x, y, s]
+                    x, y, value = y, s, value + letters[x][y][s]
                 if value > reached.get((x, y), (-math.inf,))[0]:
                     reached[x, y] = value, (path, option)
         paths = reached
-    _, path = max(((score + letters[a, b, 0], path) for (a, b), (score, path) in paths.items()),
+    _, path = max(((score + letters[a][b][0], path) for (a, b), (score, path) in paths.items()),
                   key=lambda x: x[0])
     found = []
     while path:
@@ -119,7 +158,7 @@ def restore(word: str, letters: np.ndarray, pairs: bool = False) -> str:
     return "".join(reversed(found))
 
 
-def split_words(text: str, costs: dict[str, float], longest: int = 24) -> list[str]:
+def split_words(text: str, costs: dict[str, float], longest: int = LONGEST_WORD) -> list[str]:
     """The likeliest words in a text without spaces. ``costs`` has the negative log chance of known
     words; unknown ones cost as much as the rarest, and more with each letter."""
     unknown = max(costs.values(), default=0.0)
@@ -142,12 +181,15 @@ class Readings(dict):
 
     def __init__(self, letters: np.ndarray, costs: dict[str, float] | None = None, limit: int = 300_000):
         super().__init__()
-        self.letters, self.costs, self.limit = letters, costs, limit
+        # Single entries are read faster from lists than from arrays.
+        self.letters, self.costs, self.limit = letters.tolist(), costs, limit
 
     def read(self, token: str) -> tuple:
         if " " in token:
             return tuple(word for pairs in (False, True)
                          for word in split_words(restore(token, self.letters, pairs), self.costs))
+        if token.isalpha() and not TRIPLE.search(token):
+            return (token,)
         found = WORD.findall(token)
         if SUSPECT.search(token):
             for m in DISGUISED.finditer(token):
@@ -169,7 +211,7 @@ class Readings(dict):
         """What ``read`` gives for all tokens of a text, and for words spaced out over tokens."""
         text = text.lower()
         found: set = set()
-        spaced = [m[0] if self.costs else m[0].replace(" ", "") for m in SPACED.finditer(text)]
+        spaced = [run if self.costs else run.replace(" ", "") for run in spaced_out(text)]
         for part in map(self.__getitem__, {*text.split(), *spaced}):
             if part:
                 found.update(part)
@@ -181,10 +223,11 @@ class Weights(Readings):
 
     def __init__(self, letters: np.ndarray, lexicon: dict[str, float], costs: dict[str, float] | None = None):
         super().__init__(letters, costs)
-        self.lexicon = lexicon
+        self.lexicon, self.starts = lexicon, starts(lexicon)
 
     def read(self, token: str) -> tuple:
-        return tuple((w, x) for w in super().read(token) if (x := weight(w, self.lexicon)))
+        return tuple((w, x) for w in super().read(token)
+                     if (w + " ")[:SHORTEST_START] in self.starts and (x := weight(w, self.lexicon)))
 
 
 def terms(words: Iterable[str]) -> set[str]:
@@ -196,6 +239,11 @@ def terms(words: Iterable[str]) -> set[str]:
     return found
 
 
+def starts(among: Iterable[str]) -> set[str]:
+    """First characters of terms. A word with none of them has none of the terms, as most words do."""
+    return {term[:SHORTEST_START] for term in among}
+
+
 def weight(word: str, lexicon: dict[str, float]) -> float:
     """The weight of a word's best term, 0 without one."""
     best = lexicon.get(word + " ", 0.0)
@@ -209,29 +257,48 @@ def evidence(weights: list[float]) -> tuple[float, float]:
     return (max(weights), math.log1p(sum(weights))) if weights else (0.0, 0.0)
 
 
-def labelled_words(docs: DataFrame, labels: DataFrame, label: str, letters: np.ndarray, most: int,
-                   ) -> DataFrame:
-    """(label, half, words) of at most ``most`` labelled documents, chosen by a hash of doc_id."""
-    chosen = (labels.select(F.col("doc_id").cast("long").alias("doc_id"),
-                            F.col(label).cast("int").alias("label"))
-              .where("label is not null and doc_id is not null")
-              .orderBy(F.xxhash64("doc_id", F.lit(label)), "label").limit(most))
-    rows = rows_with_text(docs).join(F.broadcast(chosen), "doc_id")
+class Terms(dict):
+    """Terms of a word, or those among some terms; remembered for up to ``limit`` words."""
+
+    def __init__(self, among: set[str] | None = None, limit: int = 300_000):
+        super().__init__()
+        self.among, self.limit = among, limit
+        self.starts = starts(among or ())
+
+    def __missing__(self, word: str) -> tuple:
+        if len(self) >= self.limit:
+            self.clear()
+        if self.among is None:
+            value = tuple(terms([word]))
+        elif (word + " ")[:SHORTEST_START] in self.starts:
+            value = tuple(terms([word]) & self.among)
+        else:
+            value = ()
+        self[word] = value
+        return value
+
+
+def labelled_words(docs: DataFrame, labels: DataFrame, label: str, letters: np.ndarray) -> DataFrame:
+    """(toxic, half, words) of every labelled document."""
+    labels = labels.select(F.col("doc_id").cast("long").alias("doc_id"),
+                           (F.col(label).cast("int") == 1).alias("toxic")).where("toxic is not null")
+    # An id and a flag take about a hundredth of a text, so the texts stay where they are.
+    rows = rows_with_text(docs).join(F.broadcast(labels), "doc_id")
     shared = docs.sparkSession.sparkContext.broadcast(letters)
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         readings = Readings(shared.value)
         for part in slices(batches):
             yield pa.RecordBatch.from_arrays(
-                [part["label"], part["half"],
-                 pa.array([sorted(readings.of(t.decode())) for t in part["text"].to_pylist()],
+                [part["toxic"], part["half"],
+                 pa.array([list(readings.of(t.decode())) for t in part["text"].to_pylist()],
                           pa.list_(pa.string()))],
-                ["label", "half", "words"])
+                ["toxic", "half", "words"])
 
     # Copies of a text fall into the same half, so they cannot confirm each other.
-    return rows.select("label", F.pmod(F.xxhash64(F.substring("text", 1, 200)), F.lit(2))
-                       .cast("int").alias("half"), "text").mapInArrow(
-        split, "label int, half int, words array<string>")
+    return materialize(rows.select("toxic", F.pmod(F.xxhash64(F.substring("text", 1, 200)), F.lit(2))
+                                   .cast("int").alias("half"), "text").mapInArrow(
+        split, "toxic boolean, half int, words array<string>"), "words")
 
 
 def count_terms(words: DataFrame, among: set[str] | None = None) -> DataFrame:
@@ -239,10 +306,10 @@ def count_terms(words: DataFrame, among: set[str] | None = None) -> DataFrame:
     shared = words.sparkSession.sparkContext.broadcast(among)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted, seen = shared.value, Counter()
+        terms_of, seen = Terms(shared.value), Counter()
         for batch in batches:
             for found in batch["words"].to_pylist():
-                seen.update(terms(found) if wanted is None else terms(found) & wanted)
+                seen.update(set().union(*map(terms_of.__getitem__, found)))
             if len(seen) > 500_000:
                 yield emptied(seen)
         yield emptied(seen)
@@ -257,37 +324,101 @@ def count_terms(words: DataFrame, among: set[str] | None = None) -> DataFrame:
         F.sum("n").alias("n"))
 
 
-def learn_lexicon(words: DataFrame, least: int = 5, ratio: float = 10.0) -> dict[str, float]:
-    """Log odds of the terms that mark label 1, from documents with their words.
+def learn_lexicons(words: DataFrame, least: int = 5, ratio: float = 10.0,
+                   ) -> tuple[dict[str, float], dict[str, float]]:
+    """Log odds of the terms that mark toxic documents, from half 0 of the documents and from all.
 
-    A term needs ``least`` documents of label 1, and to be ``ratio`` times as common there. The
-    number of terms is bounded by that of the labelled documents.
+    A term needs ``least`` toxic documents, and to be ``ratio`` times as common there.
     """
-    marked, others = words.where("label = 1"), words.where("label <> 1")
-    toxic, clean = marked.count() + 1, others.count() + 1
-    found = {r.term: r.n for r in count_terms(marked).where(F.col("n") >= least).collect()}
-    usual = {r.term: r.n for r in count_terms(others, set(found)).collect()}
-    odds = {t: math.log((n / toxic) / ((usual.get(t, 0) + 0.5) / clean)) for t, n in found.items()}
-    return {t: x for t, x in odds.items() if x > math.log(ratio)}
-
-
-def logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1, rounds: int = 30) -> np.ndarray:
-    """Coefficients of a logistic regression with an intercept, by Newton's method."""
+    sizes = {r.toxic: (r.first, r.n) for r in words.groupBy("toxic").agg(
+        F.count_if(F.col("half") == 0).alias("first"), F.count("*").alias("n")).collect()}
+    marked = [count_terms(words.where(f"toxic and half = {half}")) for half in (0, 1)]
+    both = marked[0].withColumn("first", F.col("n")).unionByName(marked[1].withColumn("first", F.lit(0)))
+    found = {r.term: (r.first, r.n) for r in both.groupBy("term").agg(
+        F.sum("first").alias("first"), F.sum("n").alias("n")).where(F.col("n") >= least).collect()}
+
+    def telling(part: int, usual: Counter[str]) -> dict[str, float]:
+        toxic, clean = (sizes.get(x, (0, 0))[part] + 1 for x in (True, False))
+        odds = {t: math.log((n[part] / toxic) / ((usual[t] + 0.5) / clean))
+                for t, n in found.items() if n[part] >= least}
+        return {t: x for t, x in odds.items() if x > math.log(ratio)}
+
+    def usual(half: int, among: set[str]) -> Counter[str]:
+        rows = count_terms(words.where(f"not toxic and half = {half}"), among).collect()
+        return Counter({r.term: r.n for r in rows})
+
+    first = usual(0, set(found))
+    # Terms that half of the clean documents have too often are out; the other half can't change that.
+    return telling(0, first), telling(1, first + usual(1, set(telling(1, first))))
+
+
+def logistic(x: np.ndarray, y: np.ndarray, n: np.ndarray, ridge: float = 0.1, rounds: int = 30,
+             ) -> np.ndarray:
+    """Coefficients of a logistic regression with an intercept, by Newton's method; ``n`` is how
+    often each row counts."""
     x = np.hstack([np.ones((len(x), 1)), x])
     beta = np.zeros(x.shape[1])
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        hessian = (x * (p * (1 - p))[:, None]).T @ x + ridge * np.eye(x.shape[1])
-        beta += np.linalg.solve(hessian, x.T @ (y - p) - ridge * beta)
+        hessian = (x * (n * p * (1 - p))[:, None]).T @ x + ridge * np.eye(x.shape[1])
+        beta += np.linalg.solve(hessian, x.T @ (n * (y - p)) - ridge * beta)
     return beta
 
 
-def word_costs(words: DataFrame, least: int = 3) -> dict[str, float]:
-    """Negative log chance of the words that at least ``least`` of the labelled documents have."""
-    counts = words.select(F.explode("words").alias("word")).groupBy("word").count().where(
-        F.col("count") >= least).collect()
-    total = sum(r["count"] for r in counts)
-    return {r.word: math.log(total / r["count"]) for r in counts}
+def calibrate(words: DataFrame, lexicon: dict[str, float]) -> np.ndarray:
+    """Weights of the two kinds of evidence, from all documents of half 1.
+
+    Evidence is rounded to hundredths, so that Spark can count equal documents and the fit takes a
+    table of bounded size.
+    """
+    shared = words.sparkSession.sparkContext.broadcast(lexicon)
+
+    def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = starts(shared.value)
+        for batch in batches:
+            found = [evidence([x for w in words if (w + " ")[:SHORTEST_START] in first
+                               and (x := weight(w, shared.value))])
+                     for words in batch["words"].to_pylist()]
+            most, total = np.array(found, float).reshape(-1, 2).round(2).T
+            yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(most), pa.array(total)],
+                                             ["toxic", "most", "total"])
+
+    rows = words.where("half = 1").select("toxic", "words").mapInArrow(
+        weigh, "toxic boolean, most double, total double").groupBy("toxic", "most", "total").count()
+    table = np.array([(r.most, r.total, r.toxic, r["count"]) for r in rows.collect()], float).reshape(-1, 4)
+    return logistic(table[:, :2], table[:, 2], table[:, 3])
+
+
+def word_costs(counted: DataFrame, letters: np.ndarray, least: int = 3) -> dict[str, float]:
+    """Negative log chance of the words that at least ``least`` documents of a ``survey`` have.
+
+    Only words that some spaced-out text may hold are kept, which changes no split. The empty word
+    has the cost of the rarest.
+    """
+    texts = counted.where("text is not null")
+    spaced = F.col("text").contains(" ")
+    words = texts.where(~spaced).groupBy("text").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    total = words.agg(F.sum("n")).first()[0]
+    if not total:
+        return {}
+    shared = counted.sparkSession.sparkContext.broadcast(letters)
+
+    def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, table = set(), shared.value.tolist()
+        for batch in batches:
+            for text in batch["text"].to_pylist():
+                for plain in {restore(text, table, pairs) for pairs in (False, True)}:
+                    for start in range(len(plain)):
+                        found.update(plain[start:stop] for stop in range(
+                            start + 1, min(start + LONGEST_WORD, len(plain)) + 1))
+                        if len(found) > 100_000:
+                            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["text"])
+                            found.clear()
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["text"])
+
+    held = texts.where(spaced).select("text").distinct().mapInArrow(pieces, "text string").distinct()
+    costs = {r.text: math.log(total / r.n) for r in words.join(held, "text").collect()}
+    return costs | {"": math.log(total / least)}
 
 
 class Model:
@@ -302,22 +433,16 @@ class Model:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, value))))
 
 
-def learn(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = 20_000) -> Model:
-    """Letters from all texts, the lexicon and its calibration from at most ``most`` labelled ones.
+def learn(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> Model:
+    """Letters and words from all texts, the lexicon and its calibration from all labelled ones.
 
     The calibration fits on one half with the lexicon of the other; the final lexicon uses both.
     """
-    letters = learn_letters(docs)
-    words = labelled_words(docs, labels, label, letters, most).persist()
-    try:
-        half = learn_lexicon(words.where("half = 0"))
-        rows = words.where("half = 1").select("label", "words").toLocalIterator()
-        seen = [(*evidence([x for w in r.words if (x := weight(w, half))]), float(r.label == 1))
-                for r in rows]
-        table = np.array(seen, float).reshape(-1, 3)
-        return Model(letters, learn_lexicon(words), logistic(table[:, :2], table[:, 2]), word_costs(words))
-    finally:
-        words.unpersist()
+    counted = survey(docs)
+    letters = learn_letters(counted)
+    words = labelled_words(docs, labels, label, letters)
+    half, lexicon = learn_lexicons(words)
+    return Model(letters, lexicon, calibrate(words, half), word_costs(counted, letters))
 
 
 def detect(docs: DataFrame, model: Model, *extra: Column) -> DataFrame:

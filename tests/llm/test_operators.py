@@ -302,3 +302,21 @@ def test_spaced_out_words_keep_their_edges():
     read = toxicity.Readings(np.log(counts / counts.sum(axis=2, keepdims=True)), costs).of
     assert {"a", "nasty"} <= read("such a n a s t y man") and "idiot" in read("what a n 1 d i 0 t")
     assert "class" in read("in a c l a s s") and "ass" not in read("in a c l a s s")
+
+
+def test_toxicity_is_learned_from_every_document(spark):
+    # Made-up chatter; a made-up insult stands in few of many labelled documents.
+    texts = [f"what a fine day number {i} in town" for i in range(25_000)]
+    for i in range(0, 25_000, 2_500):
+        texts[i] = f"you zorkish lout number {i}"
+    docs = spark.createDataFrame([*enumerate(texts), (25_000, "such a z o r k i s h man"), (25_001, None)],
+                                 "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int("zorkish" in t)) for i, t in enumerate(texts)],
+                                   "doc_id long, toxic int")
+    model = toxicity.learn(docs, labels)
+    # Ten of 25,000 against none of the others.
+    assert model.lexicon["zorkish "] == pytest.approx(math.log((10 / 11) / (0.5 / 24_991)))
+    # Unlabelled documents count as well: "such" and "man" are too rare, "a" is not.
+    assert {"a", "zorkish"} <= set(model.costs) and "such" not in model.costs
+    found = rows(toxicity.detect(docs.where("doc_id >= 25000"), model))
+    assert found[25_000].score > found[25_001].score
