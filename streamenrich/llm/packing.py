@@ -9,6 +9,7 @@ packed once more, in fewer shards.
 
 from __future__ import annotations
 
+import os
 import re
 import sys
 import zlib
@@ -44,27 +45,46 @@ class UnitIds(dict):
 
     def __init__(self, tokenizer: str, limit: int = 600_000):
         super().__init__()
-        self.encode, self.limit = Tokenizer.from_str(tokenizer).encode, limit
+        self.tokenizer, self.limit = Tokenizer.from_str(tokenizer), limit
         self.before: dict[str, bytes] = {}
 
+    def encode(self, units: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(units, add_special_tokens=False)
+        numbers = [array("I", e.ids) for e in found]
+        if sys.byteorder == "big":
+            for ids in numbers:
+                ids.byteswap()
+        return [ids.tobytes() for ids in numbers]
+
+    def make_room(self) -> None:
+        if len(self) >= self.limit // 2:
+            self.before = dict(self)
+            self.clear()
+
     def __missing__(self, unit: str) -> bytes:
         ids = self.before.get(unit)
         if ids is None:
-            numbers = array("I", self.encode(unit, add_special_tokens=False).ids)
-            if sys.byteorder == "big":
-                numbers.byteswap()
-            ids = numbers.tobytes()
+            ids = self.encode([unit])[0]
         if len(unit) <= LONGEST_KEPT:
-            if len(self) >= self.limit // 2:
-                self.before = dict(self)
-                self.clear()
+            self.make_room()
             self[unit] = ids
         return ids
 
+    def of(self, texts: list[str]) -> list[bytes]:
+        """Token ids of whole texts. New runs are encoded together, which takes less time for each."""
+        units = [UNIT.findall(t) for t in texts]
+        self.make_room()
+        new = [u for u in set().union(*units)
+               if len(u) <= LONGEST_KEPT and u not in self and u not in self.before]
+        self.update(zip(new, self.encode(new)))
+        return [b"".join(map(self.__getitem__, u)) for u in units]
+
 
 @lru_cache(maxsize=1)
 def unit_ids(tokenizer: str) -> UnitIds:
     """The ids that a Python worker keeps from one task to the next."""
+    # Spark runs a task on each core; more threads in a task would only compete.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return UnitIds(tokenizer)
 
 
@@ -76,11 +96,12 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = unit_ids(tokenizer).__getitem__
-        for part in slices(batches):
+        units = unit_ids(tokenizer)
+        for part in slices(batches, 1 << 20):
             rows = []
-            for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist()):
-                ids = b"".join(map(ids_of, UNIT.findall(text.decode()))) + end
+            texts = [t.decode() for t in part["text"].to_pylist()]
+            for doc_id, ids in zip(part["doc_id"].to_pylist(), units.of(texts)):
+                ids += end
                 total = len(ids) // 4
                 stops = range(total % capacity or capacity, total + 1, capacity)
                 start = 0

@@ -240,6 +240,15 @@ def test_packing(docs):
     assert max(end.values()) <= 2048 and len(end) == -(-sum(end.values()) // 2048)
 
 
+def test_words_encoded_together_have_the_ids_of_the_whole_text():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        units = packing.UnitIds(file.read(), limit=6)
+    texts = [t or "" for t in TEXTS.values() if "<|" not in (t or "")] + ["short", "two  words\n" * 9, "y" * 70]
+    for _ in range(2):
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in units.of(texts)] == [
+            units.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_repeated_passages(docs):
     found, first = rows(repeats.remove_repeats(docs)), {}
     for i, text in TEXTS.items():
