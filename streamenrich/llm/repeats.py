@@ -2,9 +2,10 @@
 
 All windows of 50 bytes are dealt into shards by their anchor, the smallest hash of 16 bytes within
 them, so equal windows meet. Neighbouring windows with the same anchor travel as one segment of
-text. Anchors of a single document are left out beforehand, with a bit table of bounded size. Each
-shard sorts the suffixes of its segments, marks neighbours with 50 bytes in common, and finds the
-smallest doc_id of each run of equal windows.
+text. Anchors of a single document are left out beforehand, with a bit table of bounded size. Around
+a passage that very many documents have, each has text of its own; there windows are dealt by what
+they hold besides the anchor too. Each shard sorts the suffixes of its segments, marks neighbours
+with 50 bytes in common, and finds the smallest doc_id of each run of equal windows.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterable, Iterator
 from itertools import compress
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,11 @@ GRAM = 16
 MOST_BITS = 1 << 29
 SLICE = 8 << 20
 SHARD_BYTES = 2 << 20
+#: An anchor that so many segments of a slice have is busy.
+BUSY = 256
+#: Windows of a busy anchor that travel together.
+STEP = 4
+MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def eights(data: np.ndarray) -> np.ndarray:
@@ -38,6 +45,11 @@ def eights(data: np.ndarray) -> np.ndarray:
     return value
 
 
+def grams(eight: np.ndarray) -> np.ndarray:
+    """Hashes of the 16 bytes from each position on."""
+    return spread(eight[:-8] * MIX + spread(eight[8:]))
+
+
 def anchored(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of neighbouring windows with the same anchor: anchor, text, first and last window
     start, as positions in the joined texts. Texts are taken about a megabyte at a time."""
@@ -57,8 +69,7 @@ def _anchored(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     none = np.zeros(0, np.int64)
     if len(data) < LENGTH:
         return none.astype(np.uint64), none, none, none
-    eight = eights(data)
-    least = spread(eight[:-8] * np.uint64(0x9E3779B97F4A7C15) + spread(eight[8:]))
+    least = grams(eights(data))
     width = 1
     while 2 * width <= LENGTH - GRAM + 1:
         least, width = np.minimum(least[:-width], least[width:]), 2 * width
@@ -76,8 +87,8 @@ def _anchored(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     return spread(least[first]), doc[first], first, last
 
 
-def repeated_anchors(docs: DataFrame, size: int) -> np.ndarray:
-    """Bits set for all anchors that several documents have, and for a few others.
+def repeated_anchors(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bits set for all anchors that several documents have, and for a few others; and the busy anchors.
 
     The table has one bit for 8 bytes of text, but 64 MB at most; a fuller table lets more text
     through to the shards and changes no result.
@@ -94,33 +105,73 @@ def repeated_anchors(docs: DataFrame, size: int) -> np.ndarray:
             start = np.flatnonzero(np.append(True, np.diff(anchor) != 0))[:len(anchor)]
             several = (np.maximum.reduceat(doc, start) != np.minimum.reduceat(doc, start)
                        if len(start) else np.zeros(0, bool))
+            busy = anchor[start][np.diff(np.append(start, len(anchor))) >= BUSY]
             # One that several documents of this slice have is sent twice.
             anchor = np.repeat(anchor[start], 1 + several)
-            edges = np.searchsorted(bucket_of(anchor, buckets), np.arange(buckets + 1))
-            rows = [(b, anchor[x:y].tobytes()) for b, (x, y) in enumerate(zip(edges, edges[1:]))
-                    if x < y]
-            yield from table_of(rows, "bucket long, anchors binary").to_batches()
+            edges, busy_edges = (np.searchsorted(bucket_of(x, buckets), np.arange(buckets + 1))
+                                 for x in (anchor, busy))
+            rows = [(b, anchor[edges[b]:edges[b + 1]].tobytes(),
+                     busy[busy_edges[b]:busy_edges[b + 1]].tobytes())
+                    for b in np.flatnonzero(np.diff(edges)).tolist()]
+            yield from table_of(rows, "bucket long, anchors binary, busy binary").to_batches()
 
     def mark(table: pa.Table) -> pa.Table:
         anchor, count = np.unique(joined(table, "anchors", np.uint64), return_counts=True)
         bucket = table["bucket"][0].as_py()
         own = np.zeros(bits // buckets, bool)
         own[bucket_of(anchor[count > 1], bits) - bucket * len(own)] = True
-        return table_of([(bucket, np.packbits(own).tobytes())], "bucket long, bits binary")
+        return table_of([(bucket, np.packbits(own).tobytes(),
+                          np.unique(joined(table, "busy", np.uint64)).tobytes())],
+                        "bucket long, bits binary, busy binary")
 
     table = np.zeros((buckets, bits // buckets // 8), np.uint8)
-    marked = docs.select("text").mapInArrow(deal, "bucket long, anchors binary").groupBy(
-        "bucket").applyInArrow(mark, "bucket long, bits binary")
-    for row in marked.toLocalIterator():
+    marked = docs.select("text").mapInArrow(deal, "bucket long, anchors binary, busy binary").groupBy(
+        "bucket").applyInArrow(mark, "bucket long, bits binary, busy binary")
+    busy = []
+    # All parts at once: a local iterator would have them made one after the other.
+    for row in marked.collect():
         table[row.bucket] = np.frombuffer(row.bits, np.uint8)
-    return table.ravel()
+        busy.append(row.busy)
+    return table.ravel(), np.sort(np.frombuffer(b"".join(busy), np.uint64))
+
+
+def split_windows(pieces: list[bytes], anchor: np.ndarray,
+                  ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Segments of busy anchors cut into runs of up to STEP windows: segment, first and last window
+    start in it, and a hash of the bytes that all such windows share, so that equal windows have equal
+    hashes. Which windows form a run depends on where the anchor lies in them."""
+    length = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    segment, end = np.repeat(np.arange(len(pieces)), length), np.cumsum(length)
+    eight = eights(np.frombuffer(b"".join(pieces), np.uint8))
+    place = np.arange(len(segment))
+    found = spread(grams(eight)) == anchor[segment[:len(eight) - 8]]
+    following = np.minimum.accumulate(np.where(found, place[:len(found)], len(segment))[::-1])[::-1]
+    at = np.flatnonzero(place + LENGTH <= end[segment])
+    core = following[at] - (following[at] - at) // STEP * STEP
+    edge = np.flatnonzero(np.append(True, (np.diff(core) != 0) | (np.diff(at) != 1)))[:len(at)]
+    core, first, last = core[edge], at[edge], at[np.append(edge[1:], len(at))[:len(edge)] - 1]
+    common = LENGTH - STEP + 1
+    key = np.zeros(len(core), np.uint64)
+    for offset in (*range(0, common - 8, 8), common - 8):
+        key = spread(key * MIX + eight[core + offset])
+    segment = segment[first]
+    begin = (end - length)[segment]
+    return segment, first - begin, last - begin, key
 
 
 SEGMENTS = ("bucket long, texts binary, lengths binary, docs binary, starts binary, rows binary, "
             "row long, spans binary")
 
 
-def segments(part: pa.RecordBatch, bits: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
+def earlier_pieces(pieces: list[bytes], ids: np.ndarray) -> np.ndarray:
+    """Whether each piece stands with a smaller id too; pieces come by ascending id."""
+    owner: dict[bytes, int] = {}
+    return np.fromiter((owner.setdefault(p, k) for p, k in zip(pieces, ids.tolist())),
+                       np.int64, len(pieces)) < ids
+
+
+def segments(part: pa.RecordBatch, bits: np.ndarray, busy: np.ndarray, buckets: int,
+             ) -> Iterator[pa.RecordBatch]:
     """Segments of a slice with anchors of several documents, by shard, and the spans of those that
     a document with a smaller doc_id has in the same slice."""
     order = np.argsort(part["key"].to_numpy(), kind="stable")
@@ -131,14 +182,28 @@ def segments(part: pa.RecordBatch, bits: np.ndarray, buckets: int) -> Iterator[p
     place = bucket_of(anchor, len(bits) * 8)
     keep = (bits[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1 == 1
     anchor, doc, first, last = anchor[keep], doc[keep], first[keep], last[keep]
-    start = np.append(0, np.cumsum(list(map(len, texts))))[doc]
     data = b"".join(texts)
-    pieces = [data[a:b] for a, b in zip(first.tolist(), (last + LENGTH).tolist())]
-    owner: dict[bytes, int] = {}
+
+    def cut(first: np.ndarray, last: np.ndarray) -> list[bytes]:
+        return [data[a:b] for a, b in zip(first.tolist(), (last + LENGTH).tolist())]
+
+    pieces = cut(first, last)
+    told = earlier_pieces(pieces, key[doc])
+    near = np.minimum(np.searchsorted(busy, anchor), len(busy) - 1)
+    split = np.flatnonzero((busy[near] == anchor) & ~told) if len(busy) else near[:0]
+    if len(split):
+        segment, a, b, common = split_windows([pieces[i] for i in split.tolist()], anchor[split])
+        whole = np.ones(len(doc), bool)
+        whole[split] = False
+        a, b, own = a + first[split][segment], b + first[split][segment], doc[split][segment]
+        again = earlier_pieces(cut(a, b), key[own])
+        anchor, doc, first, last, told = (np.append(x[whole], y) for x, y in (
+            (anchor, common), (doc, own), (first, a), (last, b), (told, again)))
+        order = np.argsort(doc, kind="stable")
+        anchor, doc, first, last, told = (x[order] for x in (anchor, doc, first, last, told))
+        pieces = cut(first, last)
+    start = np.append(0, np.cumsum(list(map(len, texts))))[doc]
     ids = key[doc]
-    earliest = np.fromiter((owner.setdefault(p, k) for p, k in zip(pieces, ids.tolist())),
-                           np.int64, len(pieces))
-    told = earliest < ids
     spans = np.stack([first - start, last + LENGTH - start], axis=1)
     rows: list[tuple] = []
     # These spans are final; they travel with the segments and pass through the shards.
@@ -189,50 +254,99 @@ def earlier_windows(text: np.ndarray, valid: np.ndarray, owner: np.ndarray) -> n
     return found
 
 
+class Segments(NamedTuple):
+    """Segments of text, one after the other in ``data``, with the doc_id, row and place that each is from."""
+
+    data: bytes
+    length: np.ndarray
+    doc: np.ndarray
+    row: np.ndarray
+    start: np.ndarray
+
+    def parts(self, segment: np.ndarray, first: np.ndarray, length: np.ndarray) -> Segments:
+        """Parts of segments as segments of their own; ``first`` is a part's place in ``data``."""
+        begin = np.cumsum(self.length) - self.length
+        data = b"".join([self.data[a:b] for a, b in zip(first.tolist(), (first + length).tolist())])
+        return Segments(data, length, self.doc[segment], self.row[segment],
+                        self.start[segment] + first - begin[segment])
+
+
+def without_copies(of: Segments) -> tuple[Segments, np.ndarray, np.ndarray]:
+    """Of equal segments only those of the smallest doc_id; rows and spans of the others."""
+    end = np.cumsum(of.length)
+    pieces = [of.data[a:b] for a, b in zip((end - of.length).tolist(), end.tolist())]
+    least: dict[bytes, int] = {}
+    for piece, owner in zip(pieces, of.doc.tolist()):
+        least[piece] = min(owner, least.get(piece, owner))
+    copied = np.fromiter(map(least.__getitem__, pieces), np.int64, len(pieces)) < of.doc
+    spans = np.stack([of.start, of.start + of.length], axis=1)[copied]
+    left = Segments(b"".join(compress(pieces, ~copied)), *(x[~copied] for x in of[1:]))
+    return left, of.row[copied], spans
+
+
+def shared_parts(of: Segments) -> Segments:
+    """The parts of segments with windows that several documents may have.
+
+    Windows are told apart by a place in a table, taken from their hash, so every shared window stays
+    and few others do. Where many documents have a passage, their own text around it goes here.
+    """
+    eight = eights(np.frombuffer(of.data + bytes(7), np.uint8))
+    window = grams(eight)
+    for step in (16, LENGTH - 32):
+        window = window[:-step] * MIX + spread(window[step:])
+    segment = np.repeat(np.arange(len(of.length)), of.length)
+    end = np.cumsum(of.length)
+    at = np.flatnonzero(np.arange(len(segment)) + LENGTH <= end[segment])
+    bits = max(16, (4 * len(at)).bit_length())
+    place = (spread(window[at]) >> np.uint64(64 - bits)).astype(np.int64)
+    owner = of.doc[segment[at]]
+    one = np.zeros(1 << bits, np.int64)
+    one[place] = owner
+    several = np.zeros(1 << bits, bool)
+    several[place[one[place] != owner]] = True
+    at = at[several[place]]
+    # Overlapping windows form one part; those of different segments never overlap.
+    edge = np.flatnonzero(np.append(True, np.diff(at) >= LENGTH))[:len(at)]
+    first, last = at[edge], at[np.append(edge[1:], len(at))[:len(edge)] - 1]
+    return of.parts(segment[first], first, last - first + LENGTH)
+
+
 def shard_spans(table: pa.Table) -> pa.Table:
     """Spans of a shard's segments that a document with a smaller doc_id has, by row."""
     final = table.filter(pc.is_valid(table["spans"])).select(["row", "spans"])
     table = table.filter(pc.is_null(table["spans"]))
     if not len(table):
         return final
-    data = b"".join(map(zlib.decompress, table["texts"].to_pylist()))
-    length = joined(table, "lengths", np.uint32).astype(np.int64)
-    doc, row = joined(table, "docs", np.int64), joined(table, "rows", np.int64)
-    start = joined(table, "starts", np.uint32).astype(np.int64)
-    # Of equal segments only those of the smallest doc_id are sorted; the others go as a whole.
-    end = np.cumsum(length)
-    pieces = [data[a:b] for a, b in zip((end - length).tolist(), end.tolist())]
-    least: dict[bytes, int] = {}
-    for piece, owner in zip(pieces, doc.tolist()):
-        least[piece] = min(owner, least.get(piece, owner))
-    copied = np.fromiter(map(least.__getitem__, pieces), np.int64, len(pieces)) < doc
-    whole = np.stack([start, start + length], axis=1)[copied]
-    copies = row[copied]
-    data = np.frombuffer(b"".join(compress(pieces, ~copied)), np.uint8)
-    length, doc, row, start = (x[~copied] for x in (length, doc, row, start))
+    found = Segments(b"".join(map(zlib.decompress, table["texts"].to_pylist())),
+                     joined(table, "lengths", np.uint32).astype(np.int64),
+                     joined(table, "docs", np.int64), joined(table, "rows", np.int64),
+                     joined(table, "starts", np.uint32).astype(np.int64))
+    found, copies, whole = without_copies(found)
+    found, more_copies, parts = without_copies(shared_parts(found))
+    length = found.length
     segment = np.repeat(np.arange(len(length)), length + 1)
     begin = np.cumsum(length + 1) - length - 1
     within = np.arange(len(segment)) - begin[segment]
     text = np.zeros(len(segment), np.uint16)
-    text[within < length[segment]] = data.astype(np.uint16) + 1
+    text[within < length[segment]] = np.frombuffer(found.data, np.uint8).astype(np.uint16) + 1
     valid = within + LENGTH <= length[segment]
-    at = np.flatnonzero(earlier_windows(text, valid, doc[segment]))
+    at = np.flatnonzero(earlier_windows(text, valid, found.doc[segment])) if len(text) else within
     edge = np.flatnonzero(np.append(True, np.diff(at) != 1))[:len(at)]
     first, last = at[edge], at[np.append(edge[1:], len(at))[:len(edge)] - 1]
-    shift = start[segment[first]]
-    spans = np.concatenate([whole, np.stack([within[first] + shift,
-                                             within[last] + LENGTH + shift], axis=1)])
-    owner = np.append(copies, row[segment[first]])
+    shift = found.start[segment[first]]
+    spans = np.concatenate([whole, parts, np.stack([within[first] + shift,
+                                                    within[last] + LENGTH + shift], axis=1)])
+    owner = np.concatenate([copies, more_copies, found.row[segment[first]]])
     if not len(owner):
         return final
     order = np.argsort(owner, kind="stable")
     owner, spans = owner[order], spans[order]
     edge = np.flatnonzero(np.append(True, np.diff(owner) != 0))
-    found = table_of([(int(owner[a]), spans[a:b].tobytes())
-                      for a, b in zip(edge, np.append(edge[1:], len(owner)))],
-                     "row long, spans binary")
-    return pa.table({c: pa.array(final[c].to_pylist() + found[c].to_pylist(), found[c].type)
-                     for c in found.column_names})
+    told = table_of([(int(owner[a]), spans[a:b].tobytes())
+                     for a, b in zip(edge, np.append(edge[1:], len(owner)))],
+                    "row long, spans binary")
+    return pa.table({c: pa.array(final[c].to_pylist() + told[c].to_pylist(), told[c].type)
+                     for c in told.column_names})
 
 
 def united(spans: np.ndarray) -> np.ndarray:
@@ -256,12 +370,12 @@ def remove_repeats(docs: DataFrame, *extra: Column, whole_characters: bool = Fal
         "row", F.xxhash64("key", "text"))
     size = text_bytes(rows)
     sc = docs.sparkSession.sparkContext
-    bits = sc.broadcast(repeated_anchors(rows, size))
+    repeated = sc.broadcast(repeated_anchors(rows, size))
     buckets = buckets_for(size, SHARD_BYTES)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, SLICE):
-            yield from segments(part, bits.value, buckets)
+            yield from segments(part, *repeated.value, buckets)
 
     spans = (rows.select("key", "row", "text").mapInArrow(cut, SEGMENTS).groupBy("bucket")
              .applyInArrow(shard_spans, "row long, spans binary"))

@@ -266,6 +266,26 @@ def test_repeated_passages(docs):
         assert found[i].n_removed == gone.sum()
 
 
+def test_passage_that_very_many_documents_have(spark):
+    texts = [f"{i * i} {i * 7919 % 1000} {PASSAGE} {i * 104729 % 100_003} {i * i * i} and so on, {i}" for i in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    seen, found = set(), rows(repeats.remove_repeats(docs))
+    for i, text in enumerate(texts):
+        windows = [text[k:k + 50] for k in range(len(text) - 49)]
+        gone = {k + j for k, w in enumerate(windows) if w in seen for j in range(50)}
+        seen.update(windows)
+        assert found[i].kept.decode() == "".join(c for k, c in enumerate(text) if k not in gone)
+    # The documents' own text around the passage is dealt over the shards.
+    plain = docs.selectExpr("doc_id key", "doc_id row", "cast(text as binary) text")
+    part = plain.toArrow().combine_chunks().to_batches()[0]
+    bits, busy = repeats.repeated_anchors(plain.coalesce(1), sum(map(len, texts)))
+    sizes = Counter()
+    for batch in repeats.segments(part, bits, busy, 16):
+        for r in batch.to_pylist():
+            sizes[r["bucket"]] += sum(np.frombuffer(r["lengths"] or b"", np.uint32).tolist())
+    assert max(sizes.values()) < sum(sizes.values()) / 6
+
+
 def test_suffix_array():
     random = np.random.default_rng(1)
     for _ in range(200):
