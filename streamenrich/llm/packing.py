@@ -9,8 +9,10 @@ packed once more, in fewer shards.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import string
 import sys
 import zlib
 from array import array
@@ -29,16 +31,64 @@ from ..config import materialize
 from .text import rows_with_text, slices
 
 #: Characters with the Unicode property White_Space, as the tokenizer's split pattern has them.
-WHITE = ("\t\n\v\f\r \x85\xa0\u1680\u2000-\u200a"
+WHITE = ("\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
          "\u2028\u2029\u202f\u205f\u3000")
-UNIT = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
+#: A mark that follows an ASCII letter begins a run of its own, so that words repeat more often.
+MARKS = b'.,;:!?)"'
+#: Latin or Cyrillic letters, with or without a space before them, are one word to the tokenizer.
+WORD = re.compile(" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f\u0400-\u0481\u048a-\u052f]+")
+WORDWISE = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 LONGEST_KEPT = 64
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+def byte_letters() -> dict[int, str]:
+    """The character that stands for each byte in a byte-level vocabulary."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+def white_bytes(data: np.ndarray) -> np.ndarray:
+    """Whether each byte of UTF-8 text belongs to white space."""
+    ascii_white = np.zeros(256, bool)
+    ascii_white[[ord(c) for c in WHITE if c < "\x80"]] = True
+    white = ascii_white[data]
+    lead = np.flatnonzero(data >= 0xC2)
+    padded = np.append(data, np.zeros(2, np.uint8))
+    for size in (2, 3):
+        wanted = [int.from_bytes(c.encode()) for c in WHITE if len(c.encode()) == size]
+        number = np.zeros(len(lead), np.int64)
+        for k in range(size):
+            number = number << 8 | padded[lead + k]
+        found = lead[np.isin(number, wanted)]
+        for k in range(size):
+            white[found + k] = True
+    return white
+
+
+def units_of(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The runs of white space with the characters after them of all texts, one after the other, and
+    where each text's begin among them, with the end of the last. Marks after a word are cut off."""
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    begin = np.append(0, np.cumsum(list(map(len, texts)), dtype=np.int64))
+    white = white_bytes(data)
+    fresh = white.copy()
+    fresh[1:] &= ~white[:-1]
+    letter, mark = np.zeros((2, 256), bool)
+    letter[np.frombuffer(string.ascii_letters.encode(), np.uint8)] = True
+    mark[np.frombuffer(MARKS, np.uint8)] = True
+    fresh[1:] |= letter[data[:-1]] & mark[data[1:]]
+    fresh[begin[begin < len(data)]] = True
+    start = np.flatnonzero(fresh)
+    offsets = np.append(start, len(data)).astype(np.int32)
+    runs = pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    return runs.dictionary_encode(), np.searchsorted(start, begin)
+
+
 class UnitIds(dict):
     """Token ids, as little-endian unsigned 32-bit numbers, of a run of white space with the
-    characters after it. A byte-level BPE never joins tokens across such a start.
+    characters after it, in UTF-8. A byte-level BPE never joins tokens across such a start.
 
     At most ``limit`` runs are kept. When half of them are new, those not used since go.
     """
@@ -46,38 +96,51 @@ class UnitIds(dict):
     def __init__(self, tokenizer: str, limit: int = 600_000):
         super().__init__()
         self.tokenizer, self.limit = Tokenizer.from_str(tokenizer), limit
-        self.before: dict[str, bytes] = {}
-
-    def encode(self, units: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(units, add_special_tokens=False)
-        numbers = [array("I", e.ids) for e in found]
+        self.before: dict[bytes, bytes] = {}
+        parts = json.loads(tokenizer)
+        self.letters = byte_letters()
+        # Whether single words need no more than the merges of the model.
+        self.wordwise = (WORDWISE.items() <= (parts["pre_tokenizer"] or {}).items() and not parts["normalizer"]
+                         and not any(WORD.fullmatch(t["content"]) for t in parts["added_tokens"]))
+
+    def encode(self, units: list[bytes]) -> list[bytes]:
+        texts = [u.decode() for u in units]
+        merge, letters = self.tokenizer.model.tokenize, self.letters
+        numbers = [array("I", [t.id for t in merge(unit.decode("latin-1").translate(letters))])
+                   if self.wordwise and WORD.fullmatch(text) else None for unit, text in zip(units, texts)]
+        others = [i for i, ids in enumerate(numbers) if ids is None]
+        for i, found in zip(others, self.tokenizer.encode_batch_fast([texts[i] for i in others],
+                                                                     add_special_tokens=False)):
+            numbers[i] = array("I", found.ids)
         if sys.byteorder == "big":
             for ids in numbers:
                 ids.byteswap()
         return [ids.tobytes() for ids in numbers]
 
-    def make_room(self) -> None:
+    def look_up(self, units: list[bytes]) -> list[bytes]:
+        """Ids of different runs. New ones are encoded together, which takes less time for each."""
         if len(self) >= self.limit // 2:
             self.before = dict(self)
             self.clear()
-
-    def __missing__(self, unit: str) -> bytes:
-        ids = self.before.get(unit)
-        if ids is None:
-            ids = self.encode([unit])[0]
-        if len(unit) <= LONGEST_KEPT:
-            self.make_room()
-            self[unit] = ids
+        ids = list(map(self.get, units))
+        absent = [i for i, found in enumerate(ids) if found is None]
+        for i in absent:
+            ids[i] = self.before.get(units[i])
+        new = [i for i in absent if ids[i] is None]
+        for i, found in zip(new, self.encode([units[i] for i in new])):
+            ids[i] = found
+        self.update((units[i], ids[i]) for i in absent if len(units[i]) <= LONGEST_KEPT)
         return ids
 
-    def of(self, texts: list[str]) -> list[bytes]:
-        """Token ids of whole texts. New runs are encoded together, which takes less time for each."""
-        units = [UNIT.findall(t) for t in texts]
-        self.make_room()
-        new = [u for u in set().union(*units)
-               if len(u) <= LONGEST_KEPT and u not in self and u not in self.before]
-        self.update(zip(new, self.encode(new)))
-        return [b"".join(map(self.__getitem__, u)) for u in units]
+    def of(self, texts: list[str | bytes]) -> list[bytes]:
+        """Token ids of whole texts. Each different run in them is looked up once."""
+        units, begin = units_of([t.encode() if isinstance(t, str) else t for t in texts])
+        ids = pa.array(self.look_up(units.dictionary.to_pylist()), pa.large_binary()).take(units.indices)
+        if not len(ids):
+            return [b""] * len(texts)
+        _, offsets, data = ids.buffers()
+        ends = np.frombuffer(offsets, np.int64)[begin].tolist()
+        return [data[a:b].to_pybytes() for a, b in zip(ends, ends[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -97,10 +160,9 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         units = unit_ids(tokenizer)
-        for part in slices(batches, 1 << 20):
+        for part in slices(batches, 8 << 20):
             rows = []
-            texts = [t.decode() for t in part["text"].to_pylist()]
-            for doc_id, ids in zip(part["doc_id"].to_pylist(), units.of(texts)):
+            for doc_id, ids in zip(part["doc_id"].to_pylist(), units.of(part["text"].to_pylist())):
                 ids += end
                 total = len(ids) // 4
                 stops = range(total % capacity or capacity, total + 1, capacity)

@@ -266,6 +266,17 @@ def test_repeated_passages(docs):
         assert found[i].n_removed == gone.sum()
 
 
+def test_text_is_cut_at_all_white_space_and_each_run_is_kept_once():
+    texts = [f"a{w}b  {w} b{w}" for w in packing.WHITE] + ["", "é\u3000漢 ’\u2009x’", " a b b b b"]
+    runs, begin = packing.units_of([t.encode() for t in texts])
+    assert runs[begin[-2]:].to_pylist() == [b" a", b" b", b" b", b" b", b" b"]
+    assert len(runs.dictionary) == len(set(runs.to_pylist())) < len(runs)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        units = packing.UnitIds(file.read())
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in units.of(texts)] == [
+        units.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_passage_that_very_many_documents_have(spark):
     texts = [f"{i * i} {i * 7919 % 1000} {PASSAGE} {i * 104729 % 100_003} {i * i * i} and so on, {i}" for i in range(600)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
