@@ -178,6 +178,19 @@ def test_sql_answer_for_any_split_into_portions(spark, run_dir):
         publish(records_df(spark, [record(envelope(["m"]), 99)]), topics["changes"])
 
 
+def test_sql_pairs_of_a_busy_customer_are_joined_by_several_tasks(spark, run_dir):
+    topics = {n: f"{run_dir}/{n}" for n in ("changes", "events")}
+    publish(records_df(spark, [record(envelope([profile(n, "a@x")]), k) for k, n in enumerate("AB")]), topics["changes"])
+    publish(records_df(spark, [record(risk("a@x", float(k)), k) for k in range(60)]), topics["events"])
+    changes, events = (read_topic(spark, n, path=topics[n]) for n in ("changes", "events"))
+    jobs.await_done(sql_stream(changes, events, streams.WHOM_TO_PHONE, f"{run_dir}/out", f"{run_dir}/ck", NOW,
+                               portions=3), 600)
+    got = spark.read.parquet(f"{run_dir}/out").selectExpr("score", "customerName", "_metadata.file_path AS task")
+    assert sorted((float(r.score), r.customerName) for r in got.collect()) == [
+        (float(k), n) for k in range(60) for n in "AB"]
+    assert got.select("task").distinct().count() == 3
+
+
 def test_publishing_takes_no_sort(spark, run_dir, monkeypatch):
     records = spark.range(1000).selectExpr("CAST(id % 7 AS STRING) AS key", "CAST(id AS STRING) AS value")
     monkeypatch.setattr(type(records), "sortWithinPartitions", None)
